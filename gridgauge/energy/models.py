@@ -125,14 +125,14 @@ def profile_clusters(
     A group is named after its least plant, and `sq_distance` is a plant's squared distance from
     its group's mean profile. There are fewer groups only if there are fewer distinct profiles.
     """
-    profiles = materialize(daily_profiles(readings), "profiles")
-    total_scatter = " + ".join(f"var_pop(profile[{hour}])" for hour in range(_HOURS))
-    scatter = profiles.selectExpr(f"count(*) * ({total_scatter})").first()[0]
-    if scatter and n_groups > 1:
-        vectors = profiles.withColumn("features", array_to_vector("profile"))
-        grouped = _best_k_means(vectors, n_groups, seed, restarts, scatter).transform(vectors)
+    # Profiles that differ only by floating-point noise count as the same shape.
+    shape = F.transform("profile", lambda share: F.round(share, 12))
+    profiles = materialize(daily_profiles(readings).withColumn("shape", shape), "profiles")
+    if profiles.select("shape").distinct().limit(n_groups + 1).count() > n_groups:
+        vectors = profiles.withColumn("features", array_to_vector("shape"))
+        grouped = _best_k_means(vectors, n_groups, seed, restarts).transform(vectors)
     else:
-        grouped = profiles.withColumn("prediction", F.lit(0))
+        grouped = profiles.withColumn("prediction", F.col("shape"))
 
     mean_profile = ", ".join(f"avg(profile[{hour}])" for hour in range(_HOURS))
     centres = grouped.groupBy("prediction").agg(
@@ -144,18 +144,20 @@ def profile_clusters(
     )
 
 
-def _best_k_means(
-    vectors: DataFrame, n_groups: int, seed: int, restarts: int, scatter: float
-) -> KMeansModel:
-    """Restart until a fit fills all groups and explains nine tenths of the scatter; keep the best."""
+def _best_k_means(vectors: DataFrame, n_groups: int, seed: int, restarts: int) -> KMeansModel:
+    """The best of several fits, stopping at one that fills all groups and explains 90 %."""
 
     def shortfall(model: KMeansModel) -> tuple[int, float]:
         filled = sum(size > 0 for size in model.summary.clusterSizes)
         return n_groups - filled, model.summary.trainingCost
 
+    variance = " + ".join(f"var_pop(shape[{hour}])" for hour in range(_HOURS))
+    scatter = vectors.selectExpr(f"count(*) * ({variance})").first()[0]
+    # With fewer seeding steps than groups, far outliers can leave too few candidate centres.
+    k_means = KMeans(k=n_groups, initSteps=n_groups, maxIter=100, tol=1e-9)
     fits = []
     for attempt in range(restarts):
-        fits.append(KMeans(k=n_groups, seed=seed + attempt, maxIter=100, tol=1e-9).fit(vectors))
+        fits.append(k_means.setSeed(seed + attempt).fit(vectors))
         if shortfall(fits[-1]) <= (0, scatter / 10):
             break
     return min(fits, key=shortfall)

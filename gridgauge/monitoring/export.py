@@ -85,13 +85,19 @@ class Exporter:
         clock: Moment,
         archived_elsewhere: DataFrame | None = None,
         grace_seconds: int | None = None,
+        since: Moment | None = None,
     ) -> ExportReport:
         """Export every window that is over at `clock`, has samples and is not archived yet.
 
         Names in the `file_name` column of `archived_elsewhere` count as archived too. With
         `grace_seconds`, a window uses only samples received less than that long after its end.
+        With `since`, windows that start earlier are ignored and their samples are not read.
         """
         width = self.window_seconds
+        wanted = F.col("range_end") <= at(clock)
+        if since is not None:
+            samples = samples.where(F.col("ts") > plus_seconds(at(since), -REACH_SECONDS))
+            wanted &= F.col("range_start") >= at(since)
         reached = chunks_reached(F.unix_micros("ts"), REACH_SECONDS, width)
         windows = (
             select_samples(samples, (spec.metric_name for spec in self.specs))
@@ -99,7 +105,7 @@ class Exporter:
             .distinct()
             .select(F.timestamp_micros("start").alias("range_start"))
             .withColumn("range_end", plus_seconds("range_start", width))
-            .where(F.col("range_end") <= at(clock))
+            .where(wanted)
             .withColumns({"step_seconds": F.lit(self.step_seconds), "window_name": _range_name()})
         )
         if archived_elsewhere is not None:

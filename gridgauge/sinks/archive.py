@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 WRITTEN, SKIPPED, EMPTY = "written", "skipped", "empty"
 
 _LINE_ORDER = ("instante", "metrica", "contenedor")
+_WINDOW_PATH = r"(?:/exporter_id=(-?\d+))?/(?:window_name=)?(metricas_[^/]+\.csv)(?:/[^/]+)?\z"
 
 
 @dataclass(frozen=True)
@@ -78,18 +79,17 @@ class WindowArchive:
         if not folders.exists(self.spark, self.path):
             return empty(self.spark, self._identity)
         files = self.spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
-        shape = r"(?:/exporter_id=(-?\d+))?/(?:window_name=)?(metricas_[^/]+\.csv)(?:/[^/]+)?\z"
-        named = files.where(F.col("path").rlike(shape)).select(
-            F.regexp_extract("path", shape, 1).try_cast("long").alias("exporter_id"),
-            F.regexp_extract("path", shape, 2).alias("window_name"),
-        )
-        return named.select(self._identity.names).distinct()
+        return _with_identity(files, "path").select(self._identity.names).distinct()
 
     def read(self) -> DataFrame:
-        """The rows of every exported window. Filters on the window's name skip whole folders."""
+        """The rows of every archived window."""
         schema = StructType([*self._identity, *HISTORY])
         if not folders.exists(self.spark, self.path):
             return empty(self.spark, schema)
+        if folders.any_match(self.spark, f"{self.path}/metricas_*.csv"):
+            # Partition discovery, which lets filters skip whole windows, would miss plain files.
+            rows = csv_reader(self.spark, HISTORY).load(self.path, recursiveFileLookup=True)
+            return _with_identity(rows, "_metadata.file_path").select(schema.names)
         return csv_reader(self.spark, schema).load(self.path).select(schema.names)
 
     @property
@@ -113,3 +113,12 @@ class WindowArchive:
         writer = csv_writer(ordered).partitionBy(*identity).option("partitionOverwriteMode", "dynamic")
         writer.save(self.path, mode="overwrite")
         return counts.get["rows"], counts.get["windows"]
+
+
+def _with_identity(df: DataFrame, path: str) -> DataFrame:
+    """Keep the rows whose file `path` belongs to a window, and say whose and which that is."""
+    return df.select(
+        "*",
+        F.regexp_extract(path, _WINDOW_PATH, 1).try_cast("long").alias("exporter_id"),
+        F.regexp_extract(path, _WINDOW_PATH, 2).alias("window_name"),
+    ).where(F.col("window_name") != "")

@@ -31,6 +31,16 @@ class Database:
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession) -> "Database":
+        """The database named by the settings `spark.gridgauge.jdbc.url`, `.user` and `.password`."""
+        keys = ("url", "user", "password")
+        values = {key: spark.conf.get(f"{SETTING_PREFIX}.{key}", None) for key in keys}
+        given = {key: value for key, value in values.items() if value is not None}
+        if "url" not in given:
+            raise ValueError(f"set {SETTING_PREFIX}.url to a database that every executor can reach")
+        return cls(given.pop("url"), given)
+
     def create_if_absent(self, like: DataFrame, table: str) -> None:
         """Create an empty table with the columns of `like`, unless it exists."""
         self._write(like.limit(0), table, "ignore")
@@ -74,18 +84,14 @@ class Database:
 
 @contextmanager
 def session_database(spark: SparkSession) -> Iterator[Database]:
-    """The database named by the settings `spark.gridgauge.jdbc.url`, `.user` and `.password`.
+    """The database in the session's settings.
 
-    Without a URL, a one-process session gets an empty in-memory Derby database for the block.
-    No other process can see that one, so it is good for trials only.
+    If they name none, a one-process session gets an empty in-memory Derby database for the
+    block. No other process can see that one, so it is good for trials only.
     """
-    url = spark.conf.get(f"{SETTING_PREFIX}.url", None)
-    if url:
-        given = {key: spark.conf.get(f"{SETTING_PREFIX}.{key}", None) for key in ("user", "password")}
-        yield Database(url, {key: value for key, value in given.items() if value is not None})
+    if spark.conf.get(f"{SETTING_PREFIX}.url", None) or not runs_in_one_process(spark):
+        yield Database.from_settings(spark)
         return
-    if not runs_in_one_process(spark):
-        raise RuntimeError(f"set {SETTING_PREFIX}.url to a database that every executor can reach")
 
     log.warning("%s.url is not set; using a database inside this process", SETTING_PREFIX)
     java = spark._jvm.java

@@ -36,6 +36,8 @@ from gridgauge.streaming.samples import GRACE_SECONDS, ExportStream
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], int | None]
 
+_EXPECTED_FAILURES = (OSError, ValueError, linear.NothingToForecast, loading.CountMismatch)
+
 
 def run(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made job on a folder of Parquet tables."""
@@ -148,7 +150,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         with cleaned_up(spark):
             return args.run(spark, args) or 0
-    except (FileNotFoundError, ValueError, linear.NothingToForecast, loading.CountMismatch) as error:
+    except _EXPECTED_FAILURES as error:
         print(f"{args.command} failed: {error}", file=sys.stderr)
         return 1
 

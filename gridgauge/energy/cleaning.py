@@ -31,7 +31,7 @@ def current_readings(readings: DataFrame) -> DataFrame:
 
 
 def deduplicate(readings: DataFrame) -> DataFrame:
-    """Current readings plus all rows without plant or time; `n_versions` counts each one's loads."""
+    """Current readings plus all rows without plant or time. `n_versions` counts their loads."""
     alone = readings.withColumn("unmatched_id", F.when(~is_matchable(), F.col("id")))
     latest = keep_last(alone, [*READING_KEY, "unmatched_id"], ["id"], READING_VALUES, "n_versions")
     return latest.select(*READINGS.names, "n_versions")

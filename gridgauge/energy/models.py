@@ -20,7 +20,7 @@ def day_ahead(readings: DataFrame, recent_days: int = 14) -> DataFrame:
     dated = readings.where(is_matchable()).withColumn("day", utc_date("fecha"))
     last_days = dated.groupBy("idexcel").agg(F.max("day").alias("last_day"))
     days = F.explode(F.sequence(F.lit(0), F.lit(recent_days - 1))).alias("age")
-    wanted = last_days.select("*", days).select("idexcel", F.date_sub("last_day", "age").alias("day"))
+    wanted = last_days.select("*", days).selectExpr("idexcel", "date_sub(last_day, age) AS day")
 
     hourly = (
         current_readings(dated.join(wanted, ["idexcel", "day"], "semi"))
@@ -113,7 +113,8 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
         )
         .where(F.size("means") == _HOURS)
         .withColumn("day_total", _array_sum(F.col("means")))
-        .selectExpr("idexcel", "n_readings", "transform(means, mean -> mean / day_total) AS profile")
+        .withColumn("profile", F.expr("transform(means, mean -> mean / day_total)"))
+        .select("idexcel", "n_readings", "profile")
     )
 
 

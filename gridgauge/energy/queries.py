@@ -1,5 +1,7 @@
 """The energy jobs, ready to run on a data folder. Those that write use a new working folder."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridgauge.energy import cleaning, loading, models, reports, synthetic
@@ -63,6 +65,11 @@ def energy_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.hourly_series(_readings(spark, data_dir))
 
 
+def energy_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the senders of CSV files how many lines would be rejected, why and where."""
+    return loading.delivery_check(load(spark, data_dir, "energy_lines"))
+
+
 def energy_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type delivered CSV lines into a table and quarantine those that do not fit."""
     folder = new_folder(spark, "energy")
@@ -92,9 +99,10 @@ def energy_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def energy_database_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the readings to the session's relational database and import them again."""
+    """Append the readings to a new table in the session's database and import them again."""
+    table = f"readings_{uuid.uuid4().hex[:8]}"
     with session_database(spark) as database:
-        return loading.transfer(_readings(spark, data_dir), database, "generacion_energia")
+        return loading.transfer(_readings(spark, data_dir), database, table)
 
 
 def energy_sample(spark: SparkSession, data_dir: str) -> DataFrame:

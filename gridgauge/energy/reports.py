@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridgauge.energy.cleaning import current_readings
 from gridgauge.functions.times import Moment, at, utc_date, utc_month
-from gridgauge.operators.ordering import top_k
+from gridgauge.operators.ordering import sort_evenly, top_k
 
 MEASURES = ("consumo", "generacion")
 
@@ -24,7 +24,7 @@ def total_generation(readings: DataFrame) -> DataFrame:
 
 def readings_between(readings: DataFrame, first: Moment, last: Moment) -> DataFrame:
     """The readings from `first` to `last`, both included, in time order."""
-    return readings.where(F.col("fecha").between(at(first), at(last))).orderBy("fecha")
+    return sort_evenly(readings.where(F.col("fecha").between(at(first), at(last))), "fecha")
 
 
 def hourly_profile(readings: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from gridgauge.forecast.linear import MIN_SAMPLES, eligible
 from gridgauge.functions.numbers import is_finite, not_negative
 from gridgauge.functions.times import MINUTE, bucket_start
 from gridgauge.history.points import metric_points
-from gridgauge.operators.joins import latest_within
+from gridgauge.operators.joins import latest_within, partitioned_for_self_join
 from gridgauge.operators.regression import block_moments, line_at, lines_before_each_block
 from gridgauge.schemas import CPU
 
@@ -48,12 +48,9 @@ def backtest(
     fits come from running sums, so the cost does not grow with the number of cuts.
     """
     by_block = ["contenedor", "block"]
-    points = (
-        metric_points(history, CPU)
-        .select("contenedor", "instante", "valor")
-        .withColumn("block", bucket_start("instante", every_seconds))
-        .repartition(*by_block)
-    )
+    block = bucket_start("instante", every_seconds).alias("block")
+    points = metric_points(history, CPU).select("contenedor", "instante", "valor", block)
+    points = partitioned_for_self_join(points, by_block)
     moments = block_moments(points, ["contenedor"], "instante", "valor")
     lines = lines_before_each_block(moments, ["contenedor"]).where(eligible(min_samples))
 

@@ -173,7 +173,8 @@ def memory_growth(
     """
     lines = fit_lines(metric_points(history, MEMORY), ["contenedor"], "instante", "valor")
     fitted, slope = not_negative(line_at("last_at")), F.col("slope")
-    remaining = F.when(fitted >= limit_mib, 0.0).when(slope > min_slope, (limit_mib - fitted) / slope)
+    headroom = limit_mib - fitted
+    remaining = F.when(headroom <= 0, 0.0).when(slope > min_slope, headroom / slope)
     return lines.where(eligible(min_samples)).select(
         "contenedor",
         "n_points",

@@ -21,7 +21,9 @@ _LAGS = tuple(f"mean_{minutes}_before" for minutes in range(1, 6))
 _ERROR_FLOOR = 0.1
 
 
-def robust_trend(history: DataFrame, delta: float = 5.0, min_samples: int = MIN_SAMPLES) -> DataFrame:
+def robust_trend(
+    history: DataFrame, delta: float = 5.0, min_samples: int = MIN_SAMPLES
+) -> DataFrame:
     """Each service's CPU line under the Huber loss, which bursts beyond `delta` barely tilt."""
     points = metric_points(history, CPU)
     lines = fit_huber_lines(points, _SERVICE, "instante", "valor", delta, min_samples)
@@ -36,7 +38,8 @@ def smoothed_forecast(
     min_minutes: int = MIN_SAMPLES,
 ) -> DataFrame:
     """Project each service's smoothed level and trend from its last minute, never below zero."""
-    states = smooth_level_and_trend(_cpu_minutes(history), _SERVICE, "minute_start", "mean", alpha, beta)
+    means = _cpu_minutes(history)
+    states = smooth_level_and_trend(means, _SERVICE, "minute_start", "mean", alpha, beta)
     return (
         states.where(F.col("n_steps") >= min_minutes)
         .withColumn("step", Horizon(minutes).step_numbers())

@@ -1,6 +1,7 @@
 """The forecast jobs, ready to run on a data folder. Runs go to a new, empty store."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridgauge.forecast import evaluation, linear, models, reports
 from gridgauge.sinks.run_store import RunStore
@@ -22,6 +23,22 @@ def cpu_forecast_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_run(history_from_files(load(spark, data_dir, "history_files")))
 
 
+def forecast_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the CPU forecast and account for it: samples read, services skipped and rows stored."""
+    store = _new_store(spark)
+    report = linear.run_forecast(_history(spark, data_dir), store, RUN_TIME)
+    return (
+        store.read(RUN_TIME)
+        .groupBy("generado_en")
+        .agg(
+            F.lit(report.samples_read).cast("long").alias("n_cpu_samples"),
+            F.lit(report.services_skipped).cast("long").alias("n_services_skipped"),
+            F.count_distinct("contenedor").alias("n_services_forecast"),
+            F.count("*").alias("n_forecast_rows"),
+        )
+    )
+
+
 def forecast_run_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the newest run in a copy of the store, leaving all others as they are."""
     store = _new_store(spark)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridgauge.functions.numbers import is_finite
 from gridgauge.functions.times import DAY
+from gridgauge.operators.ordering import sort_evenly
 from gridgauge.operators.sequences import with_previous
 
 # The three trend classes, and the slope in points per minute beyond which CPU is not stable.
@@ -56,7 +57,7 @@ def series(forecasts: DataFrame) -> DataFrame:
     """The latest run's predictions, by target time and then service."""
     value = F.round("valor_predicho", 3).alias("cpu_predicha_percent")
     order = ["instante_prediccion", "contenedor"]
-    return latest_run(forecasts).select(*order, value).orderBy(*order)
+    return sort_evenly(latest_run(forecasts), *order).select(*order, value)
 
 
 def trend_changes(forecasts: DataFrame, threshold: float = TREND_THRESHOLD) -> DataFrame:

@@ -32,8 +32,11 @@ def service_matches(pattern: str) -> Column:
 
 def series_text() -> Column:
     """The labels as `key=value`, sorted by key and comma-separated, as the column `series`."""
-    pairs = F.transform(_sorted_labels(), lambda entry: F.concat_ws("=", entry.key, entry.value))
-    return F.array_join(pairs, ",").alias("series")
+
+    def pair(entry: Column) -> Column:
+        return F.concat(entry.key, F.lit("="), F.coalesce(entry.value, F.lit("")))
+
+    return F.array_join(F.transform(_sorted_labels(), pair), ",").alias("series")
 
 
 def series_id() -> list[Column]:
@@ -43,9 +46,10 @@ def series_id() -> list[Column]:
     Among a billion series, the chance that any two share one is about 1e-21.
     """
     labels = _sorted_labels()
-    return [F.xxhash64(F.lit(half), "metric_name", labels).alias(half) for half in SERIES_ID]
+    # Null counts as empty. The separator is a code point that never stands for a character.
+    parts = ("metric_name", labels["key"], F.array_join(labels["value"], "\uffff", ""))
+    return [F.xxhash64(F.lit(half), *parts).alias(half) for half in SERIES_ID]
 
 
 def _sorted_labels() -> Column:
-    filled = F.transform_values("label_map", lambda _, value: F.coalesce(value, F.lit("")))
-    return F.sort_array(F.map_entries(filled))
+    return F.sort_array(F.map_entries("label_map"))

@@ -98,7 +98,8 @@ def utc_text(time: Column | str) -> Column:
 
 def utc_stamp(time: Column | str) -> Column:
     """`yyyyMMddTHHmmssZ`, the form that times take in file names."""
-    return F.concat(F.translate(utc_text(time), " -:", "T"), F.lit("Z"))
+    digits = F.replace(F.replace(utc_text(time), F.lit("-")), F.lit(":"))
+    return F.concat(F.replace(digits, F.lit(" "), F.lit("T")), F.lit("Z"))
 
 
 def cast_utc(text: Column) -> Column:
@@ -113,7 +114,8 @@ def parse_utc(text: Column) -> Column:
 
 def parse_iso(text: Column) -> Column:
     """Read an ISO 8601 time to the second, with `Z`, an offset or no zone (UTC); else null."""
-    shape = rf"\A{DATE_PATTERN}[T ]{CLOCK_PATTERN}(?:\.\d+)?(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))?\z"
+    zone = r"(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))?"
+    shape = rf"\A{DATE_PATTERN}[T ]{CLOCK_PATTERN}(?:\.\d+)?{zone}\z"
     sign, hours, minutes = (F.regexp_extract(text, shape, group) for group in (1, 2, 3))
     distance = F.coalesce(hours.try_cast("int") * HOUR + minutes.try_cast("int") * MINUTE, F.lit(0))
     correction = F.when(sign == "+", -distance).otherwise(distance)
@@ -122,5 +124,5 @@ def parse_iso(text: Column) -> Column:
 
 def parse_stamp(text: Column) -> Column:
     """Read `yyyyMMddTHHmmssZ`; anything else is null."""
-    shape = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)Z\z"
-    return F.when(text.rlike(shape), parse_utc(F.regexp_replace(text, shape, "$1-$2-$3 $4:$5:$6")))
+    shape = r"\A(?!0000)(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)Z\z"
+    return F.when(text.rlike(shape), cast_utc(F.regexp_replace(text, shape, "$1-$2-$3 $4:$5:$6")))

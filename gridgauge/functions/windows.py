@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gridgauge.functions.evaluation import fields_once
 from gridgauge.functions.times import parse_stamp, utc_stamp
 
 WINDOW_SECONDS = 300
@@ -15,9 +16,10 @@ def window_name(start: Column | str, end: Column | str) -> Column:
 
 
 def declared_range(name: Column | str) -> Column:
-    """The struct (`range_start`, `range_end`) that a name declares; null if it is malformed."""
+    """The columns `range_start` and `range_end` that a name declares; null if it is malformed."""
     start, end = (
         parse_stamp(F.regexp_extract(name, rf"\A{WINDOW_NAME_PATTERN}\z", group))
         for group in (1, 2)
     )
-    return F.when(start < end, F.struct(start.alias("range_start"), end.alias("range_end")))
+    bounds = F.struct(start.alias("range_start"), end.alias("range_end"))
+    return fields_once(F.when(start < end, bounds))

@@ -96,7 +96,7 @@ def history_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the incoming archive folder into the deduplicated history."""
     folder = new_folder(spark, "history")
-    incoming = history_from_files(load(spark, data_dir, "history_files"))
+    incoming = history_from_files(load(spark, data_dir, "history_files"), required=False)
     table = upkeep.create_keyed_history(_history(spark, data_dir), f"{folder}/points")
     return upkeep.merge(incoming, table, f"{folder}/quarantine", "history_files")
 

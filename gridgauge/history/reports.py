@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridgauge.functions.numbers import is_finite
 from gridgauge.functions.times import Moment, at
+from gridgauge.operators.ordering import sort_evenly
 from gridgauge.schemas import CPU, MEMORY
 
 # The labels of the periods before and after a load.
@@ -27,11 +28,8 @@ def cpu_peak(history: DataFrame) -> DataFrame:
 
 def memory_over_time(history: DataFrame) -> DataFrame:
     """Every memory row, by time and then service."""
-    return (
-        _of_metric(history, MEMORY)
-        .select("instante", "contenedor", F.round("valor", 3).alias("memoria_mib"))
-        .orderBy("instante", "contenedor")
-    )
+    order, value = ["instante", "contenedor"], F.round("valor", 3).alias("memoria_mib")
+    return sort_evenly(_of_metric(history, MEMORY), *order).select(*order, value)
 
 
 def before_and_after(history: DataFrame, load_started: Moment) -> DataFrame:

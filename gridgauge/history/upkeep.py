@@ -17,17 +17,17 @@ _VALUES = ("valor", "unidad")
 
 
 def manifest(history: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """Each archive file's declared range beside what it holds. Regular files are aligned windows."""
+    """Each archive file's declared range beside what it holds. Aligned windows are regular."""
     files = history.groupBy("file_name").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("contenedor").alias("n_containers"),
         F.min("instante").alias("first_at"),
         F.max("instante").alias("last_at"),
     )
-    start, end = F.col("range.range_start"), F.col("range.range_end")
+    start, end = F.col("range_start"), F.col("range_end")
     aligned = start == bucket_start(start, window_seconds)
     regular = F.coalesce(aligned & (end == plus_seconds(start, window_seconds)), F.lit(False))
-    return files.withColumn("range", declared_range("file_name")).select(
+    return files.select("*", declared_range("file_name")).select(
         "file_name", start, end, regular.alias("is_regular"), *files.columns[1:]
     )
 
@@ -41,10 +41,10 @@ def coverage(history: DataFrame) -> DataFrame:
     def label(n_files: Column) -> Column:
         return F.when(n_files == 0, "missing").when(n_files == 1, "single").otherwise("overlap")
 
-    ranges = history.select("file_name").distinct().select(declared_range("file_name").alias("r"))
+    ranges = history.select("file_name").distinct().select(declared_range("file_name"))
     bounds = (
         ranges.dropna()
-        .selectExpr("stack(2, r.range_start, 1, r.range_end, -1) AS (moment, change)")
+        .selectExpr("stack(2, range_start, 1, range_end, -1) AS (moment, change)")
         .groupBy("moment")
         .agg(F.sum("change").alias("change"))
     )

@@ -114,7 +114,8 @@ class Exporter:
 
         in_time = None
         if grace_seconds is not None:
-            in_time = F.unix_micros("received_at") < F.col("chunk") + (width + grace_seconds) * MICROS
+            deadline = F.col("chunk") + (width + grace_seconds) * MICROS
+            in_time = F.unix_micros("received_at") < deadline
 
         def compute(missing: DataFrame) -> DataFrame:
             # A row's window follows from its time, so the long name is not carried through.

@@ -60,8 +60,10 @@ def scrape_health(samples: DataFrame, gap_seconds: int = RATE_RANGE_SECONDS) ->
             F.max(F.when(~own & usable, F.col("ts"))).alias("preceding"),
         )
     )
-    sums = [F.sum(name).alias(name) for name in ("n_rows", "n_samples", "n_unusable", "n_conflicts")]
-    stretches = F.count("opening") - F.count_if(seconds_between("preceding", "opening") < gap_seconds)
+    counts = ("n_rows", "n_samples", "n_unusable", "n_conflicts")
+    sums = [F.sum(name).alias(name) for name in counts]
+    continued = seconds_between("preceding", "opening") < gap_seconds
+    stretches = F.count("opening") - F.count_if(continued)
     return (
         buckets.groupBy(*series)
         .agg(*sums, F.greatest(stretches - 1, F.lit(0)).alias("n_gaps"))

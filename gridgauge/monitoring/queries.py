@@ -107,6 +107,12 @@ def export_saved_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.read()
 
 
+def export_response_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the saved answers and show which windows no try completed, to be asked for again."""
+    archive = _new_archive(spark, per_exporter=True)
+    return archive.outcomes(export_responses(load(spark, data_dir, "range_responses"), archive))
+
+
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "container_samples")
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +12,16 @@ from gridgauge.functions.numbers import is_finite
 from gridgauge.functions.times import bucket_start
 from gridgauge.functions.windows import WINDOW_SECONDS
 from gridgauge.operators.grids import CHUNK_SECONDS, EVERY_SECOND, Grid
-from gridgauge.operators.resample import counter_gain, counter_rate, resample_last
+from gridgauge.operators.resample import COUNTER_GAIN, counter_rate, gauges_and_rates, resample_last
 from gridgauge.operators.sequences import with_previous
 
 DEFAULT_SERVICES = r"(core|db|query|store|worker)(-[0-9]+)?"
 
 GAUGE, COUNTER = "gauge", "counter"
-_EVALUATORS = {GAUGE: resample_last, COUNTER: counter_rate}
 _MAX_SPECS = 1_000
 
+Source = tuple[str, str]
+
 
 @dataclass(frozen=True)
 class MetricSpec:
@@ -36,12 +36,19 @@ class MetricSpec:
     metric_kind: str
     factor: float = 1.0
 
+    @property
+    def source(self) -> Source:
+        """What has to be evaluated for this metric. Several specs may share it."""
+        return self.metric_name, self.metric_kind
+
 
 MEMORY = MetricSpec(
     schemas.MEMORY, schemas.MEMORY_UNIT, "container_memory_usage_bytes", GAUGE, 1 / 1_048_576
 )
 CPU = MetricSpec(schemas.CPU, schemas.CPU_UNIT, "container_cpu_usage_seconds_total", COUNTER, 100.0)
-RECEIVED = MetricSpec("network_received", "bytes/s", "container_network_receive_bytes_total", COUNTER)
+RECEIVED = MetricSpec(
+    "network_received", "bytes/s", "container_network_receive_bytes_total", COUNTER
+)
 SENT = MetricSpec("network_sent", "bytes/s", "container_network_transmit_bytes_total", COUNTER)
 
 
@@ -72,21 +79,23 @@ def build_history(
     Rates are taken per series before summing, because a sum of counters would hide restarts.
     Specs that share a source are evaluated once, and specs of unknown kinds give no rows.
     """
-    parts = []
-    for kind, evaluate in _EVALUATORS.items():
-        of_kind = [spec for spec in specs if spec.metric_kind == kind]
-        selected = select_samples(samples, (spec.metric_name for spec in of_kind), services)
-        totals = (
-            evaluate(_by_series_id(selected), [*SERIES_ID, "contenedor", "metric_name"], grid)
-            .groupBy(*grid.labels, "instante", "contenedor", "metric_name")
-            .agg(F.sum("value").alias("total"))
-        )
-        parts.append(
-            totals.select("*", F.inline(_specs_of_source(of_kind)))
-            .withColumn("valor", F.col("total") * F.col("factor"))
-            .select(*grid.labels, *schemas.HISTORY.names)
-        )
-    return reduce(DataFrame.unionByName, parts)
+    sources = _sources(specs)
+    if not sources:
+        return build_history(samples, [MEMORY], grid).limit(0)
+
+    def output(spec: MetricSpec) -> Column:
+        fields = {"metrica": spec.metrica, "unidad": spec.unidad, "factor": float(spec.factor)}
+        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+    outputs = [F.array(*(output(spec) for spec in specs if spec.source == it)) for it in sources]
+    return (
+        _evaluate(samples, sources, grid, services)
+        .groupBy(*grid.labels, "instante", "contenedor", "source")
+        .agg(F.sum("value").alias("total"))
+        .select("*", F.inline(F.get(F.array(*outputs), "source")))
+        .withColumn("valor", F.expr("total * factor"))
+        .select(*grid.labels, *schemas.HISTORY.names)
+    )
 
 
 def panel(
@@ -95,19 +104,16 @@ def panel(
     services: str | None = DEFAULT_SERVICES,
     **columns: MetricSpec,
 ) -> DataFrame:
-    """A dashboard panel: one row per time and service, with a column per metric of one kind."""
-    kinds = {spec.metric_kind for spec in columns.values()}
-    if len(kinds) != 1:
-        raise ValueError("a panel shows either gauges or counters")
-    selected = select_samples(samples, (spec.metric_name for spec in columns.values()), services)
-    evaluate = _EVALUATORS[kinds.pop()]
-    ticks = evaluate(_by_series_id(selected), [*SERIES_ID, "contenedor", "metric_name"], grid)
+    """A dashboard panel: one row per time and service, with a column per named metric."""
+    sources = _sources(columns.values())
 
     def total(spec: MetricSpec) -> Column:
-        return F.sum(F.when(F.col("metric_name") == spec.metric_name, F.col("value"))) * spec.factor
+        return F.expr(f"sum(IF(source = {sources.index(spec.source)}, value, NULL))") * spec.factor
 
-    return ticks.groupBy(*grid.labels, "instante", "contenedor").agg(
-        *(total(spec).alias(name) for name, spec in columns.items())
+    return (
+        _evaluate(samples, sources, grid, services)
+        .groupBy(*grid.labels, "instante", "contenedor")
+        .agg(*(total(spec).alias(name) for name, spec in columns.items()))
     )
 
 
@@ -136,9 +142,10 @@ def counter_increase(samples: DataFrame, window_seconds: int = WINDOW_SECONDS) -
     return (
         with_previous(distinct, keys, "ts", ["value"], CHUNK_SECONDS)
         .where(previous.isNotNull())
-        .groupBy(bucket_start("ts", window_seconds).alias("window_start"), "contenedor", "metric_name")
+        .withColumn("window_start", bucket_start("ts", window_seconds))
+        .groupBy("window_start", "contenedor", "metric_name")
         .agg(
-            F.sum(counter_gain(previous, value)).alias("increase"),
+            F.sum(F.expr(COUNTER_GAIN)).alias("increase"),
             F.count("*").alias("n_pairs"),
             F.count_if(value < previous).alias("n_resets"),
         )
@@ -157,17 +164,23 @@ def _by_series_text(samples: DataFrame, metric_name: str) -> DataFrame:
     return _finite(select_samples(samples, [metric_name])).select("*", series_text())
 
 
-def _specs_of_source(specs: Sequence[MetricSpec]) -> Column:
-    """The array of (metrica, unidad, factor) for a row's `metric_name`."""
-    outputs = F.lit(None).cast("array<struct<metrica: string, unidad: string, factor: double>>")
-    by_source: dict[str, list[Column]] = {}
-    for spec in specs:
-        fields = {"metrica": spec.metrica, "unidad": spec.unidad, "factor": float(spec.factor)}
-        output = F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
-        by_source.setdefault(spec.metric_name, []).append(output)
-    if by_source:
-        sources = F.map_from_arrays(
-            F.lit(list(by_source)), F.array(*(F.array(*same) for same in by_source.values()))
-        )
-        outputs = sources[F.col("metric_name")]
-    return outputs
+def _sources(specs: Iterable[MetricSpec]) -> list[Source]:
+    return sorted({spec.source for spec in specs if spec.metric_kind in (GAUGE, COUNTER)})
+
+
+def _evaluate(
+    samples: DataFrame, sources: Sequence[Source], grid: Grid, services: str | None
+) -> DataFrame:
+    """Each series' `value` at each tick, with its service and `source`, an index into `sources`."""
+    names = sorted({name for name, _ in sources})
+    uses = [[i for i, (used, _) in enumerate(sources) if used == name] for name in names]
+    source = F.explode(F.map_from_arrays(F.lit(names), F.lit(uses))[F.col("metric_name")])
+    series = _by_series_id(select_samples(samples, names, services)).withColumn("source", source)
+
+    keys = [*SERIES_ID, "contenedor", "source"]
+    counters = [index for index, (_, kind) in enumerate(sources) if kind == COUNTER]
+    if not counters:
+        return resample_last(series, keys, grid)
+    if len(counters) == len(sources):
+        return counter_rate(series, keys, grid)
+    return gauges_and_rates(series, keys, grid, F.col("source").isin(counters))

@@ -31,6 +31,17 @@ def attach_by_key(
     return salted.join(copies, [*keys, "_salt"]).drop("_salt")
 
 
+def partitioned_for_self_join(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle rows once for being aggregated by `keys` and then joined with that aggregate.
+
+    The join would add not-null filters to just one of its two branches, after which Spark no
+    longer sees that they share their input. Stating the filters first keeps the branches equal.
+    """
+    for key in keys:
+        df = df.where(F.col(key).isNotNull())
+    return df.repartition(*keys)
+
+
 def chunks_reached(micros: Column, reach_seconds: int, chunk_seconds: int) -> Column:
     """The starts, in microseconds, of the time chunks that `[micros, micros + reach)` touches.
 
@@ -49,7 +60,7 @@ def latest_within(
     lookback_seconds: int,
     chunk_seconds: int = 900,
 ) -> DataFrame:
-    """As-of join: give each probe the `value` of its key's latest point in `(time - lookback, time]`.
+    """As-of join: add to each probe its key's latest `value` in `(time - lookback, time]`.
 
     The value is null if there is no such point. Points must be unique per key and time, with
     non-null values. Both sides are sorted together one time chunk at a time, so no pairs are

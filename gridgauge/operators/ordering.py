@@ -1,4 +1,4 @@
-"""Running sums, row numbers and top-k without sorting a whole table or key in one task."""
+"""Sorts, running sums, row numbers and top-k that never put a whole table or key in one task."""
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
@@ -6,9 +6,16 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridgauge.operators.joins import partitioned_for_self_join
 from gridgauge.sinks.workspace import materialize
 
 
+def sort_evenly(df: DataFrame, *order: str) -> DataFrame:
+    """`orderBy` that also spreads a huge group of tied rows, by the partition each came from."""
+    marked = df.withColumn("_origin", F.spark_partition_id())
+    return marked.orderBy(*order, "_origin").drop("_origin")
+
+
 def top_k(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
     """The first `k` rows of each key, numbered from 1 in `place`.
 
@@ -27,7 +34,7 @@ def running_sums(
     their block, and only one row per block is ordered per key. Keys must be non-null.
     """
     by_block = [*keys, "_block"]
-    rows = df.withColumn("_block", block).repartition(*by_block)
+    rows = partitioned_for_self_join(df.withColumn("_block", block), by_block)
     inside = Window.partitionBy(*by_block).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(*keys)
     earlier = whole.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

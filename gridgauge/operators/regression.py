@@ -126,6 +126,6 @@ def lines_before_each_block(moments: DataFrame, keys: Sequence[str]) -> DataFram
 
 
 def _from_first_point(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Measure each block's mean time `x` from the key's first point instead of the block's start."""
+    """Measure each block's mean time `x` from the key's first point, not the block's start."""
     anchored = moments.withColumn("first_at", F.min("first_at").over(Window.partitionBy(*keys)))
     return anchored.withColumn("x", F.col("x") + seconds_between("first_at", "block"))

@@ -1,9 +1,9 @@
 """Evaluating irregular gauges and counters on a regular grid.
 
-Both operators take samples with the key columns, `ts` and a finite `value`; where a series has
-several values at one time, the greatest counts. Neither joins ticks to samples. They find the
-spans of time over which a series' state is constant and expand those, so the work is one sort
-of the samples plus the size of the output.
+The operators take samples with the key columns, `ts` and a finite `value`; where a series has
+several values at one time, the greatest counts. None of them joins ticks to samples. They find
+the spans of time over which a series' state is constant and expand those, so the work is one
+sort of the samples plus the size of the output.
 """
 
 from collections.abc import Sequence
@@ -17,6 +17,9 @@ from gridgauge.operators.grids import Grid
 LOOKBACK_SECONDS = 300
 RATE_RANGE_SECONDS = 60
 
+# What a counter gained since its previous sample. A drop is a restart from zero.
+COUNTER_GAIN = "IF(value < previous_value, value, value - previous_value)"
+
 
 def resample_last(
     samples: DataFrame, keys: Sequence[str], grid: Grid, lookback_seconds: int = LOOKBACK_SECONDS
@@ -25,19 +28,8 @@ def resample_last(
 
     A sample counts from its own time until it is exactly `lookback_seconds` old.
     """
-    micros = F.col("micros")
-    next_sample = F.lead(micros).over(Window.partitionBy(*keys, "chunk").orderBy(micros))
-    until = F.least(next_sample, micros + lookback_seconds * MICROS)
-    spans = _distinct_samples(samples, keys, grid, lookback_seconds).withColumns(
-        _span(micros, until, grid)
-    )
-    return grid.ticks(spans).select(
-        *keys,
-        *grid.labels,
-        F.timestamp_micros("tick").alias("instante"),
-        F.timestamp_micros(micros).alias("ts"),
-        "value",
-    )
+    distinct = _distinct(grid.place(samples, lookback_seconds), keys)
+    return _carry_forward(distinct, keys, grid, lookback_seconds)
 
 
 def counter_rate(
@@ -45,103 +37,99 @@ def counter_rate(
 ) -> DataFrame:
     """At each grid time `instante`, every counter's increase per second as `value`.
 
-    The rate covers the samples in `(instante - range, instante]` and needs two of them. A drop
-    is a restart from zero. As in PromQL, the increase is extrapolated to the edges of the range,
-    but only half a scrape interval past a series' end and never to below zero.
+    The rate covers the samples in `(instante - range, instante]` and needs two of them. As in
+    PromQL, the increase is corrected for restarts and extrapolated to the edges of the range, but
+    only half a scrape interval past a series' end and never to below zero.
     """
-    width = range_seconds * MICROS
-    series = Window.partitionBy(*keys, "chunk")
-    sample = F.col("sample")
-    # What the range holds changes only when a sample enters it and when that sample leaves.
-    changes = F.array(
-        F.struct(sample["micros"].alias("moment"), F.lit(True).alias("enters")),
-        F.struct((sample["micros"] + width).alias("moment"), F.lit(False).alias("enters")),
-    )
-    events = _with_progress(_distinct_samples(samples, keys, grid, range_seconds), series).select(
-        *keys, "chunk", sample, F.inline(changes)
-    )
-    in_order = series.orderBy("moment", "enters")
-    last_entered = F.last(F.when(F.col("enters"), sample), ignorenulls=True)
-    next_to_leave = F.expr("lead(IF(enters, NULL, sample)) IGNORE NULLS")
-    spans = events.withColumns(
-        {
-            "newest": last_entered.over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
-            "oldest": next_to_leave.over(in_order),
-            **_span(F.col("moment"), F.lead("moment").over(in_order), grid),
-        }
-    )
-    contents = spans.where("newest.position > oldest.position").select(
-        *keys,
-        "chunk",
-        "span_start",
-        "span_end",
-        F.expr("oldest.micros AS first_micros"),
-        F.expr("newest.micros AS last_micros"),
-        F.expr("oldest.value AS start_value"),
-        F.expr("newest.position - oldest.position AS intervals"),
-        F.expr(
-            """IF(newest.resets = oldest.resets,
-                  newest.value - oldest.value,
-                  newest.gained - oldest.gained) AS increase"""
-        ),
-    )
-    return grid.ticks(contents).select(
-        *keys,
-        *grid.labels,
-        F.timestamp_micros("tick").alias("instante"),
-        (_extrapolated_increase(width) / range_seconds).alias("value"),
-    )
+    return _rates(_distinct(grid.place(samples, range_seconds), keys), keys, grid, range_seconds)
 
 
-def counter_gain(previous: Column, current: Column) -> Column:
-    """What a counter gained between two samples, a drop being a restart from zero."""
-    return F.when(current < previous, current).otherwise(current - previous)
+def gauges_and_rates(
+    samples: DataFrame,
+    keys: Sequence[str],
+    grid: Grid,
+    is_counter: Column,
+    lookback_seconds: int = LOOKBACK_SECONDS,
+    range_seconds: int = RATE_RANGE_SECONDS,
+) -> DataFrame:
+    """`counter_rate` where `is_counter` and `resample_last` elsewhere, from a single scan."""
+    reach = F.when(is_counter, range_seconds * MICROS).otherwise(lookback_seconds * MICROS)
+    placed = grid.place(samples, max(lookback_seconds, range_seconds))
+    placed = placed.where(F.expr("chunk - unix_micros(ts)") < reach)
+    # Filters on an aggregate stay above it, so both branches read the same shuffle.
+    distinct = _distinct(placed, keys, F.max(is_counter).alias("is_counter"))
+    gauges = _carry_forward(distinct.where("NOT is_counter"), keys, grid, lookback_seconds)
+    rates = _rates(distinct.where("is_counter"), keys, grid, range_seconds)
+    return gauges.drop("ts").unionByName(rates)
+
 
+def _distinct(placed: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    by_time = placed.groupBy(*keys, "chunk", F.expr("unix_micros(ts) AS micros"))
+    return by_time.agg(F.expr("max(value) AS value"), *more)
 
-def _distinct_samples(
-    samples: DataFrame, keys: Sequence[str], grid: Grid, reach_seconds: int
+
+def _carry_forward(
+    samples: DataFrame, keys: Sequence[str], grid: Grid, lookback_seconds: int
 ) -> DataFrame:
-    return (
-        grid.place(samples, reach_seconds)
-        .groupBy(*keys, "chunk", F.unix_micros("ts").alias("micros"))
-        .agg(F.max("value").alias("value"))
+    next_sample = F.lead("micros").over(Window.partitionBy(*keys, "chunk").orderBy("micros"))
+    expiry = F.col("micros") + lookback_seconds * MICROS
+    spans = samples.withColumns(
+        {"span_start": F.col("micros"), "span_end": F.least(next_sample, expiry)}
     )
+    sample_time = F.expr("timestamp_micros(micros) AS ts")
+    return grid.ticks(spans).select(*keys, *grid.labels, "instante", sample_time, "value")
 
 
-def _span(start: Column, end: Column, grid: Grid) -> dict[str, Column]:
-    chunk = F.col("chunk")
-    return {
-        "span_start": F.greatest(start, chunk),
-        "span_end": F.least(end, chunk + grid.chunk_seconds * MICROS),
-    }
-
+def _rates(samples: DataFrame, keys: Sequence[str], grid: Grid, range_seconds: int) -> DataFrame:
+    width = range_seconds * MICROS
+    series = Window.partitionBy(*keys, "chunk")
 
-def _with_progress(samples: DataFrame, series: Window) -> DataFrame:
-    """Pack each sample with running totals, so any stretch is described by its two ends."""
-    in_order = series.orderBy("micros")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    value, previous = F.col("value"), F.col("previous")
+    # With running totals packed into each sample, any stretch is described by its two ends.
+    by_time = series.orderBy("micros")
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, 0)
     sample = F.struct(
         "micros",
-        value,
-        F.row_number().over(in_order).alias("position"),
-        F.sum(counter_gain(previous, value)).over(so_far).alias("gained"),
-        F.count_if(value < previous).over(so_far).alias("resets"),
+        "value",
+        F.row_number().over(by_time).alias("position"),
+        F.expr(f"sum(zeroifnull({COUNTER_GAIN}))").over(so_far).alias("gained"),
+        F.expr("count_if(value < previous_value)").over(so_far).alias("resets"),
+    )
+    packed = samples.withColumn("previous_value", F.lag("value").over(by_time)).select(
+        *keys, "chunk", sample.alias("sample")
     )
-    paired = samples.withColumn("previous", F.coalesce(F.lag(value).over(in_order), value))
-    return paired.withColumn("sample", sample)
 
+    # What the range holds changes only when a sample enters it and when that sample leaves.
+    events = packed.selectExpr(
+        "*",
+        f"stack(2, sample.micros, true, sample.micros + {width}, false) AS (span_start, enters)",
+    )
+    by_event = series.orderBy("span_start", "enters")
+    spans = events.withColumns(
+        {
+            "newest": F.expr("last(IF(enters, sample, NULL)) IGNORE NULLS").over(
+                by_event.rowsBetween(Window.unboundedPreceding, 0)
+            ),
+            "oldest": F.expr("lead(IF(enters, NULL, sample)) IGNORE NULLS").over(by_event),
+            "span_end": F.lead("span_start").over(by_event),
+        }
+    )
+    contents = spans.where("newest.position > oldest.position").selectExpr(
+        "* EXCEPT (sample, enters, newest, oldest)",
+        "oldest.micros AS opened",
+        "oldest.value AS opening",
+        "newest.micros - oldest.micros AS sampled",
+        "newest.position - oldest.position AS intervals",
+        """IF(newest.resets = oldest.resets,
+              newest.value - oldest.value, newest.gained - oldest.gained) AS increase""",
+    )
 
-def _extrapolated_increase(width: int) -> Column:
-    increase, intervals, start_value = map(F.col, ("increase", "intervals", "start_value"))
-    sampled = F.col("last_micros") - F.col("first_micros")
+    back_to_zero = "IF(increase > 0 AND opening >= 0, sampled * opening / increase, NULL)"
+    head = f"least({_extension(f'opened - (tick - {width})')}, {back_to_zero})"
+    tail = _extension("tick - (opened + sampled)")
+    rate = F.expr(f"increase * ((sampled + {head} + {tail}) / sampled) / {range_seconds} AS value")
+    return grid.ticks(contents).select(*keys, *grid.labels, "instante", rate)
 
-    def extension(distance: Column) -> Column:
-        # "At least 1.1 mean scrape intervals", compared in whole numbers.
-        series_ends = 10 * distance * intervals >= 11 * sampled
-        return F.when(series_ends, sampled / intervals / 2).otherwise(distance)
 
-    back_to_zero = F.when((increase > 0) & (start_value >= 0), sampled * start_value / increase)
-    head = F.least(extension(F.col("first_micros") - (F.col("tick") - width)), back_to_zero)
-    tail = extension(F.col("tick") - F.col("last_micros"))
-    return increase * ((sampled + head + tail) / sampled)
+def _extension(distance: str) -> str:
+    """How far to extrapolate to an edge. If that is 1.1 scrape intervals away, the series ended."""
+    return f"IF(10 * ({distance}) * intervals >= 11 * sampled, sampled / intervals / 2, {distance})"

@@ -32,7 +32,8 @@ def level_segments(
     """
     day = bucket_start(time, DAY)
     sums = {"position": F.lit(1), "running": F.col(value)}
-    rows = materialize(running_sums(series.select(*keys, time, value), keys, day, time, sums), "sums")
+    summed = running_sums(series.select(*keys, time, value), keys, day, time, sums)
+    rows = materialize(summed, "sums")
     segments = rows.where("position = position_total").select(
         *keys,
         F.expr("0L AS low"),
@@ -63,7 +64,8 @@ def level_segments(
 
 def _cut(members: DataFrame, keys: Sequence[str], min_size: int, min_shift: float) -> DataFrame:
     left, right = F.expr("position - low"), F.expr("high - position")
-    shift = F.abs(F.expr("running - sum_low") / left - F.try_divide(F.expr("sum_high - running"), right))
+    right_mean = F.try_divide(F.expr("sum_high - running"), right)
+    shift = F.abs(F.expr("running - sum_low") / left - right_mean)
     # Cuts that agree to ten digits are ties, so rounding noise cannot favour the later one.
     gain = F.floor(F.log(shift * shift * left * right) * 1e10)
     option = F.struct(

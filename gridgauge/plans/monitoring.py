@@ -5,7 +5,14 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridgauge.forecast.linear import MIN_SAMPLES, QUARTER_HOUR, Horizon, cpu_lines, eligible, predict
+from gridgauge.forecast.linear import (
+    MIN_SAMPLES,
+    QUARTER_HOUR,
+    Horizon,
+    cpu_lines,
+    eligible,
+    predict,
+)
 from gridgauge.forecast.reports import predicted_range, predicted_trend
 from gridgauge.functions.times import Moment
 from gridgauge.monitoring.export import Exporter

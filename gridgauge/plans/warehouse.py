@@ -20,7 +20,7 @@ _STATEMENT = re.compile(f"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
 
 
 def store_and_register(rows: DataFrame, table: ExternalTable, folder: str) -> None:
-    """Write `rows` as the table's CSV folder and register it. What exists already stays as it is."""
+    """Write `rows` as the table's CSV folder and register it. What exists stays as it is."""
     spark = rows.sparkSession
     publish.write_once(spark, folder, csv_writer(rows.select(table.schema.names), table.null).save)
     table.register(spark, folder)

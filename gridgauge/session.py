@@ -16,6 +16,10 @@ SETTINGS = {
     "spark.sql.filesourceTableRelationCacheSize": "0",
     # Recording a Python call site for every column expression costs more than planning does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Samples expand into many ticks and text into many rows, so little input can be much work.
+    # These let small inputs and shuffles still use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "1m",
     # Streams and iterative fits reuse more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -62,7 +62,7 @@ class WindowArchive:
         n_rows = n_written = 0
         if n_asked > n_skipped:
             missing = asked.where(F.col("archived").isNull()).drop("archived")
-            n_rows, n_written = self._write(compute(missing))
+            n_rows, n_written = self._write(compute(missing), n_asked - n_skipped)
         report = ExportReport(n_rows, n_written, n_skipped, n_asked - n_skipped - n_written, asked)
         log.info("%s: %s", self.path, report)
         return report
@@ -97,21 +97,27 @@ class WindowArchive:
         owner = {"exporter_id": LONG} if self.per_exporter else {}
         return layout(**owner, window_name=TEXT)
 
-    def _write(self, rows: DataFrame) -> tuple[int, int]:
+    def _write(self, rows: DataFrame, n_missing: int) -> tuple[int, int]:
         identity = self._identity.names
         order = [*identity, *_LINE_ORDER]
+        # Spark merges partitions by their bytes, which would leave one task to create the files
+        # of many small windows. Naming the number of partitions prevents that.
+        n_partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        fixed = [n_partitions] if n_missing >= n_partitions else []
         counts = Observation()
         n_windows = F.size(F.collect_set(F.struct(*identity)))
         ordered = (
-            rows.select(*identity, *HISTORY.names)
-            .repartitionByRange(*order)
+            # Cutting ranges by origin as well lets many copies of one point span several tasks.
+            rows.select(*identity, *HISTORY.names, F.spark_partition_id().alias("origin"))
+            .repartitionByRange(*fixed, *order, "origin")
+            .drop("origin")
             .observe(counts, F.count("*").alias("rows"), n_windows.alias("windows"))
             .sortWithinPartitions(*order)
         )
         # Every window here is new, so nothing is overwritten. Dynamic mode is used for its commit:
         # it stages files out of sight and renames each window's folder in whole.
-        writer = csv_writer(ordered).partitionBy(*identity).option("partitionOverwriteMode", "dynamic")
-        writer.save(self.path, mode="overwrite")
+        writer = csv_writer(ordered).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*identity).save(self.path, mode="overwrite")
         return counts.get["rows"], counts.get["windows"]
 
 

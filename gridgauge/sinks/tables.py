@@ -106,4 +106,5 @@ class KeyedTable:
     def _writer(self, rows: DataFrame) -> publish.Writer:
         # Ranges of the key spread a crowded period over many tasks and keep files few.
         ordered = rows.withColumn("period", self.period).repartitionByRange("period", *self.keys)
-        return ordered.sortWithinPartitions("period", *self.keys).write.partitionBy("period").parquet
+        ordered = ordered.sortWithinPartitions("period", *self.keys)
+        return ordered.write.partitionBy("period").parquet

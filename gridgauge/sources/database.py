@@ -3,7 +3,7 @@
 import logging
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, suppress
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -33,12 +33,12 @@ class Database:
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database":
-        """The database named by the settings `spark.gridgauge.jdbc.url`, `.user` and `.password`."""
+        """The database in the settings `spark.gridgauge.jdbc.url`, `.user` and `.password`."""
         keys = ("url", "user", "password")
         values = {key: spark.conf.get(f"{SETTING_PREFIX}.{key}", None) for key in keys}
         given = {key: value for key, value in values.items() if value is not None}
         if "url" not in given:
-            raise ValueError(f"set {SETTING_PREFIX}.url to a database that every executor can reach")
+            raise ValueError(f"set {SETTING_PREFIX}.url to a database that all executors can reach")
         return cls(given.pop("url"), given)
 
     def create_if_absent(self, like: DataFrame, table: str) -> None:
@@ -46,12 +46,24 @@ class Database:
         self._write(like.limit(0), table, "ignore")
 
     def append(self, df: DataFrame, table: str, connections: int = 8) -> None:
-        """Append rows in batches. Each connection commits on its own, so this is not atomic."""
-        self._write(df.coalesce(connections), table, "append")
+        """Append all of `df` or none of it. Its rows must differ, as they do with a unique id.
+
+        Spark commits each task on its own, and a task lost just after its commit runs again. So
+        tasks fill a staging table, and one statement then moves its distinct rows over.
+        """
+        spark, staging = df.sparkSession, f"{table}_{uuid.uuid4().hex[:8]}"
+        columns = ", ".join(self._quoted(spark, name) for name in df.columns)
+        self._write(df.limit(0), staging, "errorifexists")
+        try:
+            self._write(df.coalesce(connections), staging, "append")
+            distinct_rows = f"SELECT DISTINCT {columns} FROM {staging}"
+            self._execute(spark, f"INSERT INTO {table} ({columns}) {distinct_rows}")
+        finally:
+            self._execute(spark, f"DROP TABLE {staging}")
 
     def extent(self, spark: SparkSession, table: str, column: str) -> tuple[int, int, int]:
         """The row count and an integer column's least and greatest value, from the database."""
-        name = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
+        name = self._quoted(spark, column)
         query = f"SELECT COUNT(*) AS n_rows, MIN({name}) AS low, MAX({name}) AS high FROM {table}"
         return tuple(int(number or 0) for number in self._reader(spark).load(query=query).first())
 
@@ -71,6 +83,17 @@ class Database:
         rows = rows.withColumns({name: from_utc_wall_clock(name) for name in zoneless})
         return rows.select([F.col(column.name).cast(column.dataType) for column in schema])
 
+    def _quoted(self, spark: SparkSession, column: str) -> str:
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return dialect.quoteIdentifier(column)
+
+    def _execute(self, spark: SparkSession, statement: str) -> None:
+        java = spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.options))
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.createStatement().executeUpdate(statement)
+
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
         return spark.read.format("jdbc").options(url=self.url, **options)

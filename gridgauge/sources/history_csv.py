@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridgauge.functions.evaluation import fields_once
 from gridgauge.functions.numbers import parse_number
 from gridgauge.functions.times import parse_utc
 from gridgauge.schemas import HISTORY
@@ -18,9 +19,9 @@ def read_history_folder(spark: SparkSession, folder: str) -> DataFrame:
     return parse_history(lines.withColumn("file_name", plain_name))
 
 
-def history_from_files(files: DataFrame) -> DataFrame:
+def history_from_files(files: DataFrame, required: bool = True) -> DataFrame:
     """The history in a folder held as rows of `file_path` and `file_text`; see `parse_history`."""
-    return parse_history(split_csv_files(files))
+    return parse_history(split_csv_files(files, required))
 
 
 def parse_history(lines: DataFrame) -> DataFrame:
@@ -31,15 +32,14 @@ def parse_history(lines: DataFrame) -> DataFrame:
     """
     line = without_carriage_return(F.col("line_text"))
     fields = F.from_csv(line, _FIELDS_AS_TEXT, {"escape": '"'})
-    # A generator is parsed once; a plain column would be parsed again by every later filter.
-    split = lines.where(line != "").select("*", F.inline(F.array(fields)))
-    return split.select(
-        "file_name",
-        F.col("line_no").alias("line_id"),
-        parse_utc(F.col("instante")).alias("instante"),
-        "contenedor",
-        "metrica",
-        parse_number(F.col("valor")).alias("valor"),
-        "unidad",
-        "line_text",
+    typed = F.struct(
+        parse_utc(F.col("time_text")).alias("instante"),
+        parse_number(F.col("value_text")).alias("valor"),
+    )
+    return (
+        lines.where(~F.col("line_text").isin("", "\r"))
+        .select("*", fields_once(fields))
+        .withColumnsRenamed({"instante": "time_text", "valor": "value_text", "line_no": "line_id"})
+        .select("*", fields_once(typed))
+        .select("file_name", "line_id", *HISTORY.names, "line_text")
     )

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridgauge.functions.evaluation import fields_once
 from gridgauge.functions.labels import SERVICE_LABEL, UNKNOWN
 from gridgauge.functions.numbers import parse_number
 from gridgauge.functions.times import MICROS, to_micros
@@ -28,7 +29,7 @@ def flatten_responses(responses: DataFrame, label: str = SERVICE_LABEL) -> DataF
     keeps one row, in which those columns are null.
     """
     kept = responses.drop("response_text").columns
-    answer = F.col("answer")
+    answer = F.when(F.col("complete") & (F.size("answers") == 1), F.get("answers", 0))
     result = answer["data"]["result"]
     outcome = (
         F.when(answer.isNull(), UNREADABLE)
@@ -41,8 +42,7 @@ def flatten_responses(responses: DataFrame, label: str = SERVICE_LABEL) -> DataF
     seconds = parse_number(F.get("pair", 0))
     whole_seconds = F.when(seconds.between(*_EPOCH_RANGE), seconds.cast("long"))
     return (
-        # A generator is parsed once; a plain column would be parsed again by every later filter.
-        responses.select(*kept, F.explode(F.array(_parsed(F.col("response_text")))).alias("answer"))
+        responses.select(*kept, fields_once(_in_envelope(F.col("response_text"))))
         .withColumn("outcome", outcome)
         .select(*kept, "outcome", F.posexplode_outer(F.when(ok, result)).alias("i", "series"))
         .withColumn("contenedor", F.when(ok, service))
@@ -60,18 +60,12 @@ def flatten_responses(responses: DataFrame, label: str = SERVICE_LABEL) -> DataF
     )
 
 
-def _parsed(text: Column) -> Column:
-    """The answer as a struct, or null unless the text is exactly one JSON object."""
-    # Spark stops after the first value. Inside an envelope, trailing text becomes an error.
+def _in_envelope(text: Column) -> Column:
+    """Parse the text as the content of an array, so that anything after its first value shows."""
     wrapped = F.concat(F.lit('{"answers":['), text, F.lit('],"complete":true}'))
     # Through a variant, a member of the wrong type nulls only itself and not its siblings.
     # Variants refuse repeated keys, which are valid JSON, so those take the ordinary parser.
-    envelope = F.coalesce(
+    return F.coalesce(
         F.try_variant_get(F.try_parse_json(wrapped), "$", _ENVELOPE),
         F.from_json(wrapped, _ENVELOPE, _STRICT_JSON),
     )
-
-    def only_answer(parsed: Column) -> Column:
-        return F.when(parsed.complete & (F.size(parsed.answers) == 1), F.get(parsed.answers, 0))
-
-    return F.transform(F.array(envelope), only_answer)[0]

@@ -36,7 +36,8 @@ class WindowStats(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             stream.where(is_usable())
-            .groupBy(F.window("instante", f"{self.window_seconds} seconds"), "contenedor", "metrica")
+            .withColumn("window", F.window("instante", f"{self.window_seconds} seconds"))
+            .groupBy("window", "contenedor", "metrica")
             .agg(
                 F.count("*").alias("n_rows"),
                 F.avg("valor").alias("valor_medio"),

@@ -84,7 +84,8 @@ class BatchTable:
 
     def _recent(self) -> DataFrame:
         schema = StructType([*self.schema, *layout(batch=LONG)])
-        ids = [int(name.removeprefix("batch=")) for name in folders.list_names(self.spark, self.path)]
+        names = folders.list_names(self.spark, self.path)
+        ids = [int(name.removeprefix("batch=")) for name in names]
         if not ids:
             return empty(self.spark, schema)
         since = max(ids) - max(ids) % self.checkpoint_every
@@ -119,13 +120,15 @@ def replay(table: DataFrame, arrival: Column, job: StreamJob, n_batches: int = 3
     spark = table.sparkSession
     position = arrival.cast("double")
     first, last = table.agg(F.min(position), F.max(position)).first()
-    number = F.least(F.width_bucket(position, F.lit(first), F.lit(last), n_batches), F.lit(n_batches))
+    bucket = F.width_bucket(position, F.lit(first), F.lit(last), n_batches)
+    number = F.least(bucket, F.lit(n_batches))
     waiting, inbox = f"{new_folder(spark, 'replay')}/batches", new_folder(spark, "inbox")
     table.withColumn("arrival", F.format_string("%06d", number)).write.parquet(
         waiting, partitionBy="arrival"
     )
 
-    query = job.start(spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True))
+    stream = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
+    query = job.start(stream)
     try:
         for name in folders.list_names(spark, waiting):
             folders.move(spark, f"{waiting}/{name}", f"{inbox}/{name.removeprefix('arrival=')}")

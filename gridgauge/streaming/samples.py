@@ -64,7 +64,7 @@ class ExportStream(StreamJob):
 
 @dataclass
 class LateSamples(StreamJob):
-    """Count per window and service the samples that miss the archive, and keep them for backfill."""
+    """Count per window and service the samples that miss the archive; keep them for backfill."""
 
     window_seconds: int = WINDOW_SECONDS
     grace_seconds: int = GRACE_SECONDS
@@ -110,7 +110,8 @@ class CurrentMemory(StreamJob):
     def __post_init__(self) -> None:
         identity = dict.fromkeys(SERIES_ID, LONG)
         schema = layout(**identity, series=TEXT, contenedor=TEXT, ts=TIME, sample_value=REAL)
-        self._latest = BatchTable(self.spark, f"{self.folder}/latest", schema, latest_by(*SERIES_ID))
+        path = f"{self.folder}/latest"
+        self._latest = BatchTable(self.spark, path, schema, latest_by(*SERIES_ID))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         keys = [*SERIES_ID, "series", "contenedor"]

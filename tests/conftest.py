@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         local_cores=4,
         settings={
             "spark.driver.memory": "6g",
+            # Tests are too short for the optimizing JIT compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # An awkward zone, so that any dependence on the session's zone fails a test.

@@ -22,12 +22,36 @@ from gridgauge.sources.tables import TABLES
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
+# Sums taken in another order can tip these rounded columns by one in their last place.
+ROUNDED_PLACES = {
+    "cpu_forecast_run": {"valor_predicho": 6, "pendiente_pct_min": 8},
+    "cpu_forecast_from_files": {"valor_predicho": 6, "pendiente_pct_min": 8},
+    "forecast_run_replace": {"valor_predicho": 6, "pendiente_pct_min": 8},
+    "cpu_smoothed_forecast": {"valor_predicho": 6},
+    "cpu_trend_fit": {"intercept": 6, "slope": 8},
+    "memory_growth_forecast": {"slope_mib_min": 8},
+    "forecast_backtest": {"line_mae": 6, "last_value_mae": 6},
+    "forecast_summary": {"cpu_media_predicha": 3},
+    "stream_cpu_trend": {"slope": 8},
+    "monitoring_end_to_end": {
+        "cpu_min_predicha": 3,
+        "cpu_media_predicha": 3,
+        "cpu_max_predicha": 3,
+        "variacion_cpu_por_minuto": 5,
+    },
+}
+
 
 def second(offset: float | None) -> datetime | None:
     """The time that many seconds after `START`, which is a Monday midnight."""
     return None if offset is None else START + timedelta(seconds=offset)
 
 
+def window_file(start: datetime, end: datetime) -> str:
+    """The archive name of a range."""
+    return f"metricas_{start:%Y%m%dT%H%M%SZ}_{end:%Y%m%dT%H%M%SZ}.csv"
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in the frame's order, with times in UTC."""
     table = (df.select(*columns) if columns else df).toArrow()
@@ -57,6 +81,15 @@ def run_sql(sql: str, data_dir: Path) -> tuple[list[str], list[tuple]]:
         return result.columns, [tuple(map(_in_utc, row)) for row in result.fetchall()]
 
 
+def assert_matches_sql(job: str, result: DataFrame, sql: str, data_dir: Path) -> None:
+    """Compare a job's columns and rows with those of its SQL."""
+    columns, expected = run_sql(sql, data_dir)
+    assert result.columns == columns
+    rounded = ROUNDED_PLACES.get(job, {})
+    slack = {columns.index(column): 1.01 * 10**-places for column, places in rounded.items()}
+    assert_same_rows(rows_of(result), expected, slack)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the block."""
@@ -107,7 +140,9 @@ def make_readings(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(records, schemas.READINGS)
 
 
-def make_history(spark: SparkSession, rows: Iterable[tuple], metric: str = schemas.CPU) -> DataFrame:
+def make_history(
+    spark: SparkSession, rows: Iterable[tuple], metric: str = schemas.CPU
+) -> DataFrame:
     """The lines of one archive file, from (service, second, value)."""
     unit = schemas.CPU_UNIT if metric == schemas.CPU else schemas.MEMORY_UNIT
     records = [

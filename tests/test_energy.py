@@ -99,7 +99,8 @@ def test_zip_ids_run_on_by_archive_and_line_and_a_named_load_is_not_repeated(spa
 def test_an_upsert_corrects_inserts_and_quarantines(spark, tmp_path):
     table = loading.keyed_readings(spark, str(tmp_path / "readings"))
     table.create(make_readings(spark, [(plant, 0, 1, 2) for plant in (1, 2, 3)]))
-    lines = make_lines(spark, b=[line(1, "\\N"), line(2), line(4)], a=[line(""), "junk", line(1, 9)])
+    later, earlier = [line(1, "\\N"), line(2), line(4)], [line(""), "junk", line(1, 9)]
+    lines = make_lines(spark, b=later, a=earlier)
     for _ in range(2):
         merged = loading.upsert_lines(lines, table, str(tmp_path / "bad"), "monday")
         assert sorted(rows_of(merged, "idexcel", "consumo", "outcome")) == [
@@ -119,7 +120,8 @@ def test_readings_survive_the_database_for_any_number_of_ranges(spark):
     readings = make_readings(spark, rows).withColumn("id", F.expr("id * id * id"))
     with session_database(spark) as database:
         assert loading.transfer(readings.limit(0), database, "readings").count() == 0
-        assert_same_rows(rows_of(loading.transfer(readings, database, "readings")), rows_of(readings))
+        imported = loading.transfer(readings, database, "readings")
+        assert_same_rows(rows_of(imported), rows_of(readings))
         again = loading.transfer(readings, database, "readings", parts=5)
         assert_same_rows(rows_of(again), rows_of(readings) * 2)
 
@@ -142,7 +144,8 @@ def test_a_sample_is_uniform_and_independent_of_partitioning(spark, data_root):
 
 
 def test_copies_stay_within_their_bounds_with_independent_draws(spark):
-    readings = make_readings(spark, [(1, 0, 1_000, -1_000)] * 5_000 + [(None, None, 0, 0), (1, 0, 1, None)])
+    rows = [(1, 0, 1_000, -1_000)] * 5_000 + [(None, None, 0, 0), (1, 0, 1, None)]
+    readings = make_readings(spark, rows)
     copies = sorted(rows_of(synthetic.jittered_copies(readings, JITTER)))
     assert copies == sorted(rows_of(synthetic.jittered_copies(readings.repartition(3), JITTER)))
     assert copies.pop()[2:] == (0, 0, 7, None)

@@ -19,11 +19,12 @@ from tests.helpers import (
     second,
     settings,
     visible_files,
+    window_file,
 )
 
 
 def name(start, end):
-    return f"metricas_{second(start):%Y%m%dT%H%M%SZ}_{second(end):%Y%m%dT%H%M%SZ}.csv"
+    return window_file(second(start), second(end))
 
 
 def counts(report):
@@ -85,7 +86,7 @@ def test_adjacent_windows_equal_one_long_export(spark, samples, exporter, tmp_pa
     assert_same_rows(rows_of(as_folder), rows_of(rows))
 
 
-def test_windows_held_elsewhere_or_as_plain_files_are_not_redone(spark, samples, exporter, tmp_path):
+def test_windows_held_elsewhere_or_as_plain_files_are_kept(spark, samples, exporter, tmp_path):
     (tmp_path / name(0, 300)).write_text("2024-01-01 00:00:00,core,cpu_usage,1,percent\n")
     elsewhere = spark.createDataFrame([(name(300, 600),), (name(601, 900),)], "file_name string")
     report = exporter.export_pending(samples, second(900), elsewhere, since=second(0))
@@ -158,6 +159,8 @@ def test_the_first_complete_and_successful_try_is_archived(spark, tmp_path):
     responses = spark.createDataFrame(rows, schemas.RESPONSES)
     archive = WindowArchive(spark, str(tmp_path), per_exporter=True)
     report = export_responses(responses, archive)
-    assert_same_rows(rows_of(archive.read(), "exporter_id", "valor"), [(1, 4.0), (1, 4.0), (1, None)])
-    assert dict(rows_of(archive.outcomes(report), "exporter_id", "outcome")) == {1: "written", 2: "empty"}
+    archived = rows_of(archive.read(), "exporter_id", "valor")
+    assert_same_rows(archived, [(1, 4.0), (1, 4.0), (1, None)])
+    outcomes = rows_of(archive.outcomes(report), "exporter_id", "outcome")
+    assert dict(outcomes) == {1: "written", 2: "empty"}
     assert counts(export_responses(responses, archive)) == (0, 0, 1, 1)

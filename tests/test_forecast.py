@@ -68,7 +68,8 @@ def test_older_runs_stay_and_a_run_with_the_same_time_is_replaced(history, store
     linear.run_forecast(history, store, second(0))
     linear.run_forecast(history, store, second(600))
     linear.run_forecast(history, store, second(600), linear.Horizon(1, 30), min_samples=4)
-    assert dict(rows_of(store.read().groupBy("generado_en").count())) == {second(0): 45, second(600): 4}
+    sizes = rows_of(store.read().groupBy("generado_en").count())
+    assert dict(sizes) == {second(0): 45, second(600): 4}
     stale = store.read(second(600)).where("contenedor = 'up'")
     assert rows_of(stale, "instante_prediccion", "valor_predicho") == [(second(630), 31.0)]
 
@@ -125,7 +126,8 @@ def test_the_next_minute_model_beats_the_mean_without_looking_ahead(spark, data_
     future = F.when(F.col("instante") >= at(cut), 1_000).otherwise(0)
     changed = models.holdout_next_minute(history.withColumn("valor", F.col("valor") + future), cut)
     assert_same_rows(
-        *([(row[0], row[4]) for row in rows if row[1] == cut] for rows in (rows_of(changed), scored))
+        [(row[0], row[4]) for row in rows_of(changed) if row[1] == cut],
+        [(row[0], row[4]) for row in scored if row[1] == cut],
     )
 
 

@@ -4,11 +4,19 @@ import math
 
 from gridgauge import schemas
 from gridgauge.history import analysis, reports, upkeep
-from tests.helpers import assert_same_rows, make_history, rows_of, second, visible_files
+from tests.helpers import (
+    assert_same_rows,
+    make_history,
+    rows_of,
+    second,
+    visible_files,
+    window_file,
+)
 
 
 def test_rankings_put_nan_first_and_null_last(spark):
-    rows = [("low", 0, 2.0625), ("nan", 0, "nan"), ("nan", 1, 1), ("none", 0, None), (None, None, 9)]
+    rows = [("low", 0, 2.0625), ("nan", 0, "nan"), ("nan", 1, 1)]
+    rows += [("none", 0, None), (None, None, 9)]
     for ranking in (
         reports.memory_mean(make_history(spark, rows, schemas.MEMORY)),
         reports.cpu_peak(make_history(spark, rows)),
@@ -43,7 +51,8 @@ def test_a_load_sees_exactly_a_quarter_hour_each_way(spark):
 def test_a_correction_can_break_an_episode_but_a_null_cannot(spark):
     values = [(3_540, 100), (3_600, 300), (3_600, None), (3_661, 100), (3_662, 100), (3_663, 100)]
     history = make_history(spark, [("a", t, v) for t, v in [*values, (3_662, 99)]])
-    assert sorted(rows_of(analysis.busy_episodes(history), "started_at", "n_points", "cpu_mean")) == [
+    episodes = analysis.busy_episodes(history)
+    assert sorted(rows_of(episodes, "started_at", "n_points", "cpu_mean")) == [
         (second(3_540), 2, 200.0),
         (second(3_661), 1, 100.0),
         (second(3_663), 1, 100.0),
@@ -52,7 +61,7 @@ def test_a_correction_can_break_an_episode_but_a_null_cannot(spark):
 
 def test_touching_files_form_one_stretch_of_coverage(spark):
     ranges = [(0, 10), (10, 20), (30, 60), (35, 45), (40, 50), (99, 70)]
-    names = [(f"metricas_{second(a):%Y%m%dT%H%M%SZ}_{second(b):%Y%m%dT%H%M%SZ}.csv",) for a, b in ranges]
+    names = [(window_file(second(start), second(end)),) for start, end in ranges]
     stretches = [(0, 20, "single"), (20, 30, "missing"), (30, 35, "single")]
     stretches += [(35, 50, "overlap"), (50, 60, "single")]
     assert_same_rows(
@@ -63,7 +72,8 @@ def test_touching_files_form_one_stretch_of_coverage(spark):
 
 def test_compacting_again_gives_the_same_days_and_quarantine(spark, tmp_path):
     good = [("a", 0, 1), ("a", 0, 2), ("a", 86_399, 3), ("a", 86_400, 4)]
-    history = make_history(spark, [*good, ("a", 0, "nan"), ("a", 0, None), (None, 0, 1), ("a", None, 1)])
+    unusable = [("a", 0, "nan"), ("a", 0, None), (None, 0, 1), ("a", None, 1)]
+    history = make_history(spark, good + unusable)
     for _ in range(2):
         table = upkeep.compact(history, str(tmp_path / "points"), str(tmp_path / "bad"))
         assert sorted(rows_of(table, "valor", "n_versions")) == [(2.0, 2), (3.0, 1), (4.0, 1)]

@@ -35,7 +35,8 @@ def series():
     pauses = [1, 1, 1, 5, 15, 59, 60, 61, 299, 300, 4_000, 200_000]
 
     def points(n):
-        return [(t, rng.uniform(0, 200)) for t in accumulate(rng.choices(pauses, k=n), initial=-900)]
+        times = accumulate(rng.choices(pauses, k=n), initial=-900)
+        return [(t, rng.uniform(0, 200)) for t in times]
 
     return {"long": points(600), "short": points(8), "single": [(3_600, 5.0)]}
 
@@ -84,7 +85,9 @@ def test_unbroken_runs_are_stitched_across_blocks(spark, series, block_seconds):
                 runs[-1][3:] = t, runs[-1][4] + 1
             else:
                 runs.append([key, v > 50, t, t, 1])
-    pieces = frame(spark, series).selectExpr("key", "t started_at", "t ended_at", "v > 50 high", "1 n")
+    pieces = frame(spark, series).selectExpr(
+        "key", "t AS started_at", "t AS ended_at", "v > 50 AS high", "1 AS n"
+    )
     assert_same_rows(
         rows_of(unbroken_runs(pieces, ["key"], 60, {"n": F.sum}, ["high"], block_seconds)),
         [(key, high, second(start), second(end), n) for key, high, start, end, n in runs],
@@ -130,7 +133,7 @@ def test_running_total_and_row_numbers_span_partitions(spark):
 @pytest.mark.parametrize("claimed_size", [2, MAX_BROADCAST_ROWS + 1])
 def test_attach_by_key_is_an_inner_join_either_way(spark, series, claimed_size):
     rows = frame(spark, series)
-    lookup = spark.createDataFrame([("long", 1), ("long", 2), ("other", 3)], "key string, extra int")
+    lookup = spark.createDataFrame([("long", 1), ("long", 2), ("other", 3)], "key string, n int")
     attached = attach_by_key(rows, lookup, ["key"], claimed_size, bucket_start("t", 86_400))
     assert_same_rows(rows_of(attached), rows_of(rows.join(lookup, "key")))
 
@@ -226,7 +229,8 @@ def test_level_segments_equal_recursive_splitting(spark, series):
         cut = min(range(5, len(points) - 4), key=deviation, default=None)
         if depth and cut and abs(np.mean(values[:cut]) - np.mean(values[cut:])) > 10:
             return segments(points[:cut], depth - 1) + segments(points[cut:], depth - 1)
-        return [(second(points[0][0]), second(points[-1][0]), len(points), statistics.fmean(values))]
+        first, last = second(points[0][0]), second(points[-1][0])
+        return [(first, last, len(points), statistics.fmean(values))]
 
     series = {
         **series,

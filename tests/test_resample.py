@@ -40,12 +40,14 @@ def brute_force_rate(samples, tick):
 @pytest.fixture(scope="module")
 def irregular():
     rng = random.Random(11)
-    pauses = [Fraction(ms, 1_000) for ms in (1, 999, 5_000, 10_000, 11_000, 59_999, 60_000, 300_000)]
+    milliseconds = (1, 999, 5_000, 10_000, 11_000, 59_999, 60_000, 300_000)
+    pauses = [Fraction(pause, 1_000) for pause in milliseconds]
 
     def counter():
         value, samples = -20.0, {}
         for t in accumulate(rng.choices(pauses, [1, 4, 6, 6, 4, 1, 1, 1], k=120)):
-            value = rng.random() if rng.random() < 0.1 else value + rng.choice([0, rng.random() * 9])
+            restarts = rng.random() < 0.1
+            value = rng.random() if restarts else value + rng.choice([0, rng.random() * 9])
             samples[t] = value
         return samples
 
@@ -103,7 +105,8 @@ def test_overlapping_ranges_each_get_their_own_ticks(spark, irregular):
         for tick in range(*bounds)
         if (rate := brute_force_rate(samples, tick)) is not None
     ]
-    assert_same_rows(rows_of(counter_rate(frame(spark, irregular), ["key"], RangeGrid(table))), expected)
+    rates = counter_rate(frame(spark, irregular), ["key"], RangeGrid(table))
+    assert_same_rows(rows_of(rates), expected)
 
 
 @pytest.mark.parametrize("arguments", [(0,), (1, second(5), second(5)), (1, second(5), second(4))])

@@ -81,7 +81,8 @@ def test_a_failing_batch_adds_nothing_and_a_named_one_is_added_once(spark, tmp_p
 
 
 def test_awkward_values_survive_the_csv_dialect(spark, tmp_path):
-    names = [None, "", " a ", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "\\N", "null", "ñ\\", "#"]
+    names = [None, "", " a ", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf"]
+    names += ["\\N", "null", "ñ\\", "#"]
     values = [None, math.nan, math.inf, -math.inf, 1e-300, 0.1 + 0.2, -1e22]
     times = [None, second(0), second(0.000001), second(-3e9)]
     rows = [(times[i % 4], name, "m", values[i % 7], name) for i, name in enumerate(names * 7)]

@@ -20,7 +20,8 @@ def assert_within_rank_error(estimate, ordered, share, error):
 @pytest.mark.parametrize("data_set", ["sf0.001", "sf0.1"])
 def test_usage_percentiles(spark, data_root, data_set):
     sql = """SELECT contenedor, metrica, list(valor ORDER BY valor) FROM metric_history
-             WHERE contenedor IS NOT NULL AND metrica IS NOT NULL AND isfinite(valor) GROUP BY ALL"""
+             WHERE contenedor IS NOT NULL AND metrica IS NOT NULL AND isfinite(valor)
+             GROUP BY ALL"""
     exact = {row[:2]: row[2] for row in run_sql(sql, data_root / data_set)[1]}
     found = rows_of(approx_usage_percentiles(spark, str(data_root / data_set)))
     assert sorted(row[:3] for row in found) == sorted((*key, len(exact[key])) for key in exact)
@@ -60,4 +61,5 @@ def test_active_series_at_high_cardinality(spark):
         "map('id', string(id % 150000)) AS label_map",
     )
     found = active_series(samples).select(F.unix_seconds("window_start"), "approx_series")
-    assert dict(rows_of(found)) == pytest.approx({0: 150_000, 300: 100_000, None: 150_000}, rel=0.05)
+    exact = {0: 150_000, 300: 100_000, None: 150_000}
+    assert dict(rows_of(found)) == pytest.approx(exact, rel=0.05)

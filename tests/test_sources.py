@@ -31,7 +31,8 @@ def test_good_delivery_lines_are_typed(spark):
     expected = {
         f'"{NOON}","1.5","-2","24","7"\r': (noon, Decimal("1.500"), Decimal("-2.000"), 24, 7),
         f"{NOON},0.0005,-0.0005,-0,007": (noon, Decimal("0.001"), Decimal("-0.001"), 0, 7),
-        f",9999999.9994{'9' * 60},,,{2**63 - 1}": (None, Decimal("9999999.999"), None, None, 2**63 - 1),
+        f",9999999.9994{'9' * 60},,,": (None, Decimal("9999999.999"), None, None, None),
+        f",,,,{2**63 - 1}": (None, None, None, None, 2**63 - 1),
         '\\N,"\\N","",,\\N': (None,) * 5,
     }
     parsed = parse_readings(column_of(spark, expected, "line_text"))
@@ -40,7 +41,7 @@ def test_good_delivery_lines_are_typed(spark):
 
 def test_bad_delivery_lines_are_rejected_with_a_reason(spark):
     times = ["2023-02-29 00:00:00", "2024-01-01 24:00:00", "2024-01-01 23:59:60", f"{NOON}.0"]
-    times += ["2024-1-1 00:00:00", "0000-01-01 00:00:00", f"﻿{NOON}", "fecha"]
+    times += ["2024-1-1 00:00:00", "0000-01-01 00:00:00", f"\ufeff{NOON}", "fecha"]
     numbers = ["9999999.9995", "+1", "1.", ".5", "1e3", " 1", '"1', "N", "NaN", "١", "9" * 50_000]
     expected = {
         "": "empty_line",
@@ -70,7 +71,7 @@ def test_iso_times_take_zones_and_drop_fractions(spark):
         **dict.fromkeys(["2024-01-01T25:00:00Z", "2024-01-01T00:00:00+24:00", "2024-01-01"]),
         **dict.fromkeys([" 2024-01-01T00:00:00", "2024-01-01t00:00:00z", "", None]),
     }
-    parsed = column_of(spark, expected, "text").select("text", parse_iso(F.col("text")).alias("time"))
+    parsed = column_of(spark, expected, "text").withColumn("time", parse_iso(F.col("text")))
     assert dict(rows_of(parsed)) == expected
 
 
@@ -78,8 +79,8 @@ def test_only_exact_window_names_declare_a_range(spark):
     good = "metricas_20240101T000000Z_20240101T000500Z.csv"
     bad = [f"{good}\n", f"old/{good}", good.upper(), good.replace("0500", "0000"), "", "metricas_"]
     bad += [good.replace("0101T0005", "0230T0005"), good.replace(".", "_")]
-    ranges = column_of(spark, [good, *bad], "name").select("name", declared_range("name").alias("r"))
-    assert rows_of(ranges.dropna(), "name", "r.*") == [(good, second(0), second(300))]
+    ranges = column_of(spark, [good, *bad], "name").select("name", declared_range("name"))
+    assert rows_of(ranges.dropna()) == [(good, second(0), second(300))]
 
 
 def test_each_archive_is_accounted_for(spark):
@@ -97,9 +98,9 @@ def test_each_archive_is_accounted_for(spark):
     assert_same_rows(
         rows_of(lines, "zip_id", "outcome", "member_name", "line_no", "line_text"),
         [
-            *((0, "loaded", "a/b/m.csv", n, text) for n, text in enumerate(["h", "1\r", "", "2"], 1)),
+            *((0, "loaded", "a/b/m.csv", *line) for line in enumerate(["h", "1\r", "", "2"], 1)),
             (1, "loaded", "m.csv", 1, "h"),
-            (1, "loaded", "m.csv", 2, "�"),
+            (1, "loaded", "m.csv", 2, "\ufffd"),
             (2, "loaded", "m.csv", None, None),
             (3, "no_member", None, None, None),
             *((zip_id, "unreadable", None, None, None) for zip_id in (4, 5, 6)),
@@ -126,7 +127,7 @@ def test_history_files_read_the_same_from_a_folder_and_from_a_table(spark, tmp_p
         " ": (None,) * 5,
     }
     text = "\n".join(lines) + "\n"
-    files = {"a b+%.csv": text, "empty.csv": "", "b.CSV": text, "c.csv.bak": text, "old/d.csv": text}
+    files = dict.fromkeys(["a b+%.csv", "b.CSV", "c.csv.bak", "old/d.csv"], text) | {"e.csv": ""}
     (tmp_path / "old").mkdir()
     for name, content in files.items():
         (tmp_path / name).write_bytes(content.encode())
@@ -159,11 +160,12 @@ def test_lines_of_a_large_file_keep_their_numbers_across_splits(spark, tmp_path)
 def test_responses_without_pairs_are_classified(spark):
     good = '{"status":"success","data":{"result":[]}}'
     outcomes = {
-        "unreadable": [None, "", "null", "7", "<html>", good[:-1], f"[{good}]", good.replace('"', "'")],
-        "failed": ["{}", '{"status":"error"}', good.replace("succ", "Succ"), good.replace("[]", "{}")],
+        "unreadable": [None, "", "null", "7", "<html>", good[:-1], f"[{good}]"],
+        "failed": ["{}", '{"status":"error"}', good.replace("su", "Su"), good.replace("[]", "{}")],
         "empty": [good, f" {good}\n", good.replace("[]", '[{"metric":{}},{"values":[]},null,3]')],
     }
     outcomes["unreadable"] += [good + tail for tail in (" x", "}", "]}", good, f",{good}")]
+    outcomes["unreadable"].append(good.replace('"', "'"))
     outcomes["empty"].append(good.replace("{", '{"x":1,"x":2,', 1))
     expected = [(text, outcome) for outcome, texts in outcomes.items() for text in texts]
     responses = column_of(spark, [text for text, _ in expected], "text")
@@ -174,7 +176,10 @@ def test_responses_without_pairs_are_classified(spark):
 def test_pairs_keep_their_positions(spark):
     epoch = int(second(0).timestamp())
     result = [
-        {"metric": {"svc": "ò "}, "values": [[epoch, "1.5"], [epoch + 1.9, "+Inf"], [epoch, "1.5"]]},
+        {
+            "metric": {"svc": "ò "},
+            "values": [[epoch, "1.5"], [epoch + 1.9, "+Inf"], [epoch, "1.5"]],
+        },
         {"metric": {"svc": "silent"}},
         {"metric": "broken", "values": [["soon", "-Inf"], [1e30, "many"], [0, None]]},
         {"metric": {"svc": ""}, "values": [[epoch, "NaN"]]},

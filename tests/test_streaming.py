@@ -48,7 +48,12 @@ def deliver(make_job, rows, tmp_path):
 @pytest.mark.parametrize(
     ("name", "make_job", "table", "comes_first"),
     [
-        ("export_stream", export_stream, "container_samples", "received_at < '2026-05-24 00:35:20Z'"),
+        (
+            "export_stream",
+            export_stream,
+            "container_samples",
+            "received_at < '2026-05-24 00:35:20Z'",
+        ),
         ("stream_late_samples", LateSamples, "container_samples", "hash(ts) > 0"),
         ("stream_current_memory", CurrentMemory, "container_samples", "hash(ts) > 0"),
         ("stream_container_sessions", ContainerSessions, "container_samples", "hash(ts) > 0"),

@@ -17,13 +17,13 @@ _HOURS = 24
 
 def day_ahead(readings: DataFrame, recent_days: int = 14) -> DataFrame:
     """Forecast the 24 hours after each plant's last day as its recent means for those hours."""
-    dated = readings.where(is_matchable()).withColumn("day", utc_date("fecha"))
-    last_days = dated.groupBy("idexcel").agg(F.max("day").alias("last_day"))
-    days = F.explode(F.sequence(F.lit(0), F.lit(recent_days - 1))).alias("age")
-    wanted = last_days.select("*", days).selectExpr("idexcel", "date_sub(last_day, age) AS day")
+    matchable, day = readings.where(is_matchable()), utc_date("fecha")
+    last_days = materialize(matchable.groupBy("idexcel").agg(F.max(day).alias("last_day")), "days")
+    # Old readings are dropped before deduplication, so that its shuffle carries only recent ones.
+    dated = attach_by_key(matchable, last_days, ["idexcel"], last_days.count(), F.hash("id") % 128)
 
     hourly = (
-        current_readings(dated.join(wanted, ["idexcel", "day"], "semi"))
+        current_readings(dated.where(F.date_diff("last_day", day) < recent_days))
         .groupBy("idexcel", utc_hour("fecha").alias("hour"))
         .agg(
             not_negative(unrounded_mean("consumo")).alias("consumo"),

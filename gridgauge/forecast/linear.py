@@ -108,6 +108,8 @@ def run_forecast(
     skipped = lines.where(~fitted).select("contenedor", "n_points")
     report = RunReport(folder, n_samples, n_fitted, n_skipped, n_fitted * horizon.steps, skipped)
     log.info("%s", report)
+    if n_skipped:
+        log.warning("skipped for too few points, for example: %s", dict(skipped.take(20)))
     return report
 
 

@@ -1,6 +1,5 @@
 """Exporting per-service memory and CPU from raw samples to the window archive."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -36,8 +35,6 @@ from gridgauge.sinks.archive import EMPTY, SKIPPED, WRITTEN, ExportReport, Windo
 from gridgauge.sinks.workspace import materialize
 from gridgauge.sources import responses as answers
 
-log = logging.getLogger(__name__)
-
 # How long after its own time a sample can still influence an exported value.
 REACH_SECONDS = max(LOOKBACK_SECONDS, RATE_RANGE_SECONDS)
 

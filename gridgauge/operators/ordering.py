@@ -63,11 +63,12 @@ def running_total(df: DataFrame, order: Sequence[str], amount: Column, name: str
     ranged = materialize(ranged, "ranges")
     # One number per shuffle partition.
     totals = dict(ranged.groupBy("_range").agg(F.sum(amount)).collect())
-    amounts = (totals.get(index, 0) for index in range(max(totals, default=0)))
+    n_ranges = max(totals, default=0) + 1
+    amounts = (totals.get(index, 0) for index in range(n_ranges - 1))
     offsets = F.expr(f"array({', '.join(f'{n}L' for n in accumulate(amounts, initial=0))})")
     inside = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     total = F.get(offsets, "_range") + F.sum(amount).over(inside)
-    return ranged.withColumn(name, total).drop("_range")
+    return ranged.repartitionById(n_ranges, "_range").withColumn(name, total).drop("_range")
 
 
 def number_rows(df: DataFrame, order: Sequence[str], name: str, start_after: int = 0) -> DataFrame:

@@ -17,6 +17,7 @@ log = logging.getLogger(__name__)
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
 _STATEMENT = re.compile(f"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
+_HIVE_VARIABLE = re.compile(r"('?)\$\{hive(?:conf|var):(\w+)\}\1")
 
 
 def store_and_register(rows: DataFrame, table: ExternalTable, folder: str) -> None:
@@ -52,8 +53,9 @@ def run_script(
 ) -> Iterator[DataFrame]:
     """Run semicolon-separated statements in turn, yielding each one's result.
 
-    `:name` markers are bound to `parameters` as typed values, never pasted into the text.
+    `:name` markers are bound to `parameters` as typed values, never pasted into the text. So is
+    `'${hiveconf:name}'` where it stands for a whole value, which lets HiveQL reports run unchanged.
     """
-    for statement in _STATEMENT.findall(script):
+    for statement in _STATEMENT.findall(_HIVE_VARIABLE.sub(r":\2", script)):
         if re.sub(_COMMENT, "", statement, flags=re.DOTALL).strip():
             yield spark.sql(statement, args=dict(parameters or {}))

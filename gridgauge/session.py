@@ -24,6 +24,9 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# On a cluster, streaming state outgrows the heap.
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -36,6 +39,8 @@ def build_session(
             .config("spark.sql.shuffle.partitions", local_cores)
             .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", local_cores)
         )
+    else:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK)
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 

@@ -65,6 +65,8 @@ class WindowArchive:
             n_rows, n_written = self._write(compute(missing), n_asked - n_skipped)
         report = ExportReport(n_rows, n_written, n_skipped, n_asked - n_skipped - n_written, asked)
         log.info("%s: %s", self.path, report)
+        if report.windows_empty:
+            log.warning("%d window(s) had no rows and stay pending", report.windows_empty)
         return report
 
     def outcomes(self, report: ExportReport) -> DataFrame:

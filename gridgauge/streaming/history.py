@@ -21,11 +21,12 @@ from gridgauge.streaming.job import BatchTable, StreamJob, latest_by
 class WindowStats(StreamJob):
     """Keep count, mean and peak per window, service and metric current. Repeated rows count.
 
-    There is no watermark, because backfills can reach any window; the state is one small row
-    per result row.
+    The state is one small row per result row. By default it is kept for good, because a backfill
+    can reach any window. A `watermark` such as "2 days" bounds it, ignoring older lines.
     """
 
     window_seconds: int = WINDOW_SECONDS
+    watermark: str | None = None
     _stats: BatchTable = field(init=False, repr=False)
 
     def __post_init__(self) -> None:
@@ -34,6 +35,8 @@ class WindowStats(StreamJob):
         self._stats = BatchTable(self.spark, f"{self.folder}/stats", schema, latest_by(*keys))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        if self.watermark:
+            stream = stream.withWatermark("instante", self.watermark)
         return (
             stream.where(is_usable())
             .withColumn("window", F.window("instante", f"{self.window_seconds} seconds"))

@@ -48,15 +48,16 @@ class ExportStream(StreamJob):
         newest = rows.agg(F.unix_micros(F.max("received_at"))).first()[0]
         clock = EPOCH if newest is None else from_micros(newest - self.grace_seconds * MICROS)
 
-        sources = [spec.metric_name for spec in exporter.specs]
-        samples = select_samples(rows.select(SAMPLES.names), sources, exporter.services)
+        samples = rows.select(SAMPLES.names)
         if batch_id:
             earlier = read_batches(self.spark, handed_on, SAMPLES, str(batch_id - 1))
             samples = samples.unionByName(earlier)
-
         exporter.export_pending(samples, clock, grace_seconds=self.grace_seconds)
+
+        sources = [spec.metric_name for spec in exporter.specs]
+        relevant = select_samples(samples, sources, exporter.services)
         needed_after = plus_seconds(at(exporter.closed_until(clock)), -REACH_SECONDS)
-        append_batch(samples.where(F.col("ts") > needed_after), handed_on, str(batch_id))
+        append_batch(relevant.where(F.col("ts") > needed_after), handed_on, str(batch_id))
 
     def result(self) -> DataFrame:
         return self.exporter.archive.read()

@@ -7,6 +7,7 @@ import pytest
 
 from gridgauge.session import build_session
 from gridgauge.sinks.workspace import cleaned_up
+from tests.awkward import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,3 +33,16 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the sample data sets."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> Path:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_tables(folder, awkward_tables(seed=1))
+    return folder
+
+
+@pytest.fixture
+def data_dir(request, data_root, awkward_data) -> Path:
+    """The data set that a test is parametrized with: `awkward` or one of the samples."""
+    return awkward_data if request.param == "awkward" else data_root / request.param

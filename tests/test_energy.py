@@ -126,6 +126,18 @@ def test_readings_survive_the_database_for_any_number_of_ranges(spark):
         assert_same_rows(rows_of(again), rows_of(readings) * 2)
 
 
+def test_a_database_append_survives_repeated_tasks_and_is_all_or_nothing(spark):
+    readings = make_readings(spark, [(plant, 0, 1, None) for plant in range(8)])
+    failing = readings.withColumn("idexcel", F.expr("IF(id = 8, raise_error('lost'), idexcel)"))
+    with session_database(spark) as database:
+        database.create_if_absent(readings, "readings")
+        with pytest.raises(Exception, match="lost"):
+            database.append(failing, "readings", connections=1)
+        assert database.extent(spark, "readings", "id") == (0, 0, 0)
+        database.append(readings.union(readings.limit(3)), "readings")
+        assert database.extent(spark, "readings", "id") == (8, 1, 8)
+
+
 def test_rows_lost_on_the_way_to_the_database_are_noticed(spark, monkeypatch):
     monkeypatch.setattr(Database, "append", lambda *_: None)
     with session_database(spark) as database, pytest.raises(loading.CountMismatch):

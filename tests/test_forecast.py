@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from gridgauge import schemas
 from gridgauge.forecast import linear, models, queries, reports
-from gridgauge.functions.times import at, to_utc
+from gridgauge.functions.times import MICROS, at, from_micros, to_utc
 from gridgauge.history.points import metric_points, minute_means
 from gridgauge.sinks.run_store import RunStore
 from gridgauge.sources.tables import load
+from tests import brute_force
 from tests.helpers import (
     Stopped,
     assert_same_rows,
     make_history,
     rows_of,
+    run_sql,
     second,
     stopping_at_move,
     visible_files,
@@ -107,6 +109,44 @@ def test_trends_are_classified_before_rounding_and_in_the_latest_run_only(spark)
     ]
 
 
+def series_by_service(data_dir, time):
+    """Each service's CPU points from DuckDB, averaged per value of the SQL expression `time`."""
+    sql = f"""
+        WITH points AS (
+            SELECT contenedor, epoch_us(instante) / 1e6 AS t,
+                   arg_max(valor, (file_name, line_id)) AS v
+            FROM metric_history
+            WHERE metrica = 'cpu_usage' AND isfinite(valor + t) AND contenedor IS NOT NULL
+            GROUP BY ALL
+        )
+        SELECT contenedor, list([moment, mean] ORDER BY moment)
+        FROM (SELECT contenedor, {time} AS moment, avg(v) AS mean FROM points GROUP BY ALL)
+        GROUP BY contenedor
+    """
+    return dict(run_sql(sql, data_dir)[1])
+
+
+@pytest.mark.parametrize("data_dir", ["awkward", "sf0.001"], indirect=True)
+def test_robust_trends_are_within_a_thousandth_of_the_best(spark, data_dir):
+    series = series_by_service(data_dir, "t")
+    fitted = rows_of(queries.cpu_robust_trend(spark, str(data_dir)))
+    sizes = [(name, len(points)) for name, points in series.items() if len(points) >= 5]
+    assert sorted(row[:2] for row in fitted) == sorted(sizes)
+    for name, _, *line, loss in fitted:
+        assert loss == pytest.approx(brute_force.huber_loss(series[name], *line), abs=1e-9)
+        assert loss <= brute_force.least_huber_loss(series[name]) * 1.001 + 1e-9
+
+
+@pytest.mark.parametrize("data_dir", ["awkward", "sf0.01"], indirect=True)
+def test_level_shifts_match_trying_every_cut(spark, data_dir):
+    expected = [
+        (name, from_micros(int(first) * MICROS), from_micros(int(last) * MICROS), size, mean)
+        for name, means in series_by_service(data_dir, "floor(t / 60) * 60").items()
+        for first, last, size, mean in brute_force.segments(means)
+    ]
+    assert_same_rows(rows_of(queries.cpu_level_shifts(spark, str(data_dir))), expected)
+
+
 def test_the_next_minute_model_beats_the_mean_without_looking_ahead(spark, data_root):
     history = load(spark, str(data_root / "sf0.01"), "metric_history")
     minutes = rows_of(minute_means(metric_points(history, schemas.CPU)))

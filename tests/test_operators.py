@@ -4,7 +4,6 @@ import random
 import statistics
 from itertools import accumulate, groupby, pairwise
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +16,7 @@ from gridgauge.operators.segmentation import level_segments
 from gridgauge.operators.sequences import trailing_statistics, unbroken_runs, with_previous
 from gridgauge.operators.smoothing import smooth_level_and_trend
 from gridgauge.operators.versions import keep_last, merge_rows
+from tests import brute_force
 from tests.helpers import assert_same_rows, rows_of, second, settings
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -187,22 +187,13 @@ def test_huber_lines_reach_the_minimum(spark, series):
         "stale_start": [(-2e7, 500), *((t, 40 + rng.gauss(0, 20)) for t in range(100))],
         "exact": [(t * 60, 3 + 2 * t) for t in range(6)],
     }
-
-    def mean_loss(residuals):
-        size = np.abs(residuals)
-        return np.where(size <= 5, size**2 / 2, 5 * (size - 2.5)).mean()
-
     fitted = fit_huber_lines(frame(spark, series), ["key"], "t", "v", delta=5.0, min_points=5)
     lines = rows_of(fitted, "key", "intercept", "slope", "mean_loss")
     assert sorted(key for key, *_ in lines) == sorted(set(series) - {"single"})
     for key, intercept, slope, loss in lines:
-        t, y = np.array(series[key], dtype=float).T
-        x, weights = (t - t[0]) / 60, np.ones(len(t))
-        for _ in range(3_000):
-            residuals = y - np.polyval(np.polyfit(x, y, 1, w=np.sqrt(weights)), x)
-            weights = 5 / np.maximum(np.abs(residuals), 5)
-        assert loss == pytest.approx(mean_loss(y - intercept - slope * x), abs=1e-9)
-        assert loss <= mean_loss(residuals) * 1.001 + 1e-9
+        actual_loss = brute_force.huber_loss(series[key], intercept, slope)
+        assert loss == pytest.approx(actual_loss, abs=1e-9)
+        assert loss <= brute_force.least_huber_loss(series[key]) * 1.001 + 1e-9
 
 
 @pytest.mark.parametrize(("alpha", "beta"), [(0.3, 0.1), (0.01, 0.001), (1, 1)])
@@ -219,19 +210,6 @@ def test_smoothing_equals_the_recurrence(spark, series, alpha, beta):
 
 
 def test_level_segments_equal_recursive_splitting(spark, series):
-    def segments(points, depth):
-        values = [v for _, v in points]
-
-        def deviation(cut):
-            sides = values[:cut], values[cut:]
-            return round(sum(np.var(side) * len(side) for side in sides), 6)
-
-        cut = min(range(5, len(points) - 4), key=deviation, default=None)
-        if depth and cut and abs(np.mean(values[:cut]) - np.mean(values[cut:])) > 10:
-            return segments(points[:cut], depth - 1) + segments(points[cut:], depth - 1)
-        first, last = second(points[0][0]), second(points[-1][0])
-        return [(first, last, len(points), statistics.fmean(values))]
-
     series = {
         **series,
         "tied": list(enumerate([0.1] * 5 + [50.1] + [100.1] * 5)),
@@ -240,5 +218,9 @@ def test_level_segments_equal_recursive_splitting(spark, series):
     }
     assert_same_rows(
         rows_of(level_segments(frame(spark, series), ["key"], "t", "v", 4, 5, 10.0)),
-        [(key, *segment) for key, points in series.items() for segment in segments(points, 4)],
+        [
+            (key, second(first), second(last), size, mean)
+            for key, points in series.items()
+            for first, last, size, mean in brute_force.segments(points)
+        ],
     )

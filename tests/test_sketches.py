@@ -17,26 +17,26 @@ def assert_within_rank_error(estimate, ordered, share, error):
     assert estimate in ordered[lowest - 1 : math.ceil((share + error) * len(ordered))]
 
 
-@pytest.mark.parametrize("data_set", ["sf0.001", "sf0.1"])
-def test_usage_percentiles(spark, data_root, data_set):
+@pytest.mark.parametrize("data_dir", ["awkward", "sf0.001", "sf0.1"], indirect=True)
+def test_usage_percentiles(spark, data_dir):
     sql = """SELECT contenedor, metrica, list(valor ORDER BY valor) FROM metric_history
              WHERE contenedor IS NOT NULL AND metrica IS NOT NULL AND isfinite(valor)
              GROUP BY ALL"""
-    exact = {row[:2]: row[2] for row in run_sql(sql, data_root / data_set)[1]}
-    found = rows_of(approx_usage_percentiles(spark, str(data_root / data_set)))
+    exact = {row[:2]: row[2] for row in run_sql(sql, data_dir)[1]}
+    found = rows_of(approx_usage_percentiles(spark, str(data_dir)))
     assert sorted(row[:3] for row in found) == sorted((*key, len(exact[key])) for key in exact)
     for row in found:
         for estimate, share in zip(row[3:], (0.5, 0.95, 0.99), strict=True):
             assert_within_rank_error(estimate, exact[row[:2]], share, 0.005)
 
 
-@pytest.mark.parametrize("data_set", ["sf0.001", "sf0.1"])
-def test_duration_curve(spark, data_root, data_set):
+@pytest.mark.parametrize("data_dir", ["awkward", "sf0.001", "sf0.1"], indirect=True)
+def test_duration_curve(spark, data_dir):
     sql = """SELECT year(make_timestamp(epoch_us(fecha))), medida, list(nivel ORDER BY nivel)
              FROM energy_readings UNPIVOT (nivel FOR medida IN (consumo, generacion))
              WHERE fecha IS NOT NULL GROUP BY ALL"""
-    exact = {row[:2]: row[2] for row in run_sql(sql, data_root / data_set)[1]}
-    found = sorted(rows_of(approx_energy_duration_curve(spark, str(data_root / data_set))))
+    exact = {row[:2]: row[2] for row in run_sql(sql, data_dir)[1]}
+    found = sorted(rows_of(approx_energy_duration_curve(spark, str(data_dir))))
     assert [row[:4] for row in found] == [
         (*key, pct, len(exact[key])) for key in sorted(exact) for pct in range(1, 100)
     ]
@@ -44,12 +44,13 @@ def test_duration_curve(spark, data_root, data_set):
         assert_within_rank_error(level, exact[year, measure], pct / 100, 0.002)
 
 
-def test_active_series(spark, data_root):
+@pytest.mark.parametrize("data_dir", ["awkward", "sf0.01"], indirect=True)
+def test_active_series(spark, data_dir):
     sql = """SELECT metric_name, make_timestamp(epoch_us(ts) // 300000000 * 300000000) AS w,
                     count(*), count(DISTINCT list_sort(map_entries(label_map)))
              FROM container_samples GROUP BY metric_name, ROLLUP (w)"""
-    exact = {row[:3]: row[3] for row in run_sql(sql, data_root / "sf0.01")[1]}
-    found = rows_of(approx_active_series(spark, str(data_root / "sf0.01")))
+    exact = {row[:3]: row[3] for row in run_sql(sql, data_dir)[1]}
+    found = rows_of(approx_active_series(spark, str(data_dir)))
     assert len(found) == len(exact)
     assert {row[:3]: row[3] for row in found} == pytest.approx(exact, rel=0.05, abs=2)
 

@@ -1,5 +1,7 @@
 """Streams give the same result across restarts, repeated batches and disorder."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,6 +98,15 @@ def test_a_window_closes_at_its_deadline_and_late_samples_serve_the_next(spark,
     assert archived(sample("unrelated", 630, None, "other")) == first | following
 
 
+@pytest.mark.parametrize(("watermark", "n_rows"), [(None, 2), ("1 hour", 1)])
+def test_only_a_watermark_keeps_a_backfill_out(spark, tmp_path, watermark, n_rows):
+    make_job = partial(WindowStats, watermark=watermark)
+    for offset in (0, 86_400, 1):
+        job = deliver(make_job, make_history(spark, [("a", offset, 1)]), tmp_path)
+    counts = dict(rows_of(job.result(), "window_start", "n_rows"))
+    assert counts == {second(0): n_rows, second(86_400): 1}
+
+
 def test_late_rows_are_kept_for_backfill(spark, tmp_path):
     rows = [memory(0, 1, received=329.9999), memory(299, 2, received=330)]
     job = deliver(LateSamples, make_samples(spark, rows), tmp_path)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridgauge.functions.times import (
@@ -14,7 +14,6 @@ from gridgauge.functions.times import (
     at,
     bucket_start,
     from_micros,
-    parse_iso,
     plus_seconds,
     to_micros,
     to_utc,
@@ -31,15 +30,11 @@ from gridgauge.monitoring.usage import (
 from gridgauge.operators.grids import Grid, RangeGrid, RegularGrid
 from gridgauge.operators.joins import chunks_reached
 from gridgauge.operators.resample import LOOKBACK_SECONDS, RATE_RANGE_SECONDS
-from gridgauge.sinks.archive import EMPTY, SKIPPED, WRITTEN, ExportReport, WindowArchive
-from gridgauge.sinks.workspace import materialize
-from gridgauge.sources import responses as answers
+from gridgauge.sinks.archive import ExportReport, WindowArchive
 
 # How long after its own time a sample can still influence an exported value.
 REACH_SECONDS = max(LOOKBACK_SECONDS, RATE_RANGE_SECONDS)
 
-REJECTED, SUPERSEDED = "rejected", "superseded"
-
 
 @dataclass(frozen=True)
 class Exporter:
@@ -73,7 +68,7 @@ class Exporter:
         name = window_name(at(start), at(end)).alias("window_name")
         return self.archive.fill(
             samples.sparkSession.range(1, numPartitions=1).select(name),
-            lambda _: self._history(samples, grid).select(name, "*"),
+            lambda _: self.history(samples, grid).select(name, "*"),
         )
 
     def export_pending(
@@ -103,144 +98,34 @@ class Exporter:
             .select(F.timestamp_micros("start").alias("range_start"))
             .withColumn("range_end", plus_seconds("range_start", width))
             .where(wanted)
-            .withColumns({"step_seconds": F.lit(self.step_seconds), "window_name": _range_name()})
+            .withColumn("step_seconds", F.lit(self.step_seconds))
+            .withColumn("window_name", window_name("range_start", "range_end"))
         )
         if archived_elsewhere is not None:
             names = archived_elsewhere.select(F.col("file_name").alias("window_name")).distinct()
             windows = windows.join(names, "window_name", "anti")
 
-        in_time = None
-        if grace_seconds is not None:
-            deadline = F.col("chunk") + (width + grace_seconds) * MICROS
-            in_time = F.unix_micros("received_at") < deadline
-
         def compute(missing: DataFrame) -> DataFrame:
             # A row's window follows from its time, so the long name is not carried through.
-            rows = self._history(samples, RangeGrid(missing.drop("window_name"), width, in_time))
+            rows = self.history(samples, self._grid(missing.drop("window_name"), grace_seconds))
             start = bucket_start("instante", width)
             return rows.withColumn("window_name", window_name(start, plus_seconds(start, width)))
 
         return self.archive.fill(windows, compute)
 
-    def validate_requests(self, requests: DataFrame) -> DataFrame:
-        """Resolve one-shot requests to ranges, or give the `reason` why they cannot be served.
-
-        A request names both bounds, or neither to get the last window closed when it was made.
-        """
-        start_text, end_text = (F.nullif(name, F.lit("")) for name in ("start_text", "end_text"))
-        unbounded = start_text.isNull() & end_text.isNull()
-        width = F.coalesce("window_seconds", F.lit(self.window_seconds)).cast("long")
-        last_close = F.when(width > 0, bucket_start("requested_at", width))
-        last_open = plus_seconds(last_close, -width)
-        resolved = requests.withColumns(
-            {
-                "range_start": F.when(unbounded, last_open).otherwise(parse_iso(start_text)),
-                "range_end": F.when(unbounded, last_close).otherwise(parse_iso(end_text)),
-                "step_seconds": F.coalesce("step_seconds", F.lit(self.step_seconds)),
-            }
-        )
-        start, end = F.col("range_start"), F.col("range_end")
-        reason = (
-            F.when(unbounded & (width <= 0), "window_not_positive")
-            .when(start_text.isNull() != end_text.isNull(), "one_bound_only")
-            .when(start.isNull() | end.isNull(), "unreadable_bound")
-            .when(end <= start, "end_not_after_start")
-            .when(F.col("step_seconds") <= 0, "step_not_positive")
-        )
-        return resolved.select("request_id", start, end, "step_seconds", reason.alias("reason"))
-
-    def export_requests(self, samples: DataFrame, requests: DataFrame) -> DataFrame:
-        """Backfill all valid requests in one pass, each at its own step.
-
-        Returns every request's `window_name`, `n_rows` written and `outcome`: `rejected` (with
-        its `reason`), `skipped` if archived already, `empty`, `superseded` by an earlier request
-        with the same bounds, or `written`.
-        """
-        checked = self.validate_requests(requests).withColumn(
-            "window_name", F.when(F.col("reason").isNull(), _range_name())
-        )
-        checked = materialize(checked, "requests")
-        yields = checked.select("request_id", F.lit(0).alias("n_rows"), F.lit(False).alias("first"))
-
-        def compute(missing: DataFrame) -> DataFrame:
-            nonlocal yields
-            first, last = map(to_micros, sample_extent(samples))
-            grid = RangeGrid(missing, horizon=(first, last + REACH_SECONDS * MICROS))
-            rows = materialize(self._history(samples, grid), "requested")
-            counts = rows.groupBy("window_name", "request_id").agg(F.count("*").alias("n_rows"))
-            winners = counts.groupBy("window_name").agg(F.min("request_id").alias("winner"))
-            yields = materialize(
-                counts.join(winners, "window_name").selectExpr(
-                    "request_id", "n_rows", "request_id = winner AS first"
-                ),
-                "yields",
-            )
-            return rows.join(yields.where("first"), "request_id", "semi")
-
-        report = self.archive.fill(checked.where(F.col("reason").isNull()).drop("reason"), compute)
-        outcome = (
-            F.when(F.col("reason").isNotNull(), REJECTED)
-            .when(F.col("archived"), SKIPPED)
-            .when(F.col("first"), WRITTEN)
-            .when(F.col("n_rows") > 0, SUPERSEDED)
-            .otherwise(EMPTY)
-        )
-        return (
-            checked.join(report.asked.select("request_id", "archived"), "request_id", "left")
-            .join(yields, "request_id", "left")
-            .select(
-                "request_id",
-                "window_name",
-                outcome.alias("outcome"),
-                "reason",
-                F.when(F.col("first"), F.col("n_rows")).otherwise(0).cast("long").alias("n_rows"),
-            )
-        )
-
-    def _history(self, samples: DataFrame, grid: Grid) -> DataFrame:
+    def history(self, samples: DataFrame, grid: Grid) -> DataFrame:
+        """The rows that this exporter would archive for the times of a grid."""
         return build_history(samples, self.specs, grid, self.services)
 
+    def _grid(self, windows: DataFrame, grace_seconds: int | None) -> RangeGrid:
+        if grace_seconds is None:
+            return RangeGrid(windows)
+        # Each window sees its own set of samples, so each has to be a chunk of its own.
+        deadline = F.col("chunk") + (self.window_seconds + grace_seconds) * MICROS
+        return RangeGrid(windows, self.window_seconds, F.unix_micros("received_at") < deadline)
+
 
 def sample_extent(samples: DataFrame) -> tuple[datetime, datetime]:
     """The first and the last scrape time; the epoch twice if there are no samples."""
     first, last = samples.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
     return (EPOCH, EPOCH) if first is None else (from_micros(first), from_micros(last))
-
-
-def export_responses(
-    responses: DataFrame,
-    archive: WindowArchive,
-    required: Sequence[str] = (MEMORY.metrica, CPU.metrica),
-) -> ExportReport:
-    """Fill a per-exporter archive from saved answers, using each window's first good try.
-
-    A try is good if it asked for all `required` metrics, all its answers succeeded and they hold
-    a point between them. Windows without a good try are reported as empty.
-    """
-    window = ["exporter_id", "window_name"]
-    attempt = [*window, "attempt_no"]
-    named = responses.withColumn("window_name", _range_name())
-
-    def compute(missing: DataFrame) -> DataFrame:
-        wanted = named.join(missing, window, "semi")
-        pairs = answers.flatten_responses(
-            wanted.select(*attempt, "metrica", "unidad", "response_text")
-        )
-        pairs = materialize(pairs.drop("series_no", "pair_no"), "answers")
-        good = F.every(F.col("outcome").isin(answers.OK, answers.EMPTY)) & (F.count("instante") > 0)
-        for metric in required:
-            good &= F.some(F.col("metrica") == metric)
-        first_good = (
-            pairs.groupBy(*attempt)
-            .agg(good.alias("good"))
-            .where("good")
-            .groupBy(*window)
-            .agg(F.min("attempt_no").alias("attempt_no"))
-        )
-        return pairs.where(F.col("instante").isNotNull()).join(first_good, attempt, "semi")
-
-    return archive.fill(named.select(window).distinct(), compute)
-
-
-def _range_name() -> Column:
-    return window_name(bucket_start("range_start", 1), bucket_start("range_end", 1))

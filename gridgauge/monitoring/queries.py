@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridgauge.monitoring import health, usage
-from gridgauge.monitoring.export import Exporter, export_responses, sample_extent
+from gridgauge.monitoring.backfill import export_requests, export_responses
+from gridgauge.monitoring.export import Exporter, sample_extent
 from gridgauge.operators.grids import RegularGrid
+from gridgauge.operators.joins import attach_by_key
 from gridgauge.sinks.archive import WRITTEN, WindowArchive
 from gridgauge.sinks.tables import append_batch
 from gridgauge.sinks.workspace import new_folder
@@ -92,7 +94,8 @@ def export_requested_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = _new_archive(spark)
     served = _serve_requests(spark, data_dir, archive).where(F.col("outcome") == WRITTEN)
     rows = archive.read()
-    return rows.join(served, "window_name").select("request_id", *rows.columns)
+    with_request = attach_by_key(rows, served, ["window_name"], served.count(), F.col("instante"))
+    return with_request.select("request_id", *rows.columns)
 
 
 def export_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,5 +126,5 @@ def _new_archive(spark: SparkSession, per_exporter: bool = False) -> WindowArchi
 
 def _serve_requests(spark: SparkSession, data_dir: str, archive: WindowArchive) -> DataFrame:
     requests = load(spark, data_dir, "export_requests")
-    outcomes = Exporter(archive).export_requests(_samples(spark, data_dir), requests)
+    outcomes = export_requests(requests, _samples(spark, data_dir), Exporter(archive))
     return append_batch(outcomes, f"{archive.path}_requests")

@@ -15,14 +15,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridgauge.functions.times import DAY, bucket_start, minutes_between
+from gridgauge.functions.times import DAY, MICROS, MINUTE, bucket_start, minutes_between
 from gridgauge.operators.joins import attach_by_key
-from gridgauge.operators.regression import fit_lines
-from gridgauge.sinks.workspace import cached, materialize
+from gridgauge.sinks.workspace import materialize
 
 # How much the outliers count in the curvature: 1 is the reweighted least-squares step, which
 # always lowers the loss, and values near 0 approach Newton's step, which is faster when it works.
-_DAMPINGS = (1.0, 0.25, 0.05, 0.001)
+_DAMPINGS = (1.0, 0.4, 0.12, 0.03, 1e-5)
 _NEGLIGIBLE_LOSS = 1e-10
 _MAX_PASSES = 200
 _FIXED_PER_KEY = ("n_points", "first_at", "minutes_mean", "minutes_sd")
@@ -42,34 +41,20 @@ def fit_huber_lines(
     Residuals up to `delta` cost half their square and larger ones grow linearly. The mean loss
     exceeds the least possible by at most the share `tolerance`.
     """
-    with cached(points.select(*keys, time, value)) as kept:
-        lines = fit_lines(kept, keys, time, value)
-        start = F.struct(
-            F.expr("intercept + slope * minutes_mean AS level"),
-            F.expr("slope * minutes_sd AS tilt"),
-        )
-        open_keys = materialize(
-            lines.where((F.col("n_points") >= min_points) & F.col("slope").isNotNull()).select(
-                *keys,
-                *_FIXED_PER_KEY,
-                F.array(start).alias("candidates"),
-                F.lit(float("inf")).alias("loss"),
-                F.lit(0.0).alias("lower_bound"),
-            ),
-            "huber",
-        )
-        closed, n_open = [], open_keys.count()
-        for _ in range(_MAX_PASSES):
-            paired = attach_by_key(kept, open_keys, keys, n_open, bucket_start(time, DAY))
-            best = _best_candidates(paired, keys, time, value, delta)
-            state = materialize(_next_state(best, keys, delta, tolerance), "huber")
-            closed.append(state.where("done"))
-            open_keys = state.where("NOT done").drop("level", "tilt", "done")
-            n_open = open_keys.count()
-            if not n_open:
-                break
-        else:
-            raise ArithmeticError(f"{n_open} fits did not converge in {_MAX_PASSES} passes")
+    points = materialize(points.select(*keys, time, value), "points")
+    open_keys = materialize(_first_state(points, keys, time, value, min_points), "huber")
+    closed, n_open = [], open_keys.count()
+    for _ in range(_MAX_PASSES):
+        paired = attach_by_key(points, open_keys, keys, n_open, bucket_start(time, DAY))
+        best = _best_candidates(paired, keys, time, value, delta)
+        state = materialize(_next_state(best, keys, delta, tolerance), "huber")
+        closed.append(state.where("done"))
+        open_keys = state.where("NOT done").drop("level", "tilt", "done")
+        n_open = open_keys.count()
+        if not n_open:
+            break
+    else:
+        raise ArithmeticError(f"{n_open} fits did not converge in {_MAX_PASSES} passes")
 
     return reduce(DataFrame.unionByName, closed).select(
         *keys,
@@ -81,6 +66,31 @@ def fit_huber_lines(
     )
 
 
+def _first_state(
+    points: DataFrame, keys: Sequence[str], time: str, value: str, min_points: int
+) -> DataFrame:
+    """Start each key from the least-squares line and, should outliers rule that, the median."""
+    seconds, first_seconds = (F.unix_micros(moment) / MICROS for moment in (time, F.min(time)))
+    tilt = F.try_divide(F.covar_pop(value, seconds), F.stddev_pop(seconds))
+    candidates = F.array(
+        F.struct(F.avg(value).alias("level"), tilt.alias("tilt")),
+        F.struct(F.percentile_approx(value, 0.5, 100).alias("level"), F.lit(0.0).alias("tilt")),
+    )
+    return (
+        points.groupBy(*keys)
+        .agg(
+            F.count("*").alias("n_points"),
+            F.min(time).alias("first_at"),
+            ((F.avg(seconds) - first_seconds) / MINUTE).alias("minutes_mean"),
+            (F.stddev_pop(seconds) / MINUTE).alias("minutes_sd"),
+            candidates.alias("candidates"),
+            F.lit(float("inf")).alias("loss"),
+            F.lit(0.0).alias("lower_bound"),
+        )
+        .where((F.col("n_points") >= min_points) & (F.col("minutes_sd") > 0))
+    )
+
+
 def _best_candidates(
     paired: DataFrame, keys: Sequence[str], time: str, value: str, delta: float
 ) -> DataFrame:

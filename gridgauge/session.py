@@ -48,3 +48,9 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether every task runs inside the session's own JVM."""
     master = spark.conf.get("spark.master")
     return master == "local" or master.startswith("local[")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridgauge.schemas import HISTORY, LONG, TEXT, layout
+from gridgauge.session import shuffle_partitions
 from gridgauge.sinks import folders
 from gridgauge.sinks.tables import empty
 from gridgauge.sinks.text import csv_reader, csv_writer
@@ -47,21 +48,18 @@ class WindowArchive:
     per_exporter: bool = False
 
     def fill(self, windows: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> ExportReport:
-        """Archive those of `windows` that are not archived yet.
+        """Archive those of `windows`, one row each, that are not archived yet.
 
         `compute` turns the missing windows into history rows that carry their window's name. It
         is not called if none is missing. A window that yields no rows is not written, so a later
         export tries it again.
         """
-        identity = self._identity.names
-        held = self.windows().withColumn("archived", F.lit(True))
-        asked = materialize(windows.join(held, identity, "left"), "windows")
-        distinct = asked.select(*identity, "archived").distinct()
-        n_asked, n_skipped = distinct.agg(F.count("*"), F.count("archived")).first()
+        asked = materialize(self.mark_archived(windows), "windows")
+        n_asked, n_skipped = asked.agg(F.count("*"), F.count_if("archived")).first()
 
         n_rows = n_written = 0
         if n_asked > n_skipped:
-            missing = asked.where(F.col("archived").isNull()).drop("archived")
+            missing = asked.where("NOT archived").drop("archived")
             n_rows, n_written = self._write(compute(missing), n_asked - n_skipped)
         report = ExportReport(n_rows, n_written, n_skipped, n_asked - n_skipped - n_written, asked)
         log.info("%s: %s", self.path, report)
@@ -71,10 +69,14 @@ class WindowArchive:
 
     def outcomes(self, report: ExportReport) -> DataFrame:
         """The windows an export was asked for, each `written`, `skipped` or `empty`."""
-        held = self.windows().withColumn("held", F.lit(True))
-        outcome = F.when(F.col("archived"), SKIPPED).when(F.col("held"), WRITTEN).otherwise(EMPTY)
-        joined = report.asked.join(held, self._identity.names, "left")
-        return joined.withColumn("outcome", outcome).drop("archived", "held")
+        outcome = F.when(F.col("before"), SKIPPED).when(F.col("archived"), WRITTEN).otherwise(EMPTY)
+        marked = self.mark_archived(report.asked.withColumnRenamed("archived", "before"))
+        return marked.withColumn("outcome", outcome).drop("before", "archived")
+
+    def mark_archived(self, windows: DataFrame) -> DataFrame:
+        """Add `archived`: whether the archive holds each row's window by now."""
+        held = self.windows().withColumn("archived", F.lit(True))
+        return windows.join(held, self._identity.names, "left").fillna({"archived": False})
 
     def windows(self) -> DataFrame:
         """The archived windows, from a listing alone. A plain file with a window's name counts."""
@@ -104,7 +106,7 @@ class WindowArchive:
         order = [*identity, *_LINE_ORDER]
         # Spark merges partitions by their bytes, which would leave one task to create the files
         # of many small windows. Naming the number of partitions prevents that.
-        n_partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        n_partitions = shuffle_partitions(self.spark)
         fixed = [n_partitions] if n_missing >= n_partitions else []
         counts = Observation()
         n_windows = F.size(F.collect_set(F.struct(*identity)))

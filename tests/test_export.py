@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridgauge import schemas
-from gridgauge.monitoring.export import Exporter, export_responses
+from gridgauge.monitoring.backfill import export_requests, export_responses
+from gridgauge.monitoring.export import Exporter
 from gridgauge.monitoring.usage import CPU, MEMORY
 from gridgauge.sinks.archive import WindowArchive
 from gridgauge.sources.history_csv import read_history_folder
@@ -129,11 +130,11 @@ def test_every_request_gets_an_outcome(spark, samples, exporter):
         [(number, second(130), *request) for number, request in enumerate(requests)],
         schemas.EXPORT_REQUESTS,
     )
-    served = sorted(rows_of(exporter.export_requests(samples, table)))
+    served = sorted(rows_of(export_requests(table, samples, exporter)))
     assert [row[2:] for row in served] == list(requests.values())
     assert served[3][1] == name(60, 120)
 
-    again = exporter.export_requests(samples, table)
+    again = export_requests(table, samples, exporter)
     assert set(rows_of(again, "outcome", "n_rows")) == {("skipped", 0), ("rejected", 0)}
     assert exporter.archive.read().count() == 16
 

@@ -2,6 +2,7 @@
 
 import math
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +51,16 @@ def test_working_folders_lie_in_the_checkpoint_folder_and_are_cleaned_by_scope(s
     assert not folders.exists(spark, inner)
 
 
+def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
+    cluster = Mock(conf={"spark.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_root(cluster)
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared"
+    assert workspace.shared_root(cluster) == "hdfs:///shared"
+    cluster.sparkContext.setCheckpointDir.assert_not_called()
+
+
 def test_write_once_never_changes_what_is_there(spark, tmp_path):
     assert publish.write_once(spark, str(tmp_path / "t"), writes("old"))
     assert not publish.write_once(spark, str(tmp_path / "t"), writes("new"))

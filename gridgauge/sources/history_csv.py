@@ -7,21 +7,24 @@ from gridgauge.functions.evaluation import fields_once
 from gridgauge.functions.numbers import parse_number
 from gridgauge.functions.times import parse_utc
 from gridgauge.schemas import HISTORY
-from gridgauge.sources.lines import read_csv_lines, split_csv_files, without_carriage_return
+from gridgauge.sources.lines import scan_csv_lines, split_csv_files, without_carriage_return
 
 _FIELDS_AS_TEXT = ", ".join(f"{name} string" for name in HISTORY.names)
 
 
 def read_history_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The history in an archive folder of CSV files or exported windows; see `parse_history`."""
-    lines = read_csv_lines(spark, folder)
-    plain_name = F.regexp_replace("file_name", r"\Awindow_name=", "")
+    """The history in a folder of CSV files or exported windows; see `parse_history`.
+
+    Jobs need only the order of a file's lines, so `line_id` is their position, not their number.
+    """
+    lines = scan_csv_lines(spark, folder).withColumnRenamed("position", "line_id")
+    plain_name = F.substring_index("file_name", "window_name=", -1)
     return parse_history(lines.withColumn("file_name", plain_name))
 
 
 def history_from_files(files: DataFrame, required: bool = True) -> DataFrame:
     """The history in a folder held as rows of `file_path` and `file_text`; see `parse_history`."""
-    return parse_history(split_csv_files(files, required))
+    return parse_history(split_csv_files(files, required).withColumnRenamed("line_no", "line_id"))
 
 
 def parse_history(lines: DataFrame) -> DataFrame:
@@ -39,7 +42,7 @@ def parse_history(lines: DataFrame) -> DataFrame:
     return (
         lines.where(~F.col("line_text").isin("", "\r"))
         .select("*", fields_once(fields))
-        .withColumnsRenamed({"instante": "time_text", "valor": "value_text", "line_no": "line_id"})
+        .withColumnsRenamed({"instante": "time_text", "valor": "value_text"})
         .select("*", fields_once(typed))
         .select("file_name", "line_id", *HISTORY.names, "line_text")
     )

@@ -59,7 +59,12 @@ def adhoc_sql(
         parameters = {"metric": CPU, "busy_percent": 100, **parameters}
     for source, table in _CONTENTS.items():
         load(spark, data_dir, source).select(table.schema.names).createOrReplaceTempView(table.name)
-    *_, last_result = run_script(spark, script, parameters)
+    try:
+        *_, last_result = run_script(spark, script, parameters)
+    finally:
+        # Left in place, the views would hide the catalog's tables of the same names.
+        for table in _CONTENTS.values():
+            spark.catalog.dropTempView(table.name)
     return last_result
 
 

@@ -10,6 +10,7 @@ from gridgauge.forecast.reports import trend_class
 from gridgauge.functions.times import HOUR, bucket_start, utc_date
 from gridgauge.functions.windows import WINDOW_SECONDS
 from gridgauge.history.points import READ_ORDER, is_usable, metric_points
+from gridgauge.operators.joins import broadcast_if_small
 from gridgauge.operators.regression import MOMENTS, block_moments, lines_from_moments
 from gridgauge.operators.versions import keep_last
 from gridgauge.schemas import CPU, LONG, REAL, TEXT, TIME, layout
@@ -85,7 +86,11 @@ class CpuTrend(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         points = metric_points(rows, CPU).withColumns(
-            {"block": bucket_start("instante", HOUR), "day": utc_date("instante")}
+            {
+                "block": bucket_start("instante", HOUR),
+                "hour": F.floor(F.unix_seconds("instante") / HOUR),
+                "day": utc_date("instante"),
+            }
         )
         with cached(points) as arrived:
             current = self._current_points_near(arrived)
@@ -108,9 +113,16 @@ class CpuTrend(StreamJob):
         laid_out = arrived.repartitionByRange(*order).sortWithinPartitions(*order)
         laid_out.write.parquet(path, mode="append", partitionBy="day")
 
-        # One value per calendar day, however many rows there are.
-        days = [day for (day,) in arrived.select("day").distinct().collect()]
-        hours = arrived.select("contenedor", "block").distinct()
-        stored = self.spark.read.schema(arrived.schema).parquet(path).where(F.col("day").isin(days))
-        versions = stored.join(hours, hours.columns, "semi")
+        service_hours = arrived.select("contenedor", "hour").distinct()
+        # One row per calendar hour, however many points there are.
+        sizes = dict(service_hours.groupBy("hour").count().collect())
+        if not sizes:
+            return arrived
+        hours = ", ".join(map(str, sizes))
+        days = ", ".join({f"date_from_unix_date({hour // 24})" for hour in sizes})
+        # The days select folders, and the hours select files within them.
+        stored = self.spark.read.schema(arrived.schema).parquet(path)
+        versions = stored.where(f"day IN ({days}) AND hour IN ({hours})").join(
+            broadcast_if_small(service_hours, sum(sizes.values())), service_hours.columns, "semi"
+        )
         return keep_last(versions, ["instante", "contenedor", "block"], READ_ORDER, ["valor"])

@@ -6,6 +6,8 @@ removed first, so a later gap never hides an earlier good value.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ READ_ORDER = ("file_name", "line_id")
 def is_usable() -> Column:
     """Whether a history row has a time, a service, a metric and a finite value; never null."""
     filled = [F.col(name).isNotNull() for name in (*POINT_KEY, "valor")]
-    return filled[0] & filled[1] & filled[2] & filled[3] & is_finite("valor")
+    return reduce(and_, [*filled, is_finite("valor")])
 
 
 def all_points(

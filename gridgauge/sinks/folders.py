@@ -65,9 +65,14 @@ def make_unique(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+def is_own(path: str) -> bool:
+    """Whether `make_unique` created this folder in this process, and it is not discarded yet."""
+    return path in _made_here
+
+
 def discard(spark: SparkSession, path: str) -> None:
     """Remove a folder that `make_unique` created in this process, and refuse any other."""
-    if path not in _made_here:
+    if not is_own(path):
         raise PermissionError(f"{path} was not created by this run")
     file_system, location = _locate(spark, path)
     file_system.delete(location, True)

@@ -1,9 +1,10 @@
 """Working folders in the shared storage that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from gridgauge.session import runs_in_one_process
 from gridgauge.sinks import folders
 
 _to_clean_up: ContextVar[list[str]] = ContextVar("folders_to_clean_up")
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -42,16 +44,33 @@ def _working_root(spark: SparkSession) -> str:
     return f"{shared_root(spark).rstrip('/')}/gridgauge"
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str, **options: str) -> DataFrame:
     """Compute `df` once into a working table and read that from here on.
 
     This cuts the lineage, survives the loss of any executor, and tells the optimizer the
-    table's true size.
+    table's true size. `options` go to the Parquet writer.
     """
     spark = df.sparkSession
-    path = f"{new_folder(spark, purpose)}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = new_folder(spark, purpose)
+    df.write.options(**options).parquet(f"{folder}/rows")
+    table = spark.read.schema(df.schema).parquet(f"{folder}/rows")
+    _folder_of[table] = folder
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Remove a table that `materialize` returned. Nothing may read it afterwards."""
+    folder = _folder_of.pop(table)
+    folders.discard(table.sparkSession, folder)
+
+
+def keep_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Call `build`, which returns a materialized table, and remove its other working folders."""
+    with cleaned_up(spark):
+        table = build()
+        _to_clean_up.get().remove(_folder_of[table])
+    _to_clean_up.get([]).append(_folder_of[table])
+    return table
 
 
 @contextmanager
@@ -63,7 +82,7 @@ def cleaned_up(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _to_clean_up.reset(outer)
-        for path in made:
+        for path in filter(folders.is_own, made):
             folders.discard(spark, path)
 
 

@@ -72,7 +72,29 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
 
 
-def flattened(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The values and bounds of an Arrow column of lists."""
-    values = lists.flatten().to_numpy(zero_copy_only=False)
-    return values, bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every `width` consecutive values."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """Like `np.unique`, but quick for short arrays too."""
+    values = np.sort(values)
+    return values[run_bounds(values)[:-1]]
+
+
+def places_in_runs(values: np.ndarray) -> np.ndarray:
+    """For each value, how many equal ones directly precede it."""
+    bounds = run_bounds(values)
+    return np.arange(len(values)) - np.repeat(bounds[:-1], np.diff(bounds))
+
+
+def repeated_places(values: np.ndarray) -> np.ndarray:
+    """Where the values lie that occur more than once, in rising order."""
+    order = np.argsort(values)
+    sizes = np.diff(run_bounds(values[order]))
+    return np.sort(order[np.repeat(sizes > 1, sizes)])

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridgauge.llm.arrays import as_lists, owners_of, run_bounds, sums_of
+from gridgauge.llm.arrays import as_lists, owners_of, repeated_places, sorted_distinct, sums_of
 from gridgauge.llm.boosted_trees import Boosting, Forest, fit_forest
 from gridgauge.llm.hashing import mix
 from gridgauge.llm.tasks import Columns, measured
@@ -47,8 +47,8 @@ _COUNTED_BYTES = {
 
 
 def _distinct_counts(numbers: np.ndarray, owners: np.ndarray, n_texts: int) -> np.ndarray:
-    pairs = np.sort(owners.astype(np.int64) << 32 | numbers)
-    return np.bincount(pairs[run_bounds(pairs)[:-1]] >> 32, minlength=n_texts)
+    pairs = sorted_distinct(owners.astype(np.int64) << 32 | numbers)
+    return np.bincount(pairs >> 32, minlength=n_texts)
 
 
 def _line_counts(texts: pa.Array) -> Columns:
@@ -72,9 +72,7 @@ def _repeated_word_counts(numbers: np.ndarray, bounds: np.ndarray) -> np.ndarray
     """Fingerprints pick the windows that may repeat; those are then compared word by word."""
     hashes, starts, window_bounds = windows(mix(numbers), bounds[:-1], bounds[1:], REPEAT_WINDOW)
     owners = owners_of(window_bounds)
-    hashes += owners.astype(np.uint64)
-    order = np.argsort(hashes)
-    suspects = order[_has_equal_neighbour(hashes[None, order])]
+    suspects = repeated_places(hashes + owners.astype(np.uint64))
 
     places = starts[suspects] + np.arange(REPEAT_WINDOW)[:, None]
     content = np.vstack([numbers[places], owners[suspects]])

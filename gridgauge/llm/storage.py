@@ -9,7 +9,7 @@ from urllib.parse import quote
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
-from gridgauge.sinks.workspace import cleaned_up, new_folder
+from gridgauge.sinks.workspace import keep_only, materialize
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -35,15 +35,10 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_DROP_SHUFFLE_FILES, before)
 
 
-def _written(df: DataFrame, folder: str) -> DataFrame:
-    with shuffles_released(df.sparkSession):
-        df.write.parquet(f"{folder}/rows", compression="zstd")
-    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
-
-
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Compute `df` into a compact working table that outlives any executor, and read that."""
-    return _written(df, new_folder(df.sparkSession, purpose))
+    with shuffles_released(df.sparkSession):
+        return materialize(df, purpose, compression="zstd")
 
 
 def stores_only_its_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -51,8 +46,7 @@ def stores_only_its_result(step: Callable[..., DataFrame]) -> Callable[..., Data
 
     @wraps(step)
     def run(rows: DataFrame, *args, **options) -> DataFrame:
-        folder = new_folder(rows.sparkSession, step.__name__.lstrip("_"))
-        with cleaned_up(rows.sparkSession):
-            return _written(step(rows, *args, **options), folder)
+        purpose = step.__name__.lstrip("_")
+        return keep_only(rows.sparkSession, lambda: stored(step(rows, *args, **options), purpose))
 
     return run

@@ -3,7 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridgauge.llm import bpe, exact_dedup, language_id, packing, quality, token_counts, warc
+from gridgauge.llm import (
+    bpe,
+    exact_dedup,
+    language_id,
+    order_minhash,
+    packing,
+    paragraph_dedup,
+    quality,
+    suffix_dedup,
+    token_counts,
+    warc,
+)
 from gridgauge.llm.storage import stored, vocabulary_path
 from gridgauge.llm.tables import BPE_TOKENIZER, PIECE_VOCABULARY, load
 from gridgauge.sinks.workspace import new_folder
@@ -55,6 +66,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.with_quality(docs, model).drop("text")
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all 50-byte strings that an earlier document has, and account for what is left."""
+    return suffix_dedup.remove_repeated_bytes(load(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn languages from two thirds of the documents, and predict them for all."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
@@ -81,6 +103,17 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_copies(load(spark, data_dir, "documents"))
 
 
+def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document without the paragraphs and passages that an earlier one has."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    return paragraph_dedup.remove_repeats(docs)
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort the documents into classes of near copies, keeping the smallest id of each class."""
+    return order_minhash.near_copies(load(spark, data_dir, "documents")).drop("row_key")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of the ids and of the decoded text."""
     tokenizer_file = vocabulary_path(BPE_TOKENIZER)

@@ -1,6 +1,6 @@
 """Lenient parsing of the headerless CSV files in a metric archive folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridgauge.functions.evaluation import fields_once
@@ -9,7 +9,7 @@ from gridgauge.functions.times import parse_utc
 from gridgauge.schemas import HISTORY
 from gridgauge.sources.lines import scan_csv_lines, split_csv_files, without_carriage_return
 
-_FIELDS_AS_TEXT = ", ".join(f"{name} string" for name in HISTORY.names)
+_FIELD = r'(?>"(?:[^"]++|"")*+"(?=,)|[^,]*+)'
 
 
 def read_history_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,16 +33,31 @@ def parse_history(lines: DataFrame) -> DataFrame:
     Fields bind by position and are never trimmed. Missing, empty and unreadable ones are null,
     and extra ones are ignored, so one damaged line never stops a job.
     """
-    line = without_carriage_return(F.col("line_text"))
-    fields = F.from_csv(line, _FIELDS_AS_TEXT, {"escape": '"'})
+    fields = _leading_fields(without_carriage_return(F.col("line_text")), len(HISTORY))
+    values = {name: _unquoted(F.get("fields", index)) for index, name in enumerate(HISTORY.names)}
+    as_text = F.struct(*(value.alias(name) for name, value in values.items()))
     typed = F.struct(
         parse_utc(F.col("time_text")).alias("instante"),
         parse_number(F.col("value_text")).alias("valor"),
     )
     return (
         lines.where(~F.col("line_text").isin("", "\r"))
-        .select("*", fields_once(fields))
+        .select("*", fields_once(F.struct(fields.alias("fields"))))
+        .select("*", fields_once(as_text))
         .withColumnsRenamed({"instante": "time_text", "valor": "value_text"})
         .select("*", fields_once(typed))
         .select("file_name", "line_id", *HISTORY.names, "line_text")
     )
+
+
+def _leading_fields(line: Column, count: int) -> Column:
+    """An array that begins with the first `count` fields as written. The rest is never parsed."""
+    head = F.regexp_extract(F.concat(line, F.lit(",")), rf"\A(?:{_FIELD},){{1,{count}}}", 0)
+    with_quotes = F.regexp_extract_all(head, F.lit(f"({_FIELD}),"), 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ",", count + 1))
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    is_quoted = field.startswith('"') & field.endswith('"')
+    return F.when(field.isin("", '""'), None).when(is_quoted, inside).otherwise(field)

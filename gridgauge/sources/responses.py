@@ -9,15 +9,17 @@ from gridgauge.functions.evaluation import fields_once
 from gridgauge.functions.labels import SERVICE_LABEL, UNKNOWN
 from gridgauge.functions.numbers import parse_number
 from gridgauge.functions.times import MICROS, to_micros
+from gridgauge.schemas import TEXT, layout
 
 OK, EMPTY, FAILED, UNREADABLE = "ok", "empty", "failed", "unreadable"
 
-_ANSWER = """struct<
-    status: string,
-    data: struct<result: array<struct<metric: map<string, string>, values: array<array<string>>>>>
->"""
-_ENVELOPE = f"struct<answers: array<{_ANSWER}>, complete: boolean>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Each level is parsed alone and keeps its elements as raw text, so a bad one harms only itself.
+_ANSWER = "status string, data struct<result: array<string>>"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
 _EPOCH_RANGE = [to_micros(limit) // MICROS for limit in (datetime.min, datetime.max)]
 
 
@@ -28,26 +30,29 @@ def flatten_responses(responses: DataFrame, label: str = SERVICE_LABEL) -> DataF
     `label`) and `valor`. A response that is `unreadable`, `failed` or `empty` instead of `ok`
     keeps one row, in which those columns are null.
     """
-    kept = responses.drop("response_text").columns
-    answer = F.when(F.col("complete") & (F.size("answers") == 1), F.get("answers", 0))
-    result = answer["data"]["result"]
+    kept, text = responses.drop("response_text").columns, F.col("response_text")
+    answer = F.when(_is_one_object(text), F.from_json(text, _ANSWER, _STRICT_JSON))
+    all_series = F.transform("answer.data.result", lambda raw: _series(raw, label))
+    result = F.col("result")
     outcome = (
-        F.when(answer.isNull(), UNREADABLE)
-        .when(~answer["status"].eqNullSafe("success") | result.isNull(), FAILED)
-        .when(F.exists(result, lambda series: F.size(series["values"]) > 0), OK)
+        F.when(F.col("answer").isNull(), UNREADABLE)
+        .when(~F.col("answer.status").eqNullSafe("success") | result.isNull(), FAILED)
+        .when(F.exists(result, lambda series: F.size(series["pairs"]) > 0), OK)
         .otherwise(EMPTY)
     )
     ok = F.col("outcome") == OK
-    service = F.coalesce(F.try_element_at("series.metric", F.lit(label)), F.lit(UNKNOWN))
+    pair = F.from_json("raw_pair", "array<string>", _STRICT_JSON)
     seconds = parse_number(F.get("pair", 0))
     whole_seconds = F.when(seconds.between(*_EPOCH_RANGE), seconds.cast("long"))
     return (
-        responses.select(*kept, fields_once(_in_envelope(F.col("response_text"))))
+        responses.select(*kept, fields_once(F.struct(answer.alias("answer"))))
+        .select("*", fields_once(F.struct(all_series.alias("result"))))
         .withColumn("outcome", outcome)
         .select(*kept, "outcome", F.posexplode_outer(F.when(ok, result)).alias("i", "series"))
-        .withColumn("contenedor", F.when(ok, service))
-        .select("*", F.posexplode_outer("series.values").alias("j", "pair"))
+        .withColumn("contenedor", F.col("series.service"))
+        .select("*", F.posexplode_outer("series.pairs").alias("j", "raw_pair"))
         .where(~ok | F.col("j").isNotNull())
+        .select("*", fields_once(F.struct(pair.alias("pair"))))
         .select(
             *kept,
             "outcome",
@@ -60,12 +65,19 @@ def flatten_responses(responses: DataFrame, label: str = SERVICE_LABEL) -> DataF
     )
 
 
-def _in_envelope(text: Column) -> Column:
-    """Parse the text as the content of an array, so that anything after its first value shows."""
-    wrapped = F.concat(F.lit('{"answers":['), text, F.lit('],"complete":true}'))
-    # Through a variant, a member of the wrong type nulls only itself and not its siblings.
-    # Variants refuse repeated keys, which are valid JSON, so those take the ordinary parser.
-    return F.coalesce(
-        F.try_variant_get(F.try_parse_json(wrapped), "$", _ENVELOPE),
-        F.from_json(wrapped, _ENVELOPE, _STRICT_JSON),
-    )
+def _is_one_object(text: Column) -> Column:
+    """Spark ignores whatever follows a JSON value, so the text is read as the start of an array.
+
+    The array must then go on with the text's own digest, which the text cannot contain.
+    """
+    digest = F.sha2(text, 256)
+    sealed = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
+    after_first = F.slice(F.from_json(sealed, "array<string>", _STRICT_JSON), 2, 2)
+    return text.rlike(r"\A\s*\{") & (after_first == F.array(digest))
+
+
+def _series(raw: Column, label: str) -> Column:
+    labels = F.from_json(raw, layout(metric=layout(**{label: TEXT})), _STRICT_JSON)["metric"]
+    pairs = F.from_json(raw, "`values` array<string>", _STRICT_JSON)["values"]
+    service = F.coalesce(labels[label], F.lit(UNKNOWN))
+    return F.struct(service.alias("service"), pairs.alias("pairs"))

@@ -125,6 +125,9 @@ def test_history_files_read_the_same_from_a_folder_and_from_a_table(spark, tmp_p
         f" {NOON},a,m,Infinity,u": (None, "a", "m", None, "u"),
         f"{NOON},a,m,1d,u": (noon, "a", "m", None, "u"),
         " ": (None,) * 5,
+        f"{NOON},a\uffffb,m,1,u" + "," * 30_000: (noon, "a\uffffb", "m", 1.0, "u"),
+        f'"{NOON}","a\uffff",m,"2",""' + ',"x"' * 30_000: (noon, "a\uffff", "m", 2.0, None),
+        f'{NOON},"' + '""x' * 30_000 + '"': (noon, '"x' * 30_000, None, None, None),
     }
     text = "\n".join(lines) + "\n"
     files = dict.fromkeys(["a b+%.csv", "b.CSV", "c.csv.bak", "old/d.csv"], text) | {"e.csv": ""}
@@ -170,6 +173,7 @@ def test_responses_without_pairs_are_classified(spark):
         "empty": [good, f" {good}\n", good.replace("[]", '[{"metric":{}},{"values":[]},null,3]')],
     }
     outcomes["unreadable"] += [good + tail for tail in (" x", "}", "]}", good, f",{good}")]
+    outcomes["unreadable"] += [good + tail for tail in ('],"x":[1', '],"complete":true}', "]")]
     outcomes["unreadable"].append(good.replace('"', "'"))
     outcomes["empty"].append(good.replace("{", '{"x":1,"x":2,', 1))
     expected = [(text, outcome) for outcome, texts in outcomes.items() for text in texts]
@@ -178,6 +182,15 @@ def test_responses_without_pairs_are_classified(spark):
     assert_same_rows(rows_of(flat), [(*row, None, None, None, None, None) for row in expected])
 
 
+@pytest.mark.parametrize("extra", ["", '"x":1,"x":2,', '"x":"LONG",'])
+def test_no_good_pair_is_lost_to_a_bad_sibling_a_repeated_key_or_size(spark, extra):
+    series = '{"metric":[{"values":0}],"values":[[1,"1"],7,[2,"2"],{"a":[]},[3,"3"]]}'
+    text = f'{{{extra}"status":"success","data":{{"result":[9,{series}]}}}}'
+    padded = F.replace(F.lit(text), F.lit("LONG"), F.expr("repeat('y', 21000000 + int(id))"))
+    flat = flatten_responses(spark.range(1).select(padded.alias("response_text"))).dropna()
+    assert rows_of(flat, "series_no", "pair_no", "valor") == [(2, 1, 1.0), (2, 3, 2.0), (2, 5, 3.0)]
+
+
 def test_pairs_keep_their_positions(spark):
     epoch = int(second(0).timestamp())
     result = [

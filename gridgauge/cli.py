@@ -3,29 +3,33 @@
 import argparse
 import logging
 import sys
-from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from collections.abc import Callable, Iterable, Sequence
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridgauge.energy import loading, synthetic
+from gridgauge.energy import exchange, loading, synthetic
 from gridgauge.forecast import linear
 from gridgauge.forecast import reports as forecast_reports
 from gridgauge.functions.times import to_utc
 from gridgauge.functions.windows import WINDOW_SECONDS
 from gridgauge.history import reports as history_reports
+from gridgauge.history.retention import ColdStore
+from gridgauge.history.upkeep import create_keyed_history
+from gridgauge.monitoring.corrections import backfill_late_samples
 from gridgauge.monitoring.export import Exporter
 from gridgauge.monitoring.usage import DEFAULT_SERVICES
 from gridgauge.plans.energy import publish_readings, run_energy_etl
 from gridgauge.plans.monitoring import run_monitoring
-from gridgauge.plans.warehouse import run_script
+from gridgauge.plans.scripts import ScriptRunner, write_results
 from gridgauge.registry import all_queries
 from gridgauge.schemas import SAMPLES
 from gridgauge.session import build_session
 from gridgauge.sinks.archive import WindowArchive
 from gridgauge.sinks.catalog import FORECAST_TABLE, HISTORY_TABLE, READINGS_TABLE
 from gridgauge.sinks.run_store import RunStore
+from gridgauge.sinks.snapshot import read_snapshot
 from gridgauge.sinks.workspace import cleaned_up
 from gridgauge.sources.database import Database
 from gridgauge.sources.history_csv import read_history_folder
@@ -65,6 +69,29 @@ def import_readings(spark: SparkSession, args: Arguments) -> None:
     _show(args, publish_readings(readings, args.snapshot))
 
 
+def import_new(spark: SparkSession, args: Arguments) -> None:
+    """Add the configured database's rows above the snapshot's greatest id to the snapshot."""
+    database = Database.from_settings(spark)
+    readings = exchange.import_new_readings(spark, database, args.table, args.snapshot, args.parts)
+    print(f"imported {readings.where('imported').count()} rows")
+
+
+def reconcile(spark: SparkSession, args: Arguments) -> None:
+    """List the ids on which the snapshot and a table of the configured database disagree."""
+    source = loading.import_readings(spark, Database.from_settings(spark), args.table, args.parts)
+    _report(spark, args, [exchange.reconcile(source, read_snapshot(spark, args.snapshot))])
+
+
+def load_database(spark: SparkSession, args: Arguments) -> None:
+    """Append zipped deliveries, and synthetic rows if asked, to the configured database."""
+    zips, database = read_zip_files(spark, args.zips), Database.from_settings(spark)
+    n_rows = exchange.load_zips_into(zips, database, args.table, args.quarantine, args.connections)
+    if args.synthetic_rows:
+        jitter = synthetic.Jitter(args.clock, args.seed)
+        n_rows = exchange.augment_in(spark, database, args.table, jitter, args.synthetic_rows)
+    print(f"{args.table} has {n_rows} rows")
+
+
 def augment(spark: SparkSession, args: Arguments) -> None:
     """Enlarge a readings table with noisy copies of its own rows."""
     jitter = synthetic.Jitter(args.clock, args.seed, args.max_days, args.noise)
@@ -94,35 +121,54 @@ def follow(spark: SparkSession, args: Arguments) -> None:
     job.start(spark.readStream.schema(SAMPLES).parquet(args.samples), trigger).awaitTermination()
 
 
+def backfill(spark: SparkSession, args: Arguments) -> None:
+    """Merge what late samples change into a history table, started from the archive if absent."""
+    exporter, samples = _exporter(spark, args), spark.read.schema(SAMPLES).parquet(args.samples)
+    history = create_keyed_history(read_history_folder(spark, args.archive), args.history)
+    closed = exporter.closed_until(args.clock - timedelta(seconds=args.grace_seconds))
+    batch = f"{args.clock:%Y%m%dT%H%M%SZ}"
+    merged = backfill_late_samples(samples, exporter, history, closed, args.grace_seconds, batch)
+    _show(args, merged.groupBy("outcome").count())
+
+
+def expire(spark: SparkSession, args: Arguments) -> None:
+    """Move the archive's windows that end by a cutoff to a cold table."""
+    cold = ColdStore(WindowArchive(spark, args.archive), args.cold)
+    print(f"moved {cold.take_expired(args.cutoff)} window(s)")
+
+
 def forecast(spark: SparkSession, args: Arguments) -> None:
     """Forecast CPU from an archive folder, store the run and list the skipped services."""
     history, store = read_history_folder(spark, args.archive), RunStore(spark, args.store)
     horizon = linear.Horizon(args.steps, args.step_seconds)
     report = linear.run_forecast(history, store, args.clock, horizon, args.min_samples)
     print(report)
-    _show(args, report.skipped)
+    _report(spark, args, [report.skipped])
 
 
 def monitor(spark: SparkSession, args: Arguments) -> None:
     """Archive everything pending, forecast from the archive and show each service's outlook."""
     samples, store = spark.read.schema(SAMPLES).parquet(args.samples), RunStore(spark, args.store)
-    _show(args, run_monitoring(samples, _exporter(spark, args), store, args.clock))
+    _report(spark, args, [run_monitoring(samples, _exporter(spark, args), store, args.clock)])
 
 
 def history_report(spark: SparkSession, args: Arguments) -> None:
     """Show an archive folder's memory and CPU reports, and compare around a load."""
     history = read_history_folder(spark, args.archive)
-    _show(args, history_reports.memory_mean(history))
-    _show(args, history_reports.cpu_peak(history))
-    _show(args, history_reports.memory_over_time(history))
-    _show(args, history_reports.before_and_after(history, args.load_started))
+    results = [
+        history_reports.memory_mean(history),
+        history_reports.cpu_peak(history),
+        history_reports.memory_over_time(history),
+        history_reports.before_and_after(history, args.load_started),
+    ]
+    _report(spark, args, results)
 
 
 def forecast_report(spark: SparkSession, args: Arguments) -> None:
     """Show the range, trend and predictions of a store's latest run."""
-    forecasts = RunStore(spark, args.store).read()
-    for report in (forecast_reports.summary, forecast_reports.trends, forecast_reports.series):
-        _show(args, report(forecasts))
+    forecasts = RunStore(spark, args.store).read_latest()
+    reports = forecast_reports.summary, forecast_reports.trends, forecast_reports.series
+    _report(spark, args, [report(forecasts) for report in reports])
 
 
 def sql(spark: SparkSession, args: Arguments) -> None:
@@ -130,10 +176,8 @@ def sql(spark: SparkSession, args: Arguments) -> None:
     tables = (READINGS_TABLE, HISTORY_TABLE, FORECAST_TABLE)
     for table, folder in zip(tables, (args.snapshot, args.archive, args.store), strict=True):
         if folder:
-            table.register(spark, folder)
-    for result in run_script(spark, args.script.read_text("utf-8"), dict(args.param)):
-        if result.columns:
-            _show(args, result)
+            table.register(spark, folder, with_view=True)
+    _report(spark, args, ScriptRunner(spark, dict(args.param)).run(args.script.read_text("utf-8")))
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -188,6 +232,9 @@ def _parser() -> argparse.ArgumentParser:
     command(load_zips, "zips", "root", batch=None)
     command(load_csv, "deliveries", "table", "quarantine", batch=None)
     command(import_readings, "table", "snapshot", parts=2)
+    command(import_new, "table", "snapshot", parts=2)
+    command(reconcile, "table", "snapshot", parts=2, output=None)
+    command(load_database, "zips", "table", "quarantine", connections=8, synthetic_rows=0, seed=0)
     command(augment, "table", rows=1_000_000, pool=200, seed=0, max_days=365, noise=0.15)
 
     exporting = {"window_seconds": WINDOW_SECONDS, "step_seconds": 1, "services": DEFAULT_SERVICES}
@@ -199,14 +246,17 @@ def _parser() -> argparse.ArgumentParser:
     streaming = {**exporting, "interval_seconds": WINDOW_SECONDS, "grace_seconds": GRACE_SECONDS}
     continuous = command(follow, "samples", "archive", "state", **streaming)
     continuous.add_argument("--until-caught-up", action="store_true")
-    command(monitor, "samples", "archive", "store", **exporting)
-
-    command(forecast, "archive", "store", steps=15, step_seconds=60, min_samples=linear.MIN_SAMPLES)
-    command(history_report, "archive").add_argument("load_started", type=to_utc)
-    command(forecast_report, "store")
-    scripts = command(sql, snapshot=None, archive=None, store=None)
+    command(monitor, "samples", "archive", "store", **exporting, output=None)
+    command(backfill, "samples", "archive", "history", **exporting, grace_seconds=GRACE_SECONDS)
+    command(expire, "archive", "cold").add_argument("cutoff", type=to_utc)
+
+    horizon = {"steps": 15, "step_seconds": 60, "min_samples": linear.MIN_SAMPLES}
+    command(forecast, "archive", "store", **horizon, output=None)
+    command(history_report, "archive", output=None).add_argument("load_started", type=to_utc)
+    command(forecast_report, "store", output=None)
+    scripts = command(sql, snapshot=None, archive=None, store=None, output=None)
     scripts.add_argument("script", type=Path)
-    scripts.add_argument("--param", **pairs, help="the value of a :NAME marker")
+    scripts.add_argument("--param", **pairs, help="the value of a variable")
     return parser
 
 
@@ -224,3 +274,12 @@ def _exporter(spark: SparkSession, args: Arguments) -> Exporter:
 
 def _show(args: Arguments, result: DataFrame) -> None:
     result.show(args.show, truncate=False)
+
+
+def _report(spark: SparkSession, args: Arguments, results: Iterable[DataFrame]) -> None:
+    """Write the results whole if `--output` names a folder; else print their first rows."""
+    if args.output:
+        print(f"wrote {len(write_results(spark, results, args.output))} result(s) to {args.output}")
+        return
+    for result in results:
+        _show(args, result)

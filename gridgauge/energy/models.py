@@ -13,6 +13,8 @@ from gridgauge.operators.ordering import running_sums
 from gridgauge.sinks.workspace import materialize
 
 _HOURS = 24
+# Every k-means step lowers the cost, so the centres always come to rest.
+_UNTIL_CONVERGED = 2**31 - 1
 
 
 def day_ahead(readings: DataFrame, recent_days: int = 14) -> DataFrame:
@@ -20,7 +22,7 @@ def day_ahead(readings: DataFrame, recent_days: int = 14) -> DataFrame:
     matchable, day = readings.where(is_matchable()), utc_date("fecha")
     last_days = materialize(matchable.groupBy("idexcel").agg(F.max(day).alias("last_day")), "days")
     # Old readings are dropped before deduplication, so that its shuffle carries only recent ones.
-    dated = attach_by_key(matchable, last_days, ["idexcel"], last_days.count(), F.hash("id") % 128)
+    dated = attach_by_key(matchable, last_days, ["idexcel"], F.hash("id") % 128)
 
     hourly = (
         current_readings(dated.where(F.date_diff("last_day", day) < recent_days))
@@ -91,7 +93,7 @@ def holdout_consumption(readings: DataFrame, one_in: int = 5) -> DataFrame:
     split = materialize(ranked.select(*usable.columns, held_out), "holdout")
 
     models = materialize(fit_consumption(split.where("NOT held_out")), "consumption")
-    scored = attach_by_key(split.where("held_out"), models, ["idexcel"], models.count(), block)
+    scored = attach_by_key(split.where("held_out"), models, ["idexcel"], block)
     return scored.select(
         *usable.columns, "consumo_baseline", predicted_consumption().alias("consumo_predicted")
     )
@@ -140,7 +142,7 @@ def profile_clusters(
         F.min("idexcel").alias("cluster_id"), F.expr(f"array({mean_profile}) AS centre")
     )
     squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) * (share - mean))
-    return grouped.join(broadcast_if_small(centres, n_groups), "prediction").select(
+    return grouped.join(broadcast_if_small(centres), "prediction").select(
         "idexcel", "n_readings", "cluster_id", _array_sum(squares).alias("sq_distance")
     )
 
@@ -155,7 +157,7 @@ def _best_k_means(vectors: DataFrame, n_groups: int, seed: int, restarts: int) -
     variance = " + ".join(f"var_pop(shape[{hour}])" for hour in range(_HOURS))
     scatter = vectors.selectExpr(f"count(*) * ({variance})").first()[0]
     # With fewer seeding steps than groups, far outliers can leave too few candidate centres.
-    k_means = KMeans(k=n_groups, initSteps=n_groups, maxIter=100, tol=1e-9)
+    k_means = KMeans(k=n_groups, initSteps=n_groups, maxIter=_UNTIL_CONVERGED, tol=1e-9)
     fits = []
     for attempt in range(restarts):
         fits.append(k_means.setSeed(seed + attempt).fit(vectors))

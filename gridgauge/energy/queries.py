@@ -4,7 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridgauge.energy import cleaning, loading, models, reports, synthetic
+from gridgauge.energy import cleaning, exchange, loading, models, reports, synthetic
 from gridgauge.sinks.tables import append_batch, replace_table
 from gridgauge.sinks.workspace import new_folder
 from gridgauge.sources.database import session_database
@@ -105,6 +105,11 @@ def energy_database_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
         return loading.transfer(_readings(spark, data_dir), database, table)
 
 
+def energy_snapshot_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the readings that the snapshot missed, and those edited or deleted since."""
+    return exchange.reconcile(_readings(spark, data_dir), load(spark, data_dir, "energy_snapshot"))
+
+
 def energy_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw 200 complete readings at random."""
     return synthetic.sample(_readings(spark, data_dir))

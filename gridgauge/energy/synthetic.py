@@ -14,7 +14,7 @@ from gridgauge.energy.loading import last_id
 from gridgauge.energy.reports import MEASURES
 from gridgauge.functions.numbers import random_below, random_bits
 from gridgauge.functions.times import DAY, Moment, at, plus_seconds, utc_hour
-from gridgauge.operators.joins import broadcast_if_small
+from gridgauge.operators.joins import broadcast_if_small, row_bytes
 from gridgauge.operators.ordering import number_rows
 from gridgauge.schemas import MEASURE, READINGS
 from gridgauge.sinks.tables import append_batch, read_batches
@@ -73,11 +73,11 @@ def resample(
     Ids run on from the table's greatest, and `parent_id` names each row's source.
     """
     pool = number_rows(sample(readings, pool_size, jitter.seed), ["id"], "slot", start_after=-1)
-    n_parents = pool.count()
+    n_parents, n_bytes = pool.agg(F.count("*"), F.sum(row_bytes(pool))).first()
     first_id = last_id(readings) + 1
     new_ids = readings.sparkSession.range(first_id, first_id + (n_rows if n_parents else 0))
     drawn = new_ids.withColumn("slot", random_below(max(n_parents, 1), "id", jitter.seed, "parent"))
-    parents = broadcast_if_small(pool.withColumnRenamed("id", "parent_id"), n_parents)
+    parents = broadcast_if_small(pool.withColumnRenamed("id", "parent_id"), n_bytes)
     copies = jitter.apply(drawn.join(parents, "slot"), MEASURE)
     return copies.select("id", "parent_id", *READINGS.names[1:])
 

@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridgauge.functions.numbers import not_negative
-from gridgauge.functions.times import MINUTE, Moment, at, from_micros, plus_seconds
+from gridgauge.functions.times import MINUTE, Moment, at, plus_seconds
 from gridgauge.history.points import is_usable, metric_points
 from gridgauge.operators.regression import fit_lines, line_at
 from gridgauge.schemas import CPU, CPU_UNIT, MEMORY
 from gridgauge.sinks.run_store import RunStore
-from gridgauge.sinks.workspace import materialize
+from gridgauge.sinks.workspace import materialize, materialize_and_measure, release
 
 log = logging.getLogger(__name__)
 
@@ -94,25 +94,34 @@ def run_forecast(
 
     Raises `NothingToForecast`, leaving the store untouched, if no service qualifies.
     """
-    lines = materialize(cpu_lines(history), "lines")
     fitted = eligible(min_samples)
-    n_samples, n_fitted, n_skipped = lines.agg(
-        F.sum("n_samples"), F.count_if(fitted), F.count_if(~fitted)
-    ).first()
+    lines, (n_samples, n_fitted, n_skipped) = materialize_and_measure(
+        cpu_lines(history), "lines", F.sum("n_samples"), F.count_if(fitted), F.count_if(~fitted)
+    )
     if not n_samples:
         raise NothingToForecast("the history has no usable CPU samples")
     if not n_fitted:
         raise NothingToForecast(f"none of {n_skipped} services has {min_samples} CPU points")
 
-    folder = store.put(predict(lines.where(fitted), run_time, horizon), run_time)
-    skipped = lines.where(~fitted).select("contenedor", "n_points")
+    folder = store_run(lines, store, run_time, horizon, min_samples)
+    release(lines)
+    skipped = store.skipped(run_time)
     report = RunReport(folder, n_samples, n_fitted, n_skipped, n_fitted * horizon.steps, skipped)
     log.info("%s", report)
     if n_skipped:
-        log.warning("skipped for too few points, for example: %s", dict(skipped.take(20)))
+        log.warning("%d service(s) have too few points; all are listed with the run", n_skipped)
     return report
 
 
+def store_run(
+    lines: DataFrame, store: RunStore, run_time: Moment, horizon: Horizon, min_samples: int
+) -> str:
+    """Store the predictions of the eligible `cpu_lines`, and the list of all the others."""
+    fitted = eligible(min_samples)
+    run = predict(lines.where(fitted), run_time, horizon)
+    return store.put(run, run_time, skipped=lines.where(~fitted))
+
+
 def rerun_latest(
     history: DataFrame,
     store: RunStore,
@@ -120,11 +129,10 @@ def rerun_latest(
     min_samples: int = MIN_SAMPLES,
 ) -> None:
     """Replace the store's latest run, if it has one, by what today's history gives for its time."""
-    latest = store.read().agg(F.unix_micros(F.max("generado_en"))).first()[0]
-    if latest is not None:
-        run_time = from_micros(latest)
-        lines = cpu_lines(history).where(eligible(min_samples))
-        store.put(predict(lines, run_time, horizon), run_time)
+    if run_time := store.latest_time():
+        lines = materialize(cpu_lines(history), "lines")
+        store_run(lines, store, run_time, horizon, min_samples)
+        release(lines)
 
 
 def eligibility(

@@ -1,5 +1,7 @@
 """CPU models for where one straight line misleads: bursts, recent turns and changes of level."""
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from gridgauge.operators.smoothing import smooth_level_and_trend
 from gridgauge.schemas import CPU
 from gridgauge.sinks.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 _SERVICE = ("contenedor",)
 _LAGS = tuple(f"mean_{minutes}_before" for minutes in range(1, 6))
 # Errors below this many percentage points are not weighted up any further.
@@ -24,10 +28,15 @@ _ERROR_FLOOR = 0.1
 def robust_trend(
     history: DataFrame, delta: float = 5.0, min_samples: int = MIN_SAMPLES
 ) -> DataFrame:
-    """Each service's CPU line under the Huber loss, which bursts beyond `delta` barely tilt."""
+    """Each service's CPU line under the Huber loss, which bursts beyond `delta` barely tilt.
+
+    A warning counts the services whose values are too extreme to prove their line near the best.
+    """
     points = metric_points(history, CPU)
     lines = fit_huber_lines(points, _SERVICE, "instante", "valor", delta, min_samples)
-    return lines.drop("first_at").withColumn("mean_loss", F.round("mean_loss", 9))
+    if n_unproven := lines.where("NOT converged").count():
+        log.warning("the fits of %d service(s) stalled before they converged", n_unproven)
+    return lines.drop("first_at", "converged").withColumn("mean_loss", F.round("mean_loss", 9))
 
 
 def smoothed_forecast(
@@ -91,23 +100,33 @@ def next_minute_examples(history: DataFrame) -> DataFrame:
     )
 
 
-def fit_next_minute(examples: DataFrame, passes: int = 3) -> list[float]:
+def fit_next_minute(examples: DataFrame, tolerance: float = 1e-3) -> list[float]:
     """Learn how far each preceding mean pulls the next minute away from the last point.
 
-    The fit minimises absolute error by reweighted least squares, starting from "nothing changes".
-    Each pass is one aggregate whose result is a five-by-five system.
+    The fit minimises absolute error by reweighted least squares, starting from "nothing changes",
+    until a pass lowers it by less than the share `tolerance`. Each pass is one aggregate whose
+    result is a five-by-five system. If the sums overflow, it warns and keeps the best fit so far.
     """
     offsets = [f"({name} - last_point)" for name in (*_LAGS, "cpu_actual")]
     sums = [f"sum(weight * {row} * {column})" for row in offsets[:-1] for column in offsets]
-    pulls = [0.0] * len(_LAGS)
-    for _ in range(passes):
+    best = pulls = [0.0] * len(_LAGS)
+    least_loss = np.inf
+    while True:
         error = F.abs(F.col("cpu_actual") - next_minute_prediction(pulls))
-        weighted = examples.withColumn("weight", 1 / F.greatest(error, F.lit(_ERROR_FLOOR)))
-        system = np.array(weighted.selectExpr(*sums).first(), dtype=float).reshape(len(_LAGS), -1)
-        if not np.isfinite(system).all():
-            break
+        weighted = examples.withColumns(
+            {"error": error, "weight": 1 / F.greatest(error, F.lit(_ERROR_FLOOR))}
+        )
+        loss, *totals = weighted.selectExpr("sum(error)", *sums).first()
+        if loss is None:
+            return best
+        if not np.isfinite([loss, *totals]).all():
+            log.warning("the next-minute fit did not converge: its sums overflow")
+            return best
+        if loss >= least_loss * (1 - tolerance):
+            return pulls if loss < least_loss else best
+        system = np.reshape(totals, (len(_LAGS), -1))
+        best, least_loss = pulls, loss
         pulls = np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=1e-9)[0].tolist()
-    return pulls
 
 
 def next_minute_prediction(pulls: list[float]) -> Column:

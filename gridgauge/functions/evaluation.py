@@ -1,6 +1,6 @@
-"""Control over how often Spark evaluates a costly expression."""
+"""Control over where, and how often, Spark evaluates an expression."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -11,3 +11,8 @@ def fields_once(struct: Column) -> Column:
     that filter below an aggregate. It does neither with the output of a generator.
     """
     return F.inline(F.array(struct))
+
+
+def constant_value(spark: SparkSession, expression: Column):
+    """The value of an expression that reads no column. This needs no Spark job."""
+    return spark.sql("VALUES (0)").select(expression).first()[0]

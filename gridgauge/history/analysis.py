@@ -7,7 +7,7 @@ from gridgauge.functions.times import MICROS, MINUTE, bucket_start, floor_to, se
 from gridgauge.functions.windows import WINDOW_SECONDS
 from gridgauge.history.points import READ_ORDER, all_points, is_usable, metric_points, minute_means
 from gridgauge.history.reports import AFTER, BEFORE
-from gridgauge.operators.joins import broadcast_if_small, chunks_reached
+from gridgauge.operators.joins import chunks_reached, join_on_coarse_key
 from gridgauge.operators.ordering import top_k
 from gridgauge.operators.sequences import trailing_statistics, unbroken_runs, with_previous
 from gridgauge.schemas import CPU, MEMORY
@@ -36,8 +36,10 @@ def load_impact(history: DataFrame, loads: DataFrame, side_seconds: int = 15 * M
     moment, time = F.unix_micros("momento_carga"), F.unix_micros("instante")
     chunks = chunks_reached(moment - side, 2 * side_seconds, side_seconds)
     near = loads.select("load_id", "momento_carga", F.explode(chunks).alias("chunk"))
-    near = broadcast_if_small(near, near.count())
-    in_reach = (floor_to(time, side) == F.col("chunk")) & (time - moment).between(-side, side - 1)
+
+    def beside_loads(rows: DataFrame, how: str) -> DataFrame:
+        placed = rows.withColumn("chunk", floor_to(time, side))
+        return join_on_coarse_key(placed, near, ["chunk"], ["contenedor", "instante"], how)
 
     values = {
         BEFORE: F.when(time < moment, F.col("valor")),
@@ -49,8 +51,8 @@ def load_impact(history: DataFrame, loads: DataFrame, side_seconds: int = 15 * M
         for period, value in values.items()
     ]
     return (
-        all_points(history.join(near, in_reach, "semi"))
-        .join(near, in_reach)
+        beside_loads(all_points(beside_loads(history, "semi")), "inner")
+        .where((time - moment).between(-side, side - 1))
         .groupBy("load_id", "contenedor", "metrica")
         .agg(*measures)
         .withColumn("cambio", F.col(f"medio_{AFTER}") - F.col(f"medio_{BEFORE}"))

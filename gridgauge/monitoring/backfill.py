@@ -83,7 +83,7 @@ def export_requests(requests: DataFrame, samples: DataFrame, exporter: Exporter)
     outcomes = materialize(outcomes, "outcomes")
 
     def rows_of(missing: DataFrame) -> DataFrame:
-        return attach_by_key(rows, missing, ["request_id"], missing.count(), F.col("instante"))
+        return attach_by_key(rows, missing, ["request_id"], F.col("instante"))
 
     winners = outcomes.where(F.col("outcome") == WRITTEN).select("request_id", "window_name")
     archive.fill(winners, rows_of)
@@ -105,7 +105,7 @@ def export_responses(
     named = responses.withColumn("window_name", window_name(*whole_seconds))
 
     def rows_of(missing: DataFrame) -> DataFrame:
-        wanted = attach_by_key(named, missing, window, missing.count(), response_id)
+        wanted = attach_by_key(named, missing, window, response_id)
         pairs = answers.flatten_responses(wanted.drop("range_start", "range_end"))
         pairs = materialize(pairs.drop("series_no", "pair_no"), "answers")
 
@@ -116,6 +116,6 @@ def export_responses(
         chosen = good_tries.groupBy(*window).agg(F.min("attempt_no").alias("attempt_no"))
         chosen = materialize(chosen, "tries")
         timed = pairs.where(F.col("instante").isNotNull())
-        return attach_by_key(timed, chosen, attempt, chosen.count(), response_id)
+        return attach_by_key(timed, chosen, attempt, response_id)
 
     return archive.fill(named.select(window).distinct(), rows_of)

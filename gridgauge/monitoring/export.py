@@ -1,12 +1,15 @@
 """Exporting per-service memory and CPU from raw samples to the window archive."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridgauge.functions.evaluation import constant_value
+from gridgauge.functions.numbers import is_finite
 from gridgauge.functions.times import (
     EPOCH,
     MICROS,
@@ -27,11 +30,13 @@ from gridgauge.monitoring.usage import (
     build_history,
     select_samples,
 )
-from gridgauge.operators.grids import Grid, RangeGrid, RegularGrid
+from gridgauge.operators.grids import Grid, RangeGrid, RegularGrid, TumblingGrid
 from gridgauge.operators.joins import chunks_reached
 from gridgauge.operators.resample import LOOKBACK_SECONDS, RATE_RANGE_SECONDS
 from gridgauge.sinks.archive import ExportReport, WindowArchive
 
+log = logging.getLogger(__name__)
+
 # How long after its own time a sample can still influence an exported value.
 REACH_SECONDS = max(LOOKBACK_SECONDS, RATE_RANGE_SECONDS)
 
@@ -65,10 +70,9 @@ class Exporter:
         """Export a range of any length and alignment as one window. Fractions of a second drop."""
         start, end = (to_utc(bound).replace(microsecond=0) for bound in (start, end))
         grid = RegularGrid(self.step_seconds, start, end)
-        name = window_name(at(start), at(end)).alias("window_name")
-        return self.archive.fill(
-            samples.sparkSession.range(1, numPartitions=1).select(name),
-            lambda _: self.history(samples, grid).select(name, "*"),
+        name = constant_value(samples.sparkSession, window_name(at(start), at(end)))
+        return self.archive.fill_one(
+            name, lambda: self.history(samples, grid).withColumn("window_name", F.lit(name))
         )
 
     def export_pending(
@@ -76,53 +80,72 @@ class Exporter:
         samples: DataFrame,
         clock: Moment,
         archived_elsewhere: DataFrame | None = None,
-        grace_seconds: int | None = None,
         since: Moment | None = None,
     ) -> ExportReport:
         """Export every window that is over at `clock`, has samples and is not archived yet.
 
         Names in the `file_name` column of `archived_elsewhere` count as archived too. With
-        `grace_seconds`, a window uses only samples received less than that long after its end.
-        With `since`, windows that start earlier are ignored and their samples are not read.
+        `since`, windows that start earlier are ignored and their samples are not read.
         """
-        width = self.window_seconds
         wanted = F.col("range_end") <= at(clock)
         if since is not None:
             samples = samples.where(F.col("ts") > plus_seconds(at(since), -REACH_SECONDS))
             wanted &= F.col("range_start") >= at(since)
-        reached = chunks_reached(F.unix_micros("ts"), REACH_SECONDS, width)
-        windows = (
-            select_samples(samples, (spec.metric_name for spec in self.specs))
-            .select(F.explode(reached).alias("start"))
-            .distinct()
-            .select(F.timestamp_micros("start").alias("range_start"))
-            .withColumn("range_end", plus_seconds("range_start", width))
-            .where(wanted)
-            .withColumn("step_seconds", F.lit(self.step_seconds))
-            .withColumn("window_name", window_name("range_start", "range_end"))
+        windows = self.windows_reached(samples, wanted).withColumn(
+            "window_name", window_name("range_start", "range_end")
         )
         if archived_elsewhere is not None:
             names = archived_elsewhere.select(F.col("file_name").alias("window_name")).distinct()
             windows = windows.join(names, "window_name", "anti")
+        return self.archive.fill(
+            windows, lambda missing: self._named(samples, RangeGrid(missing.drop("window_name")))
+        )
 
-        def compute(missing: DataFrame) -> DataFrame:
-            # A row's window follows from its time, so the long name is not carried through.
-            rows = self.history(samples, self._grid(missing.drop("window_name"), grace_seconds))
-            start = bucket_start("instante", width)
-            return rows.withColumn("window_name", window_name(start, plus_seconds(start, width)))
-
-        return self.archive.fill(windows, compute)
+    def export_timely(
+        self, samples: DataFrame, start: Moment | None, end: Moment, grace_seconds: int
+    ) -> None:
+        """Export the windows between two window bounds, each from the samples that were in time."""
+        in_time = self.is_in_time(F.timestamp_micros("chunk"), grace_seconds)
+        bounds = None if start is None else to_micros(start), to_micros(end)
+        grid = TumblingGrid(self.window_seconds, self.step_seconds, *bounds, in_time)
+        _, n_written = self.archive.add(self._named(samples, grid))
+        log.info("%s: %d window(s) written", self.archive.path, n_written)
+
+    def is_in_time(self, window_start: Column, grace_seconds: int) -> Column:
+        """Whether a sample was received less than `grace_seconds` after that window's end."""
+        deadline = plus_seconds(window_start, self.window_seconds + grace_seconds)
+        return F.col("received_at") < deadline
+
+    def select(self, samples: DataFrame) -> DataFrame:
+        """The samples that can count for this exporter."""
+        sources = (spec.metric_name for spec in self.specs)
+        return select_samples(samples, sources, self.services).where(is_finite("sample_value"))
+
+    def windows_reached(self, samples: DataFrame, condition: Column) -> DataFrame:
+        """The windows, as ranges of a `RangeGrid`, that some sample can influence.
+
+        `condition` may refer to the sample and to the window's `range_start` and `range_end`.
+        """
+        reached = chunks_reached(F.unix_micros("ts"), REACH_SECONDS, self.window_seconds)
+        return (
+            self.select(samples)
+            .withColumn("start", F.explode(reached))
+            .withColumn("range_start", F.timestamp_micros("start"))
+            .withColumn("range_end", plus_seconds("range_start", self.window_seconds))
+            .where(condition)
+            .select("range_start", "range_end", F.lit(self.step_seconds).alias("step_seconds"))
+            .distinct()
+        )
 
     def history(self, samples: DataFrame, grid: Grid) -> DataFrame:
         """The rows that this exporter would archive for the times of a grid."""
         return build_history(samples, self.specs, grid, self.services)
 
-    def _grid(self, windows: DataFrame, grace_seconds: int | None) -> RangeGrid:
-        if grace_seconds is None:
-            return RangeGrid(windows)
-        # Each window sees its own set of samples, so each has to be a chunk of its own.
-        deadline = F.col("chunk") + (self.window_seconds + grace_seconds) * MICROS
-        return RangeGrid(windows, self.window_seconds, F.unix_micros("received_at") < deadline)
+    def _named(self, samples: DataFrame, grid: Grid) -> DataFrame:
+        """A row's window follows from its time, so the long name is only added at the end."""
+        start = bucket_start("instante", self.window_seconds)
+        name = window_name(start, plus_seconds(start, self.window_seconds))
+        return self.history(samples, grid).withColumn("window_name", name)
 
 
 def sample_extent(samples: DataFrame) -> tuple[datetime, datetime]:

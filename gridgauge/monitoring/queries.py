@@ -64,8 +64,9 @@ def service_network_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_from_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate every metric in the definitions table for all services, every 15 seconds."""
-    specs = usage.read_specs(load(spark, data_dir, "metric_specs"))
-    return usage.build_history(_samples(spark, data_dir), specs, RegularGrid(step_seconds=15))
+    definitions = load(spark, data_dir, "metric_specs")
+    grid = RegularGrid(step_seconds=15)
+    return usage.history_from_definitions(_samples(spark, data_dir), definitions, grid)
 
 
 def range_response_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +95,7 @@ def export_requested_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = _new_archive(spark)
     served = _serve_requests(spark, data_dir, archive).where(F.col("outcome") == WRITTEN)
     rows = archive.read()
-    with_request = attach_by_key(rows, served, ["window_name"], served.count(), F.col("instante"))
+    with_request = attach_by_key(rows, served, ["window_name"], F.col("instante"))
     return with_request.select("request_id", *rows.columns)
 
 

@@ -12,13 +12,13 @@ from gridgauge.functions.numbers import is_finite
 from gridgauge.functions.times import bucket_start
 from gridgauge.functions.windows import WINDOW_SECONDS
 from gridgauge.operators.grids import CHUNK_SECONDS, EVERY_SECOND, Grid
+from gridgauge.operators.joins import join_on_coarse_key
 from gridgauge.operators.resample import COUNTER_GAIN, counter_rate, gauges_and_rates, resample_last
 from gridgauge.operators.sequences import with_previous
 
 DEFAULT_SERVICES = r"(core|db|query|store|worker)(-[0-9]+)?"
 
 GAUGE, COUNTER = "gauge", "counter"
-_MAX_SPECS = 1_000
 
 Source = tuple[str, str]
 
@@ -52,14 +52,6 @@ RECEIVED = MetricSpec(
 SENT = MetricSpec("network_sent", "bytes/s", "container_network_transmit_bytes_total", COUNTER)
 
 
-def read_specs(definitions: DataFrame) -> list[MetricSpec]:
-    """Read a table of definitions. They are configuration, so an oversized table is an error."""
-    rows = definitions.select(schemas.METRIC_SPECS.names).take(_MAX_SPECS + 1)
-    if len(rows) > _MAX_SPECS:
-        raise ValueError(f"more than {_MAX_SPECS} metric definitions")
-    return [MetricSpec(**row.asDict()) for row in rows]
-
-
 def select_samples(
     samples: DataFrame, metric_names: Iterable[str], services: str | None = None
 ) -> DataFrame:
@@ -98,6 +90,32 @@ def build_history(
     )
 
 
+def history_from_definitions(
+    samples: DataFrame, definitions: DataFrame, grid: Grid = EVERY_SECOND
+) -> DataFrame:
+    """`build_history` for all services and a table of any number of `MetricSpec` rows.
+
+    The distinct sources are joined to the samples, and the definitions only to the sums.
+    """
+    source = ["metric_name", "counts_up"]
+    specs = definitions.where(F.col("metric_kind").isin(GAUGE, COUNTER)).select(
+        *schemas.METRIC_SPECS.names, (F.col("metric_kind") == COUNTER).alias("counts_up")
+    )
+    series = _by_series_id(samples).select(*SERIES_ID, "contenedor", "metric_name", "ts", "value")
+    sources = specs.select(source).distinct()
+    wanted = join_on_coarse_key(series, sources, ["metric_name"], [*SERIES_ID, "ts"])
+    totals = (
+        gauges_and_rates(wanted, [*SERIES_ID, "contenedor", *source], grid, F.col("counts_up"))
+        .groupBy(*grid.labels, "instante", "contenedor", *source)
+        .agg(F.sum("value").alias("total"))
+    )
+    return (
+        join_on_coarse_key(totals, specs, source, ["instante", "contenedor"])
+        .withColumn("valor", F.expr("total * factor"))
+        .select(*grid.labels, *schemas.HISTORY.names)
+    )
+
+
 def panel(
     samples: DataFrame,
     grid: Grid = EVERY_SECOND,

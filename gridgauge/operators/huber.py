@@ -3,7 +3,8 @@
 Each pass is one aggregate over the points of the keys that are still open. It scores a few
 candidate lines per key, keeps the best, and derives the next candidates from the same sums.
 Those sums also give a value of the dual problem, which no line's loss can go below, so a key is
-closed as soon as its loss is proven near enough to the minimum.
+closed as soon as its loss is proven near enough to the minimum. Whenever half of the stored points
+belong to closed keys, the rest are stored anew, so late passes are cheap.
 
 Inside, time is standardised per key to `x` with mean 0 and variance 1, and a line is
 `level + tilt * x`.
@@ -15,15 +16,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridgauge.functions.numbers import is_finite
 from gridgauge.functions.times import DAY, MICROS, MINUTE, bucket_start, minutes_between
-from gridgauge.operators.joins import attach_by_key
-from gridgauge.sinks.workspace import materialize
+from gridgauge.operators.joins import attach_by_key, row_bytes
+from gridgauge.sinks.workspace import materialize, materialize_and_measure, release
 
 # How much the outliers count in the curvature: 1 is the reweighted least-squares step, which
 # always lowers the loss, and values near 0 approach Newton's step, which is faster when it works.
 _DAMPINGS = (1.0, 0.4, 0.12, 0.03, 1e-5)
 _NEGLIGIBLE_LOSS = 1e-10
-_MAX_PASSES = 200
 _FIXED_PER_KEY = ("n_points", "first_at", "minutes_mean", "minutes_sd")
 
 
@@ -38,23 +39,27 @@ def fit_huber_lines(
 ) -> DataFrame:
     """Give each key's `n_points`, `first_at`, `intercept`, `slope` per minute and `mean_loss`.
 
-    Residuals up to `delta` cost half their square and larger ones grow linearly. The mean loss
-    exceeds the least possible by at most the share `tolerance`.
+    Residuals up to `delta` cost half their square and larger ones grow linearly. Passes go on as
+    long as a key's loss falls. It has `converged` once that is proven to exceed the least possible
+    by at most the share `tolerance`, and has not if floating point runs out of digits before.
     """
     points = materialize(points.select(*keys, time, value), "points")
-    open_keys = materialize(_first_state(points, keys, time, value, min_points), "huber")
-    closed, n_open = [], open_keys.count()
-    for _ in range(_MAX_PASSES):
-        paired = attach_by_key(points, open_keys, keys, n_open, bucket_start(time, DAY))
+    first = _first_state(points, keys, time, value, min_points).withColumn("done", F.lit(False))
+    first, (n_stored, n_bytes) = _stored_state(first)
+    day, state, closed = bucket_start(time, DAY), first, []
+    n_open_points = n_stored
+    while n_open_points or not closed:
+        open_keys = state.where("NOT done").select(first.drop("done").columns)
+        if 2 * n_open_points < n_stored:
+            still_open = attach_by_key(points, open_keys.select(*keys), keys, day, n_bytes)
+            points, n_stored, larger = materialize(still_open, "points"), n_open_points, points
+            release(larger)
+        paired = attach_by_key(points, open_keys, keys, day, n_bytes)
         best = _best_candidates(paired, keys, time, value, delta)
-        state = materialize(_next_state(best, keys, delta, tolerance), "huber")
+        state, (n_open_points, n_bytes) = _stored_state(_next_state(best, keys, delta, tolerance))
         closed.append(state.where("done"))
-        open_keys = state.where("NOT done").drop("level", "tilt", "done")
-        n_open = open_keys.count()
-        if not n_open:
-            break
-    else:
-        raise ArithmeticError(f"{n_open} fits did not converge in {_MAX_PASSES} passes")
+    release(first)
+    release(points)
 
     return reduce(DataFrame.unionByName, closed).select(
         *keys,
@@ -63,9 +68,17 @@ def fit_huber_lines(
         F.expr("level - tilt * minutes_mean / minutes_sd AS intercept"),
         F.expr("tilt / minutes_sd AS slope"),
         F.col("loss").alias("mean_loss"),
+        "converged",
     )
 
 
+def _stored_state(state: DataFrame) -> tuple[DataFrame, list[int]]:
+    """The state as a table, with the number of points and the bytes of its open keys."""
+    sizes = (F.sum(F.when(~F.col("done"), size)) for size in (F.col("n_points"), row_bytes(state)))
+    table, totals = materialize_and_measure(state, "huber", *sizes)
+    return table, [total or 0 for total in totals]
+
+
 def _first_state(
     points: DataFrame, keys: Sequence[str], time: str, value: str, min_points: int
 ) -> DataFrame:
@@ -147,6 +160,7 @@ def _next_state(best: DataFrame, keys: Sequence[str], delta: float, tolerance: f
 
     bounded = best.withColumn("lower_bound", F.greatest("lower_bound", dual))
     proven = F.col("new_loss") <= F.col("lower_bound") * (1 + tolerance) + _NEGLIGIBLE_LOSS
+    proven &= is_finite("lower_bound")
     at_limit_of_precision = F.col("new_loss") >= F.col("loss")
     return bounded.select(
         *keys,
@@ -154,6 +168,7 @@ def _next_state(best: DataFrame, keys: Sequence[str], delta: float, tolerance: f
         "level",
         "tilt",
         "lower_bound",
+        proven.alias("converged"),
         (proven | at_limit_of_precision).alias("done"),
         F.array(*map(_step, _DAMPINGS)).alias("candidates"),
         F.col("new_loss").alias("loss"),

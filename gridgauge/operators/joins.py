@@ -6,31 +6,70 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridgauge.functions.times import MICROS, floor_to
+from gridgauge.session import shuffle_partitions
 
-# Lookup sides here have a few narrow columns, so this many rows are some tens of megabytes.
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 << 20
+_ROW_OVERHEAD_BYTES = 64
+_MOST_COPIES = 256
 
 
-def broadcast_if_small(df: DataFrame, n_rows: int) -> DataFrame:
-    """Hint a broadcast if `n_rows`, a known bound on `df`, allows it; else leave a shuffle join."""
-    return F.broadcast(df) if n_rows <= MAX_BROADCAST_ROWS else df
+def row_bytes(df: DataFrame) -> Column:
+    """A generous estimate of what a row of `df` takes in a join's table, nested values included."""
+    return F.octet_length(F.to_json(F.struct(*df.columns))) + _ROW_OVERHEAD_BYTES
+
+
+def is_small(df: DataFrame, n_bytes: int | None = None) -> bool:
+    """Whether `df` may be broadcast. It is measured unless `n_bytes` gives a known bound."""
+    if n_bytes is None:
+        n_bytes = df.agg(F.sum(row_bytes(df))).first()[0] or 0
+    return n_bytes <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(df: DataFrame, n_bytes: int | None = None) -> DataFrame:
+    """Hint a broadcast if `df` `is_small`; else leave a shuffle join."""
+    return F.broadcast(df) if is_small(df, n_bytes) else df
 
 
 def attach_by_key(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], n_lookup_rows: int, salt: Column
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    salt: Column,
+    n_bytes: int | None = None,
 ) -> DataFrame:
     """Inner-join a few `lookup` rows per key onto many `rows`, where one key may be hot.
 
     A small lookup is broadcast. A large one is copied once per value that `salt`, an expression
     over `rows`, takes for the key, so only keys that are really big pay for being split.
     """
-    if n_lookup_rows <= MAX_BROADCAST_ROWS:
+    if is_small(lookup, n_bytes):
         return rows.join(F.broadcast(lookup), list(keys))
     salted = rows.withColumn("_salt", salt)
     copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, "_salt"]).drop("_salt")
 
 
+def join_on_coarse_key(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    n_bytes: int | None = None,
+) -> DataFrame:
+    """Join where every key, such as a time chunk or a metric, has too many `rows` for one task.
+
+    A small lookup is broadcast. Otherwise a hash bucket of `spread_by` becomes part of the key,
+    and the lookup is copied to every bucket.
+    """
+    if is_small(lookup, n_bytes):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    n_buckets = min(4 * shuffle_partitions(rows.sparkSession), _MOST_COPIES)
+    spread = rows.withColumn("_bucket", F.pmod(F.hash(*spread_by), F.lit(n_buckets)))
+    copies = lookup.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1))))
+    return spread.join(copies, [*keys, "_bucket"], how).drop("_bucket")
+
+
 def partitioned_for_self_join(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle rows once for being aggregated by `keys` and then joined with that aggregate.
 

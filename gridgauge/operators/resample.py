@@ -28,7 +28,7 @@ def resample_last(
 
     A sample counts from its own time until it is exactly `lookback_seconds` old.
     """
-    distinct = _distinct(grid.place(samples, lookback_seconds), keys)
+    distinct = _distinct(grid.place(samples, keys, lookback_seconds), keys)
     return _carry_forward(distinct, keys, grid, lookback_seconds)
 
 
@@ -41,7 +41,8 @@ def counter_rate(
     PromQL, the increase is corrected for restarts and extrapolated to the edges of the range, but
     only half a scrape interval past a series' end and never to below zero.
     """
-    return _rates(_distinct(grid.place(samples, range_seconds), keys), keys, grid, range_seconds)
+    distinct = _distinct(grid.place(samples, keys, range_seconds), keys)
+    return _rates(distinct, keys, grid, range_seconds)
 
 
 def gauges_and_rates(
@@ -54,7 +55,7 @@ def gauges_and_rates(
 ) -> DataFrame:
     """`counter_rate` where `is_counter` and `resample_last` elsewhere, from a single scan."""
     reach = F.when(is_counter, range_seconds * MICROS).otherwise(lookback_seconds * MICROS)
-    placed = grid.place(samples, max(lookback_seconds, range_seconds))
+    placed = grid.place(samples, keys, max(lookback_seconds, range_seconds))
     placed = placed.where(F.expr("chunk - unix_micros(ts)") < reach)
     # Filters on an aggregate stay above it, so both branches read the same shuffle.
     distinct = _distinct(placed, keys, F.max(is_counter).alias("is_counter"))
@@ -77,7 +78,7 @@ def _carry_forward(
         {"span_start": F.col("micros"), "span_end": F.least(next_sample, expiry)}
     )
     sample_time = F.expr("timestamp_micros(micros) AS ts")
-    return grid.ticks(spans).select(*keys, *grid.labels, "instante", sample_time, "value")
+    return grid.ticks(spans, keys).select(*keys, *grid.labels, "instante", sample_time, "value")
 
 
 def _rates(samples: DataFrame, keys: Sequence[str], grid: Grid, range_seconds: int) -> DataFrame:
@@ -127,7 +128,7 @@ def _rates(samples: DataFrame, keys: Sequence[str], grid: Grid, range_seconds: i
     head = f"least({_extension(f'opened - (tick - {width})')}, {back_to_zero})"
     tail = _extension("tick - (opened + sampled)")
     rate = F.expr(f"increase * ((sampled + {head} + {tail}) / sampled) / {range_seconds} AS value")
-    return grid.ticks(contents).select(*keys, *grid.labels, "instante", rate)
+    return grid.ticks(contents, keys).select(*keys, *grid.labels, "instante", rate)
 
 
 def _extension(distance: str) -> str:

@@ -1,17 +1,15 @@
 """Finding shifts in a series' level by binary segmentation."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridgauge.functions.times import DAY, bucket_start
-from gridgauge.operators.joins import attach_by_key
+from gridgauge.operators.joins import attach_by_key, row_bytes
 from gridgauge.operators.ordering import running_sums
-from gridgauge.sinks.workspace import materialize
-
-# A segment holds the positions in (low, high]; the sums are the running sums at those two ends.
-_SEGMENT = ("low", "high", "sum_low", "sum_high")
+from gridgauge.sinks.workspace import materialize, materialize_and_measure, release
 
 
 def level_segments(
@@ -27,56 +25,47 @@ def level_segments(
 
     Up to `depth` times, every segment is cut where that leaves the least squared deviation, at
     the earliest such place, with `min_size` values or more on each side, provided that the two
-    means differ by more than `min_shift`. Running sums are computed once. With them each row
-    scores its own cut, so a level of cuts is one aggregate and no series is ever gathered.
+    means differ by more than `min_shift`. With running sums each row scores its own cut, so no
+    series is ever gathered. The sums restart in every segment, so a huge value cannot drown those
+    beyond a cut, and only the rows of segments that were cut go on to the next level.
     """
-    day = bucket_start(time, DAY)
-    sums = {"position": F.lit(1), "running": F.col(value)}
-    summed = running_sums(series.select(*keys, time, value), keys, day, time, sums)
-    rows = materialize(summed, "sums")
-    segments = rows.where("position = position_total").select(
-        *keys,
-        F.expr("0L AS low"),
-        F.expr("position AS high"),
-        F.expr("0D AS sum_low"),
-        F.expr("running AS sum_high"),
-    )
-    n_keys = segments.count()
-
-    def members(segments: DataFrame, cuts_made: int) -> DataFrame:
-        paired = attach_by_key(rows, segments, keys, n_keys * 2**cuts_made, day)
-        return paired.where("position > low AND position <= high")
-
-    for cuts_made in range(depth):
-        segments = _cut(members(segments, cuts_made), keys, min_size, min_shift)
-    return (
-        members(segments, depth)
-        .groupBy(*keys, "low")
-        .agg(
-            F.min(time).alias("first_at"),
-            F.max(time).alias("last_at"),
-            F.count("*").alias("n_values"),
-            F.avg(value).alias("mean"),
-        )
-        .drop("low")
-    )
+    day, by_segment = bucket_start(time, DAY), [*keys, "segment"]
+    summary = [
+        F.min(time).alias("first_at"),
+        F.max(time).alias("last_at"),
+        F.count("*").alias("n_values"),
+        F.avg(value).alias("mean"),
+    ]
+    rows = materialize(series.select(*keys, time, value, F.expr("1L AS segment")), "series")
+    finished = []
+    for _ in range(depth):
+        sums = {"position": F.lit(1), "running": F.col(value)}
+        summed = running_sums(rows, by_segment, day, time, sums)
+        segments = summed.groupBy(*by_segment).agg(*summary, _cut_at(time, min_size, min_shift))
+        is_cut = F.col("cut_at").isNotNull()
+        cut_bytes = F.sum(F.when(is_cut, row_bytes(segments)))
+        segments, (n_bytes,) = materialize_and_measure(segments, "segments", cut_bytes)
+        finished.append(segments.where(~is_cut).drop("cut_at"))
+        if not n_bytes:
+            break
+        cuts = segments.where(is_cut).select(*by_segment, "cut_at")
+        half = 2 * F.col("segment") + (F.col(time) > F.col("cut_at")).cast("long")
+        halves = attach_by_key(rows, cuts, by_segment, day, n_bytes).withColumn("segment", half)
+        rows, uncut = materialize(halves.drop("cut_at"), "series"), rows
+        release(uncut)
+    else:
+        finished.append(materialize(rows.groupBy(*by_segment).agg(*summary), "segments"))
+    release(rows)
+    return reduce(DataFrame.unionByName, finished).drop("segment")
 
 
-def _cut(members: DataFrame, keys: Sequence[str], min_size: int, min_shift: float) -> DataFrame:
-    left, right = F.expr("position - low"), F.expr("high - position")
-    right_mean = F.try_divide(F.expr("sum_high - running"), right)
-    shift = F.abs(F.expr("running - sum_low") / left - right_mean)
+def _cut_at(time: str, min_size: int, min_shift: float) -> Column:
+    """An aggregate: the last time before a segment's best cut, or null if it stays whole."""
+    left, right = F.col("position"), F.expr("position_total - position")
+    right_mean = F.try_divide(F.expr("running_total - running"), right)
+    shift = F.abs(F.col("running") / left - right_mean)
     # Cuts that agree to ten digits are ties, so rounding noise cannot favour the later one.
-    gain = F.floor(F.log(shift * shift * left * right) * 1e10)
-    option = F.struct(
-        gain.alias("gain"), (-left).alias("earliness"), shift.alias("shift"), "position", "running"
-    )
-    best = members.groupBy(*keys, *_SEGMENT).agg(
-        F.max(F.when(F.least(left, right) >= min_size, option)).alias("cut")
-    )
-    halves = F.expr(
-        """array(struct(low, cut.position AS high, sum_low, cut.running AS sum_high),
-                 struct(cut.position AS low, high, cut.running AS sum_low, sum_high))"""
-    )
-    pieces = F.when(F.col("cut.shift") > min_shift, halves).otherwise(F.array(F.struct(*_SEGMENT)))
-    return best.select(*keys, F.inline(pieces))
+    gain = F.floor((2 * F.log(shift) + F.log(left * right)) * 1e10)
+    option = F.struct(gain.alias("gain"), (-left).alias("earliness"), shift.alias("shift"), time)
+    best = F.max(F.when(F.least(left, right) >= min_size, option))
+    return F.when(best["shift"] > min_shift, best[time]).alias("cut_at")

@@ -11,14 +11,14 @@ from gridgauge.forecast.linear import (
     Horizon,
     cpu_lines,
     eligible,
-    predict,
+    store_run,
 )
 from gridgauge.forecast.reports import predicted_range, predicted_trend
-from gridgauge.functions.times import Moment
+from gridgauge.functions.times import Moment, at
 from gridgauge.monitoring.export import Exporter
 from gridgauge.sinks.catalog import FORECAST_TABLE, HISTORY_TABLE
 from gridgauge.sinks.run_store import RunStore
-from gridgauge.sinks.workspace import materialize
+from gridgauge.sinks.workspace import materialize_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -35,8 +35,9 @@ def run_monitoring(
     """Archive what is pending, forecast from the archive, register both tables and report.
 
     The run time is the end of the last window closed at `clock`. Running again after a stop
-    skips the finished windows and replaces that run. The report gives each forecast service's
-    points, predicted range and trend; it is empty while no service has enough history.
+    skips the finished windows and replaces that run. Points from the run time on are not used. The
+    report gives each forecast service's points, predicted range and trend. While no service has
+    enough history it is empty, and no run is stored.
     """
     spark = samples.sparkSession
     run_time = exporter.closed_until(clock)
@@ -46,10 +47,12 @@ def run_monitoring(
     history = exporter.archive.read().withColumns(
         {"file_name": F.col("window_name"), "line_id": F.lit(0)}
     )
-    lines = materialize(cpu_lines(history).where(eligible(min_samples)), "lines")
-    log.info("stored %s", store.put(predict(lines, run_time, horizon), run_time))
+    lines = cpu_lines(history.where(F.col("instante") < at(run_time)))
+    lines, (n_fitted,) = materialize_and_measure(lines, "lines", F.count_if(eligible(min_samples)))
+    if n_fitted:
+        log.info("stored %s", store_run(lines, store, run_time, horizon, min_samples))
 
-    HISTORY_TABLE.in_database(database).register(spark, exporter.archive.path)
-    FORECAST_TABLE.in_database(database).register(spark, store.path)
+    for table, folder in ((HISTORY_TABLE, exporter.archive.path), (FORECAST_TABLE, store.path)):
+        table.in_database(database).register(spark, folder, with_view=True)
     outlook = store.read(run_time).groupBy("contenedor").agg(*predicted_range(), *predicted_trend())
     return lines.select("contenedor", "n_points").join(outlook, "contenedor")

@@ -1,14 +1,18 @@
 """The end-to-end jobs, ready to run on a data folder. Each works in a new working folder."""
 
+from collections.abc import Iterable, Mapping
+from functools import reduce
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridgauge.monitoring.export import Exporter, sample_extent
 from gridgauge.plans.energy import run_energy_etl
 from gridgauge.plans.monitoring import run_monitoring
-from gridgauge.plans.warehouse import describe_tables, run_script, store_and_register
-from gridgauge.schemas import CPU
+from gridgauge.plans.scripts import ScriptRunner, side_by_side
+from gridgauge.plans.warehouse import describe_tables, store_and_register
+from gridgauge.schemas import CPU, REAL, TEXT, TIME, layout
 from gridgauge.sinks.archive import WindowArchive
 from gridgauge.sinks.catalog import FORECAST_TABLE, HISTORY_TABLE, READINGS_TABLE, ExternalTable
 from gridgauge.sinks.run_store import RunStore
@@ -23,6 +27,28 @@ _CONTENTS = {
     "stored_forecasts": FORECAST_TABLE,
 }
 
+# The results of the two report scripts, in order, and the columns in which they are stacked.
+_REPORTS = (
+    "memory_mean",
+    "cpu_peak",
+    "memory_over_time",
+    "load_before_after",
+    "forecast_summary",
+    "forecast_trend",
+    "forecast_series",
+)
+_COMMON_COLUMNS = layout(
+    report=TEXT,
+    instante=TIME,
+    periodo=TEXT,
+    contenedor=TEXT,
+    metrica=TEXT,
+    value_1=REAL,
+    value_2=REAL,
+    value_3=REAL,
+    tendencia_futura=TEXT,
+)
+
 
 def energy_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the zipped deliveries, snapshot the readings and read them through an external table."""
@@ -55,17 +81,40 @@ def adhoc_sql(
 ) -> DataFrame:
     """Run a SQL script over the three tables; by default, a monthly overview of them."""
     if script is None:
-        script = resources.files(__package__).joinpath("monthly_overview.sql").read_text("utf-8")
+        script = _packaged("monthly_overview.sql")
         parameters = {"metric": CPU, "busy_percent": 100, **parameters}
-    for source, table in _CONTENTS.items():
-        load(spark, data_dir, source).select(table.schema.names).createOrReplaceTempView(table.name)
-    try:
-        *_, last_result = run_script(spark, script, parameters)
-    finally:
-        # Left in place, the views would hide the catalog's tables of the same names.
-        for table in _CONTENTS.values():
-            spark.catalog.dropTempView(table.name)
-    return last_result
+    return side_by_side(list(_runner(spark, data_dir, _CONTENTS, parameters).run(script)))
+
+
+def report_scripts_run(
+    spark: SparkSession, data_dir: str, load_started: str = "2026-05-24 00:00:00"
+) -> DataFrame:
+    """Run the history and forecast report scripts, write all their results and stack them."""
+    sources, variables = ["metric_history", "stored_forecasts"], {"momento_carga": load_started}
+    scripts = map(_packaged, ("history_report.sql", "forecast_report.sql"))
+    folder = f"{new_folder(spark, 'reports')}/results"
+    results = _runner(spark, data_dir, sources, variables).write_results(scripts, folder)
+    return reduce(DataFrame.unionByName, map(_in_common_columns, _REPORTS, results))
+
+
+def _in_common_columns(report: str, result: DataFrame) -> DataFrame:
+    measures = [column.name for column in result.schema if column.dataType == REAL]
+    numbered = {name: f"value_{number}" for number, name in enumerate(measures, 1)}
+    named = result.withColumnsRenamed(numbered).withColumn("report", F.lit(report))
+    return named.to(_COMMON_COLUMNS)
+
+
+def _packaged(script: str) -> str:
+    return resources.files(__package__).joinpath(script).read_text("utf-8")
+
+
+def _runner(
+    spark: SparkSession, data_dir: str, sources: Iterable[str], variables: Mapping[str, object]
+) -> ScriptRunner:
+    runner = ScriptRunner(spark, variables)
+    for source in sources:
+        runner.provide(_CONTENTS[source], load(runner.session, data_dir, source))
+    return runner
 
 
 def _forget_earlier_trial(spark: SparkSession, table: ExternalTable) -> None:

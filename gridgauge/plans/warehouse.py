@@ -1,8 +1,7 @@
-"""Making the readings, history and forecasts available to SQL, and running users' scripts."""
+"""Making the readings, history and forecasts available to SQL."""
 
 import logging
-import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +13,6 @@ from gridgauge.sinks.text import csv_writer
 
 log = logging.getLogger(__name__)
 
-_COMMENT = r"--[^\n]*|/\*.*?\*/"
-_QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
-_STATEMENT = re.compile(f"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
-_HIVE_VARIABLE = re.compile(r"('?)\$\{hive(?:conf|var):(\w+)\}\1")
-
 
 def store_and_register(rows: DataFrame, table: ExternalTable, folder: str) -> None:
     """Write `rows` as the table's CSV folder and register it. What exists stays as it is."""
@@ -46,16 +40,3 @@ def describe_tables(
             )
         )
     return reduce(DataFrame.unionByName, summaries)
-
-
-def run_script(
-    spark: SparkSession, script: str, parameters: Mapping[str, object] | None = None
-) -> Iterator[DataFrame]:
-    """Run semicolon-separated statements in turn, yielding each one's result.
-
-    `:name` markers are bound to `parameters` as typed values, never pasted into the text. So is
-    `'${hiveconf:name}'` where it stands for a whole value, which lets HiveQL reports run unchanged.
-    """
-    for statement in _STATEMENT.findall(_HIVE_VARIABLE.sub(r":\2", script)):
-        if re.sub(_COMMENT, "", statement, flags=re.DOTALL).strip():
-            yield spark.sql(statement, args=dict(parameters or {}))

@@ -3,6 +3,7 @@
 import inspect
 import re
 from collections.abc import Callable
+from functools import cache
 from importlib import import_module, resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,15 +30,26 @@ def expected_sql() -> dict[str, str]:
     """Plain DuckDB statements of the jobs' results, which the tests compare the jobs with.
 
     They lie in each package's `sql` folder under the job's name. Files that start with an
-    underscore hold common table expressions, which the others include as `{{name}}`.
+    underscore hold common table expressions. Any file may include another as `{{name}}`.
     """
+    return {name: with_includes(text) for name, text in _sql_files().items() if name[0] != "_"}
+
+
+def with_includes(sql: str) -> str:
+    """A statement with each `{{name}}` replaced by that SQL file."""
+    files = _sql_files()
+
+    def included(found: re.Match) -> str:
+        return with_includes(files.get(f"_{found[1]}") or files[found[1]])
+
+    return re.sub(r"\{\{(\w+)\}\}", included, sql)
+
+
+@cache
+def _sql_files() -> dict[str, str]:
     texts = {
         file.name.removesuffix(".sql"): file.read_text("utf-8").strip()
         for package in _PACKAGES
         for file in resources.files(f"gridgauge.{package}").joinpath("sql").iterdir()
     }
-
-    def expanded(text: str) -> str:
-        return re.sub(r"\{\{(\w+)\}\}", lambda found: expanded(texts[f"_{found[1]}"]), text)
-
-    return {name: expanded(text) for name, text in sorted(texts.items()) if name[0] != "_"}
+    return dict(sorted(texts.items()))

@@ -1,25 +1,29 @@
 """The write-once archive of metric windows."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridgauge.schemas import HISTORY, LONG, TEXT, layout
 from gridgauge.session import shuffle_partitions
-from gridgauge.sinks import folders
+from gridgauge.sinks import folders, publish
 from gridgauge.sinks.tables import empty
 from gridgauge.sinks.text import csv_reader, csv_writer
-from gridgauge.sinks.workspace import materialize
+from gridgauge.sinks.workspace import materialize_and_measure
 
 log = logging.getLogger(__name__)
 
 WRITTEN, SKIPPED, EMPTY = "written", "skipped", "empty"
 
 _LINE_ORDER = ("instante", "metrica", "contenedor")
+_AS_FOLDER = "window_name="
 _WINDOW_PATH = r"(?:/exporter_id=(-?\d+))?/(?:window_name=)?(metricas_[^/]+\.csv)(?:/[^/]+)?\z"
 
 
@@ -54,14 +58,26 @@ class WindowArchive:
         is not called if none is missing. A window that yields no rows is not written, so a later
         export tries it again.
         """
-        asked = materialize(self.mark_archived(windows), "windows")
-        n_asked, n_skipped = asked.agg(F.count("*"), F.count_if("archived")).first()
-
-        n_rows = n_written = 0
-        if n_asked > n_skipped:
-            missing = asked.where("NOT archived").drop("archived")
-            n_rows, n_written = self._write(compute(missing), n_asked - n_skipped)
-        report = ExportReport(n_rows, n_written, n_skipped, n_asked - n_skipped - n_written, asked)
+        marked = self.mark_archived(windows)
+        asked, (n_asked, n_skipped) = materialize_and_measure(
+            marked, "windows", F.count("*"), F.count_if("archived")
+        )
+        missing = asked.where("NOT archived").drop("archived")
+        return self._filled(asked, n_asked or 0, n_skipped or 0, lambda: compute(missing))
+
+    def fill_one(self, name: str, compute: Callable[[], DataFrame]) -> ExportReport:
+        """`fill` for the single window of that name."""
+        paths = (f"{self.path}/{prefix}{name}" for prefix in ("", _AS_FOLDER))
+        held = any(folders.exists(self.spark, path) for path in paths)
+        asked = self.spark.sql("SELECT ? AS window_name, ? AS archived", [name, held])
+        return self._filled(asked, 1, int(held), compute)
+
+    def _filled(
+        self, asked: DataFrame, n_asked: int, n_skipped: int, compute: Callable[[], DataFrame]
+    ) -> ExportReport:
+        n_missing = n_asked - n_skipped
+        n_rows, n_written = self.add(compute(), n_missing) if n_missing else (0, 0)
+        report = ExportReport(n_rows, n_written, n_skipped, n_missing - n_written, asked)
         log.info("%s: %s", self.path, report)
         if report.windows_empty:
             log.warning("%d window(s) had no rows and stay pending", report.windows_empty)
@@ -74,16 +90,35 @@ class WindowArchive:
         return marked.withColumn("outcome", outcome).drop("before", "archived")
 
     def mark_archived(self, windows: DataFrame) -> DataFrame:
-        """Add `archived`: whether the archive holds each row's window by now."""
-        held = self.windows().withColumn("archived", F.lit(True))
-        return windows.join(held, self._identity.names, "left").fillna({"archived": False})
+        """Add `archived`: whether a folder or a plain file, even an empty one, has that name.
 
-    def windows(self) -> DataFrame:
-        """The archived windows, from a listing alone. A plain file with a window's name counts."""
-        if not folders.exists(self.spark, self.path):
-            return empty(self.spark, self._identity)
-        files = self.spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
-        return _with_identity(files, "path").select(self._identity.names).distinct()
+        Tasks look up just these names, so the cost does not depend on the archive's size.
+        """
+        root = quote(folders.qualified(self.spark, self.path), safe="/:@")
+
+        @F.arrow_udf("boolean")
+        def exists(entries: pa.Array) -> pa.Array:
+            files, folder = FileSystem.from_uri(root)
+            found = files.get_file_info([f"{folder}/{entry}" for entry in entries.to_pylist()])
+            return pa.array([info.type != FileType.NotFound for info in found], pa.bool_())
+
+        owner = [F.format_string("exporter_id=%d/", "exporter_id")] if self.per_exporter else []
+        as_file, as_folder = (
+            exists.asNondeterministic()(F.concat(*owner, F.lit(prefix), "window_name"))
+            for prefix in ("", _AS_FOLDER)
+        )
+        return windows.withColumn("archived", F.isnotnull("window_name") & (as_file | as_folder))
+
+    def entries(self) -> dict[str, str]:
+        """The window name of every file and folder at the top of the archive."""
+        listed = folders.list_names(self.spark, self.path)
+        return {entry: entry.removeprefix(_AS_FOLDER) for entry in listed}
+
+    def read_entries(self, entries: Sequence[str]) -> DataFrame:
+        """The rows of the windows in some files and folders of the archive."""
+        paths = [f"{self.path}/{entry}" for entry in entries]
+        rows = csv_reader(self.spark, HISTORY).load(paths, recursiveFileLookup=True)
+        return _with_identity(rows).select(*self._identity.names, *HISTORY.names)
 
     def read(self) -> DataFrame:
         """The rows of every archived window."""
@@ -92,42 +127,59 @@ class WindowArchive:
             return empty(self.spark, schema)
         if folders.any_match(self.spark, f"{self.path}/metricas_*.csv"):
             # Partition discovery, which lets filters skip whole windows, would miss plain files.
-            rows = csv_reader(self.spark, HISTORY).load(self.path, recursiveFileLookup=True)
-            return _with_identity(rows, "_metadata.file_path").select(schema.names)
+            return self.read_entries([""])
         return csv_reader(self.spark, schema).load(self.path).select(schema.names)
 
-    @property
-    def _identity(self) -> StructType:
-        owner = {"exporter_id": LONG} if self.per_exporter else {}
-        return layout(**owner, window_name=TEXT)
+    def add(self, rows: DataFrame, n_windows: int = 1) -> tuple[int, int]:
+        """Archive the rows of about `n_windows` windows; count the rows and the windows added.
 
-    def _write(self, rows: DataFrame, n_missing: int) -> tuple[int, int]:
+        Each window is staged out of sight and renamed in whole, unless its name is taken by then.
+        """
         identity = self._identity.names
         order = [*identity, *_LINE_ORDER]
         # Spark merges partitions by their bytes, which would leave one task to create the files
         # of many small windows. Naming the number of partitions prevents that.
         n_partitions = shuffle_partitions(self.spark)
-        fixed = [n_partitions] if n_missing >= n_partitions else []
+        fixed = [n_partitions] if n_windows >= n_partitions else []
         counts = Observation()
-        n_windows = F.size(F.collect_set(F.struct(*identity)))
         ordered = (
             # Cutting ranges by origin as well lets many copies of one point span several tasks.
             rows.select(*identity, *HISTORY.names, F.spark_partition_id().alias("origin"))
             .repartitionByRange(*fixed, *order, "origin")
             .drop("origin")
-            .observe(counts, F.count("*").alias("rows"), n_windows.alias("windows"))
+            .observe(counts, F.count("*").alias("rows"))
             .sortWithinPartitions(*order)
         )
-        # Every window here is new, so nothing is overwritten. Dynamic mode is used for its commit:
-        # it stages files out of sight and renames each window's folder in whole.
-        writer = csv_writer(ordered).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*identity).save(self.path, mode="overwrite")
-        return counts.get["rows"], counts.get["windows"]
+        writer = csv_writer(ordered).partitionBy(*identity)
+        with publish.staged(self.spark, self.path, writer.save) as staging:
+            n_added = sum(self._publish(staging, *entry) for entry in self._staged(staging))
+        return counts.get["rows"], n_added
 
+    @property
+    def _identity(self) -> StructType:
+        owner = {"exporter_id": LONG} if self.per_exporter else {}
+        return layout(**owner, window_name=TEXT)
 
-def _with_identity(df: DataFrame, path: str) -> DataFrame:
-    """Keep the rows whose file `path` belongs to a window, and say whose and which that is."""
-    return df.select(
+    def _staged(self, staging: str) -> Iterator[tuple[str, str]]:
+        for owner in folders.list_names(self.spark, staging) if self.per_exporter else ["."]:
+            for entry in folders.list_names(self.spark, f"{staging}/{owner}"):
+                yield owner, entry
+
+    def _publish(self, staging: str, owner: str, entry: str) -> bool:
+        target = f"{self.path}/{owner}"
+        if folders.exists(self.spark, f"{target}/{entry.removeprefix(_AS_FOLDER)}"):
+            return False
+        try:
+            folders.move(self.spark, f"{staging}/{owner}/{entry}", f"{target}/{entry}")
+        except FileExistsError:
+            return False
+        return True
+
+
+def _with_identity(rows: DataFrame) -> DataFrame:
+    """Keep the rows whose file belongs to a window, and say whose and which that is."""
+    path = F.col("_metadata.file_path")
+    return rows.select(
         "*",
         F.regexp_extract(path, _WINDOW_PATH, 1).try_cast("long").alias("exporter_id"),
         F.regexp_extract(path, _WINDOW_PATH, 2).alias("window_name"),

@@ -23,8 +23,8 @@ def write_once(spark: SparkSession, path: str, write: Writer) -> bool:
     """Publish what `write` produces at `path`. Return False, doing nothing, if it is there."""
     if folders.exists(spark, path):
         return False
-    with _staged(spark, folders.parent_and_name(spark, path)[0], write) as staged:
-        folders.move(spark, staged, path)
+    with staged(spark, folders.parent_and_name(spark, path)[0], write) as output:
+        folders.move(spark, output, path)
     return True
 
 
@@ -32,8 +32,8 @@ def replace(spark: SparkSession, path: str, write: Writer) -> None:
     """Publish what `write` produces at `path`, retiring any earlier version."""
     parent, name = folders.parent_and_name(spark, path)
     recover(spark, parent)
-    with _staged(spark, parent, write) as staged:
-        _swap(spark, staged, parent, name)
+    with staged(spark, parent, write) as output:
+        _swap(spark, output, parent, name)
 
 
 def replace_children(
@@ -41,9 +41,9 @@ def replace_children(
 ) -> None:
     """Publish each subfolder that `write` produces under `parent`, leaving the others alone."""
     recover(spark, parent)
-    with _staged(spark, parent, write) as staged:
-        for name in folders.list_names(spark, staged):
-            _swap(spark, f"{staged}/{name}", parent, name.removeprefix(strip_prefix))
+    with staged(spark, parent, write) as output:
+        for name in folders.list_names(spark, output):
+            _swap(spark, f"{output}/{name}", parent, name.removeprefix(strip_prefix))
 
 
 def recover(spark: SparkSession, parent: str) -> None:
@@ -54,7 +54,8 @@ def recover(spark: SparkSession, parent: str) -> None:
 
 
 @contextmanager
-def _staged(spark: SparkSession, parent: str, write: Writer) -> Iterator[str]:
+def staged(spark: SparkSession, parent: str, write: Writer) -> Iterator[str]:
+    """The path of what `write` produces out of sight. What the block does not move is dropped."""
     staging = folders.make_unique(spark, parent, "_staging")
     try:
         write(f"{staging}/output")
@@ -63,19 +64,27 @@ def _staged(spark: SparkSession, parent: str, write: Writer) -> Iterator[str]:
         folders.discard(spark, staging)
 
 
-def _swap(spark: SparkSession, staged: str, parent: str, name: str) -> None:
+def _swap(spark: SparkSession, output: str, parent: str, name: str) -> None:
     current, ready = f"{parent}/{name}", f"{parent}/{_READY}/{name}"
     if not folders.exists(spark, current):
-        folders.move(spark, staged, current)
+        folders.move(spark, output, current)
         return
-    retired = f"{parent}/{_RETIRED}/{name}/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex}"
     if folders.exists(spark, ready):
-        folders.move(spark, ready, f"{retired}-unpublished")
-    folders.move(spark, staged, ready)
-    folders.move(spark, current, retired)
+        folders.move(spark, ready, f"{_retired_path(parent, name)}-unpublished")
+    folders.move(spark, output, ready)
+    retire(spark, parent, name)
     _promote(spark, parent, name)
 
 
+def retire(spark: SparkSession, parent: str, name: str) -> None:
+    """Take an entry out of its readers' sight, keeping it under `_retired`."""
+    folders.move(spark, f"{parent}/{name}", _retired_path(parent, name))
+
+
+def _retired_path(parent: str, name: str) -> str:
+    return f"{parent}/{_RETIRED}/{name}/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex}"
+
+
 def _promote(spark: SparkSession, parent: str, name: str) -> None:
     ready = f"{parent}/{_READY}/{name}"
     try:

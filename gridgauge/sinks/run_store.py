@@ -1,32 +1,52 @@
 """The store of forecast runs: one folder of headerless CSV per run."""
 
+import re
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridgauge.functions.times import Moment, at, utc_stamp
-from gridgauge.schemas import FORECASTS
+from gridgauge.functions.evaluation import constant_value
+from gridgauge.functions.times import Moment, at, to_utc, utc_stamp
+from gridgauge.schemas import FORECASTS, LONG, TEXT, layout
 from gridgauge.sinks import folders, publish
 from gridgauge.sinks.tables import empty
 from gridgauge.sinks.text import csv_reader, csv_writer
 
+RUN_NAME_PATTERN = r"prediccion_cpu_(\d{8}T\d{6}(?:\.\d+)?Z)(?:\.csv)?"
+
+# Readers of the forecasts skip folders that start with an underscore.
+_SKIPPED_FOLDER, _SKIPPED = "_skipped/services", layout(contenedor=TEXT, n_points=LONG)
+
 
 @dataclass(frozen=True)
 class RunStore:
-    """Runs are named `prediccion_cpu_<run time>` and replaced whole: never half old, half new."""
+    """Runs are named `prediccion_cpu_<run time>` and replaced whole: never half old, half new.
+
+    A run may also be a plain file of that name with `.csv`; its replacement takes over the name.
+    """
 
     spark: SparkSession
     path: str
 
-    def put(self, run: DataFrame, run_time: Moment) -> str:
-        """Store a run in place of any with the same time, keeping all others; return its folder."""
+    def put(self, run: DataFrame, run_time: Moment, skipped: DataFrame | None = None) -> str:
+        """Store a run in place of any with the same time, keeping all others; return its folder.
+
+        The services that it `skipped`, with their `n_points`, are published with it.
+        """
+
+        def write(staging: str) -> None:
+            csv_writer(run.select(FORECASTS.names)).save(staging)
+            if skipped is not None:
+                skipped.select(_SKIPPED.names).write.parquet(f"{staging}/{_SKIPPED_FOLDER}")
+
         folder = self._folder(run_time)
-        publish.replace(self.spark, folder, csv_writer(run.select(FORECASTS.names)).save)
+        publish.replace(self.spark, folder, write)
         return folder
 
     def put_all(self, forecasts: DataFrame) -> None:
-        """Store a table of many runs. Rows without a run time form a unit of their own."""
+        """Fill a new store with many runs. Rows without a run time form a unit of their own."""
         named = forecasts.select(*FORECASTS.names, _run_name(F.col("generado_en")).alias("run"))
         writer = csv_writer(named.hint("rebalance", "run")).partitionBy("run")
         publish.replace_children(self.spark, self.path, writer.save, strip_prefix="run=")
@@ -39,9 +59,30 @@ class RunStore:
             return empty(self.spark, FORECASTS)
         return csv_reader(self.spark, FORECASTS).load(folder, recursiveFileLookup=True)
 
+    def latest_time(self) -> datetime | None:
+        """The time of the newest run that has rows. The names decide, so no older run is opened."""
+        publish.recover(self.spark, self.path)
+        names = folders.list_names(self.spark, self.path)
+        matches = (re.fullmatch(RUN_NAME_PATTERN, name) for name in names)
+        times = sorted((to_utc(match[1]) for match in matches if match), reverse=True)
+        return next((time for time in times if not self.read(time).isEmpty()), None)
+
+    def read_latest(self) -> DataFrame:
+        """The rows of the newest run alone."""
+        latest = self.latest_time()
+        return self.read(latest) if latest else empty(self.spark, FORECASTS)
+
+    def skipped(self, run_time: Moment) -> DataFrame:
+        """Every service that a run left out, with its number of points."""
+        folder = f"{self._folder(run_time)}/{_SKIPPED_FOLDER}"
+        if not folders.exists(self.spark, folder):
+            return empty(self.spark, _SKIPPED)
+        return self.spark.read.schema(_SKIPPED).parquet(folder)
+
     def _folder(self, run_time: Moment) -> str:
-        name = self.spark.sql("VALUES (0)").select(_run_name(at(run_time))).first()[0]
-        return f"{self.path}/{name}"
+        publish.recover(self.spark, self.path)
+        folder = f"{self.path}/{constant_value(self.spark, _run_name(at(run_time)))}"
+        return f"{folder}.csv" if folders.exists(self.spark, f"{folder}.csv") else folder
 
 
 def _run_name(run_time: Column) -> Column:

@@ -73,10 +73,8 @@ class KeyedTable:
         """Insert or replace `rows`, which have unique, non-null keys and are read twice."""
         keys = list(self.keys)
         values = [name for name in self.schema.names if name not in keys]
-        # One value per calendar period, however many rows there are.
-        touched = [period for (period,) in rows.select(self.period).distinct().collect()]
-        stored = self._stored().where(F.col("period").isin(touched)).drop("period")
-        merged = merge_rows(stored.withColumnRenamed("outcome", "earlier"), rows, keys, values)
+        stored = self._stored_near(rows).withColumnRenamed("outcome", "earlier")
+        merged = merge_rows(stored, rows, keys, values)
 
         kept = F.col("outcome") == KEPT
         repeated = (F.col("outcome") == UNCHANGED) & (F.col("delivery") == delivery)
@@ -91,11 +89,20 @@ class KeyedTable:
         """The current rows."""
         return self._stored().select(self.schema.names)
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows of just the periods in which `rows` lie."""
+        return self._stored_near(rows).select(self.schema.names)
+
     def outcomes(self, delivery: str) -> DataFrame:
         """The current rows, with what the latest delivery did to each as `outcome`."""
         outcome = F.when(F.col("delivery") == delivery, F.col("outcome")).otherwise(KEPT)
         return self._stored().select(*self.schema.names, outcome.alias("outcome"))
 
+    def _stored_near(self, rows: DataFrame) -> DataFrame:
+        # One value per calendar period, however many rows there are.
+        touched = [period for (period,) in rows.select(self.period).distinct().collect()]
+        return self._stored().where(F.col("period").isin(touched)).drop("period")
+
     def _stored(self) -> DataFrame:
         schema = StructType([*self.schema, *layout(delivery=TEXT, outcome=TEXT, period=DateType())])
         if not folders.exists(self.spark, self.path):

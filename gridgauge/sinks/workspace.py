@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from gridgauge.session import runs_in_one_process
 from gridgauge.sinks import folders
@@ -58,6 +58,16 @@ def materialize(df: DataFrame, purpose: str, **options: str) -> DataFrame:
     return table
 
 
+def materialize_and_measure(
+    df: DataFrame, purpose: str, *aggregates: Column
+) -> tuple[DataFrame, list]:
+    """`materialize`, with aggregates taken during the write. Without rows they may be None."""
+    named = {f"measure_{number}": aggregate for number, aggregate in enumerate(aggregates)}
+    measures = Observation()
+    observed = df.observe(measures, *(aggregate.alias(name) for name, aggregate in named.items()))
+    return materialize(observed, purpose), [measures.get.get(name) for name in named]
+
+
 def release(table: DataFrame) -> None:
     """Remove a table that `materialize` returned. Nothing may read it afterwards."""
     folder = _folder_of.pop(table)

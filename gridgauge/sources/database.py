@@ -7,6 +7,7 @@ from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
@@ -41,9 +42,18 @@ class Database:
             raise ValueError(f"set {SETTING_PREFIX}.url to a database that all executors can reach")
         return cls(given.pop("url"), given)
 
-    def create_if_absent(self, like: DataFrame, table: str) -> None:
-        """Create an empty table with the columns of `like`, unless it exists."""
-        self._write(like.limit(0), table, "ignore")
+    def create_if_absent(self, like: DataFrame, table: str, key: str | None = None) -> None:
+        """Create an empty table with the columns of `like` and an integer `key`, if absent."""
+        spark, not_null = like.sparkSession, {key: F.coalesce(key, F.lit(0))} if key else {}
+        try:
+            self._write(like.limit(0).withColumns(not_null), table, "errorifexists")
+        except AnalysisException as error:
+            if "already exists" not in str(error):
+                raise
+            return
+        if key:
+            column = self._quoted(spark, key)
+            self._execute(spark, f"ALTER TABLE {table} ADD PRIMARY KEY ({column})")
 
     def append(self, df: DataFrame, table: str, connections: int = 8) -> None:
         """Append all of `df` or none of it. Its rows must differ, as they do with a unique id.
@@ -68,9 +78,21 @@ class Database:
         return tuple(int(number or 0) for number in self._reader(spark).load(query=query).first())
 
     def read(
-        self, spark: SparkSession, table: str, schema: StructType, split_by: str, parts: int = 2
+        self,
+        spark: SparkSession,
+        table: str,
+        schema: StructType,
+        split_by: str,
+        parts: int = 2,
+        above: int | None = None,
     ) -> DataFrame:
-        """The whole table, read as `parts` disjoint ranges of the integer column `split_by`."""
+        """A table, read as `parts` disjoint ranges of the integer column `split_by`.
+
+        With `above`, the database sends only the rows with greater values, and those are divided.
+        """
+        if above is not None:
+            newer = f"{self._quoted(spark, split_by)} > {int(above)}"
+            table = f"(SELECT * FROM {table} WHERE {newer}) newer_rows"
         _, low, high = self.extent(spark, table, split_by)
         rows = self._reader(spark).load(
             dbtable=table,

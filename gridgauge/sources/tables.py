@@ -8,6 +8,7 @@ TABLES = {
     "container_samples": schemas.SAMPLES,
     "energy_lines": schemas.LINES,
     "energy_readings": schemas.READINGS,
+    "energy_snapshot": schemas.READINGS,
     "energy_zips": schemas.ZIPS,
     "export_requests": schemas.EXPORT_REQUESTS,
     "history_files": schemas.FILES,

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gridgauge.forecast.linear import MIN_SAMPLES, eligible
@@ -10,51 +10,50 @@ from gridgauge.forecast.reports import trend_class
 from gridgauge.functions.times import HOUR, bucket_start, utc_date
 from gridgauge.functions.windows import WINDOW_SECONDS
 from gridgauge.history.points import READ_ORDER, is_usable, metric_points
-from gridgauge.operators.joins import broadcast_if_small
+from gridgauge.operators.joins import broadcast_if_small, row_bytes
 from gridgauge.operators.regression import MOMENTS, block_moments, lines_from_moments
 from gridgauge.operators.versions import keep_last
-from gridgauge.schemas import CPU, LONG, REAL, TEXT, TIME, layout
-from gridgauge.sinks.workspace import cached
-from gridgauge.streaming.job import BatchTable, StreamJob, latest_by
+from gridgauge.schemas import CPU, INT, LONG, REAL, TEXT, TIME, layout
+from gridgauge.sinks.workspace import materialize
+from gridgauge.streaming.job import BatchTable, StreamJob, latest_by, totals_by
 
 
 @dataclass
 class WindowStats(StreamJob):
     """Keep count, mean and peak per window, service and metric current. Repeated rows count.
 
-    The state is one small row per result row. By default it is kept for good, because a backfill
-    can reach any window. A `watermark` such as "2 days" bounds it, ignoring older lines.
+    Each batch stores only its own partial aggregates. These merge, so there is no state store and
+    no watermark, and a backfill can reach any window.
     """
 
     window_seconds: int = WINDOW_SECONDS
-    watermark: str | None = None
     _stats: BatchTable = field(init=False, repr=False)
 
     def __post_init__(self) -> None:
         keys = {"window_start": TIME, "contenedor": TEXT, "metrica": TEXT}
-        schema = layout(**keys, n_rows=LONG, valor_medio=REAL, valor_maximo=REAL)
-        self._stats = BatchTable(self.spark, f"{self.folder}/stats", schema, latest_by(*keys))
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        if self.watermark:
-            stream = stream.withWatermark("instante", self.watermark)
-        return (
-            stream.where(is_usable())
-            .withColumn("window", F.window("instante", f"{self.window_seconds} seconds"))
-            .groupBy("window", "contenedor", "metrica")
+        self._stats = BatchTable(
+            self.spark,
+            f"{self.folder}/stats",
+            layout(**keys, n_rows=LONG, total=REAL, valor_maximo=REAL),
+            totals_by(list(keys), {"n_rows": F.sum, "total": F.sum, "valor_maximo": F.max}),
+        )
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        start = bucket_start("instante", self.window_seconds).alias("window_start")
+        partials = (
+            rows.where(is_usable())
+            .groupBy(start, "contenedor", "metrica")
             .agg(
                 F.count("*").alias("n_rows"),
-                F.avg("valor").alias("valor_medio"),
+                F.sum("valor").alias("total"),
                 F.max("valor").alias("valor_maximo"),
             )
-            .withColumn("window_start", F.col("window.start"))
         )
-
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self._stats.put(rows, batch_id)
+        self._stats.put(partials, batch_id)
 
     def result(self) -> DataFrame:
-        return self._stats.read()
+        means = self._stats.read().withColumn("total", F.col("total") / F.col("n_rows"))
+        return means.withColumnRenamed("total", "valor_medio")
 
 
 @dataclass
@@ -63,10 +62,12 @@ class CpuTrend(StreamJob):
 
     Any old point may be corrected, so all must be kept: too many for a state store. They go to
     a table divided by day. A batch recomputes the regression moments of just the service hours
-    it touches, and then the trends of just those services, from one row per hour.
+    it touches, and then the trends of just those services, from one row per hour. Those rows are
+    divided by a hash of the service, so a batch reads only the buckets of its own services.
     """
 
     min_samples: int = MIN_SAMPLES
+    n_buckets: int = 16
     _moments: BatchTable = field(init=False, repr=False)
     _trends: BatchTable = field(init=False, repr=False)
 
@@ -74,8 +75,9 @@ class CpuTrend(StreamJob):
         self._moments = BatchTable(
             self.spark,
             f"{self.folder}/moments",
-            layout(contenedor=TEXT, **MOMENTS),
-            latest_by("contenedor", "block"),
+            layout(contenedor=TEXT, **MOMENTS, bucket=INT),
+            latest_by("bucket", "contenedor", "block"),
+            divided_by=["bucket"],
         )
         self._trends = BatchTable(
             self.spark,
@@ -85,44 +87,55 @@ class CpuTrend(StreamJob):
         )
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        points = metric_points(rows, CPU).withColumns(
-            {
-                "block": bucket_start("instante", HOUR),
-                "hour": F.floor(F.unix_seconds("instante") / HOUR),
-                "day": utc_date("instante"),
-            }
+        places = {"block": bucket_start("instante", HOUR), "day": utc_date("instante")}
+        arrived = materialize(metric_points(rows, CPU).withColumns(places), "arrived")
+        bucket = F.pmod(F.hash("contenedor"), F.lit(self.n_buckets))
+        service_hours = materialize(arrived.select("contenedor", *places).distinct(), "hours")
+        # One row per calendar day and bucket, however many points there are.
+        touched = (
+            service_hours.groupBy("day", bucket.alias("bucket"))
+            .agg(
+                F.unix_micros(F.min("block")).alias("first_hour"),
+                F.sum(row_bytes(service_hours)).alias("n_bytes"),
+            )
+            .collect()
         )
-        with cached(points) as arrived:
-            current = self._current_points_near(arrived)
-            self._moments.put(block_moments(current, ["contenedor"], "instante", "valor"), batch_id)
-            services = arrived.select("contenedor").distinct()
-            affected = self._moments.read().join(services, "contenedor", "semi")
-            slope = F.round("slope", 8)
-            lines = lines_from_moments(affected, ["contenedor"]).where(eligible(self.min_samples))
-            trends = lines.withColumns({"slope": slope, "tendencia": trend_class(slope)})
-            self._trends.put(trends, batch_id)
+        service_hours = broadcast_if_small(service_hours, sum(row.n_bytes for row in touched))
+
+        current = self._current_points(arrived, service_hours, touched) if touched else arrived
+        moments = block_moments(current, ["contenedor"], "instante", "valor")
+        self._moments.put(moments.withColumn("bucket", bucket), batch_id)
+
+        affected = self.moments_of(service_hours, {row.bucket for row in touched})
+        lines = lines_from_moments(affected, ["contenedor"]).where(eligible(self.min_samples))
+        slope = F.round("slope", 8)
+        trends = lines.withColumns({"slope": slope, "tendencia": trend_class(slope)})
+        self._trends.put(trends, batch_id)
 
     def result(self) -> DataFrame:
         return self._trends.read()
 
-    def _current_points_near(self, arrived: DataFrame) -> DataFrame:
+    def moments_of(self, services: DataFrame, buckets: set[int]) -> DataFrame:
+        """The hourly moments of some services, which lie in those buckets."""
+        in_buckets = F.col("bucket").isin(buckets)
+        return self._moments.read(
+            lambda stored: stored.where(in_buckets).join(services, "contenedor", "semi")
+        )
+
+    def _current_points(
+        self, arrived: DataFrame, service_hours: DataFrame, touched: list[Row]
+    ) -> DataFrame:
         """Store the arrived points and return all winners in the service hours they lie in."""
         path = f"{self.folder}/points"
         # A plain append is enough: if a repeated batch stores a point twice, one copy wins.
         order = ["day", "instante", "contenedor"]
-        laid_out = arrived.repartitionByRange(*order).sortWithinPartitions(*order)
+        timed = arrived.withColumn("hour", F.unix_micros("block"))
+        laid_out = timed.repartitionByRange(*order).sortWithinPartitions(*order)
         laid_out.write.parquet(path, mode="append", partitionBy="day")
 
-        service_hours = arrived.select("contenedor", "hour").distinct()
-        # One row per calendar hour, however many points there are.
-        sizes = dict(service_hours.groupBy("hour").count().collect())
-        if not sizes:
-            return arrived
-        hours = ", ".join(map(str, sizes))
-        days = ", ".join({f"date_from_unix_date({hour // 24})" for hour in sizes})
-        # The days select folders, and the hours select files within them.
-        stored = self.spark.read.schema(arrived.schema).parquet(path)
-        versions = stored.where(f"day IN ({days}) AND hour IN ({hours})").join(
-            broadcast_if_small(service_hours, sum(sizes.values())), service_hours.columns, "semi"
-        )
+        # The days select folders, and the first hour skips the earlier files within them.
+        in_days = F.col("day").isin({row.day for row in touched})
+        recent = F.col("hour") >= min(row.first_hour for row in touched)
+        stored = self.spark.read.schema(timed.schema).parquet(path).where(in_days & recent)
+        versions = stored.join(service_hours, ["contenedor", "block"], "semi")
         return keep_last(versions, ["instante", "contenedor", "block"], READ_ORDER, ["valor"])

@@ -59,7 +59,8 @@ class BatchTable:
 
     A batch's rows are published whole, once, as the folder `batch=<id>`, and `combine` turns the
     rows of several batches into the table. Every `checkpoint_every` batches the whole table is
-    written instead, so readers need only the folders from there on.
+    written instead, so readers need only the folders from there on. The columns `divided_by`,
+    which `combine` must keep apart, become subfolders that a filter on them skips.
     """
 
     spark: SparkSession
@@ -67,6 +68,7 @@ class BatchTable:
     schema: StructType
     combine: Callable[[DataFrame], DataFrame]
     checkpoint_every: int = 25
+    divided_by: Sequence[str] = ()
 
     def put(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch. Every batch id must be stored, in order."""
@@ -74,13 +76,16 @@ class BatchTable:
         if batch_id and batch_id % self.checkpoint_every == 0:
             newest = rows.withColumn("batch", F.lit(batch_id))
             rows = self.combine(newest.unionByName(self._recent())).select(self.schema.names)
-        if not publish.write_once(self.spark, f"{self.path}/batch={batch_id}", rows.write.parquet):
+        if self.divided_by:
+            rows = rows.hint("rebalance", *self.divided_by)
+        write = rows.write.partitionBy(*self.divided_by).parquet
+        if not publish.write_once(self.spark, f"{self.path}/batch={batch_id}", write):
             # Spark commits an aggregate's state only when its output is consumed.
             rows.write.format("noop").mode("append").save()
 
-    def read(self) -> DataFrame:
-        """The current table."""
-        return self.combine(self._recent()).select(self.schema.names)
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current table, or just the keys that `narrow` keeps of the stored rows."""
+        return self.combine(narrow(self._recent())).select(self.schema.names)
 
     def _recent(self) -> DataFrame:
         schema = StructType([*self.schema, *layout(batch=LONG)])

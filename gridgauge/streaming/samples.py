@@ -1,20 +1,21 @@
 """Streaming jobs on raw samples."""
 
 from dataclasses import dataclass, field
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gridgauge.functions.labels import SERIES_ID, label, series_id, series_text, service
 from gridgauge.functions.numbers import is_finite
 from gridgauge.functions.times import (
-    EPOCH,
     MICROS,
     MINUTE,
     at,
     bucket_start,
     from_micros,
     plus_seconds,
+    to_micros,
 )
 from gridgauge.functions.windows import WINDOW_SECONDS
 from gridgauge.monitoring.export import REACH_SECONDS, Exporter
@@ -22,11 +23,14 @@ from gridgauge.monitoring.usage import MEMORY, select_samples
 from gridgauge.operators.resample import LOOKBACK_SECONDS
 from gridgauge.operators.sequences import unbroken_runs
 from gridgauge.schemas import LONG, REAL, SAMPLES, TEXT, TIME, layout
+from gridgauge.sinks import folders, publish
 from gridgauge.sinks.tables import append_batch, read_batches
 from gridgauge.streaming.job import BatchTable, StreamJob, latest_by, totals_by
 
 GRACE_SECONDS = 30
 
+_CLOSED_UNTIL, _NOTHING_CLOSED = "closed-until-", "nothing-closed"
+
 
 @dataclass
 class ExportStream(StreamJob):
@@ -36,28 +40,48 @@ class ExportStream(StreamJob):
     samples received before its deadline; later ones still serve the look-back of the next window.
 
     Spark's watermark cannot express that: it would follow scrape times, not arrival, and decide
-    lateness by batch. So each batch runs the ordinary catch-up export, and hands the samples
-    that open windows still need to the next batch as a table.
+    lateness by batch. So each batch is read once, into a table of the samples that open windows
+    need, and the windows that it closes are exported from there. The archive is never listed.
     """
 
     exporter: Exporter
     grace_seconds: int = GRACE_SECONDS
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        exporter, handed_on = self.exporter, f"{self.folder}/open_samples"
-        newest = rows.agg(F.unix_micros(F.max("received_at"))).first()[0]
-        clock = EPOCH if newest is None else from_micros(newest - self.grace_seconds * MICROS)
-
-        samples = rows.select(SAMPLES.names)
-        if batch_id:
-            earlier = read_batches(self.spark, handed_on, SAMPLES, str(batch_id - 1))
-            samples = samples.unionByName(earlier)
-        exporter.export_pending(samples, clock, grace_seconds=self.grace_seconds)
-
-        sources = [spec.metric_name for spec in exporter.specs]
-        relevant = select_samples(samples, sources, exporter.services)
-        needed_after = plus_seconds(at(exporter.closed_until(clock)), -REACH_SECONDS)
-        append_batch(relevant.where(F.col("ts") > needed_after), handed_on, str(batch_id))
+        earlier, closed_before = self._open_samples(batch_id - 1)
+        arrivals = Observation()
+        newest = F.unix_micros(F.max("received_at")).alias("newest")
+        needed = self.exporter.select(rows.select(SAMPLES.names).observe(arrivals, newest))
+        if closed_before:
+            reaches_on = F.col("ts") > plus_seconds(at(closed_before), -REACH_SECONDS)
+            needed = needed.unionByName(earlier.where(reaches_on))
+
+        def store(folder: str) -> None:
+            needed.write.parquet(f"{folder}/{_NOTHING_CLOSED}")
+            ends = [closed_before] if closed_before else []
+            if (micros := arrivals.get.get("newest")) is not None:
+                clock = from_micros(micros - self.grace_seconds * MICROS)
+                ends.append(self.exporter.closed_until(clock))
+            if ends:
+                name = f"{_CLOSED_UNTIL}{to_micros(max(ends))}"
+                folders.move(self.spark, f"{folder}/{_NOTHING_CLOSED}", f"{folder}/{name}")
+
+        publish.write_once(self.spark, self._batch_folder(batch_id), store)
+        samples, closed = self._open_samples(batch_id)
+        if closed != closed_before:
+            self.exporter.export_timely(samples, closed_before, closed, self.grace_seconds)
+
+    def _batch_folder(self, batch_id: int) -> str:
+        return f"{self.folder}/open_samples/batch-{batch_id}"
+
+    def _open_samples(self, batch_id: int) -> tuple[DataFrame | None, datetime | None]:
+        """A stored batch's samples, and the end of its last closed window, which names them."""
+        folder = self._batch_folder(batch_id)
+        for name in folders.list_names(self.spark, folder):
+            if name.startswith(_CLOSED_UNTIL):
+                samples = self.spark.read.schema(SAMPLES).parquet(f"{folder}/{name}")
+                return samples, from_micros(int(name.removeprefix(_CLOSED_UNTIL)))
+        return None, None
 
     def result(self) -> DataFrame:
         return self.exporter.archive.read()
@@ -146,9 +170,9 @@ class CurrentMemory(StreamJob):
 class ContainerSessions(StreamJob):
     """Follow when each container was up: runs of samples at most `max_gap_seconds` apart.
 
-    The state is one row per container and time bucket of that length, within which no session
-    can end. Sessions are chains of those buckets, so a late sample can still join two into one,
-    and a busy container is never handled by a single task as with `session_window`.
+    A batch stores one row per container and time bucket of that length, within which no session
+    can end, so no state store is needed. Sessions are chains of those buckets: a late sample can
+    still join two, and a busy container is not left to one task as with `session_window`.
     """
 
     max_gap_seconds: int = MINUTE
@@ -159,12 +183,15 @@ class ContainerSessions(StreamJob):
             self.spark,
             f"{self.folder}/buckets",
             layout(container_id=TEXT, bucket=TIME, started_at=TIME, ended_at=TIME, n_rows=LONG),
-            latest_by("container_id", "bucket"),
+            totals_by(
+                ["container_id", "bucket"],
+                {"started_at": F.min, "ended_at": F.max, "n_rows": F.sum},
+            ),
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.select(label("id").alias("container_id"), "ts")
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        buckets = (
+            rows.select(label("id").alias("container_id"), "ts")
             .dropna()
             .groupBy("container_id", bucket_start("ts", self.max_gap_seconds).alias("bucket"))
             .agg(
@@ -173,9 +200,7 @@ class ContainerSessions(StreamJob):
                 F.count("*").alias("n_rows"),
             )
         )
-
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self._buckets.put(rows, batch_id)
+        self._buckets.put(buckets, batch_id)
 
     def result(self) -> DataFrame:
         buckets = self._buckets.read()

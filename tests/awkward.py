@@ -37,6 +37,13 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> None:
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     """The rows of each table."""
     rng = random.Random(seed)
+    tables = _independent_tables(rng)
+    edited = [_reading(rng, number) for number in range(-99, 300)]
+    snapshot = {row[0]: row for row in [*tables["energy_readings"][:1_200:2], *edited]}
+    return {**tables, "energy_snapshot": list(snapshot.values())}
+
+
+def _independent_tables(rng: random.Random) -> dict[str, list[tuple]]:
     return {
         "metric_history": [_history_line(rng, number) for number in range(6_000)],
         "history_files": [(path, _history_file(rng)) for path in ("b.csv", "😀.csv", "～.csv")],

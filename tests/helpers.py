@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from gridgauge import schemas
 from gridgauge.functions.labels import SERVICE_LABEL
 from gridgauge.sinks import folders
-from gridgauge.sources.tables import TABLES
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -32,6 +31,7 @@ ROUNDED_PLACES = {
     "memory_growth_forecast": {"slope_mib_min": 8},
     "forecast_backtest": {"line_mae": 6, "last_value_mae": 6},
     "forecast_summary": {"cpu_media_predicha": 3},
+    "report_scripts_run": {"value_2": 3},
     "stream_cpu_trend": {"slope": 8},
     "monitoring_end_to_end": {
         "cpu_min_predicha": 3,
@@ -72,11 +72,10 @@ def assert_same_rows(
 def run_sql(sql: str, data_dir: Path) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for `sql` over a data folder."""
     with duckdb.connect(config={"temp_directory": ""}) as database:
-        for name in TABLES:
-            path = data_dir / f"{name}.parquet"
-            if path.exists():
+        for path in data_dir.glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).create_view(name)
+                database.read_parquet(str(files)).create_view(path.stem)
         result = database.sql(sql)
         return result.columns, [tuple(map(_in_utc, row)) for row in result.fetchall()]
 
@@ -103,6 +102,13 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def files_read(df: DataFrame) -> int:
+    """Run a query that has one scan and no shuffle, and count the files that it opened."""
+    df.collect()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numFiles").value()
+
+
 class Stopped(Exception):
     """Stands for the job being killed."""
 

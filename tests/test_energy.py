@@ -2,6 +2,7 @@
 
 import statistics
 from collections import Counter, defaultdict
+from datetime import date
 from decimal import Decimal
 
 import numpy as np
@@ -9,17 +10,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridgauge import schemas
-from gridgauge.energy import cleaning, loading, models, queries, reports, synthetic
+from gridgauge.energy import cleaning, exchange, loading, models, queries, reports, synthetic
+from gridgauge.sinks.snapshot import refresh_snapshot
 from gridgauge.sinks.tables import append_batch, read_batches
 from gridgauge.sources.database import Database, session_database
 from gridgauge.sources.tables import load
 from tests.helpers import (
+    Stopped,
     assert_same_rows,
     make_lines,
     make_readings,
     rows_of,
     run_sql,
     second,
+    stopping_at_move,
+    visible_files,
     zipped,
 )
 
@@ -144,6 +149,99 @@ def test_rows_lost_on_the_way_to_the_database_are_noticed(spark, monkeypatch):
         loading.transfer(make_readings(spark, [(1, 0, 1, 1)]), database, "readings")
 
 
+def test_deliveries_and_synthetic_rows_continue_the_databases_ids(spark, tmp_path):
+    archives = [(2, delivery(line(8), "bad")), (1, delivery(line(7))), (3, b"not a ZIP")]
+    zips = spark.createDataFrame(archives, schemas.ZIPS)
+    with session_database(spark) as database:
+        assert exchange.load_zips_into(zips, database, "readings", str(tmp_path)) == 2
+        apart = make_readings(spark, [(9, 0, 1, 1)]).withColumn("id", F.lit(10).cast("long"))
+        database.append(apart, "readings")
+        with pytest.raises(Exception, match="duplicate key"):
+            database.append(apart.union(apart.withColumn("id", F.col("id") + 50)), "readings")
+        assert exchange.load_zips_into(zips, database, "readings", str(tmp_path)) == 5
+        assert exchange.augment_in(spark, database, "readings", JITTER, 3) == 8
+        table = loading.import_readings(spark, database, "readings")
+    stored = sorted(rows_of(table, "id", "idexcel"))
+    assert stored[:5] == [(1, 7), (2, 8), (10, 9), (11, 7), (12, 8)] and stored[-1][0] == 15
+    for kind in ("lines", "archives"):
+        assert spark.read.parquet(f"{tmp_path}/{kind}/*").count() == 2
+
+
+def test_an_incremental_import_adds_only_greater_ids_once(spark, tmp_path):
+    readings = make_readings(spark, [(n, n + 0.5, n, None) for n in range(6)])
+    folder = tmp_path / "snapshot"
+    refresh_snapshot(readings.where("id = 3").withColumn("idexcel", F.lit(99)), str(folder))
+    before = visible_files(folder)
+    with session_database(spark) as database:
+        loading.transfer(readings, database, "readings")
+        with stopping_at_move(1), pytest.raises(Stopped):
+            exchange.import_new_readings(spark, database, "readings", str(folder))
+        for added in (True, False):
+            found = exchange.import_new_readings(spark, database, "readings", str(folder))
+            assert sorted(rows_of(found, "id", "idexcel", "fecha", "imported")) == [
+                (3, 99, second(2), False),
+                *((n + 1, n, second(n), added) for n in (3, 4, 5)),
+            ]
+        fresh = exchange.import_new_readings(spark, database, "readings", f"{tmp_path}/new")
+        assert fresh.where("imported").count() == 6
+    assert before.items() <= visible_files(folder).items()
+
+
+def test_reconciling_names_each_disagreement(spark):
+    source = make_readings(spark, [(1, 0.9, 1, None)] * 5).where("id != 4")
+    snapshot = make_readings(spark, [(1, 0, 1, None), (None, 0, 1, 2)] * 2).where("id != 3")
+    assert sorted(rows_of(exchange.reconcile(source, snapshot))) == [
+        (2, "changed", "generacion,idexcel"),
+        (3, "missed", None),
+        (4, "deleted", None),
+        (5, "new", None),
+    ]
+    assert set(rows_of(exchange.reconcile(source, snapshot.limit(0)), "finding")) == {("new",)}
+
+
+def test_the_preview_is_the_first_ten_in_load_order(spark):
+    readings = make_readings(spark, [(1, -n, 1, 1) for n in range(30)]).orderBy("fecha")
+    assert rows_of(reports.preview(readings.repartition(3)), "id") == list(zip(range(1, 11)))
+
+
+def test_the_balance_keeps_surplus_and_deficit_apart_at_every_grain(spark):
+    rows = [(1, 0, 9, 9), (1, 0, 1, 4), (1, 31 * DAY, 5, 3), (2, 0, 2, 1), (2, HOUR, 7, None)]
+    january, february = date(2024, 1, 1), date(2024, 2, 1)
+    assert set(rows_of(reports.balance_rollup(make_readings(spark, rows)))) == {
+        ("plant_month", 1, january, 1, 1, 4, 3, 0),
+        ("plant_month", 1, february, 1, 5, 3, 0, 2),
+        ("plant_month", 2, january, 1, 2, 1, 0, 1),
+        ("plant", 1, None, 2, 6, 7, 3, 2),
+        ("plant", 2, None, 1, 2, 1, 0, 1),
+        ("month", None, january, 2, 3, 5, 3, 1),
+        ("month", None, february, 1, 5, 3, 0, 2),
+        ("total", None, None, 3, 8, 8, 3, 3),
+    }
+
+
+def test_tied_peak_days_and_peaks_go_to_the_earlier(spark):
+    rows = [(1, 0, 3, 0), (1, HOUR, 3, 0), (1, DAY, 6, 0), (1, 2 * DAY, 7, 0)]
+    assert sorted(rows_of(reports.peak_days(make_readings(spark, rows), n_days=2))) == [
+        (1, 1, date(2024, 1, 3), 7, 1, 7, second(2 * DAY)),
+        (1, 2, date(2024, 1, 1), 6, 2, 3, second(0)),
+    ]
+
+
+def test_a_reading_counts_under_each_of_its_faults(spark):
+    rows = [(1, 0, 1, 1), (1, 0, -1, None), (1, None, 1, 1), (1, HOUR, 1, 1)]
+    readings = make_readings(spark, rows)
+    mistimed = readings.withColumn("hora_dia", F.expr("IF(id = 4, 2, hora_dia)"))
+    found = rows_of(cleaning.quality_report(mistimed))
+    assert found == [(1, 4, 1, 1, 1, 2, 1, second(0), second(HOUR))]
+
+
+def test_the_day_ahead_repeats_the_last_two_weeks_means(spark):
+    rows = [(1, 0, 900, 900), (1, DAY, 2, -5), (1, 14 * DAY, 4, 1), (1, 14 * DAY + HOUR, 8, None)]
+    found = sorted(rows_of(models.day_ahead(make_readings(spark, rows))))
+    assert [row[1] for row in found] == [second(15 * DAY + hour * HOUR) for hour in range(24)]
+    assert [row[2:] for row in found] == [(3.0, 0.0), (8.0, None), *[(None, None)] * 22]
+
+
 def test_a_sample_is_uniform_and_independent_of_partitioning(spark, data_root):
     readings = load(spark, str(data_root / "sf0.01"), "energy_readings")
     complete = sorted(rows_of(readings.dropna(subset=reports.MEASURES)))

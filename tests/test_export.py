@@ -7,18 +7,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridgauge import schemas
+from gridgauge.history.upkeep import keyed_history
 from gridgauge.monitoring.backfill import export_requests, export_responses
+from gridgauge.monitoring.corrections import backfill_late_samples
 from gridgauge.monitoring.export import Exporter
-from gridgauge.monitoring.usage import CPU, MEMORY
+from gridgauge.monitoring.usage import CPU, MEMORY, history_from_definitions
+from gridgauge.operators.grids import RegularGrid
 from gridgauge.sinks.archive import WindowArchive
 from gridgauge.sources.history_csv import read_history_folder
 from tests.helpers import (
+    Stopped,
     assert_same_rows,
     make_samples,
     rows_of,
     sample,
     second,
     settings,
+    stopping_at_move,
     visible_files,
     window_file,
 )
@@ -96,6 +101,51 @@ def test_windows_held_elsewhere_or_as_plain_files_are_kept(spark, samples, expor
     assert sizes == {name(0, 300): 1, name(600, 900): 1_200}
 
 
+def test_an_empty_plain_file_counts_as_archived(samples, exporter, tmp_path):
+    (tmp_path / name(0, 300)).touch()
+    assert counts(exporter.export_last_window(samples, second(300))) == (0, 0, 1, 0)
+    assert counts(exporter.export_pending(samples, second(300), since=second(0))) == (0, 0, 1, 0)
+
+
+def test_windows_of_unselected_services_are_not_asked_for(samples, exporter):
+    report = replace(exporter, services="nothing").export_pending(samples, second(900))
+    assert counts(report) == (0, 0, 0, 0)
+
+
+def test_every_one_of_many_definitions_is_evaluated(spark, samples):
+    specs = [(f"m{n}", "B", MEMORY.metric_name, "gauge", float(n)) for n in range(1_001)]
+    definitions = spark.createDataFrame(specs, schemas.METRIC_SPECS)
+    history = history_from_definitions(samples, definitions, RegularGrid(1, second(0), second(1)))
+    found = dict(rows_of(history.where("contenedor = 'core'"), "metrica", "valor"))
+    assert found == {f"m{n}": 1_000.0 * n for n in range(1_001)}
+
+
+def test_late_samples_correct_the_history_but_not_the_archive(spark, tmp_path):
+    def memory(offset, mib, **more):
+        return sample(MEMORY.metric_name, offset, mib * 2**20, **more)
+
+    timely = [memory(0, 1), memory(0, 5, service="db")]
+    late = [memory(150, 2, received=640), memory(0, 5, service="db", received=640)]
+    samples = make_samples(spark, timely + late)
+    exporter = Exporter(WindowArchive(spark, f"{tmp_path}/archive"), step_seconds=100)
+    exporter.export_timely(samples, None, second(600), grace_seconds=30)
+    archived = visible_files(tmp_path / "archive")
+    history = keyed_history(spark, f"{tmp_path}/points")
+    history.create(exporter.archive.read())
+
+    with stopping_at_move(3), pytest.raises(Stopped):
+        backfill_late_samples(samples, exporter, history, second(600), 30, "monday")
+    for _ in range(2):
+        merged = backfill_late_samples(samples, exporter, history, second(600), 30, "monday")
+        changed = merged.where("outcome != 'kept'").drop("metrica", "unidad")
+        assert sorted(rows_of(changed)) == [
+            (second(200), "core", 2.0, "updated", 1.0),
+            (second(300), "core", 2.0, "inserted", None),
+            (second(400), "core", 2.0, "inserted", None),
+        ]
+    assert merged.count() == 8 and visible_files(tmp_path / "archive") == archived
+
+
 def test_ticks_restart_in_each_window_when_the_step_does_not_divide_it(samples, exporter):
     exporter = replace(exporter, window_seconds=100, step_seconds=45)
     exporter.export_pending(samples, second(250), since=second(0))

@@ -76,6 +76,24 @@ def test_older_runs_stay_and_a_run_with_the_same_time_is_replaced(history, store
     assert rows_of(stale, "instante_prediccion", "valor_predicho") == [(second(630), 31.0)]
 
 
+def test_every_skipped_service_is_stored_out_of_the_readers_sight(spark, history, store):
+    short = make_history(spark, [(f"s{n}", t, 1) for n in range(50) for t in range(n % 4 + 1)])
+    linear.run_forecast(history.union(short), store, second(0))
+    expected = {"short": 4, **{f"s{n}": n % 4 + 1 for n in range(50)}}
+    assert dict(rows_of(store.skipped(second(0)))) == expected
+    assert store.read().count() == 45
+
+
+def test_the_latest_run_is_found_by_name_and_a_plain_one_is_replaced(history, store, tmp_path):
+    linear.run_forecast(history, store, second(0))
+    plain = tmp_path / "prediccion_cpu_20240101T001000Z.csv"
+    plain.write_text("2024-01-01 00:10:00,2024-01-01 00:11:00,old,cpu_usage,1,percent,m,0\n")
+    assert store.read_latest().inputFiles() == [plain.as_uri()]
+    linear.rerun_latest(history, store)
+    sizes = dict(rows_of(store.read().groupBy("generado_en").count()))
+    assert sizes == {second(0): 45, second(600): 45}
+
+
 @pytest.mark.parametrize("keep", ["valor IS NULL", "contenedor = 'short'"])
 def test_nothing_is_written_without_an_eligible_service(history, store, tmp_path, keep):
     with pytest.raises(linear.NothingToForecast):
@@ -109,6 +127,61 @@ def test_trends_are_classified_before_rounding_and_in_the_latest_run_only(spark)
     ]
 
 
+def test_the_summary_and_the_series_come_in_their_orders(spark):
+    points = [("a", 120, 1.0), ("b", 60, 9.0), ("c", 60, None), ("a", 60, 4.0), (None, 120, 5.0)]
+    rows = [(second(0), second(t), name, "m", value, "u", "x", 0.0) for name, t, value in points]
+    forecasts = spark.createDataFrame(rows, schemas.FORECASTS)
+    assert rows_of(reports.summary(forecasts)) == [
+        ("b", 9.0, 9.0, 9.0),
+        (None, 5.0, 5.0, 5.0),
+        ("a", 1.0, 2.5, 4.0),
+        ("c", None, None, None),
+    ]
+    assert [row[1] for row in rows_of(reports.series(forecasts))] == ["a", "b", "c", None, "a"]
+
+
+def test_a_trend_changes_only_when_its_class_does(spark):
+    slopes = {0: 0.5, 60: 0.02, 120: 0.01, 200_000: -1.0}
+    changes = reports.trend_changes(stored_rows(spark, [(t, "a", s) for t, s in slopes.items()]))
+    assert sorted(rows_of(changes)) == [
+        ("a", second(120), 0.01, reports.STABLE, second(60), 0.02, reports.RISING),
+        ("a", second(200_000), -1.0, reports.FALLING, second(120), 0.01, reports.STABLE),
+    ]
+
+
+def test_eligibility_counts_distinct_usable_times(history):
+    assert sorted(rows_of(linear.eligibility(history))) == [
+        ("down", 5, 5, 5, True, 15),
+        ("flat", 5, 5, 5, True, 15),
+        ("short", 5, 5, 4, False, 0),
+        ("up", 7, 6, 5, True, 15),
+    ]
+
+
+def test_the_time_left_until_the_memory_limit(spark):
+    lines = {"leaking": (1_000, 12), "steady": (100, 0), "full": (3_000, -1)}
+    rows = [(name, 60 * m, a + b * m) for name, (a, b) in lines.items() for m in range(5)]
+    growth = linear.memory_growth(make_history(spark, rows, schemas.MEMORY))
+    assert_same_rows(
+        rows_of(growth.drop("n_points", "last_at")),
+        [
+            ("leaking", 12.0, 1_048.0, 1_000 / 12),
+            ("steady", 0.0, 100.0, None),
+            ("full", -1.0, 2_996.0, 0.0),
+        ],
+    )
+
+
+def test_the_next_minute_fit_runs_to_convergence_and_reports_overflow(spark, caplog):
+    names = ["last_point", *(f"mean_{back}_before" for back in range(1, 6)), "cpu_actual"]
+    rows = [(50.0, 50.0 + n, *[50.0] * 4, 50 + n / 2 + 900 * (n % 5 == 0)) for n in range(1, 41)]
+    pulls = models.fit_next_minute(spark.createDataFrame(rows, names), tolerance=1e-6)
+    assert pulls == pytest.approx([0.5, 0, 0, 0, 0], abs=0.005)
+    overflowing = spark.createDataFrame([(0.0, 1e300, 0.0, 0.0, 0.0, 0.0, 1.0)], names)
+    assert models.fit_next_minute(overflowing) == [0.0] * 5
+    assert "did not converge" in caplog.text
+
+
 def series_by_service(data_dir, time):
     """Each service's CPU points from DuckDB, averaged per value of the SQL expression `time`."""
     sql = f"""

@@ -1,14 +1,23 @@
 """Worked examples for the history's reports and upkeep."""
 
 import math
+from datetime import date
+
+import pytest
+from pyspark.sql import functions as F
 
 from gridgauge import schemas
 from gridgauge.history import analysis, reports, upkeep
+from gridgauge.history.retention import ColdStore
+from gridgauge.sinks.archive import WindowArchive
+from gridgauge.sinks.tables import read_batches
 from tests.helpers import (
+    Stopped,
     assert_same_rows,
     make_history,
     rows_of,
     second,
+    stopping_at_move,
     visible_files,
     window_file,
 )
@@ -80,3 +89,79 @@ def test_compacting_again_gives_the_same_days_and_quarantine(spark, tmp_path):
         assert spark.read.parquet(str(tmp_path / "bad")).count() == 4
     days = {path.split("/")[0] for path in visible_files(tmp_path / "points")}
     assert days == {"dia=2024-01-01", "dia=2024-01-02"}
+
+
+def test_the_cluster_adds_up_each_services_minute_mean(spark):
+    rows = [("a", 0, 10), ("a", 59, 30), ("b", 1, 9), ("b", 1, 5), ("b", 60, 7)]
+    history = make_history(spark, rows)
+    assert sorted(rows_of(analysis.cluster_usage(history))) == [
+        (second(0), "cpu_usage", 2, 25.0, 20.0),
+        (second(60), "cpu_usage", 1, 7.0, 7.0),
+    ]
+
+
+def test_correlation_uses_simultaneous_points_only(spark):
+    cpu = [(name, t, v) for name in "ab" for t, v in enumerate([1, 2, 3, 99])]
+    memory = [("a", 0, 10), ("a", 1, 30), ("a", 2, 20), ("b", 0, 7), ("b", 2, 7)]
+    history = make_history(spark, cpu).union(make_history(spark, memory, schemas.MEMORY))
+    assert_same_rows(
+        rows_of(analysis.cpu_memory_correlation(history)),
+        [("a", 3, 2.0, 20.0, 0.5), ("b", 2, 2.0, 7.0, None)],
+    )
+
+
+def test_a_gap_is_over_a_minute_without_a_usable_value(spark):
+    rows = [("a", 0, 1), ("a", 60, 1), ("a", 90, None), ("b", 90, 1), ("a", 121, 1)]
+    found = rows_of(analysis.gaps(make_history(spark, rows)))
+    assert found == [("a", "cpu_usage", second(60), second(121), 61)]
+
+
+def test_the_manifest_sets_each_files_name_beside_its_content(spark):
+    rows = make_history(spark, [("a", 5, 1), ("a", 400, 1), ("b", None, 1), (None, 7, 1)])
+    ranges = {(0, 300): True, (1, 301): False, (0, 600): False}
+    files = [(second(start), second(end), regular) for (start, end), regular in ranges.items()]
+    files = [(window_file(*file[:2]), *file) for file in files]
+    files.append(("notes.csv", None, None, False))
+    named = rows.withColumn("file_name", F.explode(F.lit([name for name, *_ in files])))
+    expected = [(*file, 4, 2, second(5), second(400)) for file in files]
+    assert_same_rows(rows_of(upkeep.manifest(named)), expected)
+
+
+def test_summaries_weigh_points_alike_and_are_divided_by_bucket_size(spark, tmp_path):
+    history = make_history(spark, [("a", 0, 1), ("a", 1, 8), ("a", 60, 3)])
+    table = upkeep.store_downsampled(history, str(tmp_path / "t")).drop("contenedor", "metrica")
+    assert sorted(rows_of(table)) == [
+        (60, second(0), 2, 1.0, 4.5, 8.0, 8.0),
+        (60, second(60), 1, 3.0, 3.0, 3.0, 3.0),
+        (3_600, second(0), 3, 1.0, 4.0, 8.0, 3.0),
+        (86_400, second(0), 3, 1.0, 4.0, 8.0, 3.0),
+    ]
+    sizes = {path.split("/")[0] for path in visible_files(tmp_path / "t")}
+    assert sizes == {f"bucket_seconds={size}" for size in (60, 3_600, 86_400)}
+
+
+def test_a_merge_quarantines_unusable_rows_and_keeps_what_they_name(spark, tmp_path):
+    table = upkeep.create_keyed_history(make_history(spark, [("a", 0, 1)]), f"{tmp_path}/points")
+    incoming = make_history(spark, [("a", 0, None), (None, 1, 2), ("a", 1, 3)])
+    merged = upkeep.merge(incoming, table, f"{tmp_path}/bad", "monday")
+    assert sorted(rows_of(merged, "valor", "outcome")) == [(1.0, "kept"), (3.0, "inserted")]
+    quarantined = read_batches(spark, f"{tmp_path}/bad", schemas.HISTORY_LINES)
+    assert_same_rows(rows_of(quarantined), rows_of(incoming)[:2])
+
+
+@pytest.mark.parametrize("move", [2, 3, 4, 5])
+def test_expired_windows_move_once_even_after_a_stop(spark, tmp_path, move):
+    ranges = [(-300, 0), (0, 300), (100, 301)]
+    old, folder, straddling = (window_file(second(start), second(end)) for start, end in ranges)
+    for path in (old, f"window_name={folder}/part-0.csv", straddling, "notes.csv"):
+        (tmp_path / "live" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "live" / path).write_text("2030-01-01 00:00:00, a ,,-Inf,u\n" * 2)
+    cold = ColdStore(WindowArchive(spark, f"{tmp_path}/live"), f"{tmp_path}/cold")
+    with stopping_at_move(move), pytest.raises(Stopped):
+        cold.take_expired(second(300))
+    assert [cold.take_expired(second(300)) for _ in range(2)] == [2, 0]
+
+    months = [(old, date(2023, 12, 1)), (folder, date(2024, 1, 1))] * 2
+    expected = [(name, " a ", None, -math.inf, "u", month) for name, month in months]
+    assert_same_rows(rows_of(cold.read().drop("instante")), expected)
+    assert set(visible_files(tmp_path / "live")) == {straddling, "notes.csv"}

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridgauge.functions.times import bucket_start
+from gridgauge.operators import huber
 from gridgauge.operators.huber import fit_huber_lines
-from gridgauge.operators.joins import MAX_BROADCAST_ROWS, attach_by_key, latest_within
+from gridgauge.operators.joins import MAX_BROADCAST_BYTES, attach_by_key, is_small, latest_within
 from gridgauge.operators.ordering import number_rows, running_sums, running_total, top_k
 from gridgauge.operators.regression import block_moments, fit_lines, lines_before_each_block
 from gridgauge.operators.segmentation import level_segments
@@ -130,14 +131,19 @@ def test_running_total_and_row_numbers_span_partitions(spark):
     assert number_rows(df.where("k < 0"), ["k"], "n").count() == 0
 
 
-@pytest.mark.parametrize("claimed_size", [2, MAX_BROADCAST_ROWS + 1])
+@pytest.mark.parametrize("claimed_size", [2, MAX_BROADCAST_BYTES + 1])
 def test_attach_by_key_is_an_inner_join_either_way(spark, series, claimed_size):
     rows = frame(spark, series)
     lookup = spark.createDataFrame([("long", 1), ("long", 2), ("other", 3)], "key string, n int")
-    attached = attach_by_key(rows, lookup, ["key"], claimed_size, bucket_start("t", 86_400))
+    attached = attach_by_key(rows, lookup, ["key"], bucket_start("t", 86_400), claimed_size)
     assert_same_rows(rows_of(attached), rows_of(rows.join(lookup, "key")))
 
 
+def test_a_few_wide_rows_are_too_large_to_broadcast(spark):
+    rows = spark.range(100).withColumn("nested", F.expr("map(1, repeat('x', 400000))"))
+    assert is_small(rows.select("id")) and not is_small(rows)
+
+
 def test_latest_within_includes_the_probe_time_and_excludes_the_far_edge(spark, series):
     probes = [(key, t + lag) for key in series for t, _ in series[key] for lag in (-1, 0, 59, 60)]
     expected = [
@@ -196,6 +202,31 @@ def test_huber_lines_reach_the_minimum(spark, series):
         assert loss <= brute_force.least_huber_loss(series[key]) * 1.001 + 1e-9
 
 
+def test_late_huber_passes_read_only_the_open_keys(spark, monkeypatch):
+    series = {
+        "easy": [(t, 3 + 2 * t) for t in range(500)],
+        "hard": [(t * 60, t % 7 + 300 * (t > 40)) for t in range(50)],
+        "beyond_doubles": [(t, 1e200 * (-1) ** t) for t in range(6)],
+    }
+    scanned, attach = [], huber.attach_by_key
+
+    def counting(rows, *more):
+        scanned.append(rows.count())
+        return attach(rows, *more)
+
+    monkeypatch.setattr(huber, "attach_by_key", counting)
+    fitted = fit_huber_lines(frame(spark, series), ["key"], "t", "v", delta=5.0)
+    verdicts = dict(rows_of(fitted, "key", "converged"))
+    assert verdicts.keys() == series.keys() and verdicts["easy"] and verdicts["hard"]
+    assert scanned[0] == 556 and scanned[-1] <= 56
+
+
+def test_a_huber_fit_without_proof_is_reported(spark):
+    points = frame(spark, {"noisy": [(t, t * t % 17 * 3) for t in range(20)]})
+    fitted = fit_huber_lines(points, ["key"], "t", "v", delta=5.0, tolerance=-0.5)
+    assert rows_of(fitted, "converged") == [(False,)]
+
+
 @pytest.mark.parametrize(("alpha", "beta"), [(0.3, 0.1), (0.01, 0.001), (1, 1)])
 def test_smoothing_equals_the_recurrence(spark, series, alpha, beta):
     expected = []
@@ -214,6 +245,7 @@ def test_level_segments_equal_recursive_splitting(spark, series):
         **series,
         "tied": list(enumerate([0.1] * 5 + [50.1] + [100.1] * 5)),
         "just_ten": list(enumerate([20] * 6 + [30] * 6)),
+        "spike": list(enumerate([1.8e19] + [20] * 29 + [80] * 30)),
         "stairs": [(t * 7_200, t // 6 * 40) for t in range(130)],
     }
     assert_same_rows(

@@ -5,11 +5,12 @@ import re
 import pytest
 
 from gridgauge.monitoring import usage
-from gridgauge.operators.grids import RegularGrid
+from gridgauge.operators import joins
+from gridgauge.operators.grids import RangeGrid, RegularGrid
 from gridgauge.operators.ordering import sort_evenly
 from gridgauge.registry import all_queries
 from gridgauge.sources.tables import load
-from tests.helpers import rows_of, settings
+from tests.helpers import assert_same_rows, make_samples, rows_of, sample, second, settings
 
 
 def executed_plan(df) -> str:
@@ -39,7 +40,7 @@ def full_plan_text(spark):
 )
 def test_series_jobs_scan_once_and_stay_in_the_jvm(spark, data_root, name):
     plan = executed_plan(all_queries()[name](spark, str(data_root / "sf0.001")))
-    assert plan.count("FileScan") == 1
+    assert len(re.findall("FileScan(?!.*metric_specs)", plan)) == 1
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
@@ -67,6 +68,27 @@ def test_a_bounded_grid_reads_only_its_samples(spark, data_root):
     assert all(part in pushed for part in ("GreaterThan(ts", "LessThan(ts", "In(metric_name"))
 
 
+def test_ranges_too_many_to_broadcast_spread_each_chunk(spark, monkeypatch):
+    rows = [sample(usage.MEMORY.metric_name, t, t, id=str(n)) for n in range(60) for t in (0, 9)]
+    samples = make_samples(spark, rows)
+    schema = "range_start timestamp, range_end timestamp, step_seconds int"
+    grid = RangeGrid(spark.createDataFrame([(second(0), second(20), 5)], schema))
+    by_broadcast = rows_of(usage.build_history(samples, [usage.MEMORY], grid))
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    shuffling = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with settings(spark, shuffling):
+        shuffled = usage.build_history(samples, [usage.MEMORY], grid)
+        assert "Broadcast" not in executed_plan(shuffled)
+        assert_same_rows(rows_of(shuffled), by_broadcast)
+        placed = grid.place(samples.selectExpr("label_map.id", "ts"), ["id"], 60)
+        tasks = set(rows_of(placed.selectExpr("chunk", "spark_partition_id()")))
+    assert len({chunk for chunk, _ in tasks}) == 1 and len(tasks) >= 3
+
+
 def test_a_sort_spreads_tied_rows(spark):
     ties = spark.range(8_000, numPartitions=16).selectExpr("IF(id % 100 = 0, id, 7) AS k")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -10,18 +10,20 @@ from pyspark.sql import functions as F
 from gridgauge import schemas
 from gridgauge.functions.times import utc_date
 from gridgauge.sinks import folders, publish, workspace
-from gridgauge.sinks.catalog import HISTORY_TABLE, list_tables
+from gridgauge.sinks.catalog import FORECAST_TABLE, HISTORY_TABLE, list_tables
 from gridgauge.sinks.snapshot import refresh_snapshot, snapshot_lines
 from gridgauge.sinks.tables import KeyedTable, append_batch, read_batches
 from gridgauge.sinks.text import csv_reader, csv_writer
 from tests.helpers import (
     Stopped,
     assert_same_rows,
+    files_read,
     make_readings,
     rows_of,
     second,
     stopping_at_move,
     visible_files,
+    window_file,
 )
 
 DAY = 86_400
@@ -51,6 +53,19 @@ def test_working_folders_lie_in_the_checkpoint_folder_and_are_cleaned_by_scope(s
     assert not folders.exists(spark, inner)
 
 
+def test_a_step_can_keep_its_result_and_release_the_rest(spark):
+    made = []
+
+    def build():
+        made.append(workspace.materialize(spark.range(3), "first"))
+        return workspace.materialize(made[0].where("id > 0"), "second")
+
+    result = workspace.keep_only(spark, build)
+    assert result.count() == 2 and not folders.exists(spark, made[0].inputFiles()[0])
+    workspace.release(result)
+    assert not folders.exists(spark, result.inputFiles()[0])
+
+
 def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
     cluster = Mock(conf={"spark.master": "yarn"})
     cluster.sparkContext.getCheckpointDir.return_value = None
@@ -155,3 +170,21 @@ def test_an_external_table_follows_its_folder_and_does_not_own_it(spark, tmp_pat
     table.unregister(spark)
     assert list_tables(spark, "catalog_test") == []
     assert list(visible_files(folder)) == ["a.csv", "b.csv"]
+
+
+def test_sql_on_one_window_or_run_opens_only_its_files(spark, tmp_path):
+    first, later = (window_file(second(start), second(start + 300)) for start in (0, 300))
+    runs = ["prediccion_cpu_20240101T000000Z.csv", "prediccion_cpu_20240101T000500.25Z/part-0.csv"]
+    for table, column, paths, times in (
+        (HISTORY_TABLE, "range_start", [first, f"window_name={later}/part-0.csv"], (0, 300)),
+        (FORECAST_TABLE, "run_time", runs, (0, 300.25)),
+    ):
+        table, folder = table.in_database("pruning_test"), tmp_path / table.name
+        table.register(spark, str(folder), with_view=True)
+        for path, time in zip(paths, times):
+            (folder / path).parent.mkdir(parents=True, exist_ok=True)
+            (folder / path).write_text("2024-01-01 00:00:00\n")
+            one = spark.sql(f"SELECT * FROM {table.view_name} WHERE {column} = ?", [second(time)])
+            assert (files_read(one), one.count()) == (1, 1)
+        table.unregister(spark)
+    assert list_tables(spark, "pruning_test") == []

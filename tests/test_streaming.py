@@ -1,6 +1,6 @@
 """Streams give the same result across restarts, repeated batches and disorder."""
 
-from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +9,9 @@ from gridgauge import schemas
 from gridgauge.monitoring.export import Exporter
 from gridgauge.monitoring.usage import MEMORY
 from gridgauge.registry import expected_sql
+from gridgauge.sinks import folders
 from gridgauge.sinks.archive import WindowArchive
+from gridgauge.sinks.tables import read_batches
 from gridgauge.sources.tables import load
 from gridgauge.streaming.energy import EnergyLoad
 from gridgauge.streaming.history import CpuTrend, WindowStats
@@ -18,12 +20,14 @@ from gridgauge.streaming.samples import ContainerSessions, CurrentMemory, Export
 from tests.helpers import (
     assert_same_rows,
     make_history,
+    make_lines,
     make_samples,
     rows_of,
     run_sql,
     sample,
     second,
     visible_files,
+    window_file,
 )
 
 MIB = 1_048_576
@@ -98,13 +102,42 @@ def test_a_window_closes_at_its_deadline_and_late_samples_serve_the_next(spark,
     assert archived(sample("unrelated", 630, None, "other")) == first | following
 
 
-@pytest.mark.parametrize(("watermark", "n_rows"), [(None, 2), ("1 hour", 1)])
-def test_only_a_watermark_keeps_a_backfill_out(spark, tmp_path, watermark, n_rows):
-    make_job = partial(WindowStats, watermark=watermark)
-    for offset in (0, 86_400, 1):
-        job = deliver(make_job, make_history(spark, [("a", offset, 1)]), tmp_path)
-    counts = dict(rows_of(job.result(), "window_start", "n_rows"))
-    assert counts == {second(0): n_rows, second(86_400): 1}
+def test_a_backfill_reaches_an_old_window_without_a_state_store(spark, tmp_path):
+    for offset, value in ((0, 1), (86_400, 5), (1, 2)):
+        job = deliver(WindowStats, make_history(spark, [("a", offset, value)]), tmp_path)
+    found = rows_of(job.result(), "window_start", "n_rows", "valor_medio", "valor_maximo")
+    assert sorted(found) == [(second(0), 2, 1.5, 2.0), (second(86_400), 1, 5.0, 5.0)]
+    assert not (tmp_path / "job/checkpoint/state").exists()
+
+
+def test_the_export_stream_keeps_a_plain_window_and_never_lists_the_archive(spark, tmp_path):
+    archive = tmp_path / "job/archive"
+    archive.mkdir(parents=True)
+    (archive / window_file(second(0), second(300))).touch()
+    with patch.object(folders, "list_names", wraps=folders.list_names) as listing:
+        job = deliver(export_stream, make_samples(spark, [memory(10, 1), memory(700, 2)]), tmp_path)
+    assert str(archive) not in {call.args[1] for call in listing.call_args_list}
+    assert sorted(rows_of(job.result(), "instante")) == [(second(t),) for t in range(300, 310)]
+
+
+def test_a_trend_batch_opens_only_its_own_services_moments(spark, tmp_path):
+    job = deliver(CpuTrend, make_history(spark, [(f"s{n}", 0, 1) for n in range(40)]), tmp_path)
+    services = spark.sql("SELECT 's7' AS contenedor, pmod(hash('s7'), 16) AS own")
+    for file in (tmp_path / "job/moments").glob("*/*/*.parquet"):
+        if file.parent.name != f"bucket={services.first().own}":
+            # Damaged on purpose, so that opening it would fail.
+            file.write_text("not Parquet")
+    more = make_history(spark, [("s7", 60 * minute, 1 + minute) for minute in range(1, 5)])
+    job = deliver(CpuTrend, more, tmp_path)
+    assert rows_of(job.result(), "contenedor", "n_points", "slope") == [("s7", 5, 1.0)]
+
+
+def test_the_energy_stream_quarantines_bad_lines(spark, tmp_path):
+    # The second line is cut off on purpose.
+    lines = make_lines(spark, day=["2024-01-01 05:00:00,1,2,5,1", "2024-01-01 06:00"])
+    assert rows_of(deliver(EnergyLoad, lines, tmp_path).result(), "hora_dia", "n_rows") == [(5, 1)]
+    quarantined = read_batches(spark, str(tmp_path / "job/quarantine"), schemas.LINES)
+    assert rows_of(quarantined) == [("day", 3, "2024-01-01 06:00")]
 
 
 def test_late_rows_are_kept_for_backfill(spark, tmp_path):

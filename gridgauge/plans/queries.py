@@ -100,8 +100,8 @@ def report_scripts_run(
 def _in_common_columns(report: str, result: DataFrame) -> DataFrame:
     measures = [column.name for column in result.schema if column.dataType == REAL]
     numbered = {name: f"value_{number}" for number, name in enumerate(measures, 1)}
-    named = result.withColumnsRenamed(numbered).withColumn("report", F.lit(report))
-    return named.to(_COMMON_COLUMNS)
+    renamed = result.withColumnsRenamed({"instante_prediccion": "instante", **numbered})
+    return renamed.withColumn("report", F.lit(report)).to(_COMMON_COLUMNS)
 
 
 def _packaged(script: str) -> str:

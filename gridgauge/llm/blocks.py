@@ -148,7 +148,7 @@ def _totals_of_repeated_keys(entries: Arrays) -> tuple[np.ndarray, Columns]:
 
 
 class Census:
-    """For some of a block's keys: `counts` in all blocks, and the `least` number if that is over 1."""
+    """For some of a block's keys, their `counts` in all blocks and, if above 1, `least` numbers."""
 
     def __init__(self, answers: Arrays, keys: np.ndarray):
         places = pd.Index(answers["key"].to_numpy()).get_indexer(keys.view(np.int64))

@@ -122,7 +122,8 @@ class TextIndex:
                         "group_size": [entry.n_rows if entry else 0 for _, entry in some],
                     }
 
-        routed = map_batches(_as_bytes(docs), route, "doc_id long, owner int, key long, text binary")
+        routes = "doc_id long, owner int, key long, text binary"
+        routed = map_batches(_as_bytes(docs), route, routes)
         schema = "doc_id long, keep_id long, group_size long"
         return map_batches(routed.repartitionById(n_owners, "owner"), probe, schema)
 

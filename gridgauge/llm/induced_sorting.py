@@ -56,7 +56,7 @@ def _range_minima(values: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> n
     table = np.empty((levels.max(initial=0) + 1, len(values)), values.dtype)
     table[0] = values
     for level in range(1, len(table)):
-        half = 1 << level - 1
+        half = 1 << (level - 1)
         np.minimum(table[level - 1, :-half], table[level - 1, half:], out=table[level, :-half])
     return np.minimum(table[levels, firsts], table[levels, ends - (1 << levels)])
 
@@ -156,20 +156,22 @@ class _Level:
             return last_symbol - self._text[positions] if descending else self._text[positions]
 
         for positions, lcps in given:
-            queue.push(2 * buckets_of(positions).astype(np.int64) + 1, positions << _LCP_BITS | lcps)
+            keys = 2 * buckets_of(positions).astype(np.int64) + 1
+            queue.push(keys, positions << _LCP_BITS | lcps)
         if not descending:
             # The empty suffix precedes all others and induces the last one.
-            queue.push(np.array([2 * int(self._text[-1])]), np.array([end - 1 << _LCP_BITS]))
+            queue.push(np.array([2 * int(self._text[-1])]), np.array([(end - 1) << _LCP_BITS]))
             prefixes.after_last_inducer[self._text[-1]] = 1
 
         last_key, last_position = -1, end
         for keys, tuples in queue:
             positions, lcps = tuples >> _LCP_BITS, tuples & MAX_LCP
             buckets = buckets_of(positions - 1)
-            inducers = np.flatnonzero((buckets >= keys + 1 >> 1) & (positions > 0))
+            inducers = np.flatnonzero((buckets >= (keys + 1) // 2) & (positions > 0))
             inducers = inducers[np.argsort(buckets[inducers], kind="stable")]
-            buckets, induced = buckets[inducers].astype(np.int64), positions[inducers] - 1 << _LCP_BITS
-            was_induced = keys & 1 == 0
+            buckets = buckets[inducers].astype(np.int64)
+            induced = (positions[inducers] - 1) << _LCP_BITS
+            was_induced = (keys & 1) == 0
             if max_lcp:
                 # A bucket's first given suffix does not know its new predecessor.
                 seams = np.flatnonzero(~was_induced & (keys != _preceding(keys, last_key)))

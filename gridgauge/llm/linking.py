@@ -206,7 +206,7 @@ class Linker:
         return F.ceil(n_members / self.tile_size)
 
     def _verified(self, members: DataFrame, trust_attached: bool = True) -> DataFrame:
-        """Connect the members of each `cell` and `tile`; give each `node` its group's least, `other`.
+        """Connect the members of each `cell` and `tile`; `other` is the least of a `node`'s group.
 
         If trusted, the `attached` members are known to be connected, and only news is returned.
         Otherwise every member is, with `attached` saying if it is connected to the first such one.
@@ -237,7 +237,8 @@ class Linker:
             .repartition("cell", "tile")
             .sortWithinPartitions("cell", "tile", F.desc("attached"), "node")
         )
-        return map_batches(in_order, verify, "cell long, node binary, other binary, attached boolean")
+        schema = "cell long, node binary, other binary, attached boolean"
+        return map_batches(in_order, verify, schema)
 
 
 def _from_first(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -54,7 +54,7 @@ class OrderMinHash:
             low = low[np.argsort(owners[low] << 32 | values[low], kind="stable")]
             minima = np.sort(low[places_in_runs(owners[low]) < self.n_minima])
             in_text_order = places_in_runs(owners[minima]) << 32 | values[minima]
-            np.add.at(key, owners[minima], mix(in_text_order) * (texts.hashes[minima] | np.uint64(1)))
+            np.add.at(key, owners[minima], mix(mix(in_text_order) + texts.hashes[minima]))
         return mix(keys.T.ravel()), self.n_keys * np.arange(len(sizes) + 1)
 
 

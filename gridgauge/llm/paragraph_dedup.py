@@ -68,12 +68,14 @@ def _removals(docs: DataFrame, linker: Linker, passage_words: int | None) -> Dat
     return (
         repeated.unionByName(found, allowMissingColumns=True)
         .groupBy("row_key")
-        .agg(F.collect_set("paragraph").alias("paragraphs"), F.collect_set(passage).alias("passages"))
+        .agg(
+            F.collect_set("paragraph").alias("paragraphs"), F.collect_set(passage).alias("passages")
+        )
     )
 
 
 def _cut(text: bytes, paragraphs: list[int], passages: list[list[int]]) -> bytes:
-    """Each gap, with the white space around it, becomes a line feed if it held one, else a space."""
+    """A gap, with the white space around it, becomes a line feed if it held one, else a space."""
     line_starts = [0, *accumulate(len(line) + 1 for line in text.split(b"\n"))]
     gaps = sorted([[line_starts[n], line_starts[n + 1] - 1] for n in paragraphs] + passages)
     parts, kept_until, position = [], 0, 0
@@ -138,4 +140,5 @@ def documents_without_repeats(
     left = _trimmed(docs, linker, passage_words)
     # A filter on the new text would have Spark cut every text a second time.
     survives = ~F.col("changed") | (F.col("text") != "")
-    return left.select(F.inline(F.when(survives, F.array(F.col("row").withField("text", F.col("text"))))))
+    row = F.col("row").withField("text", F.col("text"))
+    return left.select(F.inline(F.when(survives, F.array(row))))

@@ -26,7 +26,7 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a write's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark free a write's shuffle files when it ends, not at a later garbage collection."""
     before = spark.conf.get(_DROP_SHUFFLE_FILES)
     spark.conf.set(_DROP_SHUFFLE_FILES, "true")
     try:

@@ -109,7 +109,8 @@ class _Block:
         hashes = self._spans.hashes(fragments.starts, lengths)
         _, firsts, numbers = np.unique(hashes, return_index=True, return_inverse=True)
         originals = fragments.where(firsts[numbers])
-        is_copy = (originals.starts < fragments.starts) & (originals.n_windows == fragments.n_windows)
+        is_copy = originals.starts < fragments.starts
+        is_copy &= originals.n_windows == fragments.n_windows
         is_copy &= self._spans.equal(fragments.starts, originals.starts, lengths)
         return ~is_copy, (fragments.where(is_copy), originals.where(is_copy))
 

@@ -106,7 +106,8 @@ class PieceCounter:
         }
 
     def _tally(self, stretch: str) -> tuple[int, int, int]:
-        counts = list(map(self.pieces_in, [stretch] if stretch.isalpha() else _WORD.findall(stretch)))
+        words = [stretch] if stretch.isalpha() else _WORD.findall(stretch)
+        counts = list(map(self.pieces_in, words))
         unknown = counts.count(0)
         return len(counts), sum(counts) + unknown, unknown
 

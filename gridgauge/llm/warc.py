@@ -248,9 +248,10 @@ def _reassembled(segments: Iterable[tuple]) -> list[dict]:
             conflict |= blocks.setdefault(number, block) != block
 
     total_length = whole_number(last.get("warc-segment-total-length"))
+    complete = number in blocks and list(blocks) == [*range(1, len(blocks) + 1)]
     if conflict:
         row = _row(first, None, "conflicting_segments")
-    elif total_length is None or list(blocks) != [*range(1, len(blocks) + 1)] or number not in blocks:
+    elif total_length is None or not complete:
         row = _row(first, None, "missing_segment")
     elif sum(map(len, blocks.values())) != total_length:
         row = _row(first, None, "length_mismatch")
@@ -303,7 +304,8 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
         .dropDuplicates(["refers_to_record"])
     )
     response = F.col("response")
-    resolved = revisits.join(stored(responses, "responses"), "refers_to_record", "left").withColumns(
+    joined = revisits.join(stored(responses, "responses"), "refers_to_record", "left")
+    resolved = joined.withColumns(
         {
             **{name: response[name] for name in columns},
             "refers_to": response["page_id"],

@@ -15,7 +15,7 @@ def tokenizer_file() -> str:
     return vocabulary_path(BPE_TOKENIZER)
 
 
-def made_up_words(rng: random.Random, count: int, letters: str = "abcdeéfghiklmnoprstuß") -> list[str]:
+def made_up_words(rng: random.Random, count: int, letters="abcdeéfghiklmnoprstuß") -> list[str]:
     return ["".join(rng.choices(letters, k=rng.randint(2, 11))) for _ in range(count)]
 
 
@@ -82,7 +82,8 @@ def shingles_of(text: str | None) -> set[tuple]:
 def similar_pairs(texts: list[str | None]) -> list[tuple[int, int]]:
     """All pairs whose shingles have a Jaccard similarity of at least 0.8."""
     sets = enumerate(map(shingles_of, texts))
-    return [(i, j) for (i, a), (j, b) in combinations(sets, 2) if 9 * len(a & b) >= 4 * (len(a) + len(b))]
+    pairs = combinations(sets, 2)
+    return [(i, j) for (i, a), (j, b) in pairs if 9 * len(a & b) >= 4 * (len(a) + len(b))]
 
 
 def groups_of(n_nodes: int, pairs) -> list[set[int]]:

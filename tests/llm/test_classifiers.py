@@ -59,7 +59,8 @@ def test_trees_obey_constraints_that_the_data_contradict():
 def test_quality_on_held_out_labels(spark, data_root):
     docs, labels = (load(spark, f"{data_root}/sf0.01", name) for name in ("documents", "labels"))
     model = quality.fit_quality_model(docs, labels.where("doc_id % 3 > 0"))
-    judged = quality.with_quality(docs, model).join(labels.where("doc_id % 3 = 0"), "doc_id").collect()
+    held_out = labels.where("doc_id % 3 = 0")
+    judged = quality.with_quality(docs, model).join(held_out, "doc_id").collect()
     assert np.mean([row.kept == bool(row.quality) for row in judged]) > 0.93
     assert any(not row.kept and not row.base_failed for row in judged)
 
@@ -68,7 +69,8 @@ def test_quality_on_held_out_labels(spark, data_root):
 def test_quality_of_odd_rows(spark, rows):
     docs = frame(spark, rows, ["kept", "features", "target", "n_words"])
     unusable = [(9004, 1), (9004, 1), (9008, None), (None, 0), (77, 0)]
-    model = quality.fit_quality_model(docs, spark.createDataFrame(unusable, "doc_id long, quality int"))
+    labels = spark.createDataFrame(unusable, "doc_id long, quality int")
+    model = quality.fit_quality_model(docs, labels)
     found = quality.with_quality(docs, model).select("doc_id", *COUNTS, "kept").collect()
     counts = [(doc_id, *counted_by_hand(text)) for doc_id, text in rows]
     assert bag(found) == bag((*row, row[1] >= 10 and 5 * row[5] <= row[1]) for row in counts)
@@ -81,7 +83,8 @@ def test_the_kernel_counts_shared_ngrams():
         return {f" {text} "[n : n + k] for k in (1, 2, 3) for n in range(len(text) + 3 - k)}
 
     texts = ["banana", "bandana ana", "çá"]
-    landmarks = language_id.Landmarks([np.flatnonzero(language_id.presence(t, 3)) for t in texts], 3)
+    slots = [np.flatnonzero(language_id.presence(text, 3)) for text in texts]
+    landmarks = language_id.Landmarks(slots, 3)
     sets = list(map(ngrams, texts))
     expected = [[len(a & b) / (len(a) * len(b)) ** 0.5 for b in sets] for a in sets]
     assert landmarks.own_kernel() == pytest.approx(np.array(expected), abs=1e-6)
@@ -102,7 +105,7 @@ def test_languages_of_odd_rows(spark):
     scripts = {"latin": "abcdefghik", "greek": "αβγδεζηθικ", None: "xyz"}
     examples = [(lang, prose(rng, 40, letters=letters)) for lang, letters in [*scripts.items()] * 9]
     examples += [("greek", None), ("digits", "123"), examples[0]]
-    model = language_id.fit_language_model(spark.createDataFrame(examples, "lang string, text string"))
+    model = language_id.fit_language_model(spark.createDataFrame(examples, ["lang", "text"]))
     assert model.languages == ["greek", "latin"]
 
     rows = [*odd_rows(), (1, "12 + 3 = ½"), (2, "0 " * 50_000 + "αβγ δεζ ηθικ")]

@@ -39,7 +39,8 @@ def by_grouping(rows):
     for doc_id, text in rows:
         group = ids[text or ""]
         top = max((other for other in group if other is not None), default=None)
-        yield doc_id, top, len(group), doc_id == top, hashlib.sha256((text or "").encode()).hexdigest()
+        digest = hashlib.sha256((text or "").encode()).hexdigest()
+        yield doc_id, top, len(group), doc_id == top, digest
 
 
 @pytest.mark.parametrize(

@@ -54,7 +54,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert (cut.text, cut.n_chars, cut.row) == (f"{frame_words} end", len(frame_words) + 4, "extra")
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
-    assert bag(pieces.where("start = 0").select("doc_id").collect()) == bag(docs.select("doc_id").collect())
+    packed = pieces.where("start = 0").select("doc_id")
+    assert bag(packed.collect()) == bag(docs.select("doc_id").collect())
 
 
 def test_the_pipeline_on_empty_tables(spark, tmp_path):

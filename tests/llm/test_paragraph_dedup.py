@@ -25,11 +25,13 @@ def surviving_words(rows):
                 paragraphs.append((rank(doc_id), number, start, line))
             start += len(words_of(line))
         for start in range(len(words[number]) - 49):
-            if first.setdefault(tuple(words[number][start : start + 50]), rank(doc_id)) < rank(doc_id):
+            window = tuple(words[number][start : start + 50])
+            if first.setdefault(window, rank(doc_id)) < rank(doc_id):
                 gone.update((number, place) for place in range(start, start + 50))
 
     pairs = corpora.similar_pairs([line for *_, line in paragraphs])
-    for (own, number, start, line), group in zip(paragraphs, corpora.groups_of(len(paragraphs), pairs)):
+    groups = corpora.groups_of(len(paragraphs), pairs)
+    for (own, number, start, line), group in zip(paragraphs, groups):
         if min(paragraphs[member][0] for member in group) < own:
             gone.update((number, start + place) for place in range(len(words_of(line))))
     for number, (doc_id, _) in enumerate(rows):

@@ -17,7 +17,8 @@ from tests.llm.corpora import bag, frame, odd_rows, prose, rank
 def assert_sorted_with_prefixes(text: bytes, max_lcp: int, scratch: Scratch):
     mapped = scratch.zeros(len(text), np.uint8)
     mapped[:] = np.frombuffer(text, np.uint8)
-    found = [pair for batch in sorted_suffixes(mapped, 256, max_lcp, scratch) for pair in zip(*batch)]
+    batches = sorted_suffixes(mapped, 256, max_lcp, scratch)
+    found = [pair for batch in batches for pair in zip(*batch)]
     order = sorted(range(len(text)), key=lambda start: text[start:])
     heads = [text[start : start + max_lcp] for start in order]
     lcps = [len(os.path.commonprefix(pair)) for pair in zip([b"", *heads], heads)]
@@ -26,7 +27,7 @@ def assert_sorted_with_prefixes(text: bytes, max_lcp: int, scratch: Scratch):
 
 @settings(max_examples=150, deadline=None, database=None)
 @given(
-    st.lists(st.sampled_from([b"a", b"b", b"\x00", b"\xff", b"abab", b"aaaa", b"cabbab"]), max_size=40),
+    st.lists(st.sampled_from(b"a b \x00 \xff abab aaaa cabbab".split()), max_size=40),
     st.sampled_from([1, 3, 50]),
     st.sampled_from([3, 16, 10_000]),
 )
@@ -93,7 +94,7 @@ def test_overlapping_excerpts(spark, matching):
 def test_matches_need_the_whole_length_inside_one_document(spark):
     text = "".join(map(chr, range(48, 123)))
     rows = [(1, text[:25]), (2, text[25:50]), (3, text[:49]), (4, text[:50]), (5, text[:51])]
-    found = {r.doc_id: bytes(r.kept_bytes) for r in remove_repeated_bytes(frame(spark, rows)).collect()}
+    found = dict(remove_repeated_bytes(frame(spark, rows)).select("doc_id", "kept_bytes").collect())
     assert found == {**{doc_id: text.encode() for doc_id, text in rows}, 5: text[50].encode()}
 
 

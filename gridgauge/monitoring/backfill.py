@@ -12,7 +12,7 @@ from gridgauge.operators.grids import RangeGrid
 from gridgauge.operators.joins import attach_by_key
 from gridgauge.schemas import CPU, MEMORY
 from gridgauge.sinks.archive import EMPTY, SKIPPED, WRITTEN, ExportReport, WindowArchive
-from gridgauge.sinks.workspace import materialize
+from gridgauge.sinks.workspace import materialize, release
 from gridgauge.sources import responses as answers
 
 REJECTED, SUPERSEDED = "rejected", "superseded"
@@ -87,6 +87,8 @@ def export_requests(requests: DataFrame, samples: DataFrame, exporter: Exporter)
 
     winners = outcomes.where(F.col("outcome") == WRITTEN).select("request_id", "window_name")
     archive.fill(winners, rows_of)
+    release(rows)
+    release(checked)
     return outcomes
 
 

@@ -16,7 +16,7 @@ from gridgauge.session import shuffle_partitions
 from gridgauge.sinks import folders, publish
 from gridgauge.sinks.tables import empty
 from gridgauge.sinks.text import csv_reader, csv_writer
-from gridgauge.sinks.workspace import materialize_and_measure
+from gridgauge.sinks.workspace import cleaned_up, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -76,7 +76,8 @@ class WindowArchive:
         self, asked: DataFrame, n_asked: int, n_skipped: int, compute: Callable[[], DataFrame]
     ) -> ExportReport:
         n_missing = n_asked - n_skipped
-        n_rows, n_written = self.add(compute(), n_missing) if n_missing else (0, 0)
+        with cleaned_up(self.spark):
+            n_rows, n_written = self.add(compute(), n_missing) if n_missing else (0, 0)
         report = ExportReport(n_rows, n_written, n_skipped, n_missing - n_written, asked)
         log.info("%s: %s", self.path, report)
         if report.windows_empty:

@@ -30,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """From `node` and `other`, give `node` and `root`, the least node of its component.
 
     Roots get no row. The number of edges never grows, and even a long chain settles in a
-    logarithmic number of rounds (Liu and Tarjan, "Simple Concurrent Connected Components").
+    logarithmic number of passes (Liu and Tarjan, "Simple Concurrent Connected Components").
     """
     edges = stored(_pointing_down(links).withColumn("moved", F.lit(True)), "edges")
     while edges.where("moved").count():

@@ -124,8 +124,9 @@ class TextIndex:
 
         routes = "doc_id long, owner int, key long, text binary"
         routed = map_batches(_as_bytes(docs), route, routes)
-        schema = "doc_id long, keep_id long, group_size long"
-        return map_batches(routed.repartitionById(n_owners, "owner"), probe, schema)
+        # Any task may read any range, so many copies of one text can be spread over several.
+        in_ranges = routed.repartitionByRange("owner", "doc_id").sortWithinPartitions("owner")
+        return map_batches(in_ranges, probe, "doc_id long, keep_id long, group_size long")
 
 
 def _id_or_null(doc_id: int) -> int | None:

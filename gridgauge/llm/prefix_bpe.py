@@ -16,7 +16,7 @@ import pandas as pd
 from gridgauge.llm.arrays import bounds_of
 
 _UNMERGED = _NO_TOKEN = -1
-# Few sequences are longer than this, too few to be worth a round of array operations per symbol.
+# Few sequences are longer than this, too few to be worth a set of array operations per symbol.
 _LONGEST_IN_LOCKSTEP = 32
 
 

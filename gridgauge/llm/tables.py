@@ -1,6 +1,7 @@
 """The corpus tables: one Parquet file or folder per table, side by side in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -13,5 +14,5 @@ BPE_TOKENIZER, PIECE_VOCABULARY = "word_bpe_49k.json", "piece_bpe_32k.model"
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet` with that table's declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read `<data_dir>/<name>.parquet` as that table's columns. Any that it lacks are null."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet").to(StructType.fromDDL(TABLES[name]))

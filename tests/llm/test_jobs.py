@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from gridgauge.llm import queries
+from gridgauge.llm.__main__ import main
 from gridgauge.llm.storage import stored
 from gridgauge.llm.tables import TABLES
 from tests.llm.corpora import CLASHING, bag, frame, odd_rows, prose
@@ -26,6 +27,12 @@ def test_against_sql(spark, data_root, job, sql, table):
         assert bag(job(spark, f"{data_root}/sf0.01").collect()) == bag(database.sql(sql).fetchall())
 
 
+def test_the_command_line_writes_a_whole_result(spark, data_root, tmp_path):
+    main(["word_piece_counts", f"{data_root}/sf0.001", f"{tmp_path}/counts"], spark)
+    documents = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    assert spark.read.parquet(f"{tmp_path}/counts").count() == documents.count()
+
+
 def write_table(spark, folder, name: str, rows: list[tuple]) -> None:
     spark.createDataFrame(rows, TABLES[name]).write.parquet(f"{folder}/{name}.parquet")
 

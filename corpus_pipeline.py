@@ -7,6 +7,8 @@ Null, empty and very short texts go in the first stage. Rows that repeat both id
 in the second. Null ids and nulls in other columns pass through, and no rows give none.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from gridgauge.llm.rows import row_key, without
 from gridgauge.llm.storage import stored, vocabulary_path
 from gridgauge.llm.tables import BPE_TOKENIZER, load
 from gridgauge.llm.tasks import text_or_empty
-from gridgauge.sinks.workspace import release
+from gridgauge.session import build_session
+from gridgauge.sinks.workspace import cleaned_up, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -69,3 +72,19 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
             release(docs)
         docs = result
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a folder of Parquet tables and write the pieces to a new folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--local", type=int, metavar="CORES", help="run in this process")
+    parser.add_argument("data_dir")
+    parser.add_argument("output")
+    args = parser.parse_args()
+    spark = build_session(args.local)
+    with cleaned_up(spark):
+        run(spark, args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

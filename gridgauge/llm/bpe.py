@@ -13,12 +13,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gridgauge.llm.arrays import as_binaries, as_lists, bounds_of, bytes_of
 from gridgauge.llm.prefix_bpe import PrefixEncoder
-from gridgauge.llm.tasks import chunk_slices, expose_package, text_or_empty
+from gridgauge.llm.tasks import Columns, converted, expose_package
 from gridgauge.llm.words import Words
 
 ID = np.dtype("<u4")
@@ -147,30 +146,28 @@ def shared_codec(spark: SparkSession, tokenizer_file: str) -> Callable[[], WordB
     return lambda: _codec(description.value)
 
 
-def _in_chunks(convert: Callable[[pa.Array], pa.Array], kind: str):
-    @F.arrow_udf(kind)
-    def recode(batch: pa.Array) -> pa.Array:
-        pieces = chunk_slices(batch) or [slice(0)]
-        return pa.concat_arrays([convert(batch[rows]) for rows in pieces])
+def encode(docs: DataFrame, tokenizer_file: str, and_decode: bool = False) -> DataFrame:
+    """Replace each row's whole `text` by its packed `ids`, without a shuffle.
 
-    return recode
-
-
-def with_ids(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Add the packed `ids` of each row's whole `text`, without a shuffle.
+    `and_decode` also gives what `decode` would make of them, in the same trip to Python.
 
     No special tokens are added; those spelled out in a text get their ids. Null, empty and blank
     texts have no ids. Every row is encoded on its own, so repeated rows repeat and no rows give
-    none. Other columns pass through, except that `ids` replaces a namesake.
+    none. Other columns pass through, except that the new ones replace namesakes.
     """
     codec = shared_codec(docs.sparkSession, tokenizer_file)
-    # Spark would otherwise encode again for each later Python function that reads the ids.
-    encode = _in_chunks(lambda texts: codec().encode(texts), "binary").asNondeterministic()
-    return docs.withColumn("ids", encode(text_or_empty()))
+
+    def convert(texts: pa.Array) -> Columns:
+        ids = codec().encode(texts.fill_null(""))
+        return {"ids": ids, "decoded": codec().decode(ids)} if and_decode else {"ids": ids}
+
+    schema = "ids binary, decoded string" if and_decode else "ids binary"
+    return converted(docs, "text", convert, schema)
 
 
-def with_decoded(rows: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Add, or replace, `decoded`: the tokens of `ids` joined by spaces, and empty for null."""
+def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Replace `ids` by `decoded`: their tokens joined by spaces, and the empty text for null."""
     codec = shared_codec(rows.sparkSession, tokenizer_file)
-    decode = _in_chunks(lambda ids: codec().decode(ids.fill_null(b"")), "string")
-    return rows.withColumn("decoded", decode("ids"))
+    return converted(
+        rows, "ids", lambda ids: {"decoded": codec().decode(ids.fill_null(b""))}, "decoded string"
+    )

@@ -60,7 +60,7 @@ def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn quality from the labelled documents, and give every document's statistics and verdict."""
+    """Learn quality from the labels, and give every document's statistics and verdict."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
     model = quality.fit_quality_model(docs, load(spark, data_dir, "labels"))
     return quality.with_quality(docs, model).drop("text")
@@ -116,9 +116,8 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of the ids and of the decoded text."""
-    tokenizer_file = vocabulary_path(BPE_TOKENIZER)
-    encoded = bpe.with_ids(load(spark, data_dir, "documents"), tokenizer_file)
-    return bpe.with_decoded(encoded, tokenizer_file).select(
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    return bpe.encode(docs, vocabulary_path(BPE_TOKENIZER), and_decode=True).select(
         "doc_id",
         (F.length("ids") / bpe.ID.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -87,6 +87,26 @@ def map_batches(
     return df.mapInArrow(apply, schema)
 
 
+def converted(
+    df: DataFrame, name: str, convert: Callable[[pa.Array], Columns], schema: str
+) -> DataFrame:
+    """Replace one column, and any namesakes, by those that `convert` makes of it.
+
+    Results leave Python a chunk at a time, so they may be many times the size of the input.
+    """
+    make, made = batch_maker(schema), StructType.fromDDL(schema)
+    given = df.drop(*made.names)
+    others = given.drop(name).schema
+    expose_package(df.sparkSession)
+
+    def apply(batches):
+        for chunk in chunks(batches, name):
+            columns = chunk.drop_columns(name).columns + make(convert(chunk[name])).columns
+            yield pa.record_batch(columns, others.names + made.names)
+
+    return given.mapInArrow(apply, StructType([*others, *made]))
+
+
 def measured(
     spark: SparkSession, measure: Callable[[pa.Array], Columns], schema: str
 ) -> dict[str, Column]:

@@ -15,11 +15,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-from gridgauge.llm.arrays import run_bounds
+from gridgauge.llm.arrays import ranges, run_bounds
 from gridgauge.llm.spill import PriorityQueue, Scratch, Tape
 
 _LCP_BITS = 15
 MAX_LCP = (1 << _LCP_BITS) - 1
+_STEPS_BACK = np.arange(1, 17)
 
 # Batches of suffix positions, each with the prefix length shared with the suffix before it.
 Suffixes = Iterator[tuple[np.ndarray, np.ndarray]]
@@ -34,10 +35,10 @@ def sorted_suffixes(text: np.ndarray, n_symbols: int, max_lcp: int, scratch: Scr
     level, descending = _Level(text, n_symbols, scratch), Tape(scratch)
     for _, positions, lcps in level.induce_all(level.sorted_seeds(max_lcp), max_lcp):
         descending.append(positions << _LCP_BITS | lcps)
-    return _turned_round(descending)
+    return _reversed(descending)
 
 
-def _turned_round(tape: Tape) -> Suffixes:
+def _reversed(tape: Tape) -> Suffixes:
     """A tape's suffixes in reverse. Each takes over the prefix length of its new predecessor."""
     carried = 0
     for (tuples,) in tape.drain_backwards():
@@ -163,11 +164,12 @@ class _Level:
             queue.push(np.array([2 * int(self._text[-1])]), np.array([(end - 1) << _LCP_BITS]))
             prefixes.after_last_inducer[self._text[-1]] = 1
 
-        last_key, last_position = -1, end
+        last_key, last_position, finished_bucket = -1, end, -1
         for keys, tuples in queue:
             positions, lcps = tuples >> _LCP_BITS, tuples & MAX_LCP
             buckets = buckets_of(positions - 1)
-            inducers = np.flatnonzero((buckets >= (keys + 1) // 2) & (positions > 0))
+            least = np.maximum((keys + 1) >> 1, finished_bucket + 1)
+            inducers = np.flatnonzero((buckets >= least) & (positions > 0))
             inducers = inducers[np.argsort(buckets[inducers], kind="stable")]
             buckets = buckets[inducers].astype(np.int64)
             induced = (positions[inducers] - 1) << _LCP_BITS
@@ -179,15 +181,55 @@ class _Level:
                 lcps[seams] = self._shared(positions[seams], before, 0, max_lcp)
                 induced |= prefixes.scan(lcps, inducers, buckets)
             queue.push(2 * buckets, induced)
-            last_key, last_position = keys[-1], positions[-1]
+
+            last_key, last_position = int(keys[-1]), positions[-1]
+            if len(buckets) and 2 * buckets[0] == last_key and queue.pops_whole(last_key):
+                finished_bucket = int(buckets[0])
+                rest = self._rest_of_bucket(induced[buckets == finished_bucket], max_lcp)
+                if len(rest):
+                    queue.push(np.full(len(rest), last_key), rest)
             yield was_induced, positions, lcps
 
+    def _rest_of_bucket(self, waiting: np.ndarray, max_lcp: int) -> np.ndarray:
+        """What the only suffixes still queued in the current bucket will induce into it.
+
+        They do so for as long as their symbol repeats to the left. Counting those repeats gives the
+        same order at once, where the queue would need a batch for each.
+        """
+        starts = waiting >> _LCP_BITS
+        repeats = self._repeats_before(starts)
+        if not repeats.any():
+            return waiting[:0]
+        depths = ranges(1, repeats)
+        order = np.argsort(depths, kind="stable")
+        origins, depths = np.repeat(np.arange(len(starts)), repeats)[order], depths[order]
+        positions = starts[origins] - depths
+        if not max_lcp:
+            return positions << _LCP_BITS
+        known, follows = depths.copy(), np.flatnonzero(depths[1:] == depths[:-1]) + 1
+        between = origins[follows - 1] + 1, origins[follows] + 1
+        known[follows] += _range_minima(waiting & MAX_LCP, *between)
+        lcps = self._shared(positions, _preceding(positions, starts[-1]), known, max_lcp)
+        return positions << _LCP_BITS | lcps
+
+    def _repeats_before(self, starts: np.ndarray) -> np.ndarray:
+        """How often the one symbol at all `starts` occurs directly before each."""
+        symbol, repeats = self._text[starts[0]], np.zeros(len(starts), np.int64)
+        going = np.flatnonzero(self._text[starts - 1] == symbol)
+        while len(going):
+            places = (starts[going] - repeats[going])[:, None] - _STEPS_BACK
+            same = (places >= 0) & (self._text.take(places, mode="clip") == symbol)
+            unbroken = np.logical_and.accumulate(same, axis=1)
+            repeats[going] += unbroken.sum(axis=1)
+            going = going[unbroken[:, -1]]
+        return repeats
+
     def induce_all(self, seeds: Iterable, max_lcp: int = 0) -> Iterator[tuple]:
         """Both passes: from ascending seeds to all suffixes, descending."""
         large = Tape(self._scratch)
         for is_large, positions, lcps in self._induce(seeds, False, max_lcp):
             large.append((positions << _LCP_BITS | lcps)[is_large])
-        return self._induce(_turned_round(large), True, max_lcp)
+        return self._induce(_reversed(large), True, max_lcp)
 
     def _reduced_text(self) -> tuple[np.ndarray, int]:
         """The rank of each stretch from one seed to the next, and how many different ones exist.

@@ -121,6 +121,10 @@ class PriorityQueue:
             put = self._place if number == self._loaded else self._tapes[number].append
             put(keys[own], values[own])
 
+    def pops_whole(self, key: int) -> bool:
+        """Whether a batch that ends with this key leaves none of its values in the queue."""
+        return self._sizes[key] <= self._room
+
     def _place(self, keys: np.ndarray, values: np.ndarray) -> None:
         runs = run_bounds(keys)
         present, counts = keys[runs[:-1]] - self._firsts[self._loaded], runs[1:] - runs[:-1]

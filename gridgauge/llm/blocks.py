@@ -1,51 +1,78 @@
 """Asking corpus-wide questions about billions of keys, such as "who else has this fingerprint?".
 
 The rows are shuffled once into blocks of a few megabytes. A block merges its own equal keys and
-sends them, as one parcel of arrays per key range, to the tasks that own those ranges. Only the
+sends them, as one compressed parcel per key range, to the tasks that own those ranges. Only the
 answers worth having travel back. A key thus reaches its owner once per block, however common it
 is, and no shuffle has a row per word or per window.
+
+With very many blocks each parcel would be nearly empty. Parcels are then addressed to groups of
+blocks, and sorted further by a relay in each group: one more shuffle, of the same few large rows.
 """
 
 import math
 from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gridgauge.llm.arrays import as_lists, run_bounds
+from gridgauge.llm.arrays import run_bounds
 from gridgauge.llm.hashing import range_of
+from gridgauge.llm.storage import stored
 from gridgauge.llm.tasks import Columns, batch_maker, expose_package
 from gridgauge.session import shuffle_partitions
 
 BLOCK_BYTES = 6 << 20
+MOST_BLOCKS_WITHOUT_RELAYS = 8192
 
 Arrays = dict[str, pa.Array]
 
+_PARCELS = "block int, parcel binary"
+
 
 def _arrays(table: pa.Table) -> Arrays:
     return {name: table[name].combine_chunks() for name in table.column_names}
 
 
-def _unpacked(parcels: pa.Table, names: list[str]) -> Arrays:
-    return {name: parcels[name].combine_chunks().flatten() for name in names}
+class _Wrapping:
+    """Packs entries of one schema, each with its final `address`, into parcels and back."""
+
+    def __init__(self, schema: str):
+        entries = f"address int, {schema}"
+        self._schema = to_arrow_schema(StructType.fromDDL(entries))
+        self._make_entries, self._make_parcels = batch_maker(entries), batch_maker(_PARCELS)
+
+    def packed(self, entries: Columns, next_stops: np.ndarray) -> pa.Table:
+        order = np.argsort(next_stops, kind="stable")
+        bounds, in_order = run_bounds(next_stops[order]), self._make_entries(entries).take(order)
+        compress = zstandard.ZstdCompressor(1).compress
+        parcels = [compress(in_order[own].serialize()) for own in map(slice, bounds, bounds[1:])]
+        stops = next_stops[order[bounds[:-1]]]
+        return pa.table(self._make_parcels({"block": stops, "parcel": parcels}))
 
+    def unpacked(self, parcels: pa.Table) -> Arrays:
+        contents = map(zstandard.ZstdDecompressor().decompress, parcels["parcel"].to_pylist())
+        batches = [pa.ipc.read_record_batch(content, self._schema) for content in contents]
+        return _arrays(pa.Table.from_batches(batches, self._schema))
 
-def _parcels(addresses: np.ndarray, columns: Columns) -> dict:
-    order = np.argsort(addresses, kind="stable")
-    bounds = run_bounds(addresses[order])
-    lists = {name: as_lists(pa.array(v).take(order), bounds) for name, v in columns.items()}
-    return {"block": addresses[order[bounds[:-1]]], **lists}
 
+class Answers(NamedTuple):
+    """Parcels on their way back to the blocks that asked."""
 
-def _as_arrays_ddl(schema: str) -> str:
-    fields = StructType.fromDDL(schema)
-    return ", ".join(f"{field.name} array<{field.dataType.simpleString()}>" for field in fields)
+    parcels: DataFrame
+    wrapping: _Wrapping
+
+    def stored(self) -> "Answers":
+        """The same answers from a working table, for use in more than one place."""
+        return self._replace(parcels=stored(self.parcels, "answers"))
 
 
 class Blocks:
@@ -59,29 +86,43 @@ class Blocks:
         expose_package(rows.sparkSession)
         self._n_tasks = shuffle_partitions(rows.sparkSession)
         self._n_blocks = self._n_tasks * math.ceil((n_bytes + 1) / BLOCK_BYTES / self._n_tasks)
+        relayed = self._n_blocks > MOST_BLOCKS_WITHOUT_RELAYS
+        self._group_size = math.isqrt(self._n_blocks) if relayed else 1
         block = F.pmod(F.xxhash64(*rows.columns), F.lit(self._n_blocks)).cast("int")
         self._rows = rows.withColumn("block", block)
 
     def _by_block(self, rows: DataFrame) -> GroupedData:
         return rows.repartitionById(self._n_tasks, "block").groupBy("block")
 
-    def map(self, function: Callable[..., Columns], schema: str, *answers: DataFrame) -> DataFrame:
-        """Call `function(block, *its answers)` for every block; each is a dict of Arrow arrays."""
-        make, names = batch_maker(schema), [answer.columns[1:] for answer in answers]
+    def _apply(self, function: Callable[..., pa.Table], schema: str, answers: tuple) -> DataFrame:
+        blocks, wrappings = self._by_block(self._rows), [each.wrapping for each in answers]
+        if not answers:
+            return blocks.applyInArrow(lambda block: function(_arrays(block)), schema)
 
         def with_answers(block: pa.Table, parcels: pa.Table) -> pa.Table:
             received = [
-                _unpacked(parcels.filter(pc.field("question") == number), own)
-                for number, own in enumerate(names)
+                wrapping.unpacked(parcels.filter(pc.field("question") == number))
+                for number, wrapping in enumerate(wrappings)
             ]
-            return pa.table(make(function(_arrays(block), *received)))
+            return function(_arrays(block), *received)
 
-        blocks = self._by_block(self._rows)
-        if not answers:
-            return blocks.applyInArrow(lambda block: with_answers(block, None), schema)
-        numbered = [answer.withColumn("question", F.lit(n)) for n, answer in enumerate(answers)]
-        parcels = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), numbered)
-        return blocks.cogroup(self._by_block(parcels)).applyInArrow(with_answers, schema)
+        numbered = [each.parcels.withColumn("question", F.lit(n)) for n, each in enumerate(answers)]
+        parcels = self._by_block(reduce(DataFrame.unionByName, numbered))
+        return blocks.cogroup(parcels).applyInArrow(with_answers, schema)
+
+    def _relayed(self, parcels: DataFrame, wrapping: _Wrapping) -> DataFrame:
+        def forward(arrived: pa.Table) -> pa.Table:
+            entries = wrapping.unpacked(arrived)
+            return wrapping.packed(entries, entries["address"].to_numpy())
+
+        if self._group_size == 1:
+            return parcels
+        return self._by_block(parcels).applyInArrow(forward, _PARCELS)
+
+    def map(self, function: Callable[..., Columns], schema: str, *answers: Answers) -> DataFrame:
+        """Call `function(block, *its answers)` for every block; each is a dict of Arrow arrays."""
+        make = batch_maker(schema)
+        return self._apply(lambda *given: pa.table(make(function(*given))), schema, answers)
 
     def ask(
         self,
@@ -89,33 +130,38 @@ class Blocks:
         question_schema: str,
         answer: Callable[[Arrays], tuple[np.ndarray, Columns]],
         answer_schema: str,
-        *earlier: DataFrame,
-    ) -> DataFrame:
+        *earlier: Answers,
+    ) -> Answers:
         """Send entries to the owners of their keys, and return the answers, to be given to `map`.
 
         `question(block, *earlier answers)` gives the entries, with a well-mixed 64-bit `key`.
         `answer(entries)` sees all entries of a key range; it gives the places of those that it
         answers, and the answers.
         """
-        n_blocks, asked = self._n_blocks, StructType.fromDDL(question_schema).names
-        returned = f"block int, {_as_arrays_ddl(answer_schema)}"
-        make = batch_maker(returned)
+        n_blocks, group_size = self._n_blocks, self._group_size
+        outward, back = _Wrapping(f"sender int, {question_schema}"), _Wrapping(answer_schema)
+
+        def posted(wrapping: _Wrapping, entries: Columns, sender: int) -> pa.Table:
+            group = entries["address"] // group_size
+            return wrapping.packed(entries, group * group_size + sender % group_size)
 
-        def send(block: Arrays, *received: Arrays) -> Columns:
-            entries = question(block, *received)
-            parcels = _parcels(range_of(entries["key"], n_blocks), entries)
-            return {**parcels, "sender": pa.repeat(block["block"][0], len(parcels["block"]))}
+        def send(block: Arrays, *received: Arrays) -> pa.Table:
+            entries, own = question(block, *received), block["block"][0].as_py()
+            addresses = range_of(entries["key"], n_blocks)
+            envelope = {"address": addresses, "sender": np.full_like(addresses, own)}
+            return posted(outward, {**envelope, **entries}, own)
 
         def reply(parcels: pa.Table) -> pa.Table:
-            places, answers = answer(_unpacked(parcels, asked))
-            sizes = pc.list_value_length(parcels["key"]).to_numpy()
-            senders = np.repeat(parcels["sender"].to_numpy(), sizes)
-            return pa.table(make(_parcels(senders[places], answers)))
+            entries = outward.unpacked(parcels)
+            places, answers = answer(entries)
+            addresses = entries["sender"].to_numpy()[places]
+            return posted(back, {"address": addresses, **answers}, parcels["block"][0].as_py())
 
-        sent = self.map(send, f"block int, sender int, {_as_arrays_ddl(question_schema)}", *earlier)
-        return self._by_block(sent).applyInArrow(reply, returned)
+        sent = self._relayed(self._apply(send, _PARCELS, earlier), outward)
+        replies = self._by_block(sent).applyInArrow(reply, _PARCELS)
+        return Answers(self._relayed(replies, back), back)
 
-    def census(self, keys_of: Callable[..., tuple], *earlier: DataFrame) -> DataFrame:
+    def census(self, keys_of: Callable[..., tuple], *earlier: Answers) -> Answers:
         """Count keys over all blocks. `Census` reads the answers.
 
         `keys_of(block, *earlier answers)` gives well-mixed keys, and a number for each or None.

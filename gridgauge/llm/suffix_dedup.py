@@ -22,7 +22,6 @@ from gridgauge.llm.hashing import ByteSpans, mix, odd_factors
 from gridgauge.llm.induced_sorting import MAX_LCP, sorted_suffixes
 from gridgauge.llm.rows import keyed_texts
 from gridgauge.llm.spill import Scratch
-from gridgauge.llm.storage import stored
 from gridgauge.llm.tasks import Columns, total_bytes
 from gridgauge.sinks import folders
 from gridgauge.sinks.workspace import new_folder
@@ -240,7 +239,7 @@ def remove_repeated_bytes(docs: DataFrame, matching: Matching = Matching()) -> D
 
     blocks = Blocks(keyed_texts(docs), total_bytes(docs))
     anchor_counts = blocks.census(lambda block: (_Block(block, matching).fragments().keys, None))
-    anchor_counts = stored(anchor_counts, "anchor_counts")
+    anchor_counts = anchor_counts.stored()
     verdicts = blocks.ask(
         lambda block, counts: _Block(block, matching).question(counts),
         "key long, start int, rank long, content binary",

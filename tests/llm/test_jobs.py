@@ -65,6 +65,23 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert bag(packed.collect()) == bag(docs.select("doc_id").collect())
 
 
+@pytest.mark.parametrize(
+    ("name", "lost"),
+    [
+        ("exact_dedup", [9001, 9004, 9008, None, None]),
+        ("near_dedup", [9002, 9003, 9005, 9008, None, None]),
+        ("substring_dedup", [9005, None]),
+        ("packing", []),
+    ],
+)
+def test_a_later_stage_copes_with_odd_rows_on_its_own(spark, tmp_path, name, lost):
+    rows = [(own, text and text.removesuffix(" and a little more")) for own, text in odd_rows()]
+    docs = frame(spark, rows, [*CLASHING, "kept", "changed", "text_sha256", "ids"])
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    assert name == "packing" or result.columns == docs.columns
+    assert bag(docs.select("doc_id").exceptAll(result.select("doc_id")).collect()) == bag(zip(lost))
+
+
 def test_the_pipeline_on_empty_tables(spark, tmp_path):
     for name in ("documents", "labels"):
         write_table(spark, tmp_path, name, [])

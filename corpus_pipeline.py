@@ -3,8 +3,8 @@
 Each stage takes the session, what the stage before it kept, and the data folder. All but the last
 return the columns that they were given, extra ones included.
 
-Null, empty and very short texts go in the first stage. Rows that repeat both id and text become one
-in the second. Null ids and nulls in other columns pass through, and no rows give none.
+Every stage reads whole texts of any length, lets null ids and nulls in other columns pass, and gives
+no rows for none. Rows count as repeated if both id and text are.
 """
 
 import argparse
@@ -22,26 +22,39 @@ from gridgauge.sinks.workspace import cleaned_up, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that pass the base rules and the trees learned from the labels."""
+    """Keep the documents that pass the base rules and the trees learned from the labels.
+
+    Null and empty texts go. Repeated rows stay or go together.
+    """
     model = quality.fit_quality_model(docs, load(spark, data_dir, "labels"))
     return quality.good_documents(docs, model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of identical texts, keep the one with the largest id."""
+    """Of identical texts, keep the one with the largest id.
+
+    A null text equals the empty one, a null id loses to any other, and repeated rows become one.
+    """
     dropped = exact_dedup.exact_copies(docs).where(~F.col("kept"))
     key = F.struct("doc_id", F.sha2(text_or_empty(), 256).alias("text_sha256"))
     return without(docs, key, dropped.select(F.struct("doc_id", "text_sha256")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each class of near copies, keep the one with the smallest id."""
+    """Of each class of near copies, keep the one with the smallest id.
+
+    Null, empty and blank texts form one class, a null id loses to any other, equal ids are decided
+    by a hash of the text, and repeated rows become one.
+    """
     dropped = order_minhash.near_copies(docs).where(~F.col("kept"))
     return without(docs, row_key(), dropped.select("row_key"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut the paragraphs and passages that earlier documents have; drop what is then empty."""
+    """Cut the paragraphs and passages that earlier documents have; drop what is then empty.
+
+    Texts that come null or empty stay, as do repeated rows. `n_chars` is counted anew.
+    """
     left = paragraph_dedup.documents_without_repeats(docs)
     if "n_chars" not in docs.columns:
         return left
@@ -49,7 +62,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize the documents and lay their pieces, with the ids, into sequences of 4096 tokens."""
+    """Tokenize the documents and lay their pieces, with the ids, into sequences of 4096 tokens.
+
+    A null or empty text is the end id alone, and repeated rows are packed as often as they occur.
+    """
     pieces = packing.pack(docs, vocabulary_path(BPE_TOKENIZER))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 

@@ -101,7 +101,9 @@ def _trimmed(docs: DataFrame, linker: Linker, passage_words: int | None) -> Data
     rows = docs.select(F.struct("*").alias("row"), row_key())
     before, changed = F.col("row.text"), F.col("paragraphs").isNotNull()
     cut = F.arrow_udf(_cut_texts, "string")(F.when(changed, before), "paragraphs", "passages")
-    return rows.join(_removals(docs, linker, passage_words), "row_key", "left").select(
+    # The removals grow with the corpus, so are never broadcast. Hashing spares sorting the texts.
+    removals = _removals(docs, linker, passage_words).hint("shuffle_hash")
+    return rows.join(removals, "row_key", "left").select(
         "row",
         F.coalesce(cut, before).alias("text"),
         changed.alias("changed"),

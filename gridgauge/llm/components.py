@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridgauge.llm.storage import stored, stores_only_its_result
+from gridgauge.sinks.workspace import release
 
 
 def _pointing_down(pairs: DataFrame, *more: str) -> DataFrame:
@@ -34,5 +35,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = stored(_pointing_down(links).withColumn("moved", F.lit(True)), "edges")
     while edges.where("moved").count():
-        edges = _contracted(edges)
+        edges, earlier = _contracted(edges), edges
+        release(earlier)
     return edges.select("node", F.col("other").alias("root"))

@@ -15,6 +15,7 @@ from gridgauge.llm.arrays import bounds_of, run_bounds
 
 # The arrays made from a text are some twenty times its size.
 CHUNK_BYTES = 4 << 20
+_ROW_BYTES = 32
 
 # Values by column name: Arrow arrays, numpy arrays or lists.
 Columns = Mapping[str, object]
@@ -26,9 +27,9 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
-def total_bytes(df: DataFrame, name: str = "text") -> int:
-    """The size of all values of a column together."""
-    return df.agg(F.sum(F.octet_length(name))).first()[0] or 0
+def total_bytes(docs: DataFrame) -> int:
+    """The size of all texts together, with an allowance per row so that empty ones count too."""
+    return docs.agg(F.sum(F.octet_length(text_or_empty()) + _ROW_BYTES)).first()[0] or 0
 
 
 def expose_package(spark: SparkSession) -> None:

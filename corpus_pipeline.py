@@ -3,8 +3,8 @@
 Each stage takes the session, what the stage before it kept, and the data folder. All but the last
 return the columns that they were given, extra ones included.
 
-Every stage reads whole texts of any length, lets null ids and nulls in other columns pass, and gives
-no rows for none. Rows count as repeated if both id and text are.
+Every stage reads whole texts of any length, lets null ids and nulls in other columns pass, and
+gives no rows for none. Rows count as repeated if both id and text are.
 """
 
 import argparse

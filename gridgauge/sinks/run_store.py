@@ -63,8 +63,7 @@ class RunStore:
         """The time of the newest run that has rows. The names decide, so no older run is opened."""
         publish.recover(self.spark, self.path)
         names = folders.list_names(self.spark, self.path)
-        matches = (re.fullmatch(RUN_NAME_PATTERN, name) for name in names)
-        times = sorted((to_utc(match[1]) for match in matches if match), reverse=True)
+        times = sorted(filter(None, map(_time_in, names)), reverse=True)
         return next((time for time in times if not self.read(time).isEmpty()), None)
 
     def read_latest(self) -> DataFrame:
@@ -85,5 +84,13 @@ class RunStore:
         return f"{folder}.csv" if folders.exists(self.spark, f"{folder}.csv") else folder
 
 
+def _time_in(name: str) -> datetime | None:
+    match = re.fullmatch(RUN_NAME_PATTERN, name)
+    try:
+        return match and to_utc(match[1])
+    except ValueError:
+        return None
+
+
 def _run_name(run_time: Column) -> Column:
     return F.concat(F.lit("prediccion_cpu_"), F.coalesce(utc_stamp(run_time), F.lit("undated")))

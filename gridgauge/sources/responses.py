@@ -18,7 +18,7 @@ _ANSWER = "status string, data struct<result: array<string>>"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
 }
 _EPOCH_RANGE = [to_micros(limit) // MICROS for limit in (datetime.min, datetime.max)]
 
@@ -71,9 +71,9 @@ def _is_one_object(text: Column) -> Column:
     The array must then go on with the text's own digest, which the text cannot contain.
     """
     digest = F.sha2(text, 256)
-    sealed = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
-    after_first = F.slice(F.from_json(sealed, "array<string>", _STRICT_JSON), 2, 2)
-    return text.rlike(r"\A\s*\{") & (after_first == F.array(digest))
+    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), digest, F.lit('"}]'))
+    seals = F.from_json(sealed, "array<struct<seal: string>>", _STRICT_JSON)["seal"]
+    return text.rlike(r"\A\s*\{") & (F.slice(seals, 2, 2) == F.array(digest))
 
 
 def _series(raw: Column, label: str) -> Column:

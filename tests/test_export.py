@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridgauge import schemas
 from gridgauge.history.upkeep import keyed_history
 from gridgauge.monitoring.backfill import export_requests, export_responses
-from gridgauge.monitoring.corrections import backfill_late_samples
+from gridgauge.monitoring.corrections import backfill_late_samples, late_corrections
 from gridgauge.monitoring.export import Exporter
 from gridgauge.monitoring.usage import CPU, MEMORY, history_from_definitions
 from gridgauge.operators.grids import RegularGrid
@@ -133,6 +133,8 @@ def test_late_samples_correct_the_history_but_not_the_archive(spark, tmp_path):
     history = keyed_history(spark, f"{tmp_path}/points")
     history.create(exporter.archive.read())
 
+    corrections = late_corrections(samples, exporter, second(600), 30)
+    assert "dynamicpruning" in corrections._jdf.queryExecution().executedPlan().toString()
     with stopping_at_move(3), pytest.raises(Stopped):
         backfill_late_samples(samples, exporter, history, second(600), 30, "monday")
     for _ in range(2):

@@ -174,6 +174,8 @@ def test_responses_without_pairs_are_classified(spark):
     }
     outcomes["unreadable"] += [good + tail for tail in (" x", "}", "]}", good, f",{good}")]
     outcomes["unreadable"] += [good + tail for tail in ('],"x":[1', '],"complete":true}', "]")]
+    malformed = ("NaN", "01", '"\\q"', "[1,]")
+    outcomes["unreadable"] += [good[:-1] + f',"x":{value}}}' for value in malformed]
     outcomes["unreadable"].append(good.replace('"', "'"))
     outcomes["empty"].append(good.replace("{", '{"x":1,"x":2,', 1))
     expected = [(text, outcome) for outcome, texts in outcomes.items() for text in texts]
@@ -182,7 +184,11 @@ def test_responses_without_pairs_are_classified(spark):
     assert_same_rows(rows_of(flat), [(*row, None, None, None, None, None) for row in expected])
 
 
-@pytest.mark.parametrize("extra", ["", '"x":1,"x":2,', '"x":"LONG",'])
+@pytest.mark.parametrize(
+    "extra",
+    ["", '"x":1,"x":2,', '"x":"LONG",', f'"x":{"[" * 3_000}{"9" * 3_000}{"]" * 3_000},'],
+    ids=["plain", "repeated", "long", "deep"],
+)
 def test_no_good_pair_is_lost_to_a_bad_sibling_a_repeated_key_or_size(spark, extra):
     series = '{"metric":[{"values":0}],"values":[[1,"1"],7,[2,"2"],{"a":[]},[3,"3"]]}'
     text = f'{{{extra}"status":"success","data":{{"result":[9,{series}]}}}}'

@@ -63,6 +63,21 @@ class _Fragments(NamedTuple):
         return arrays.ranges(self.starts, self.n_windows)
 
 
+def _anchors(spans: ByteSpans, length: int, share: float) -> np.ndarray:
+    """The anchor of the window at every place, from stretches about that `share` of its length."""
+    factors = odd_factors(max(1, int(share * length) // 8))
+    n_choices = length - 8 * len(factors) + 1
+    anchors = np.empty(max(len(spans.eights) - length, 0), np.uint64)
+    for start in range(0, len(anchors), _BYTES_IN_CACHE):
+        own = anchors[start : start + _BYTES_IN_CACHE]
+        eights = spans.eights[start : start + len(own) + length - 8] * factors[0]
+        eights ^= eights >> np.uint64(32)
+        count = len(own) + n_choices - 1
+        stretches = sum(eights[8 * n :][:count] * factor for n, factor in enumerate(factors))
+        own[:] = arrays.sliding_minima(stretches, n_choices)
+    return anchors
+
+
 class _Block:
     """A block's texts as one byte string, earliest document first."""
 
@@ -76,23 +91,9 @@ class _Block:
     def _documents_at(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self._bounds, places, "right") - 1
 
-    def _anchors(self) -> np.ndarray:
-        """The anchor of the window at every place, from stretches about half a window long."""
-        factors = odd_factors(max(1, self._length // 16))
-        n_choices = self._length - 8 * len(factors) + 1
-        anchors = np.empty(max(len(self._data) - self._length + 1, 0), np.uint64)
-        for start in range(0, len(anchors), _BYTES_IN_CACHE):
-            own = anchors[start : start + _BYTES_IN_CACHE]
-            eights = self._spans.eights[start : start + len(own) + self._length - 8] * factors[0]
-            eights ^= eights >> np.uint64(32)
-            count = len(own) + n_choices - 1
-            stretches = sum(eights[8 * n :][:count] * factor for n, factor in enumerate(factors))
-            own[:] = arrays.sliding_minima(stretches, n_choices)
-        return anchors
-
     def fragments(self) -> _Fragments:
         """All windows that lie inside one document."""
-        anchors = self._anchors()
+        anchors = _anchors(self._spans, self._length, share=0.5)
         window_ends = np.maximum(self._bounds[1:] - self._length + 1, self._bounds[:-1])
         cuts = arrays.sorted_distinct(np.r_[arrays.run_bounds(anchors), self._bounds, window_ends])
         inside = cuts[:-1] < window_ends[self._documents_at(cuts[:-1])]
@@ -202,6 +203,20 @@ def _repeated_windows(contents: pa.Array, ranks: np.ndarray, length: int, scratc
     return masks
 
 
+def _rivals(contents: pa.Array, keys: np.ndarray, length: int) -> np.ndarray:
+    """The fragments that may have a window in common with another: they share its anchors.
+
+    In a large corpus short anchors often meet by chance, so longer ones are tried as well.
+    """
+    candidates = arrays.repeated_places(keys)
+    text, bounds = arrays.bytes_of(contents.take(candidates))
+    n_windows = np.diff(bounds) - length + 1
+    anchors = _anchors(ByteSpans(text), length, share=0.8)[arrays.ranges(bounds[:-1], n_windows)]
+    owners = np.repeat(candidates, n_windows)
+    firsts = arrays.run_bounds(anchors + owners.astype(np.uint64))[:-1]
+    return arrays.sorted_distinct(owners[firsts[arrays.repeated_places(anchors[firsts])]])
+
+
 def _judge_shard(entries: Arrays, length: int, scratch: Scratch) -> tuple[np.ndarray, Columns]:
     encoded, ranks = entries["content"].dictionary_encode(), entries["rank"].to_numpy()
     numbers, contents = encoded.indices.to_numpy(), encoded.dictionary
@@ -209,8 +224,7 @@ def _judge_shard(entries: Arrays, length: int, scratch: Scratch) -> tuple[np.nda
     np.minimum.at(least, numbers, ranks)
     keys[numbers] = entries["key"].to_numpy()
 
-    # Only fragments with the same anchor can have a window in common.
-    rivals, masks = arrays.repeated_places(keys), np.zeros(len(contents), np.uint64)
+    rivals, masks = _rivals(contents, keys, length), np.zeros(len(contents), np.uint64)
     masks[rivals] = _repeated_windows(contents.take(rivals), least[rivals], length, scratch)
 
     n_windows = np.diff(arrays.bytes_of(contents)[1]) - length + 1

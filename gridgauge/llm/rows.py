@@ -28,6 +28,8 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, key: Column, dropped_keys: DataFrame) -> DataFrame:
-    """One row of `docs`, with all its columns, for each `key` that is not among those dropped."""
-    rows = docs.select(F.struct("*").alias("row"), key.alias("key")).dropDuplicates(["key"])
-    return rows.join(dropped_keys.toDF("key").distinct(), "key", "left_anti").select("row.*")
+    """One row of `docs`, with all its columns, for each struct `key` that is not dropped."""
+    # As text, the keys of both sides have one type, so the join reuses the shuffle before it.
+    rows = docs.select(F.struct("*").alias("row"), F.to_json(key).alias("key"))
+    dropped = dropped_keys.select(F.to_json(dropped_keys[0]).alias("key")).distinct()
+    return rows.dropDuplicates(["key"]).join(dropped, "key", "left_anti").select("row.*")

@@ -8,8 +8,10 @@ import pytest
 import corpus_pipeline
 from gridgauge.llm import queries
 from gridgauge.llm.__main__ import main
+from gridgauge.llm.rows import row_key, without
 from gridgauge.llm.storage import stored
 from gridgauge.llm.tables import TABLES
+from tests.helpers import settings
 from tests.llm.corpora import CLASHING, bag, frame, odd_rows, prose
 
 
@@ -82,6 +84,14 @@ def test_a_later_stage_copes_with_odd_rows_on_its_own(spark, tmp_path, name, los
     assert bag(docs.select("doc_id").exceptAll(result.select("doc_id")).collect()) == bag(zip(lost))
 
 
+def test_dropping_rows_shuffles_the_texts_once(spark):
+    docs = stored(frame(spark, odd_rows()), "docs")
+    dropped = stored(docs.select(row_key()), "dropped")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = without(docs, row_key(), dropped)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_the_pipeline_on_empty_tables(spark, tmp_path):
     for name in ("documents", "labels"):
         write_table(spark, tmp_path, name, [])

@@ -36,6 +36,9 @@ VERDICTS = (
     "base_failed boolean, kept boolean, quality_score double"
 )
 
+# No statistic looks beyond its own text, so small chunks lose nothing and need less memory.
+_CHUNK_BYTES = 1 << 20
+
 # The bytes behind each count. A UTF-8 code point has exactly one byte outside 0x80 to 0xBF.
 _COUNTED_BYTES = {
     "word_chars": bytes({*range(0x80), *range(0xC0, 0x100)} - {*string.whitespace.encode()}),
@@ -127,7 +130,8 @@ def fit_quality_model(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    features = measured(docs.sparkSession, _feature_lists, "features array<double>")["features"]
+    schema = "features array<double>"
+    features = measured(docs.sparkSession, _feature_lists, schema, _CHUNK_BYTES)["features"]
     examples = (
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
@@ -154,7 +158,7 @@ def _verdicts(docs: DataFrame, model: Forest, min_score: float) -> dict[str, Col
         kept = ~failed & (score >= min_score)
         return {**counts, "base_failed": failed, "kept": kept, "quality_score": score}
 
-    return measured(docs.sparkSession, judge, VERDICTS)
+    return measured(docs.sparkSession, judge, VERDICTS, _CHUNK_BYTES)
 
 
 def with_quality(docs: DataFrame, model: Forest, min_score: float = 0.5) -> DataFrame:

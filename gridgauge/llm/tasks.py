@@ -109,7 +109,10 @@ def converted(
 
 
 def measured(
-    spark: SparkSession, measure: Callable[[pa.Array], Columns], schema: str
+    spark: SparkSession,
+    measure: Callable[[pa.Array], Columns],
+    schema: str,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> dict[str, Column]:
     """The columns that `measure` derives from each row's `text`, in one trip to Python."""
     expose_package(spark)
@@ -117,7 +120,7 @@ def measured(
 
     @F.arrow_udf(fields)
     def measure_texts(texts: pa.Array) -> pa.Array:
-        pieces = chunk_slices(texts) or [slice(0)]
+        pieces = chunk_slices(texts, chunk_bytes) or [slice(0)]
         return pa.concat_arrays([make(measure(texts[rows])).to_struct_array() for rows in pieces])
 
     result = measure_texts(text_or_empty())

@@ -3,28 +3,41 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridgauge.llm.storage import stored, stores_only_its_result
-from gridgauge.sinks.workspace import release
+from gridgauge.llm.storage import shuffles_released, stored
+from gridgauge.sinks.workspace import materialize_and_measure, release
 
 
-def _pointing_down(pairs: DataFrame, *more: str) -> DataFrame:
+def _pointing_down(pairs: DataFrame) -> DataFrame:
     ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
-    return pairs.where(F.col("node") != F.col("other")).select(*ends, *more).distinct()
+    return pairs.where(F.col("node") != F.col("other")).select(*ends)
 
 
-@stores_only_its_result
-def _contracted(edges: DataFrame) -> DataFrame:
-    """Hook every node to its least neighbour, skip a generation, and move other edges up."""
-    # Stored parents make these plain joins, whose hot keys adaptive execution can split.
-    parents = stored(edges.groupBy("node").agg(F.min("other").alias("parent")), "parents")
+def _parents(edges: DataFrame) -> tuple[DataFrame, bool]:
+    """Each node's least lower neighbour, and whether the graph is nothing but stars by now."""
+    ends = edges.selectExpr("stack(2, node, other, other, NULL) AS (node, lower)")
+    has_higher = F.some(F.col("lower").isNull())
+    nodes = ends.groupBy("node").agg(
+        F.min("lower").alias("parent"),
+        (has_higher | (F.min("lower") != F.max("lower"))).alias("unsettled"),
+    )
+    with shuffles_released(edges.sparkSession):
+        parents, (n_unsettled,) = materialize_and_measure(
+            nodes.where(F.col("parent").isNotNull()), "parents", F.count_if("unsettled")
+        )
+    return parents, not n_unsettled
+
+
+def _contracted(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    """Hook every node to its parent's parent, and move its other edges up a generation."""
+    # Both sides are stored tables, so adaptive execution can split the hot keys of these joins.
+    parents = parents.select("node", "parent")
     joined = edges.join(parents, "node").join(parents.toDF("other", "beyond"), "other", "left")
     is_hook = F.col("other") == F.col("parent")
     moved = joined.select(
         F.when(is_hook, F.col("node")).otherwise(F.col("parent")).alias("node"),
         F.coalesce("beyond", "other").alias("other"),
-        (~is_hook | F.col("beyond").isNotNull()).alias("moved"),
     )
-    return _pointing_down(moved, "moved")
+    return _pointing_down(moved)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -33,8 +46,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     Roots get no row. The number of edges never grows, and even a long chain settles in a
     logarithmic number of passes (Liu and Tarjan, "Simple Concurrent Connected Components").
     """
-    edges = stored(_pointing_down(links).withColumn("moved", F.lit(True)), "edges")
-    while edges.where("moved").count():
-        edges, earlier = _contracted(edges), edges
+    edges = stored(_pointing_down(links).distinct(), "edges")
+    while True:
+        parents, settled = _parents(edges)
+        if settled:
+            release(edges)
+            return parents.select("node", F.col("parent").alias("root"))
+        edges, earlier = stored(_contracted(edges, parents), "edges"), edges
         release(earlier)
-    return edges.select("node", F.col("other").alias("root"))
+        release(parents)

@@ -123,7 +123,7 @@ class Linker:
         schema = f"{given}, node binary, cells array<long>, crowded boolean"
         return blocks.map(place, schema, blocks.census(keys_and_names))
 
-    def _placed_by_prefix(self, texts: DataFrame) -> DataFrame:
+    def _placed_by_prefix(self, texts: DataFrame, n_bytes: int) -> DataFrame:
         """Give distinct texts the cells and families of their rarest shingles."""
 
         def all_shingles(block: Arrays) -> tuple:
@@ -147,7 +147,7 @@ class Linker:
                 "bucket_sizes": _chosen(buckets.counts, crowded, bounds),
             }
 
-        blocks = Blocks(texts, total_bytes(texts))
+        blocks = Blocks(texts, n_bytes)
         frequencies = blocks.census(all_shingles)
         schema = (
             "node binary, text string, rank long, size long, n_common long, cells array<long>, "
@@ -157,20 +157,15 @@ class Linker:
 
     def _links(self, placed: DataFrame) -> DataFrame:
         crowded = placed.where("crowded").select("node", "text")
-        if not crowded.count():
-            return self._cell_links(placed)
-        again = stored(self._placed_by_prefix(crowded.dropDuplicates(["node"])), "crowded")
-        cell_links = self._cell_links(placed.unionByName(again, allowMissingColumns=True))
-        return cell_links.unionByName(self._family_links(again))
-
-    def _cell_links(self, placed: DataFrame) -> DataFrame:
-        cell = F.explode(F.array_distinct("cells")).alias("cell")
-        members = placed.select("node", "text", cell).withColumns(
-            {"tile": F.lit(0), "attached": F.lit(False)}
-        )
-        return self._verified(members).select("node", "other")
-
-    def _family_links(self, placed: DataFrame) -> DataFrame:
+        if not (n_bytes := total_bytes(crowded)):
+            return self._verified(_cell_members(placed))
+        again = stored(self._placed_by_prefix(crowded.dropDuplicates(["node"]), n_bytes), "crowded")
+        with_typical, stray_tiles = self._families(again)
+        cells = _cell_members(placed.unionByName(again, allowMissingColumns=True))
+        return with_typical.unionByName(self._verified(cells.union(stray_tiles[cells.columns])))
+
+    def _families(self, placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The links within each family's tiles, and the pairs of tiles that its strays need."""
         family, attached = F.col("cell"), F.col("attached")
         members = placed.withColumn("cell", F.explode(F.array_distinct("families")))
 
@@ -200,7 +195,7 @@ class Linker:
         partner = F.explode(_up_to(F.when(attached, n_stray).otherwise(n_stray + n_other)))
         pair = F.shiftleft(F.least(own, "partner"), 32) + F.greatest(own, "partner")
         paired = hopeful.withColumn("partner", partner).withColumn("tile", pair)
-        return with_typical.unionByName(self._verified(paired)).select("node", "other")
+        return with_typical, paired
 
     def _n_tiles(self, n_members: Column) -> Column:
         return F.ceil(n_members / self.tile_size)
@@ -241,6 +236,13 @@ class Linker:
         return map_batches(in_order, verify, schema)
 
 
+def _cell_members(placed: DataFrame) -> DataFrame:
+    """A cell is one tile, with a number that no family's tile has."""
+    cell = F.explode(F.array_distinct("cells")).alias("cell")
+    members = placed.select("node", "text", cell)
+    return members.withColumns({"tile": F.lit(-1), "attached": F.lit(False)})
+
+
 def _from_first(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """How many elements each list has from its first flagged one on."""
     so_far = bounds_of(flags)

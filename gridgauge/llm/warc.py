@@ -110,7 +110,8 @@ def write_archives(
 
     Of the pages with one payload of at least `min_revisit_bytes`, that with the largest id is the
     response and the others revisit it. Responses are framed in chunks, and long ones are split
-    into segments, which may end up in different files. The folder appears whole or not at all.
+    into segments, which may end up in different files. Each record is a gzip member, as tools that
+    index archives expect. The folder appears whole or not at all.
 
     A null `html` is an empty payload and a null `url` is `about:blank`. A null id ranks below all
     others. Repeated rows are written as often as they occur, under one record id. No rows give an
@@ -133,32 +134,30 @@ def write_archives(
 
     def serialize(batches: Batches) -> Iterator[Columns]:
         made = (r for page in rows_of(batches, *columns) for r in _page_records(page, date, layout))
-        return _in_batches(({"record": record} for record in made), "record")
+        return _in_batches(({"line": warc_format.gzip_member(r)[:-1]} for r in made), "line")
 
     with cleaned_up(spark):
         planned = rows.join(stored(shared_payloads, "shared_payloads"), "content", "left")
         planned = planned.withColumn("revisits", revisits).select(columns)
-        _write_files(map_batches(planned, serialize, "record binary"), folder, layout)
+        _write_files(map_batches(planned, serialize, "line binary"), folder, layout)
 
 
-def _write_files(records: DataFrame, folder: str, layout: Layout) -> None:
-    """Spark's text writer copies bytes unchanged, and commits each task's files exactly once."""
-    spark = records.sparkSession
+def _write_files(lines: DataFrame, folder: str, layout: Layout) -> None:
+    """Spark's text writer copies bytes unchanged, and commits each task's files exactly once.
+
+    It insists on a separator, so each `line` is a gzip member without its closing zero byte.
+    """
+    spark = lines.sparkSession
     if folders.exists(spark, folder):
         raise FileExistsError(folder)
-    options = {
-        "lineSep": warc_format.END_OF_RECORD,
-        "maxRecordsPerFile": layout.records_per_file,
-        "compression": "gzip",
-        "zlib.compress.level": "BEST_SPEED",
-    }
+    options = {"lineSep": "\0", "maxRecordsPerFile": layout.records_per_file, "compression": "none"}
     staging = folders.make_unique(spark, folders.parent_and_name(spark, folder)[0], "_staging")
     try:
         parts = f"{staging}/parts"
         with shuffles_released(spark):
-            records.select(F.col("record").cast("string")).write.options(**options).text(parts)
+            lines.select(F.col("line").cast("string")).write.options(**options).text(parts)
         for name in folders.list_names(spark, parts):
-            folders.move(spark, f"{parts}/{name}", f"{parts}/{name.replace('.txt', '.warc')}")
+            folders.move(spark, f"{parts}/{name}", f"{parts}/{name.replace('.txt', '.warc.gz')}")
         folders.move(spark, parts, folder)
     finally:
         folders.discard(spark, staging)

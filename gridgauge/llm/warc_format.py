@@ -5,8 +5,8 @@ import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
-END_OF_RECORD = "\r\n\r\n"
-
+_END_OF_RECORD = b"\r\n\r\n"
+_GZIP_FRAMING = zlib.MAX_WBITS | 16
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
@@ -19,12 +19,22 @@ class Damaged(ValueError):
 
 
 def record(headers: Mapping[str, object], block: bytes) -> bytes:
-    """A record up to, but without, `END_OF_RECORD`. Null headers are left out."""
+    """A record up to the end of its block. Null headers are left out."""
     lines = [f"{name}: {value}" for name, value in headers.items() if value is not None]
     head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""])
     return head.encode() + block
 
 
+def gzip_member(record: bytes) -> bytes:
+    """A `record`, closed and compressed on its own so that readers can seek to it.
+
+    The last byte is always zero. It is the top byte of the member's size, so a record of 16 MiB or
+    more is followed by an empty member.
+    """
+    member = zlib.compress(record + _END_OF_RECORD, zlib.Z_BEST_SPEED, _GZIP_FRAMING)
+    return member + zlib.compress(b"", wbits=_GZIP_FRAMING) if member[-1] else member
+
+
 def chunked(payload: bytes, chunk_bytes: int) -> bytes:
     """A payload in chunked transfer framing."""
     parts = [payload[start : start + chunk_bytes] for start in range(0, len(payload), chunk_bytes)]

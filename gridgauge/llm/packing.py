@@ -13,17 +13,9 @@ from pyspark.sql import functions as F
 
 from gridgauge.llm.arrays import as_binaries, bounds_of, owners_of, ranges
 from gridgauge.llm.bpe import ID, WordBpe, shared_codec
-from gridgauge.llm.tasks import (
-    CHUNK_BYTES,
-    Batches,
-    Columns,
-    chunks,
-    map_batches,
-    text_or_empty,
-    total_bytes,
-)
+from gridgauge.llm.id_ranges import sorted_into_ranges
+from gridgauge.llm.tasks import CHUNK_BYTES, Batches, Columns, chunks, map_batches, text_or_empty
 from gridgauge.llm.words import Words
-from gridgauge.session import shuffle_partitions
 
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -158,16 +150,14 @@ def pack(docs: DataFrame, tokenizer_file: str, packing: Packing = Packing()) ->
     `start` in the document and its `offset` in the sequence. Reading the pieces by `sequence_id`
     and `offset` gives all documents in order of `doc_id`.
 
-    The one shuffle makes ranges of ids, which tasks stream through a run at a time; the cuts are
-    optimal within each run. Spark samples the ranges anew for every job, so store the result
-    rather than computing it twice.
+    The texts are shuffled once into ranges of ids, which tasks stream through a run at a time; the
+    cuts are optimal within each run. The same input and settings always give the same pieces.
 
     A null or empty text is the end id alone, and a text of any length spans as many sequences as
     it needs. Null ids come first, rows with equal ids are ordered by a hash of their texts, and
     repeated rows are packed as often as they occur. No rows give none. Other columns are ignored.
     """
-    spark = docs.sparkSession
-    codec = shared_codec(spark, tokenizer_file)
+    codec = shared_codec(docs.sparkSession, tokenizer_file)
 
     def pack_range(batches: Batches) -> Iterator[Columns]:
         next_sequence = TaskContext.get().partitionId() << 32
@@ -177,12 +167,9 @@ def pack(docs: DataFrame, tokenizer_file: str, packing: Packing = Packing()) ->
             yield _pieces(run, cuts, next_sequence)
             next_sequence += len(cuts) - 1
 
-    # Every range ends in a partly filled sequence, so none is made smaller than a chunk.
-    n_ranges = min(shuffle_partitions(spark), total_bytes(docs) // CHUNK_BYTES + 1)
     rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    order = ["doc_id", F.xxhash64("text")]
-    in_order = rows.repartitionByRange(n_ranges, *order).sortWithinPartitions(*order)
-    return map_batches(in_order, pack_range, PIECES)
+    # Every range ends in a partly filled sequence, so none is made much smaller than a chunk.
+    return map_batches(sorted_into_ranges(rows, CHUNK_BYTES), pack_range, PIECES)
 
 
 def sequences(pieces: DataFrame, window: int = Packing.window, pad_id: int = 0) -> DataFrame:

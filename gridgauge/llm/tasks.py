@@ -27,9 +27,14 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def text_bytes() -> Column:
+    """The size of a row's `text`, with an allowance so that empty ones count too."""
+    return F.octet_length(text_or_empty()) + _ROW_BYTES
+
+
 def total_bytes(docs: DataFrame) -> int:
-    """The size of all texts together, with an allowance per row so that empty ones count too."""
-    return docs.agg(F.sum(F.octet_length(text_or_empty()) + _ROW_BYTES)).first()[0] or 0
+    """The `text_bytes` of all rows together."""
+    return docs.agg(F.sum(text_bytes())).first()[0] or 0
 
 
 def expose_package(spark: SparkSession) -> None:

@@ -177,3 +177,15 @@ def test_a_sequence_whose_length_is_a_power_of_two_is_not_padded(spark):
     pieces = packing.pack(frame(spark, [(2, "c"), (1, "a b c d e")]), tokenizer_file())
     (only,) = packing.sequences(pieces).collect()
     assert unpacked(only.ids) == [*ids_of("a b c d e"), 2, *ids_of("c"), 2]
+
+
+def test_packing_cuts_alike_however_the_input_is_laid_out(spark, monkeypatch):
+    monkeypatch.setattr(packing, "CHUNK_BYTES", 1000)
+    rng = random.Random(9)
+    docs = frame(spark, [(number, prose(rng, rng.randint(1, 30))) for number in range(4000)])
+    first, second = (
+        packing.pack(docs.repartition(n_partitions), tokenizer_file()).collect()
+        for n_partitions in (2, 7)
+    )
+    assert len({piece.sequence_id >> 32 for piece in first}) == 4
+    assert bag(first) == bag(second)

@@ -78,20 +78,21 @@ class Linker:
     largest_plain_bucket: int = 48
     tile_size: int = 256
 
-    def classes(self, rows: DataFrame, n_bytes: int) -> DataFrame:
+    def classes(self, rows: DataFrame, n_bytes: int, weight: Column | int = 1) -> DataFrame:
         """Replace each row's `text` by `first`, the least `row_key` in its class, and `class_size`.
 
-        `n_bytes` is about the size of all texts.
+        `n_bytes` is about the size of all texts. A row adds its `weight` to the size of its class.
         """
+        weight = F.lit(weight).cast("long")
         own = [name for name in rows.columns if name != "text"]
         placed = stored(self._placed_by_sketch(rows, n_bytes), "placed")
         members = placed.where(F.col("node").isNotNull()).select(*own, "node")
         rooted = members.join(connected_components(self._links(placed)), "node", "left")
         rooted = stored(rooted.select(*own, F.coalesce("root", "node").alias("root")), "rooted")
-        summary = F.min("row_key").alias("first"), F.count("*").alias("class_size")
+        summary = F.min("row_key").alias("first"), F.sum(weight).alias("class_size")
         classes = stored(rooted.groupBy("root").agg(*summary), "classes")
         alone = placed.where(F.col("node").isNull()).select(
-            *own, F.col("row_key").alias("first"), F.lit(1).cast("long").alias("class_size")
+            *own, F.col("row_key").alias("first"), weight.alias("class_size")
         )
         return rooted.join(classes, "root").drop("root").unionByName(alone)
 

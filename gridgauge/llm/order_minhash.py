@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from gridgauge.llm.arrays import owners_of, places_in_runs, repeated_places
 from gridgauge.llm.hashing import mix, odd_factors
 from gridgauge.llm.linking import Linker
-from gridgauge.llm.rows import id_in, keyed_texts
+from gridgauge.llm.rows import DistinctRows, id_in
 from gridgauge.llm.similarity import Shingled, Similarity
 from gridgauge.llm.storage import stores_only_its_result
-from gridgauge.llm.tasks import total_bytes
 
 
 def _occurrence_labelled(shingles: np.ndarray, owners: np.ndarray) -> np.ndarray:
@@ -74,7 +73,9 @@ def near_copies(docs: DataFrame, linker: Linker = NEAR_COPIES) -> DataFrame:
     Rows that repeat both id and text all count towards the size and get the same verdict. No rows
     give none. Other columns are ignored.
     """
-    return linker.classes(keyed_texts(docs), total_bytes(docs)).select(
+    distinct = DistinctRows(docs)
+    classes = linker.classes(distinct.rows, distinct.n_bytes, F.col("n_copies"))
+    return distinct.for_every_copy(classes).select(
         "doc_id",
         id_in("first").alias("class_id"),
         "class_size",

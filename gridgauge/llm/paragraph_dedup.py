@@ -13,10 +13,9 @@ from gridgauge.llm.arrays import bounds_of
 from gridgauge.llm.hashing import mix, odd_factors
 from gridgauge.llm.linking import Linker
 from gridgauge.llm.passages import repeated_passages
-from gridgauge.llm.rows import keyed_texts, row_key
+from gridgauge.llm.rows import DistinctRows, row_key
 from gridgauge.llm.similarity import Shingled, Similarity
 from gridgauge.llm.storage import stored, stores_only_its_result
-from gridgauge.llm.tasks import total_bytes
 
 
 @dataclass(frozen=True)
@@ -56,7 +55,8 @@ NEAR_PARAGRAPHS = Linker(MinHashBands.tuned(0.8), Similarity(5, min_jaccard=0.8)
 @stores_only_its_result
 def _removals(docs: DataFrame, linker: Linker, passage_words: int | None) -> DataFrame:
     """For each `row_key` that loses something: paragraph numbers, and passages as byte offsets."""
-    texts, n_bytes = keyed_texts(docs), total_bytes(docs)
+    distinct = DistinctRows(docs)
+    texts, n_bytes = distinct.rows, distinct.n_bytes
     found = docs.sparkSession.createDataFrame([], "start long, end long")
     if passage_words:
         found = stored(repeated_passages(texts, n_bytes, passage_words), "passages")

@@ -4,7 +4,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridgauge.llm.tasks import text_or_empty
+from gridgauge.llm.storage import stored
+from gridgauge.llm.tasks import text_bytes, text_or_empty
 
 ROW_KEY = "row_key struct<rank: long, digest: long>"
 
@@ -22,9 +23,33 @@ def id_in(key: str) -> Column:
     return F.nullif(F.col(key)["rank"], F.lit(_RANK_OF_NULL))
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
-    """Just `doc_id`, `row_key` and a non-null `text`."""
-    return docs.select(F.col("doc_id").cast("long"), row_key(), text_or_empty().alias("text"))
+class DistinctRows:
+    """A table's distinct `rows` of `doc_id`, `row_key`, non-null `text` and `n_copies`.
+
+    Blocks are dealt by content, so all copies of a repeated row would meet in one. Merging them
+    first is an aggregate, which shrinks even a third of the table to one row per task. Its shuffle
+    of the texts is spared where no row is repeated. `n_bytes` is the size of the distinct texts.
+    """
+
+    def __init__(self, docs: DataFrame):
+        keyed = docs.select(F.col("doc_id").cast("long"), row_key(), text_or_empty().alias("text"))
+        n_copies = F.count("*").alias("n_copies")
+        sizes = keyed.groupBy("row_key").agg(F.max(text_bytes()).alias("n_bytes"), n_copies)
+        self.n_bytes, self._n_repeated = sizes.agg(
+            F.zeroifnull(F.sum("n_bytes")), F.count_if(F.col("n_copies") > 1)
+        ).first()
+        self._all_keys = keyed.select("row_key")
+        if self._n_repeated:
+            self.rows = keyed.groupBy(*keyed.columns).agg(n_copies)
+        else:
+            self.rows = keyed.withColumn("n_copies", F.lit(1).cast("long"))
+
+    def for_every_copy(self, results: DataFrame) -> DataFrame:
+        """Repeat the result of each `row_key` as often as the table has that row."""
+        if not self._n_repeated:
+            return results
+        # Both sides are plain scans, so adaptive execution can split the partition of a hot key.
+        return self._all_keys.join(stored(results, "distinct"), "row_key").select(results.columns)
 
 
 def without(docs: DataFrame, key: Column, dropped_keys: DataFrame) -> DataFrame:

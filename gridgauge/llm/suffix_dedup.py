@@ -20,9 +20,9 @@ from gridgauge.llm import arrays
 from gridgauge.llm.blocks import Arrays, Blocks, Census
 from gridgauge.llm.hashing import ByteSpans, mix, odd_factors
 from gridgauge.llm.induced_sorting import MAX_LCP, sorted_suffixes
-from gridgauge.llm.rows import keyed_texts
+from gridgauge.llm.rows import ROW_KEY, DistinctRows
 from gridgauge.llm.spill import Scratch
-from gridgauge.llm.tasks import Columns, total_bytes
+from gridgauge.llm.tasks import Columns
 from gridgauge.sinks import folders
 from gridgauge.sinks.workspace import new_folder
 
@@ -84,7 +84,8 @@ class _Block:
     def __init__(self, block: Arrays, matching: Matching):
         rank, digest = (block["row_key"].field(name).to_numpy() for name in ("rank", "digest"))
         order = np.lexsort([digest, rank])
-        self._doc_ids, self._ranks = block["doc_id"].take(order), rank[order]
+        self._identity = {name: block[name].take(order) for name in ("doc_id", "row_key")}
+        self._ranks = rank[order]
         self._data, self._bounds = arrays.bytes_of(block["text"].take(order))
         self._spans, self._matching, self._length = ByteSpans(self._data), matching, matching.length
 
@@ -165,7 +166,7 @@ class _Block:
         kept_bounds = self._bounds - arrays.bounds_of(ends - starts)[span_bounds]
         offsets = [places - self._bounds[documents] for places in (starts, ends)]
         return {
-            "doc_id": self._doc_ids,
+            **self._identity,
             "n_bytes": np.diff(self._bounds),
             "removed": arrays.as_lists(
                 pa.StructArray.from_arrays(offsets, ["start", "end"]), span_bounds
@@ -251,7 +252,8 @@ def remove_repeated_bytes(docs: DataFrame, matching: Matching = Matching()) -> D
         with Scratch(spill_folder, matching.memory_items) as scratch:
             return _judge_shard(entries, matching.length, scratch)
 
-    blocks = Blocks(keyed_texts(docs), total_bytes(docs))
+    distinct = DistinctRows(docs)
+    blocks = Blocks(distinct.rows.drop("n_copies"), distinct.n_bytes)
     anchor_counts = blocks.census(lambda block: (_Block(block, matching).fragments().keys, None))
     anchor_counts = anchor_counts.stored()
     verdicts = blocks.ask(
@@ -261,9 +263,10 @@ def remove_repeated_bytes(docs: DataFrame, matching: Matching = Matching()) -> D
         "start int, repeated long",
         anchor_counts,
     )
-    return blocks.map(
+    results = blocks.map(
         lambda block, *answers: _Block(block, matching).result(*answers),
-        RESULT,
+        f"{ROW_KEY}, {RESULT}",
         anchor_counts,
         verdicts,
     )
+    return distinct.for_every_copy(results).drop("row_key")

@@ -70,6 +70,7 @@ class WordBpe:
 
         names = {number: name for name, number in (vocabulary | specials).items()}
         self._names = pa.array([names.get(number) for number in range(max(names) + 2)])
+        self._recent = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def _plain_pieces(self, words: pa.Array) -> pa.Array:
         """The pieces of many words that need nothing but lower case, from one search."""
@@ -99,9 +100,7 @@ class WordBpe:
         special = self._special_ids.take(pc.index_in(pieces, self._special_pieces))
         return pc.coalesce(special, as_binaries(ids.astype(ID), id_bounds))
 
-    def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words, and each word's bounds in them. Repeats are worked out once."""
-        numbers, distinct = words.numbered()
+    def _word_ids(self, distinct: pa.Array) -> pa.Array:
         plain = pc.match_substring_regex(distinct, _PLAIN_WORD)
         for name in self._special_names:
             plain = pc.and_not(plain, pc.match_substring(distinct, name))
@@ -113,8 +112,20 @@ class WordBpe:
 
         pieces = by_word.flatten().dictionary_encode()
         data, bounds = bytes_of(self._piece_ids(pieces.dictionary).take(pieces.indices))
-        word_ids = as_binaries(data, bounds[by_word.offsets.to_numpy()])
-        data, bounds = bytes_of(word_ids.take(rows[numbers]))
+        return as_binaries(data, bounds[by_word.offsets.to_numpy()]).take(rows)
+
+    def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and each word's bounds in them.
+
+        Repeats are worked out once, and the words of the call before are not worked out again.
+        """
+        numbers, distinct = words.numbered()
+        recent_words, recent_ids = self._recent
+        word_ids = recent_ids.take(pc.index_in(distinct, recent_words))
+        is_new = word_ids.is_null()
+        word_ids = pc.replace_with_mask(word_ids, is_new, self._word_ids(distinct.filter(is_new)))
+        self._recent = distinct, word_ids
+        data, bounds = bytes_of(word_ids.take(numbers))
         return data.view(ID), bounds // ID.itemsize
 
     def encode(self, texts: pa.Array) -> pa.Array:

@@ -18,6 +18,8 @@ from gridgauge.llm.arrays import bounds_of
 _UNMERGED = _NO_TOKEN = -1
 # Few sequences are longer than this, too few to be worth a set of array operations per symbol.
 _LONGEST_IN_LOCKSTEP = 32
+# A prime, so that keys made of two numbers spread evenly.
+_N_SLOTS = 524_287
 
 
 class _Memo(dict):
@@ -25,6 +27,7 @@ class _Memo(dict):
 
     def __init__(self, function: Callable[[int], int], capacity: int = 500_000):
         self._function, self._capacity = function, capacity
+        self._slots = np.full((_N_SLOTS, 2), -1)
 
     def __missing__(self, key: int) -> int:
         if len(self) >= self._capacity:
@@ -33,8 +36,15 @@ class _Memo(dict):
         return value
 
     def of_all(self, keys: np.ndarray) -> np.ndarray:
-        numbers, distinct = pd.factorize(keys)
-        return np.fromiter(map(self.__getitem__, distinct.tolist()), np.int64)[numbers]
+        """Each slot keeps a recent key and its value, so most keys never reach Python."""
+        slots = keys % _N_SLOTS
+        held, values = self._slots.take(slots, axis=0).T
+        missed = np.flatnonzero(held != keys)
+        numbers, distinct = pd.factorize(keys[missed])
+        values[missed] = np.fromiter(map(self.__getitem__, distinct.tolist()), np.int64)[numbers]
+        one_per_slot = missed[np.unique(slots[missed], return_index=True)[1]]
+        self._slots[slots[one_per_slot]] = np.c_[keys[one_per_slot], values[one_per_slot]]
+        return values
 
 
 class PrefixEncoder:

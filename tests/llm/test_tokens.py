@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from gridgauge.llm import bpe, packing, token_counts
+from gridgauge.llm import bpe, packing, prefix_bpe, token_counts
 from gridgauge.llm.prefix_bpe import PrefixEncoder
 from gridgauge.llm.storage import vocabulary_path
 from gridgauge.llm.tables import PIECE_VOCABULARY
@@ -63,6 +63,14 @@ def test_all_kinds_of_characters_are_encoded_as_by_the_library(codec):
     assert list(map(unpacked, found)) == list(map(ids_of, texts))
 
 
+@pytest.mark.parametrize("n_slots", [3, 1009])
+def test_what_a_codec_remembers_changes_no_id(codec, monkeypatch, n_slots):
+    monkeypatch.setattr(prefix_bpe, "_N_SLOTS", n_slots)
+    first, second = (prose(random.Random(seed + n_slots), 300) for seed in (1, 2))
+    for text in [first, first, f"{second} {first.upper()} {first}", "", second]:
+        assert unpacked(codec.encode(pa.array([text]))[0].as_py()) == ids_of(text)
+
+
 def test_unknown_ids_are_skipped_in_decoding(codec):
     ids = [320, 60_000, 49_407, 2]
     found = codec.decode(pa.array([b"", np.array(ids, "<u4").tobytes()])).to_pylist()

@@ -72,7 +72,6 @@ class ColdStore:
             dated.write.parquet(staging, partitionBy="cold_month")
 
         publish.write_once(spark, f"{self.path}/move={move}", store)
-        for entry in self.archive.entries().keys() & entries:
-            publish.retire(spark, live, entry)
+        publish.retire_all(spark, live, self.archive.entries().keys() & entries)
         publish.retire(spark, live, f"{_PLANS}/{move}")
         return len(entries)

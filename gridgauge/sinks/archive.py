@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridgauge.functions.evaluation import fields_once
 from gridgauge.schemas import HISTORY, LONG, TEXT, layout
 from gridgauge.session import shuffle_partitions
 from gridgauge.sinks import folders, publish
@@ -119,7 +120,7 @@ class WindowArchive:
         """The rows of the windows in some files and folders of the archive."""
         paths = [f"{self.path}/{entry}" for entry in entries]
         rows = csv_reader(self.spark, HISTORY).load(paths, recursiveFileLookup=True)
-        return _with_identity(rows).select(*self._identity.names, *HISTORY.names)
+        return _with_identity(rows, self._identity.names)
 
     def read(self) -> DataFrame:
         """The rows of every archived window."""
@@ -177,11 +178,12 @@ class WindowArchive:
         return True
 
 
-def _with_identity(rows: DataFrame) -> DataFrame:
+def _with_identity(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Keep the rows whose file belongs to a window, and say whose and which that is."""
     path = F.col("_metadata.file_path")
-    return rows.select(
-        "*",
-        F.regexp_extract(path, _WINDOW_PATH, 1).try_cast("long").alias("exporter_id"),
-        F.regexp_extract(path, _WINDOW_PATH, 2).alias("window_name"),
-    ).where(F.col("window_name") != "")
+    parts = {
+        "exporter_id": F.regexp_extract(path, _WINDOW_PATH, 1).try_cast("long"),
+        "window_name": F.regexp_extract(path, _WINDOW_PATH, 2),
+    }
+    named = fields_once(F.struct(*(parts[name].alias(name) for name in identity)))
+    return rows.select(named, *HISTORY.names).where(F.col("window_name") != "")

@@ -6,18 +6,23 @@ one writer at a time, on a file system that renames folders atomically.
 """
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from gridgauge.sinks import folders
+from gridgauge.sinks import bulk, folders
 
 Writer = Callable[[str], None]
 
 _READY, _RETIRED = "_ready", "_retired"
 
+# Up to this many renames take less time than starting a job for them.
+_FEW_ENTRIES = 32
+
 
 def write_once(spark: SparkSession, path: str, write: Writer) -> bool:
     """Publish what `write` produces at `path`. Return False, doing nothing, if it is there."""
@@ -81,8 +86,23 @@ def retire(spark: SparkSession, parent: str, name: str) -> None:
     folders.move(spark, f"{parent}/{name}", _retired_path(parent, name))
 
 
+def retire_all(spark: SparkSession, parent: str, names: Collection[str]) -> None:
+    """`retire` several entries. If they are many, tasks share the renames."""
+    if len(names) <= _FEW_ENTRIES:
+        for name in names:
+            retire(spark, parent, name)
+        return
+    entries = spark.createDataFrame(pa.table({"name": list(names)}))
+    new_name = F.concat("name", F.lit(f"/{_version()}"))
+    bulk.move_all(entries, parent, f"{parent}/{_RETIRED}", new_name)
+
+
 def _retired_path(parent: str, name: str) -> str:
-    return f"{parent}/{_RETIRED}/{name}/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex}"
+    return f"{parent}/{_RETIRED}/{name}/{_version()}"
+
+
+def _version() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex}"
 
 
 def _promote(spark: SparkSession, parent: str, name: str) -> None:

@@ -13,7 +13,14 @@ from gridgauge.functions.times import utc_text
 from gridgauge.schemas import REAL, TEXT, TIME
 
 # A file whose fields may hold line feeds is read by one task, so files are kept moderate.
-_ROWS_PER_FILE = 2_000_000
+ROWS_PER_FILE = 2_000_000
+
+_WRITE_OPTIONS = {
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def read_options(schema: StructType, null: str = "") -> dict[str, str]:
@@ -38,15 +45,16 @@ def csv_writer(df: DataFrame, null: str = "") -> DataFrameWriter:
     """A writer of `df` set up for this dialect."""
     formatted = df.select([_formatted(field).alias(field.name) for field in df.schema])
     return formatted.write.format("csv").options(
-        escape='"',
-        lineSep="\n",
-        nullValue=null,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=_ROWS_PER_FILE,
+        **_WRITE_OPTIONS, nullValue=null, maxRecordsPerFile=ROWS_PER_FILE
     )
 
 
+def csv_line(schema: StructType) -> Column:
+    """The line that `csv_writer` writes for these columns, with its line feed."""
+    fields = F.struct([_formatted(field).alias(field.name) for field in schema])
+    return F.concat(F.to_csv(fields, {**_WRITE_OPTIONS, "nullValue": ""}), F.lit("\n"))
+
+
 def _formatted(field: StructField) -> Column:
     column = F.col(field.name)
     if field.dataType == TIME:

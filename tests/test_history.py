@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from gridgauge import schemas
 from gridgauge.history import analysis, reports, upkeep
 from gridgauge.history.retention import ColdStore
+from gridgauge.sinks import folders
 from gridgauge.sinks.archive import WindowArchive
 from gridgauge.sinks.tables import read_batches
 from tests.helpers import (
@@ -165,3 +167,19 @@ def test_expired_windows_move_once_even_after_a_stop(spark, tmp_path, move):
     expected = [(name, " a ", None, -math.inf, "u", month) for name, month in months]
     assert_same_rows(rows_of(cold.read().drop("instante")), expected)
     assert set(visible_files(tmp_path / "live")) == {straddling, "notes.csv"}
+
+
+def test_many_expired_windows_are_retired_by_tasks(spark, tmp_path):
+    names = [window_file(second(300 * n), second(300 * n + 300)) for n in range(41)]
+    live = tmp_path / "live archive"
+    for number, name in enumerate(names):
+        file = live / (name if number % 2 == 0 else f"window_name={name}/part-0.csv")
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(f"2024-01-01 00:00:00,a,m,{number},u\n")
+    cold = ColdStore(WindowArchive(spark, str(live)), f"{tmp_path}/cold")
+    with patch.object(folders, "move", wraps=folders.move) as single_moves:
+        assert [cold.take_expired(second(300 * 40)) for _ in range(2)] == [40, 0]
+    assert single_moves.call_count == 3
+    assert sorted(rows_of(cold.read(), "window_name", "valor")) == list(zip(names, range(40)))
+    assert list(visible_files(live)) == names[40:]
+    assert len(list(live.glob("_retired/*.csv/*"))) == 40

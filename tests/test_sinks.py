@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridgauge import schemas
 from gridgauge.functions.times import utc_date
-from gridgauge.sinks import folders, publish, workspace
+from gridgauge.sinks import bulk, folders, publish, text, workspace
 from gridgauge.sinks.catalog import FORECAST_TABLE, HISTORY_TABLE, list_tables
 from gridgauge.sinks.snapshot import refresh_snapshot, snapshot_lines
 from gridgauge.sinks.tables import KeyedTable, append_batch, read_batches
@@ -21,6 +21,7 @@ from tests.helpers import (
     make_readings,
     rows_of,
     second,
+    settings,
     stopping_at_move,
     visible_files,
     window_file,
@@ -188,3 +189,38 @@ def test_sql_on_one_window_or_run_opens_only_its_files(spark, tmp_path):
             assert (files_read(one), one.count()) == (1, 1)
         table.unregister(spark)
     assert list_tables(spark, "pruning_test") == []
+
+
+def test_tasks_write_the_same_folders_and_bytes_as_the_csv_writer(spark, tmp_path, monkeypatch):
+    def contents(folder):
+        return [(Path(path).parent, data) for path, data in visible_files(folder).items()]
+
+    names = [None, "", " a ", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "ñ\\", "#", "../x=%41"]
+    values = [None, math.nan, math.inf, -math.inf, 1e-300, 0.1 + 0.2, -1e22]
+    times = [None, second(0), second(0.000001)]
+    rows = [
+        (i % 2 or None, name or None, times[i % 3], names[i % 9], None, values[i % 7], name)
+        for i, name in enumerate(names * 7)
+    ]
+    by = schemas.layout(owner=schemas.LONG, name=schemas.TEXT)
+    schema = schemas.layout(**{field.name: field.dataType for field in [*by, *schemas.HISTORY]})
+    table = spark.createDataFrame(rows, schema).coalesce(1).sortWithinPartitions(*schema.names)
+    monkeypatch.setattr(text, "ROWS_PER_FILE", 5)
+    csv_writer(table).partitionBy(*by.names).save(str(tmp_path / "spark"))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        for _ in range(2):
+            files = bulk.write_csv_folders(table, str(tmp_path / "by tasks"), by.names)
+            assert sum(n_rows for _, n_rows in rows_of(files)) == len(rows)
+    assert contents(tmp_path / "by tasks") == contents(tmp_path / "spark")
+
+
+def test_renames_by_tasks_can_be_repeated_and_replace_nothing(spark, tmp_path):
+    for path in ("from/new", "from/.new.crc", "from/taken", "to/taken", "to/done"):
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_text(path)
+    names = spark.createDataFrame([("new",), ("taken",), ("done",)], "name string")
+    for _ in range(2):
+        assert bulk.move_all(names, f"{tmp_path}/from", f"{tmp_path}/to", F.col("name")) == 2
+    moved = {"new": b"from/new", "taken": b"to/taken", "done": b"to/done"}
+    assert visible_files(tmp_path / "to") == moved
+    assert [path.name for path in (tmp_path / "from").iterdir()] == ["taken"]

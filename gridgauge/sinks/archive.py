@@ -3,18 +3,17 @@
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridgauge.functions.evaluation import fields_once
 from gridgauge.schemas import HISTORY, LONG, TEXT, layout
 from gridgauge.session import shuffle_partitions
-from gridgauge.sinks import folders, publish
+from gridgauge.sinks import bulk, folders, publish
 from gridgauge.sinks.tables import empty
 from gridgauge.sinks.text import csv_reader, csv_writer
 from gridgauge.sinks.workspace import cleaned_up, materialize_and_measure
@@ -96,7 +95,15 @@ class WindowArchive:
 
         Tasks look up just these names, so the cost does not depend on the archive's size.
         """
-        root = quote(folders.qualified(self.spark, self.path), safe="/:@")
+        owner = [F.format_string("exporter_id=%d/", "exporter_id")] if self.per_exporter else []
+        as_file, as_folder = (
+            self._holds(F.concat(*owner, F.lit(prefix), "window_name"))
+            for prefix in ("", _AS_FOLDER)
+        )
+        return windows.withColumn("archived", F.isnotnull("window_name") & (as_file | as_folder))
+
+    def _holds(self, entry: Column) -> Column:
+        root = bulk.task_uri(self.spark, self.path)
 
         @F.arrow_udf("boolean")
         def exists(entries: pa.Array) -> pa.Array:
@@ -104,12 +111,7 @@ class WindowArchive:
             found = files.get_file_info([f"{folder}/{entry}" for entry in entries.to_pylist()])
             return pa.array([info.type != FileType.NotFound for info in found], pa.bool_())
 
-        owner = [F.format_string("exporter_id=%d/", "exporter_id")] if self.per_exporter else []
-        as_file, as_folder = (
-            exists.asNondeterministic()(F.concat(*owner, F.lit(prefix), "window_name"))
-            for prefix in ("", _AS_FOLDER)
-        )
-        return windows.withColumn("archived", F.isnotnull("window_name") & (as_file | as_folder))
+        return exists.asNondeterministic()(entry)
 
     def entries(self) -> dict[str, str]:
         """The window name of every file and folder at the top of the archive."""
@@ -136,27 +138,40 @@ class WindowArchive:
         """Archive the rows of about `n_windows` windows; count the rows and the windows added.
 
         Each window is staged out of sight and renamed in whole, unless its name is taken by then.
+        If the windows are many, tasks do both.
         """
         identity = self._identity.names
         order = [*identity, *_LINE_ORDER]
         # Spark merges partitions by their bytes, which would leave one task to create the files
         # of many small windows. Naming the number of partitions prevents that.
         n_partitions = shuffle_partitions(self.spark)
-        fixed = [n_partitions] if n_windows >= n_partitions else []
-        counts = Observation()
-        ordered = (
+        many = n_windows >= n_partitions
+        fixed = [n_partitions] if many else []
+        ranges = (
             # Cutting ranges by origin as well lets many copies of one point span several tasks.
             rows.select(*identity, *HISTORY.names, F.spark_partition_id().alias("origin"))
             .repartitionByRange(*fixed, *order, "origin")
             .drop("origin")
-            .observe(counts, F.count("*").alias("rows"))
-            .sortWithinPartitions(*order)
         )
+        if many:
+            return self._add_in_tasks(ranges.sortWithinPartitions(*order))
+        counts = Observation()
+        ordered = ranges.observe(counts, F.count("*").alias("rows")).sortWithinPartitions(*order)
         writer = csv_writer(ordered).partitionBy(*identity)
         with publish.staged(self.spark, self.path, writer.save) as staging:
             n_added = sum(self._publish(staging, *entry) for entry in self._staged(staging))
         return counts.get["rows"], n_added
 
+    def _add_in_tasks(self, ordered: DataFrame) -> tuple[int, int]:
+        name = F.col("name")
+        with publish.staging_folder(self.spark, self.path) as staging, cleaned_up(self.spark):
+            files = bulk.write_csv_folders(ordered, staging, self._identity.names)
+            # Storing the list ends the writing, so no window is published with a part missing.
+            files, (n_rows,) = materialize_and_measure(files, "staged", F.sum("n_rows"))
+            windows = files.select(F.col("folder").alias("name")).distinct()
+            free = windows.where(~self._holds(F.replace(name, F.lit(_AS_FOLDER))))
+            return n_rows or 0, bulk.move_all(free, staging, self.path, name)
+
     @property
     def _identity(self) -> StructType:
         owner = {"exporter_id": LONG} if self.per_exporter else {}

@@ -61,10 +61,17 @@ def recover(spark: SparkSession, parent: str) -> None:
 @contextmanager
 def staged(spark: SparkSession, parent: str, write: Writer) -> Iterator[str]:
     """The path of what `write` produces out of sight. What the block does not move is dropped."""
-    staging = folders.make_unique(spark, parent, "_staging")
-    try:
+    with staging_folder(spark, parent) as staging:
         write(f"{staging}/output")
         yield f"{staging}/output"
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new hidden folder in `parent`, which lasts for the block."""
+    staging = folders.make_unique(spark, parent, "_staging")
+    try:
+        yield staging
     finally:
         folders.discard(spark, staging)
 

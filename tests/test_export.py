@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from gridgauge.monitoring.corrections import backfill_late_samples, late_correct
 from gridgauge.monitoring.export import Exporter
 from gridgauge.monitoring.usage import CPU, MEMORY, history_from_definitions
 from gridgauge.operators.grids import RegularGrid
+from gridgauge.sinks import folders
 from gridgauge.sinks.archive import WindowArchive
 from gridgauge.sources.history_csv import read_history_folder
 from tests.helpers import (
@@ -217,3 +219,41 @@ def test_the_first_complete_and_successful_try_is_archived(spark, tmp_path):
     outcomes = rows_of(archive.outcomes(report), "exporter_id", "outcome")
     assert dict(outcomes) == {1: "written", 2: "empty"}
     assert counts(export_responses(responses, archive)) == (0, 0, 1, 1)
+
+
+def saved_answers(spark, windows, failing=()):
+    """One try per (exporter, start), with two points per metric, the later one first."""
+
+    def answer(exporter, start):
+        pairs = [[second(start + offset).timestamp(), str(exporter)] for offset in (1, 0)]
+        status = "error" if (exporter, start) in failing else "success"
+        return json.dumps({"status": status, "data": {"result": [{"values": pairs}]}})
+
+    rows = [
+        (exporter, second(start), second(start + 300), 1, metric, "u", answer(exporter, start))
+        for exporter, start in windows
+        for metric in (schemas.MEMORY, schemas.CPU)
+    ]
+    return spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], schemas.RESPONSES)
+
+
+def test_many_windows_are_written_sorted_and_published_by_tasks(spark, tmp_path):
+    windows = [(exporter, start) for exporter in range(6) for start in (0, 300)]
+    archive = WindowArchive(spark, f"{tmp_path}/first", per_exporter=True)
+    with patch.object(folders, "move") as single_moves:
+        assert counts(export_responses(saved_answers(spark, windows), archive)) == (48, 12, 0, 0)
+    single_moves.assert_not_called()
+    for exporter, start in windows:
+        folder = f"first/exporter_id={exporter}/window_name={name(start, start + 300)}"
+        assert b"".join(visible_files(tmp_path / folder).values()).decode().splitlines() == [
+            f"{second(start + offset):%Y-%m-%d %H:%M:%S},desconocido,{metric},{exporter}.0,u"
+            for offset in (0, 1)
+            for metric in (schemas.CPU, schemas.MEMORY)
+        ]
+
+    taken = dict.fromkeys([name(0, 300), f"window_name={name(300, 600)}/part-0.csv"], b"")
+    for path in (tmp_path / "second/exporter_id=0" / entry for entry in taken):
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.touch()
+    assert replace(archive, path=f"{tmp_path}/second").add(archive.read(), 12) == (48, 10)
+    assert visible_files(tmp_path / "second/exporter_id=0") == taken

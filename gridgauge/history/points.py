@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gridgauge.functions.numbers import is_finite
 from gridgauge.functions.times import MINUTE, bucket_start
+from gridgauge.operators.sizing import by_key
 from gridgauge.operators.versions import keep_last
 
 POINT_KEY = ("instante", "contenedor", "metrica")
@@ -27,10 +28,19 @@ def is_usable() -> Column:
 
 
 def all_points(
-    history: DataFrame, values: Sequence[str] = ("valor",), count_as: str | None = None
+    history: DataFrame,
+    values: Sequence[str] = ("valor",),
+    count_as: str | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
-    """The points of every metric, with the file, line and `values` of the winning row."""
-    return keep_last(history.where(is_usable()), POINT_KEY, READ_ORDER, values, count_as)
+    """The points of every metric, with the file, line and `values` of the winning row.
+
+    Most points have one version, so sorting whole input splits would hardly shrink the shuffle.
+    Many rows are dealt out first. They are counted unless `n_rows` gives a known bound.
+    """
+    n_rows = history.count() if n_rows is None else n_rows
+    usable = by_key(history.where(is_usable()), POINT_KEY, n_rows)
+    return keep_last(usable, POINT_KEY, READ_ORDER, values, count_as)
 
 
 def metric_points(history: DataFrame, metric: str, count_as: str | None = None) -> DataFrame:

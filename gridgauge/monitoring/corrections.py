@@ -8,7 +8,8 @@ from gridgauge.functions.windows import window_name
 from gridgauge.history.points import POINT_KEY
 from gridgauge.monitoring.export import Exporter
 from gridgauge.operators.grids import RangeGrid
-from gridgauge.operators.joins import join_on_coarse_key
+from gridgauge.operators.joins import is_small, join_on_coarse_key
+from gridgauge.operators.sizing import join_by_key
 from gridgauge.operators.versions import INSERTED, KEPT, UPDATED
 from gridgauge.schemas import HISTORY
 from gridgauge.sinks.tables import KeyedTable, append_batch
@@ -36,9 +37,11 @@ def late_corrections(
 
     value, before = F.col("valor"), F.col("published")
     differs = F.abs(value - before) > _NOISE * F.greatest(F.abs(value), F.lit(1.0))
+    recomputed = exporter.history(samples, RangeGrid(windows))
+    published = published.select(*POINT_KEY, value.alias("published"))
+    # Both sides cover the same windows, so they are about equally large.
     return (
-        exporter.history(samples, RangeGrid(windows))
-        .join(published.select(*POINT_KEY, value.alias("published")), list(POINT_KEY), "left")
+        join_by_key(recomputed, published, POINT_KEY, "left", 2 * published.count())
         .where(before.isNull() | ((value != before) & differs))
         .select(HISTORY.names)
     )
@@ -63,10 +66,16 @@ def backfill_late_samples(
         corrections = materialize(corrections, "corrections")
         previous = F.col("valor").alias("previous_valor")
         replaced = history.read_near(corrections).select(*keys, previous)
-        with_replaced = corrections.join(replaced, keys, "left")
+        n_rows = corrections.count() + replaced.count()
+        with_replaced = join_by_key(corrections, replaced, keys, "left", n_rows)
         logged = append_batch(with_replaced, f"{history.path}_corrections", batch)
     history.merge(logged.select(HISTORY.names), batch)
 
     outcome = F.when(F.col("previous_valor").isNull(), INSERTED).otherwise(UPDATED)
     changes = logged.select(*keys, outcome.alias("outcome"), "previous_valor")
-    return history.read().join(changes, keys, "left").fillna({"outcome": KEPT})
+    current = history.read()
+    if is_small(changes):
+        marked = current.join(F.broadcast(changes), keys, "left")
+    else:
+        marked = join_by_key(current, changes, keys, "left", current.count() + changes.count())
+    return marked.fillna({"outcome": KEPT})

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridgauge.operators.sizing import join_by_key
+
 INSERTED, UPDATED, UNCHANGED, KEPT = "inserted", "updated", "unchanged", "kept"
 
 
@@ -31,17 +33,21 @@ def keep_last(
 
 
 def merge_rows(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], values: Sequence[str]
+    stored: DataFrame,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str],
+    n_rows: int = 0,
 ) -> DataFrame:
     """Let incoming `values` replace stored ones, nulls included, and say what happened.
 
     Keys must be unique and non-null on each side. `outcome` is `inserted`, `updated`, `unchanged`
     or, for a key that only `stored` has, `kept`. Other columns of `stored` pass through.
+    `n_rows`, the size of both sides together, sets the number of tasks if it is known.
     """
     packed = F.struct(*values)
-    both = stored.withColumn("_old", packed).join(
-        incoming.select(*keys, packed.alias("_new")), list(keys), "full"
-    )
+    sides = stored.withColumn("_old", packed), incoming.select(*keys, packed.alias("_new"))
+    both = join_by_key(*sides, keys, "full", n_rows)
     old, new = F.col("_old"), F.col("_new")
     outcome = (
         F.when(old.isNull(), INSERTED)

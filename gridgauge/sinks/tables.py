@@ -3,11 +3,13 @@
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from gridgauge.operators.sizing import in_ranges
 from gridgauge.operators.versions import KEPT, UNCHANGED, merge_rows
 from gridgauge.schemas import TEXT, layout
 from gridgauge.sinks import folders, publish
@@ -61,20 +63,25 @@ class KeyedTable:
     keys: Sequence[str]
     period: Column
 
-    def create(self, rows: DataFrame) -> None:
-        """Give the table its first rows, unless it exists."""
+    def create(self, rows: DataFrame, n_rows: int | None = None) -> None:
+        """Give the table its first rows, unless it exists. A bound `n_rows` saves counting them."""
+        if folders.exists(self.spark, self.path):
+            return
+        n_rows = rows.count() if n_rows is None else n_rows
         unmarked = F.lit(None).cast("string")
         first = rows.select(self.schema.names).withColumns(
             {"delivery": unmarked, "outcome": unmarked}
         )
-        publish.write_once(self.spark, self.path, self._writer(first))
+        publish.write_once(self.spark, self.path, self._writer(first, n_rows))
 
     def merge(self, rows: DataFrame, delivery: str) -> None:
         """Insert or replace `rows`, which have unique, non-null keys and are read twice."""
         keys = list(self.keys)
         values = [name for name in self.schema.names if name not in keys]
-        stored = self._stored_near(rows).withColumnRenamed("outcome", "earlier")
-        merged = merge_rows(stored, rows, keys, values)
+        touched = self._rows_per_period(rows)
+        stored = self._stored_in(list(touched)).withColumnRenamed("outcome", "earlier")
+        n_rows = stored.count() + sum(touched.values())
+        merged = merge_rows(stored, rows, keys, values, n_rows)
 
         kept = F.col("outcome") == KEPT
         repeated = (F.col("outcome") == UNCHANGED) & (F.col("delivery") == delivery)
@@ -83,7 +90,7 @@ class KeyedTable:
             F.when(kept, F.col("delivery")).otherwise(delivery).alias("delivery"),
             F.when(kept | repeated, F.col("earlier")).otherwise(F.col("outcome")).alias("outcome"),
         )
-        publish.replace_children(self.spark, self.path, self._writer(marked))
+        publish.replace_children(self.spark, self.path, self._writer(marked, n_rows))
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -91,17 +98,19 @@ class KeyedTable:
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The current rows of just the periods in which `rows` lie."""
-        return self._stored_near(rows).select(self.schema.names)
+        return self._stored_in(list(self._rows_per_period(rows))).select(self.schema.names)
 
     def outcomes(self, delivery: str) -> DataFrame:
         """The current rows, with what the latest delivery did to each as `outcome`."""
         outcome = F.when(F.col("delivery") == delivery, F.col("outcome")).otherwise(KEPT)
         return self._stored().select(*self.schema.names, outcome.alias("outcome"))
 
-    def _stored_near(self, rows: DataFrame) -> DataFrame:
+    def _rows_per_period(self, rows: DataFrame) -> dict[date, int]:
         # One value per calendar period, however many rows there are.
-        touched = [period for (period,) in rows.select(self.period).distinct().collect()]
-        return self._stored().where(F.col("period").isin(touched)).drop("period")
+        return dict(rows.groupBy(self.period).count().collect())
+
+    def _stored_in(self, periods: list[date]) -> DataFrame:
+        return self._stored().where(F.col("period").isin(periods)).drop("period")
 
     def _stored(self) -> DataFrame:
         schema = StructType([*self.schema, *layout(delivery=TEXT, outcome=TEXT, period=DateType())])
@@ -110,8 +119,7 @@ class KeyedTable:
         publish.recover(self.spark, self.path)
         return self.spark.read.schema(schema).parquet(self.path)
 
-    def _writer(self, rows: DataFrame) -> publish.Writer:
+    def _writer(self, rows: DataFrame, n_rows: int) -> publish.Writer:
         # Ranges of the key spread a crowded period over many tasks and keep files few.
-        ordered = rows.withColumn("period", self.period).repartitionByRange("period", *self.keys)
-        ordered = ordered.sortWithinPartitions("period", *self.keys)
+        ordered = in_ranges(rows.withColumn("period", self.period), ["period", *self.keys], n_rows)
         return ordered.write.partitionBy("period").parquet

@@ -1,15 +1,25 @@
 """What one task sorts does not grow with the input, and the results do not depend on it."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from gridgauge import schemas
+from gridgauge.history import upkeep
 from gridgauge.monitoring import usage
-from gridgauge.operators import sizing
+from gridgauge.monitoring.corrections import backfill_late_samples
+from gridgauge.monitoring.export import Exporter
+from gridgauge.operators import joins, sizing
 from gridgauge.operators.grids import RegularGrid
-from tests.helpers import assert_same_rows, make_samples, rows_of, sample
+from gridgauge.sinks.archive import WindowArchive
+from tests.helpers import assert_same_rows, make_samples, rows_of, sample, second
 from tests.test_plan_shapes import executed_plan
 
 
+def most_rows_in_a_file(table) -> int:
+    """Within one day, each file holds what one task sorted."""
+    return max(pq.read_metadata(file).num_rows for file in table.glob("*=*/*.parquet"))
+
+
 @pytest.mark.parametrize("n_containers", [10, 30])
 def test_more_samples_are_resampled_by_more_tasks(spark, monkeypatch, n_containers):
     specs = [usage.MEMORY, usage.CPU]
@@ -31,3 +41,22 @@ def test_more_samples_are_resampled_by_more_tasks(spark, monkeypatch, n_containe
     shuffles = [line for line in plan.splitlines() if "- Exchange hashpartitioning(series" in line]
     assert len(shuffles) == 1 and f", {n_containers})" in shuffles[0]
     assert_same_rows(rows_of(dealt), expected)
+
+
+def test_a_backfill_joins_and_rewrites_a_crowded_day_in_small_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1_000)
+    metric = usage.MEMORY.metric_name
+    rows = [sample(metric, 0, 2**20), sample(metric, 200, 2**21, received=640)]
+    samples = make_samples(spark, rows)
+    exporter = Exporter(WindowArchive(spark, f"{tmp_path}/archive"), specs=[usage.MEMORY])
+    exporter.export_timely(samples, None, second(300), grace_seconds=30)
+    history = upkeep.keyed_history(spark, f"{tmp_path}/points")
+    history.create(exporter.archive.read())
+    merged = backfill_late_samples(samples, exporter, history, second(300), 30, "monday")
+    assert sorted(rows_of(merged, "instante", "valor", "outcome", "previous_valor")) == [
+        (second(t), 1.0, "kept", None) if t < 200 else (second(t), 2.0, "updated", 1.0)
+        for t in range(300)
+    ]
+    assert most_rows_in_a_file(tmp_path / "points") <= 75
+    assert merged.rdd.getNumPartitions() == 8

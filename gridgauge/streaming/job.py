@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -128,15 +128,21 @@ def replay(table: DataFrame, arrival: Column, job: StreamJob, n_batches: int = 3
     bucket = F.width_bucket(position, F.lit(first), F.lit(last), n_batches)
     number = F.least(bucket, F.lit(n_batches))
     waiting, inbox = f"{new_folder(spark, 'replay')}/batches", new_folder(spark, "inbox")
-    table.withColumn("arrival", F.format_string("%06d", number)).write.parquet(
-        waiting, partitionBy="arrival"
-    )
+
+    # One write per range streams the rows through. A partitioned write would sort every split.
+    def lay_out(batch: int) -> int:
+        size = Observation()
+        rows = table.where(number == batch).observe(size, F.count("*").alias("rows"))
+        rows.write.parquet(f"{waiting}/{batch}")
+        return size.get.get("rows", 0)
+
+    filled = [batch for batch in range(1, n_batches + 1) if lay_out(batch)]
 
     stream = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
     query = job.start(stream)
     try:
-        for name in folders.list_names(spark, waiting):
-            folders.move(spark, f"{waiting}/{name}", f"{inbox}/{name.removeprefix('arrival=')}")
+        for batch in filled:
+            folders.move(spark, f"{waiting}/{batch}", f"{inbox}/{batch:06d}")
             query.processAllAvailable()
     finally:
         query.stop()

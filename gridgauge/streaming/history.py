@@ -12,6 +12,7 @@ from gridgauge.functions.windows import WINDOW_SECONDS
 from gridgauge.history.points import READ_ORDER, is_usable, metric_points
 from gridgauge.operators.joins import broadcast_if_small, row_bytes
 from gridgauge.operators.regression import MOMENTS, block_moments, lines_from_moments
+from gridgauge.operators.sizing import by_key, in_ranges
 from gridgauge.operators.versions import keep_last
 from gridgauge.schemas import CPU, INT, LONG, REAL, TEXT, TIME, layout
 from gridgauge.sinks.workspace import materialize
@@ -130,7 +131,7 @@ class CpuTrend(StreamJob):
         # A plain append is enough: if a repeated batch stores a point twice, one copy wins.
         order = ["day", "instante", "contenedor"]
         timed = arrived.withColumn("hour", F.unix_micros("block"))
-        laid_out = timed.repartitionByRange(*order).sortWithinPartitions(*order)
+        laid_out = in_ranges(timed, order, arrived.count())
         laid_out.write.parquet(path, mode="append", partitionBy="day")
 
         # The days select folders, and the first hour skips the earlier files within them.
@@ -138,4 +139,5 @@ class CpuTrend(StreamJob):
         recent = F.col("hour") >= min(row.first_hour for row in touched)
         stored = self.spark.read.schema(timed.schema).parquet(path).where(in_days & recent)
         versions = stored.join(service_hours, ["contenedor", "block"], "semi")
-        return keep_last(versions, ["instante", "contenedor", "block"], READ_ORDER, ["valor"])
+        keys = ["instante", "contenedor", "block"]
+        return keep_last(by_key(versions, keys, stored.count()), keys, READ_ORDER, ["valor"])

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from gridgauge.operators import sizing
 from gridgauge.streaming import queries
 from gridgauge.streaming.job import StreamJob, replay
 from tests.helpers import make_history, rows_of, second
@@ -44,3 +45,10 @@ def test_window_stats_do_not_sort_their_input(spark, tmp_path):
     history = make_history(spark, [("a", 0, 1), ("a", 1, 5), ("a", 1, 3)])
     found = replayed_unsorted(queries.stream_window_stats, history, tmp_path / "metric_history")
     assert found == [(second(0), "a", "cpu_usage", 3, 3.0, 5.0)]
+
+
+def test_cpu_trends_do_not_sort_their_input(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1)
+    history = make_history(spark, [("a", 240, 99), *(("a", 60 * n, 2 * n) for n in range(5))])
+    found = replayed_unsorted(queries.stream_cpu_trend, history, tmp_path / "metric_history")
+    assert found == [("a", 5, second(240), 2.0, "tendencia_ascendente")]

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from gridgauge.monitoring.usage import MEMORY
 from gridgauge.operators import sizing
 from gridgauge.streaming import queries
 from gridgauge.streaming.job import StreamJob, replay
-from tests.helpers import make_history, rows_of, second
+from tests.helpers import make_history, make_samples, rows_of, sample, second, window_file
 
 
 def replayed_unsorted(query, table, path) -> list[tuple]:
@@ -52,3 +53,22 @@ def test_cpu_trends_do_not_sort_their_input(spark, tmp_path, monkeypatch):
     history = make_history(spark, [("a", 240, 99), *(("a", 60 * n, 2 * n) for n in range(5))])
     found = replayed_unsorted(queries.stream_cpu_trend, history, tmp_path / "metric_history")
     assert found == [("a", 5, second(240), 2.0, "tendencia_ascendente")]
+
+
+@pytest.fixture
+def samples(spark):
+    """One container's memory in three batches, of which the last is late."""
+    rows = [
+        sample(MEMORY.metric_name, offset, mib * 2**20, received=received, id="c")
+        for offset, mib, received in [(0, 1, 0), (330, 2, 330), (30, 3, 660)]
+    ]
+    return make_samples(spark, rows)
+
+
+def test_a_streamed_export_does_not_sort_its_input(samples, tmp_path):
+    found = replayed_unsorted(queries.export_stream, samples, tmp_path / "container_samples")
+    window = window_file(second(0), second(300))
+    assert found[:300] == [
+        (window, second(t), "core", "memory_usage", 1.0, "MiB") for t in range(300)
+    ]
+    assert [row[4] for row in found[300:]] == [2.0] * 270

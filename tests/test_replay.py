@@ -72,3 +72,9 @@ def test_a_streamed_export_does_not_sort_its_input(samples, tmp_path):
         (window, second(t), "core", "memory_usage", 1.0, "MiB") for t in range(300)
     ]
     assert [row[4] for row in found[300:]] == [2.0] * 270
+
+
+def test_container_sessions_do_not_sort_their_input(samples, tmp_path):
+    query, path = queries.stream_container_sessions, tmp_path / "container_samples"
+    expected = [("c", second(0), second(30), 2), ("c", second(330), second(330), 1)]
+    assert replayed_unsorted(query, samples, path) == expected

@@ -78,3 +78,8 @@ def test_container_sessions_do_not_sort_their_input(samples, tmp_path):
     query, path = queries.stream_container_sessions, tmp_path / "container_samples"
     expected = [("c", second(0), second(30), 2), ("c", second(330), second(330), 1)]
     assert replayed_unsorted(query, samples, path) == expected
+
+
+def test_current_memory_does_not_sort_its_input(samples, tmp_path):
+    query, path = queries.stream_current_memory, tmp_path / "container_samples"
+    assert replayed_unsorted(query, samples, path) == [("core", 1, 2.0, second(330))]

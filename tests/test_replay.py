@@ -83,3 +83,9 @@ def test_container_sessions_do_not_sort_their_input(samples, tmp_path):
 def test_current_memory_does_not_sort_its_input(samples, tmp_path):
     query, path = queries.stream_current_memory, tmp_path / "container_samples"
     assert replayed_unsorted(query, samples, path) == [("core", 1, 2.0, second(330))]
+
+
+def test_late_sample_counts_do_not_sort_their_input(samples, tmp_path):
+    query, path = queries.stream_late_samples, tmp_path / "container_samples"
+    expected = [(second(0), "core", 2, 1, 630_000), (second(300), "core", 1, 0, 0)]
+    assert replayed_unsorted(query, samples, path) == expected

@@ -9,6 +9,7 @@ from gridgauge.functions.times import DAY, HOUR, MINUTE, bucket_start, plus_seco
 from gridgauge.functions.windows import WINDOW_SECONDS, declared_range
 from gridgauge.history.points import POINT_KEY, all_points, is_usable
 from gridgauge.operators.ordering import number_rows, running_total
+from gridgauge.operators.sizing import in_ranges
 from gridgauge.schemas import HISTORY
 from gridgauge.sinks.tables import KeyedTable, append_batch, replace_table
 from gridgauge.sinks.workspace import cached
@@ -70,10 +71,11 @@ def coverage(history: DataFrame) -> DataFrame:
 def compact(history: DataFrame, table: str, quarantine: str) -> DataFrame:
     """Rebuild `table` as one row per point, divided by day, and `quarantine` as all other rows."""
     replace_table(history.where(~is_usable()), quarantine)
-    points = all_points(history, _VALUES, "n_versions").select(
+    n_rows = history.count()
+    points = all_points(history, _VALUES, "n_versions", n_rows).select(
         utc_date("instante").alias("dia"), *HISTORY.names, "file_name", "n_versions"
     )
-    return replace_table(_in_ranges(points, "dia", *POINT_KEY), table, ["dia"])
+    return replace_table(in_ranges(points, ["dia", *POINT_KEY], n_rows), table, ["dia"])
 
 
 def keyed_history(spark: SparkSession, path: str) -> KeyedTable:
@@ -132,10 +134,6 @@ def downsample(history: DataFrame, sizes: Sequence[int] = (MINUTE, HOUR, DAY)) -
 
 def store_downsampled(history: DataFrame, table: str) -> DataFrame:
     """Rebuild `table` as the minute, hour and day summaries, divided by bucket size."""
-    summaries = _in_ranges(downsample(history), "bucket_seconds", "bucket_start", "contenedor")
+    order = ["bucket_seconds", "bucket_start", "contenedor"]
+    summaries = downsample(history).repartitionByRange(*order).sortWithinPartitions(*order)
     return replace_table(summaries, table, ["bucket_seconds"])
-
-
-def _in_ranges(df: DataFrame, *order: str) -> DataFrame:
-    """Lay rows out so that a crowded folder gets many writers and each file a narrow time range."""
-    return df.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -11,7 +11,7 @@ from gridgauge.monitoring.export import Exporter
 from gridgauge.operators import joins, sizing
 from gridgauge.operators.grids import RegularGrid
 from gridgauge.sinks.archive import WindowArchive
-from tests.helpers import assert_same_rows, make_samples, rows_of, sample, second
+from tests.helpers import assert_same_rows, make_history, make_samples, rows_of, sample, second
 from tests.test_plan_shapes import executed_plan
 
 
@@ -60,3 +60,13 @@ def test_a_backfill_joins_and_rewrites_a_crowded_day_in_small_tasks(spark, tmp_p
     ]
     assert most_rows_in_a_file(tmp_path / "points") <= 75
     assert merged.rdd.getNumPartitions() == 8
+
+
+@pytest.mark.parametrize("n_points", [200, 600])
+def test_compaction_sorts_a_crowded_day_in_small_tasks(spark, tmp_path, monkeypatch, n_points):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 50)
+    history = make_history(spark, [("a", 0, -1), *(("a", t, t) for t in range(n_points))])
+    table = upkeep.compact(history, f"{tmp_path}/points", f"{tmp_path}/bad")
+    expected = [(t, 1 if t else 2) for t in range(n_points)]
+    assert sorted(rows_of(table, "valor", "n_versions")) == expected
+    assert most_rows_in_a_file(tmp_path / "points") <= 75

@@ -11,6 +11,7 @@ from gridgauge.history.points import POINT_KEY, all_points, is_usable
 from gridgauge.operators.ordering import number_rows, running_total
 from gridgauge.operators.sizing import in_ranges
 from gridgauge.schemas import HISTORY
+from gridgauge.sinks import folders
 from gridgauge.sinks.tables import KeyedTable, append_batch, replace_table
 from gridgauge.sinks.workspace import cached
 
@@ -86,7 +87,9 @@ def keyed_history(spark: SparkSession, path: str) -> KeyedTable:
 def create_keyed_history(history: DataFrame, path: str) -> KeyedTable:
     """Start a `keyed_history` table from archive rows, unless it exists."""
     table = keyed_history(history.sparkSession, path)
-    table.create(all_points(history, _VALUES))
+    if not folders.exists(history.sparkSession, path):
+        n_rows = history.count()
+        table.create(all_points(history, _VALUES, n_rows=n_rows), n_rows)
     return table
 
 

@@ -70,3 +70,17 @@ def test_compaction_sorts_a_crowded_day_in_small_tasks(spark, tmp_path, monkeypa
     expected = [(t, 1 if t else 2) for t in range(n_points)]
     assert sorted(rows_of(table, "valor", "n_versions")) == expected
     assert most_rows_in_a_file(tmp_path / "points") <= 75
+
+
+def test_a_merge_sorts_a_crowded_day_in_small_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 50)
+    stored = make_history(spark, [("a", t, 1) for t in range(200)])
+    table = upkeep.create_keyed_history(stored, f"{tmp_path}/points")
+    assert most_rows_in_a_file(tmp_path / "points") <= 75
+
+    incoming = make_history(spark, [("a", t, 2) for t in range(100, 300)])
+    merged = upkeep.merge(incoming, table, f"{tmp_path}/bad", "monday")
+    thirds = [(1.0, "kept"), (2.0, "updated"), (2.0, "inserted")]
+    expected = [(second(t), *thirds[t // 100]) for t in range(300)]
+    assert sorted(rows_of(merged, "instante", "valor", "outcome")) == expected
+    assert most_rows_in_a_file(tmp_path / "points") <= 75

@@ -257,3 +257,19 @@ def test_many_windows_are_written_sorted_and_published_by_tasks(spark, tmp_path)
         path.touch()
     assert replace(archive, path=f"{tmp_path}/second").add(archive.read(), 12) == (48, 10)
     assert visible_files(tmp_path / "second/exporter_id=0") == taken
+
+
+def test_the_outcomes_of_many_windows_need_no_lookup_one_by_one(spark, tmp_path):
+    windows = [(exporter, 0) for exporter in range(8)]
+    archive = WindowArchive(spark, str(tmp_path), per_exporter=True)
+    for failing, expected in (
+        (windows, ["empty"] * 8),
+        (windows[3:], ["written"] * 3 + ["empty"] * 5),
+        (windows[7:], ["skipped"] * 3 + ["written"] * 4 + ["empty"]),
+    ):
+        with patch.object(folders, "exists", wraps=folders.exists) as single_lookups:
+            report = export_responses(saved_answers(spark, windows, failing), archive)
+            outcomes = rows_of(archive.outcomes(report), "exporter_id", "outcome")
+        single_lookups.assert_not_called()
+        assert sorted(outcomes) == list(enumerate(expected))
+        assert report.windows_written == expected.count("written")

@@ -120,4 +120,6 @@ def export_responses(
         timed = pairs.where(F.col("instante").isNotNull())
         return attach_by_key(timed, chosen, attempt, response_id)
 
-    return archive.fill(named.select(window).distinct(), rows_of)
+    # Names take so few bytes that Spark would leave all their look-ups to one task.
+    n_cores = responses.sparkSession.sparkContext.defaultParallelism
+    return archive.fill(named.select(window).distinct().repartition(n_cores), rows_of)

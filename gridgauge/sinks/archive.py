@@ -163,12 +163,13 @@ class WindowArchive:
         return counts.get["rows"], n_added
 
     def _add_in_tasks(self, ordered: DataFrame) -> tuple[int, int]:
-        name = F.col("name")
+        name, n_cores = F.col("name"), self.spark.sparkContext.defaultParallelism
         with publish.staging_folder(self.spark, self.path) as staging, cleaned_up(self.spark):
             files = bulk.write_csv_folders(ordered, staging, self._identity.names)
             # Storing the list ends the writing, so no window is published with a part missing.
             files, (n_rows,) = materialize_and_measure(files, "staged", F.sum("n_rows"))
-            windows = files.select(F.col("folder").alias("name")).distinct()
+            names = files.select(F.col("folder").alias("name"))
+            windows = names.repartition(n_cores, name).distinct()
             free = windows.where(~self._holds(F.replace(name, F.lit(_AS_FOLDER))))
             return n_rows or 0, bulk.move_all(free, staging, self.path, name)
 

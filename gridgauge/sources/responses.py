@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from gridgauge.functions.evaluation import fields_once
 from gridgauge.functions.labels import SERVICE_LABEL, UNKNOWN
@@ -41,8 +42,7 @@ def flatten_responses(responses: DataFrame, label: str = SERVICE_LABEL) -> DataF
         .otherwise(EMPTY)
     )
     ok = F.col("outcome") == OK
-    pair = F.from_json("raw_pair", "array<string>", _STRICT_JSON)
-    seconds = parse_number(F.get("pair", 0))
+    seconds = F.col("seconds")
     whole_seconds = F.when(seconds.between(*_EPOCH_RANGE), seconds.cast("long"))
     return (
         responses.select(*kept, fields_once(F.struct(answer.alias("answer"))))
@@ -50,9 +50,9 @@ def flatten_responses(responses: DataFrame, label: str = SERVICE_LABEL) -> DataF
         .withColumn("outcome", outcome)
         .select(*kept, "outcome", F.posexplode_outer(F.when(ok, result)).alias("i", "series"))
         .withColumn("contenedor", F.col("series.service"))
-        .select("*", F.posexplode_outer("series.pairs").alias("j", "raw_pair"))
+        .select("*", F.posexplode_outer("series.pairs").alias("j", "pair"))
         .where(~ok | F.col("j").isNotNull())
-        .select("*", fields_once(F.struct(pair.alias("pair"))))
+        .select("*", fields_once(F.struct(parse_number(F.get("pair", 0)).alias("seconds"))))
         .select(
             *kept,
             "outcome",
@@ -77,7 +77,24 @@ def _is_one_object(text: Column) -> Column:
 
 
 def _series(raw: Column, label: str) -> Column:
-    labels = F.from_json(raw, layout(metric=layout(**{label: TEXT})), _STRICT_JSON)["metric"]
-    pairs = F.from_json(raw, "`values` array<string>", _STRICT_JSON)["values"]
-    service = F.coalesce(labels[label], F.lit(UNKNOWN))
-    return F.struct(service.alias("service"), pairs.alias("pairs"))
+    """A series' `service` and `pairs`. Only one of an unexpected shape is parsed pair by pair."""
+    metric, pair = layout(**{label: TEXT}), ArrayType(TEXT)
+    shape = layout(metric=metric, values=ArrayType(pair), misshapen=TEXT)
+    whole = F.from_json(raw, shape, {**_STRICT_JSON, "columnNameOfCorruptRecord": "misshapen"})
+
+    def described(labels: Column, pairs: Column) -> Column:
+        service = F.coalesce(labels[label], F.lit(UNKNOWN))
+        return F.struct(service.alias("service"), pairs.alias("pairs"))
+
+    raw_pairs = F.from_json(raw, "`values` array<string>", _STRICT_JSON)["values"]
+    piecewise = described(
+        F.from_json(raw, layout(metric=metric), _STRICT_JSON)["metric"],
+        F.transform(raw_pairs, lambda raw_pair: F.from_json(raw_pair, pair, _STRICT_JSON)),
+    )
+
+    def either(parsed: Column) -> Column:
+        at_once = described(parsed["metric"], parsed["values"])
+        return F.when(parsed["misshapen"].isNull(), at_once).otherwise(piecewise)
+
+    # As the argument of a function, the series is parsed once for all of its fields.
+    return F.transform(F.array(whole), either)[0]

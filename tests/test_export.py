@@ -273,3 +273,11 @@ def test_the_outcomes_of_many_windows_need_no_lookup_one_by_one(spark, tmp_path)
         single_lookups.assert_not_called()
         assert sorted(outcomes) == list(enumerate(expected))
         assert report.windows_written == expected.count("written")
+
+
+def test_every_core_looks_up_its_share_of_the_answered_windows(spark, tmp_path):
+    archive = WindowArchive(spark, str(tmp_path), per_exporter=True)
+    report = export_responses(saved_answers(spark, [(n, 0) for n in range(12)]), archive)
+    outcomes = rows_of(archive.outcomes(report).selectExpr("outcome", "spark_partition_id()"))
+    assert [outcome for outcome, _ in outcomes] == ["written"] * 12
+    assert len({task for _, task in outcomes}) == spark.sparkContext.defaultParallelism

@@ -221,3 +221,26 @@ def test_pairs_keep_their_positions(spark):
             ("ok", 4, 1, second(0), "", math.nan),
         ],
     )
+
+
+def test_pairs_are_parsed_with_their_series_and_alike_beside_a_misshapen_one(spark):
+    pairs = '[1,"1"],[2.5,2e0,"more"],["3"],[],null,[[4],{"v":4}],[5,null],[6,"\\u0036"]'
+    # Made up for the test: all tails but the first spoil the series' shape.
+    tails = ["", ",7", ',""', ',{"a":[]}', ",true", ',"text"']
+    series = ",".join(
+        f'{{"misshapen":"no","metric":{{"svc":"a"}},"values":[{pairs}{tail}]}}' for tail in tails
+    )
+    text = f'{{"status":"success","data":{{"result":[{series}]}}}}'
+    flat = flatten_responses(column_of(spark, [text], "response_text"), label="svc")
+    plan = flat._jdf.queryExecution().optimizedPlan().toString()
+    per_pair, _ = plan.split("Generate posexplode", 1)
+    assert "from_json" not in per_pair
+
+    points = [(1, 1.0), (2, 2.0), (3, None), *[(None, None)] * 3, (5, None), (6, 6.0)]
+    expected = [
+        (series_no, pair_no, "a", *point)
+        for series_no, tail in enumerate(tails, 1)
+        for pair_no, point in enumerate([*points, (None, None)] if tail else points, 1)
+    ]
+    found = flat.selectExpr("series_no", "pair_no", "contenedor", "unix_seconds(instante)", "valor")
+    assert_same_rows(rows_of(found), expected)

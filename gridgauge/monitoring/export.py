@@ -34,6 +34,7 @@ from gridgauge.operators.grids import Grid, RangeGrid, RegularGrid, TumblingGrid
 from gridgauge.operators.joins import chunks_reached
 from gridgauge.operators.resample import LOOKBACK_SECONDS, RATE_RANGE_SECONDS
 from gridgauge.sinks.archive import ExportReport, WindowArchive
+from gridgauge.sinks.workspace import cleaned_up, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -108,7 +109,11 @@ class Exporter:
         in_time = self.is_in_time(F.timestamp_micros("chunk"), grace_seconds)
         bounds = None if start is None else to_micros(start), to_micros(end)
         grid = TumblingGrid(self.window_seconds, self.step_seconds, *bounds, in_time)
-        _, n_written = self.archive.add(self._named(samples, grid))
+        with cleaned_up(samples.sparkSession):
+            # Storing the rows counts them for the sort, and spares summing them for its sample.
+            named = self._named(samples, grid)
+            rows, (n_rows,) = materialize_and_measure(named, "timely", F.count("*"))
+            _, n_written = self.archive.add(rows, n_rows=n_rows or 0)
         log.info("%s: %d window(s) written", self.archive.path, n_written)
 
     def is_in_time(self, window_start: Column, grace_seconds: int) -> Column:

@@ -15,13 +15,13 @@ ROWS_PER_TASK = 250_000
 
 def by_key(df: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     """Deal rows out for aggregates, windows and joins on `keys`, which then need no shuffle."""
-    n_tasks = _task_count(df, n_rows)
+    n_tasks = task_count(df, n_rows)
     return df.repartition(n_tasks, *keys) if n_tasks else df
 
 
 def in_ranges(df: DataFrame, order: Sequence[str], n_rows: int) -> DataFrame:
     """Sort rows so that a crowded folder gets many writers and each file a narrow range."""
-    n_tasks = _task_count(df, n_rows)
+    n_tasks = task_count(df, n_rows)
     ranges = df.repartitionByRange(n_tasks, *order) if n_tasks else df.repartitionByRange(*order)
     return ranges.sortWithinPartitions(*order)
 
@@ -33,7 +33,8 @@ def join_by_key(
     return by_key(left, keys, n_rows).join(by_key(right, keys, n_rows), list(keys), how)
 
 
-def _task_count(df: DataFrame, n_rows: int) -> int | None:
+def task_count(df: DataFrame, n_rows: int) -> int | None:
+    """How many tasks that many rows need; None if they are few enough to leave it to Spark."""
     if n_rows <= ROWS_PER_TASK:
         return None
     n_cores = df.sparkSession.sparkContext.defaultParallelism

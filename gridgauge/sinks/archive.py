@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridgauge.functions.evaluation import fields_once
+from gridgauge.operators.sizing import task_count
 from gridgauge.schemas import HISTORY, LONG, TEXT, layout
 from gridgauge.session import shuffle_partitions
 from gridgauge.sinks import bulk, folders, publish
@@ -134,11 +135,11 @@ class WindowArchive:
             return self.read_entries([""])
         return csv_reader(self.spark, schema).load(self.path).select(schema.names)
 
-    def add(self, rows: DataFrame, n_windows: int = 1) -> tuple[int, int]:
+    def add(self, rows: DataFrame, n_windows: int = 1, n_rows: int = 0) -> tuple[int, int]:
         """Archive the rows of about `n_windows` windows; count the rows and the windows added.
 
         Each window is staged out of sight and renamed in whole, unless its name is taken by then.
-        If the windows are many, tasks do both.
+        If the windows are many, tasks do both. `n_rows`, if known, bounds what each task sorts.
         """
         identity = self._identity.names
         order = [*identity, *_LINE_ORDER]
@@ -146,7 +147,8 @@ class WindowArchive:
         # of many small windows. Naming the number of partitions prevents that.
         n_partitions = shuffle_partitions(self.spark)
         many = n_windows >= n_partitions
-        fixed = [n_partitions] if many else []
+        n_tasks = max(n_partitions if many else 0, task_count(rows, n_rows) or 0)
+        fixed = [n_tasks] if n_tasks else []
         ranges = (
             # Cutting ranges by origin as well lets many copies of one point span several tasks.
             rows.select(*identity, *HISTORY.names, F.spark_partition_id().alias("origin"))

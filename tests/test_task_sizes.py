@@ -11,7 +11,16 @@ from gridgauge.monitoring.export import Exporter
 from gridgauge.operators import joins, sizing
 from gridgauge.operators.grids import RegularGrid
 from gridgauge.sinks.archive import WindowArchive
-from tests.helpers import assert_same_rows, make_history, make_samples, rows_of, sample, second
+from gridgauge.streaming.samples import ExportStream
+from tests.helpers import (
+    assert_same_rows,
+    make_history,
+    make_samples,
+    rows_of,
+    sample,
+    second,
+    visible_files,
+)
 from tests.test_plan_shapes import executed_plan
 
 
@@ -84,3 +93,19 @@ def test_a_merge_sorts_a_crowded_day_in_small_tasks(spark, tmp_path, monkeypatch
     expected = [(second(t), *thirds[t // 100]) for t in range(300)]
     assert sorted(rows_of(merged, "instante", "valor", "outcome")) == expected
     assert most_rows_in_a_file(tmp_path / "points") <= 75
+
+
+@pytest.mark.parametrize("n_services", [1, 3])
+def test_a_streamed_export_sorts_a_window_in_small_tasks(spark, tmp_path, monkeypatch, n_services):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 50)
+    services = [f"db-{n}" for n in range(n_services)]
+    rows = [sample(usage.MEMORY.metric_name, t, 2**20, name) for name in services for t in (0, 330)]
+    exporter = Exporter(WindowArchive(spark, f"{tmp_path}/archive"))
+    ExportStream(spark, str(tmp_path), exporter).write_batch(make_samples(spark, rows), 0)
+    parts = [data.decode().splitlines() for data in visible_files(tmp_path / "archive").values()]
+    assert [line for part in parts for line in part] == [
+        f"{second(t):%Y-%m-%d %H:%M:%S},{name},memory_usage,1.0,MiB"
+        for t in range(300)
+        for name in services
+    ]
+    assert max(map(len, parts)) <= 75

@@ -1,7 +1,9 @@
 """Choosing among versions of a row, and merging new versions into stored ones."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from gridgauge.operators.sizing import join_by_key
 
 INSERTED, UPDATED, UNCHANGED, KEPT = "inserted", "updated", "unchanged", "kept"
 
+MAX_HELD_BYTES = 64 << 20
+
 
 def keep_last(
     df: DataFrame,
@@ -32,6 +36,39 @@ def keep_last(
     return latest.select(*keys, "_winner.*", *([count_as] if count_as else []))
 
 
+def drop_superseded(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Thin out each partition of a table or stream, keeping every key's greatest row in `order`.
+
+    To find a greatest struct Spark sorts whole input splits, so this goes before such an aggregate.
+    A task holds about `MAX_HELD_BYTES`, and passes a key on more than once if its winners fill
+    half of that. `order` must be free of NaN.
+    """
+    keys, ascending, limit = list(keys), [(name, "ascending") for name in order], MAX_HELD_BYTES
+
+    def winners(batches: list[pa.RecordBatch]) -> pa.Table:
+        rows = pa.Table.from_batches(batches)
+        ranked = pc.sort_indices(rows, ascending, null_placement="at_start")
+        ranks = rows.select(keys).append_column("_rank", pc.sort_indices(ranked))
+        best = ranks.group_by(keys, use_threads=False).aggregate([("_rank", "max")])
+        return rows.take(ranked.take(best["_rank_max"]))
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_bytes = [], 0
+        for batch in batches:
+            held.append(batch)
+            n_bytes += batch.nbytes
+            if n_bytes > limit:
+                kept = winners(held)
+                held, n_bytes = kept.to_batches(), kept.nbytes
+                if n_bytes > limit // 2:
+                    yield from held
+                    held, n_bytes = [], 0
+        if held:
+            yield from winners(held).to_batches()
+
+    return df.mapInArrow(thin_out, df.schema)
+
+
 def merge_rows(
     stored: DataFrame,
     incoming: DataFrame,

@@ -22,6 +22,7 @@ from gridgauge.monitoring.export import REACH_SECONDS, Exporter
 from gridgauge.monitoring.usage import MEMORY, select_samples
 from gridgauge.operators.resample import LOOKBACK_SECONDS
 from gridgauge.operators.sequences import unbroken_runs
+from gridgauge.operators.versions import drop_superseded
 from gridgauge.schemas import LONG, REAL, SAMPLES, TEXT, TIME, layout
 from gridgauge.sinks import folders, publish
 from gridgauge.sinks.tables import append_batch, read_batches
@@ -139,13 +140,16 @@ class CurrentMemory(StreamJob):
         self._latest = BatchTable(self.spark, path, schema, latest_by(*SERIES_ID))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        keys = [*SERIES_ID, "series", "contenedor"]
-        return (
+        keys, order = [*SERIES_ID, "series", "contenedor"], ["ts", "sample_value"]
+        samples = (
             select_samples(stream, [MEMORY.metric_name])
             .where(is_finite("sample_value"))
             .select(*series_id(), series_text(), service(), "ts", "sample_value")
+        )
+        return (
+            drop_superseded(samples, keys, order)
             .groupBy(*keys)
-            .agg(F.max(F.struct("ts", "sample_value")).alias("newest"))
+            .agg(F.max(F.struct(*order)).alias("newest"))
             .select(*keys, "newest.*")
         )
 

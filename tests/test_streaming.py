@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridgauge import schemas
 from gridgauge.monitoring.export import Exporter
 from gridgauge.monitoring.usage import MEMORY
+from gridgauge.operators import versions
 from gridgauge.registry import expected_sql
 from gridgauge.sinks import folders
 from gridgauge.sinks.archive import WindowArchive
@@ -26,6 +27,7 @@ from tests.helpers import (
     run_sql,
     sample,
     second,
+    settings,
     visible_files,
     window_file,
 )
@@ -179,3 +181,38 @@ def test_a_batch_table_reads_only_from_its_last_full_copy(spark, tmp_path, combi
         table.put(spark.sql(f"SELECT {batch % 3} AS k, {batch} AS v"), batch)
     assert dict(rows_of(table.read())) == expected
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=3", "batch=4"}
+
+
+def rows_first_sorted(df) -> int:
+    """How many rows reached the sort nearest to the input, in a plan that has run."""
+    node, n_rows, below_sort = df._jdf.queryExecution().executedPlan(), 0, False
+    while True:
+        below_sort |= node.nodeName() == "Sort"
+        for name in ("pythonNumRowsReceived", "numOutputRows"):
+            if below_sort and node.metrics().contains(name):
+                n_rows, below_sort = node.metrics().apply(name).value(), False
+        if node.children().isEmpty():
+            return n_rows
+        node = node.children().head()
+
+
+@pytest.mark.parametrize("n_scrapes", [10, 100])
+def test_current_memory_sorts_one_sample_per_series(spark, tmp_path, n_scrapes):
+    rows = [memory(-t, t + more, id=c) for t in range(n_scrapes) for c in "ab" for more in (1, 0)]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        newest = CurrentMemory(spark, str(tmp_path)).prepare(make_samples(spark, rows).coalesce(1))
+        assert [row.sample_value for row in newest.collect()] == [MIB, MIB]
+        assert rows_first_sorted(newest) == 2
+
+
+@pytest.mark.parametrize(("limit", "once_per_key"), [(100, False), (1_000, True), (10**6, True)])
+def test_thinning_out_keeps_every_winner_in_any_room(spark, monkeypatch, limit, once_per_key):
+    monkeypatch.setattr(versions, "MAX_HELD_BYTES", limit)
+    rows = [(n % 7 or None, n % 5 or None, n % 11 or None) for n in range(200)] + [(9, None, 1)]
+    table = spark.createDataFrame(rows, "k long, t long, v long").coalesce(1)
+    by = ["k"], ["t", "v"]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
+        thinned = versions.drop_superseded(table, *by)
+        assert (thinned.count() == 8) == once_per_key
+        found = rows_of(versions.keep_last(thinned, *by, []))
+    assert_same_rows(found, rows_of(versions.keep_last(table, *by, [])))
